@@ -53,10 +53,9 @@ WITH mapped AS (
     FROM file_lines JOIN file_headers USING (file_id, feed_id)
     WHERE line_no > 1 AND line != ''
 )
-SELECT * EXCLUDE (header, fields),
+SELECT * EXCLUDE (header, fields, counts),
        CASE WHEN header IS NULL OR NOT list_has_all(header, ['period', 'org code']) THEN 'bad_header'
             WHEN fields IS NULL OR len(fields) != len(header) THEN 'bad_fields'
-            WHEN len(list_filter([*COLUMNS('attendances|admissions|waited')],
-                                 lambda text: NOT regexp_full_match(text, '-?[0-9]{1,18}'))) > 0 THEN 'bad_number'
+            WHEN list_filter(counts, lambda text: NOT regexp_full_match(text, '-?[0-9]{1,18}')) != [] THEN 'bad_number'
        END AS reason
-FROM mapped
+FROM (SELECT *, [*COLUMNS('attendances|admissions|waited')] AS counts FROM mapped)
