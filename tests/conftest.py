@@ -1,10 +1,15 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import inheritable_thread_target
 
+from tests import odd_rows
+from tests.support import add_rows
 from wardflow import Warehouse
 from wardflow.session import start_session
+from wardflow.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +18,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The inputs are too small to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -35,6 +43,36 @@ def small_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return add_rows(tmp_path_factory.mktemp("odd"), **odd_rows.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return add_rows(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "ware house"))
+    return Warehouse(spark, str(tmp_path / "ware house"), name=None)
+
+
+@pytest.fixture(scope="session")
+def ahead(spark):
+    """Gives ``compute(**parameters)`` for the current case of a parametrized test.
+
+    A small job leaves most cores idle, so the first call starts all selected cases of the test, a few at a time.
+    """
+    futures = {}
+    pool = ThreadPoolExecutor(5)
+
+    def result(request, compute):
+        if request.node not in futures:
+            for case in request.session.items:
+                if case.function is request.function:
+                    futures[case] = pool.submit(inheritable_thread_target(spark)(compute), **case.callspec.params)
+        return futures.pop(request.node).result()
+
+    yield result
+    pool.shutdown(cancel_futures=True)

@@ -8,6 +8,8 @@ SPECS = {
     "find_csv_links": "csv_links",
     "index_file_months": "file_months",
     "site_link_depth": "page_depths",
+    "find_copied_files": "copied_files",
+    "find_outdated_files": "outdated_files",
     "load_raw_table": "accepted_records",
     "infer_raw_schema": "inferred_columns",
     "report_file_loads": "file_load_counts",
@@ -25,6 +27,7 @@ SPECS = {
     "refresh_marts_incrementally": "increment_changes",
     "compare_dev_prod": "dimension_changes",
     "build_dim_org_history": "provider_history",
+    "build_marts": "mart_control_totals",
     "run_staging_tests": "staging_test_results",
     "find_duplicate_returns": "duplicate_returns",
     "trace_raw_rows": "raw_row_fates",
@@ -34,6 +37,7 @@ SPECS = {
     "find_reporting_gaps": "reporting_gaps",
     "profile_raw_measures": "measure_profile",
     "find_attendance_outliers": "attendance_outliers",
+    "check_feed_freshness": "feed_freshness",
     "dataset_admissions": "labelled_admissions",
     "dataset_attendance_flow": "attendance_flow_edges",
     "dataset_admission_flow": "published_flow_edges",
@@ -47,7 +51,9 @@ SPECS = {
     "filtered_flow_charts": "flow_charts_per_state",
     "chart_attendance_pivot": "attendance_pivot",
     "chart_region_series": "region_series",
+    "find_stale_filter_values": "stale_filter_values",
     "admissions_vintages": "admission_vintages",
+    "summarize_revisions": "revision_sizes",
     "four_hour_cube": "performance_cube",
     "admission_conversion_rates": "conversion_rates",
     "admission_flow_history": "flow_history",

@@ -1,6 +1,8 @@
 """Building small inputs and comparing results. Every provider, figure and address in the tests is made up."""
 
 import calendar
+import csv
+import io
 import math
 import uuid
 from contextlib import contextmanager
@@ -13,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from wardflow.schema import MEASURES
+from wardflow.schema import MEASURES, RAW_HEADERS, TEXT_HEADERS
 from wardflow.sources.tables import SCHEMAS
 from wardflow.sql_specs import sql_spec
 
@@ -60,10 +62,37 @@ def a_return(org_code, period, attendances=100, admissions=10, landed="2025-06-1
     }
 
 
-def a_file(csv_text: str, file_name: str | None = None, landed="2025-06-15", **columns) -> dict:
+def csv_of(columns: list[str], *returns: dict) -> str:
+    """The text of a CSV file with these raw columns."""
+    text = io.StringIO()
+    lines = [[RAW_HEADERS[name] for name in columns], *([row.get(name) for name in columns] for row in returns)]
+    csv.writer(text, lineterminator="\n").writerows(lines)
+    return text.getvalue()
+
+
+def monthly_csv(*returns: dict) -> str:
+    """The text of a CSV file in the current layout."""
+    return csv_of([*TEXT_HEADERS, *MEASURES], *returns)
+
+
+def a_file(csv_text: str, file_name: str | None = None, landed="2025-06-15", feed_id=1) -> dict:
     file_id = next(_ids)
-    name = file_name or f"file-{file_id}.csv"
-    return {"file_id": file_id, "feed_id": 1, "file_name": name, "landed_at": instant(landed), "csv_text": csv_text} | columns
+    return {
+        "file_id": file_id,
+        "feed_id": feed_id,
+        "file_name": file_name or f"file-{file_id}.csv",
+        "landed_at": instant(landed),
+        "csv_text": csv_text,
+    }
+
+
+def a_feed(feed_id: int, **columns) -> dict:
+    feed = {"feed_id": feed_id, "folder": f"feed_{feed_id}", "index_url": "https://stats.example/ae/"}
+    return feed | {"all_years": False} | columns
+
+
+def year_link(year: int) -> str:
+    return f"ae-attendances-and-emergency-admissions-{year}-{(year + 1) % 100:02}/"
 
 
 def a_capture(url: str, body: str | None, fetched="2026-01-01", **columns) -> dict:
@@ -85,7 +114,7 @@ def add_rows(data_dir: Path, **tables: list[dict] | pa.Table) -> str:
 
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)

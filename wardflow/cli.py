@@ -20,6 +20,7 @@ def _instant(text: str) -> datetime:
 
 # The option for each keyword argument that a job can have.
 _OPTIONS = {
+    "index_url": {"help": "the page of one publisher that links to its fiscal-year pages"},
     "from_year": {"type": int, "help": "first fiscal year, such as 2024 for 2024-25 (default: as in feeds)"},
     "to_year": {"type": int, "help": "last fiscal year (default: the first)"},
     "all_years": {"action": "store_true", "help": "every fiscal year that has CSV files"},

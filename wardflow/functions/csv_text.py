@@ -7,11 +7,10 @@ quoting silently. A load that has to say which line of which file was wrong need
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardflow.functions.text import ascii_lower
-
 WHOLE_NUMBER = r"-?[0-9]{1,18}"
 DECIMAL_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 
+_BYTE_ORDER_MARK = "\\A\ufeff"
 # A comma, then a field that is wholly quoted or free of quotes. The quantifiers never backtrack.
 _NEXT_FIELD = r',(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
@@ -37,5 +36,11 @@ def fields(line: Column) -> Column:
 
 
 def header_line(text: Column) -> Column:
-    """A file's first line in lower case, without a byte order mark."""
-    return ascii_lower(F.regexp_replace(line(text, 1), "\\A\ufeff", ""))
+    """A file's first line, without a byte order mark."""
+    return F.regexp_replace(line(text, 1), _BYTE_ORDER_MARK, "")
+
+
+def normalized(text: Column) -> Column:
+    """A file's text without what saving it again can change: a byte order mark, CRLF and line ends at its end."""
+    unmarked = F.regexp_replace(text, _BYTE_ORDER_MARK, "")
+    return F.rtrim(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), F.lit("\n"))

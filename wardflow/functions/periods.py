@@ -7,8 +7,6 @@ four-digit year, joined by hyphens. A fiscal year runs from April and is named b
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardflow.functions.text import ascii_lower
-
 _MONTHS = "january february march april may june july august september october november december".split()
 _LABEL = rf"(?i)\A[^-]*+-(?:{'|'.join(_MONTHS)})-[1-9][0-9]{{3}}"
 
@@ -22,7 +20,7 @@ def month_of_label(label: Column) -> Column:
     """The first day of the month that ``label`` names. The label must be null or pass ``is_period_label``."""
     month_and_year = F.substring_index(F.substring_index(label, "-", 3), "-", -2)
     abbreviations = F.lit(",".join(month[:3] for month in _MONTHS))
-    month = F.find_in_set(ascii_lower(F.substring(month_and_year, 1, 3)), abbreviations)
+    month = F.find_in_set(F.lower(F.substring(month_and_year, 1, 3)), abbreviations)
     year = F.substring(month_and_year, -4, 4).try_cast("int")
     # Spark may evaluate this before the filter that checks the label, so no label may make it raise.
     return F.make_date(year, F.greatest(month, F.lit(1)), F.lit(1))

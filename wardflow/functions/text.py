@@ -8,4 +8,6 @@ from pyspark.sql import functions as F
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z only. Unicode folding would merge texts that publishers keep apart."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On plain ASCII, lower gives the same and is many times faster.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))

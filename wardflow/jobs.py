@@ -1,22 +1,33 @@
 """Every job that the command line can run."""
 
-from wardflow.plans.acquire import coverage, download, links, reachability
+from wardflow.plans.acquire import coverage, download, file_checks, links, reachability
 from wardflow.plans.analysis import breakdowns, rankings, reporting_history, sketches, trends
-from wardflow.plans.dashboard import charts, datasets, filters
+from wardflow.plans.dashboard import charts, datasets, filters, saved_states
 from wardflow.plans.ingest import drift, inference, load
-from wardflow.plans.learning import breach_model, forecast, long_wait_risk, mergers, missing_months, peer_groups
+from wardflow.plans.learning import (
+    breach_model,
+    forecast,
+    long_wait_risk,
+    mergers,
+    missing_months,
+    peer_groups,
+    restatement,
+)
 from wardflow.plans.model import feed_marts, incremental, marts, monthly, refresh, revisions, staging, targets
-from wardflow.plans.quality import data_tests, measure_checks, reconciliation, series_checks
+from wardflow.plans.quality import data_tests, freshness, measure_checks, reconciliation, series_checks
 from wardflow.streaming import live_marts, loading, monitoring, totals
 
 _JOBS = (
     download.download_new_files,
+    download.download_from_sites,
     coverage.audit_month_coverage,
     links.find_year_pages,
     links.select_fiscal_years,
     links.find_csv_links,
     coverage.index_file_months,
     reachability.site_link_depth,
+    file_checks.find_copied_files,
+    file_checks.find_outdated_files,
     load.load_raw_table,
     inference.infer_raw_schema,
     load.report_file_loads,
@@ -45,6 +56,7 @@ _JOBS = (
     series_checks.find_reporting_gaps,
     measure_checks.profile_raw_measures,
     series_checks.find_attendance_outliers,
+    freshness.check_feed_freshness,
     datasets.dataset_admissions,
     datasets.dataset_attendance_flow,
     datasets.dataset_admission_flow,
@@ -58,7 +70,9 @@ _JOBS = (
     filters.filtered_flow_charts,
     charts.chart_attendance_pivot,
     charts.chart_region_series,
+    saved_states.find_stale_filter_values,
     reporting_history.admissions_vintages,
+    reporting_history.summarize_revisions,
     breakdowns.four_hour_cube,
     breakdowns.admission_conversion_rates,
     breakdowns.admission_flow_history,
@@ -84,6 +98,7 @@ _JOBS = (
     long_wait_risk.predict_long_wait_risk,
     breach_model.fit_breach_model,
     mergers.infer_provider_mergers,
+    restatement.restate_merged_history,
     loading.stream_load_files,
     live_marts.stream_fact_admissions,
     totals.stream_revised_totals,

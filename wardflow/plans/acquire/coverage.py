@@ -11,6 +11,7 @@ from wardflow.plans.ingest.records import is_csv_file
 from wardflow.reporting import report
 from wardflow.session import run_together
 from wardflow.sources.scratch import materialize
+from wardflow.sources.sites import RecordedSites
 from wardflow.sources.tables import read_table
 from wardflow.sources.warehouse import Warehouse
 
@@ -45,11 +46,9 @@ def month_coverage(years: DataFrame, file_months: DataFrame) -> DataFrame:
 
 def audit(years: DataFrame, file_months: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the month coverage, and warn of each missing or duplicated month and each file without a period."""
-    file_months = materialize(file_months.select("feed_id", "file_name", "period_date"))
 
     def check_months() -> None:
-        warehouse.replace(COVERAGE, month_coverage(years, file_months))
-        faults = warehouse.read(COVERAGE).where("status != 'ok'")
+        faults = warehouse.store(COVERAGE, month_coverage(years, file_months)).where("status != 'ok'")
         report(warehouse, COVERAGE_WARNINGS, faults, "Feed {feed_id} has {file_count} files for {period_date:%B %Y}.")
 
     def check_files() -> None:
@@ -68,6 +67,6 @@ def index_file_months(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def audit_month_coverage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check that each feed has exactly one landed file for every month of its selected fiscal years."""
-    years = selected_years(read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "site_pages"))
-    files = with_file_month(read_table(spark, data_dir, "landed_files"))
-    return audit(years, files, warehouse or Warehouse.scratch(spark))
+    years = selected_years(read_table(spark, data_dir, "feeds"), RecordedSites(spark, data_dir))
+    files = with_file_month(read_table(spark, data_dir, "landed_files")).select("feed_id", "file_name", "period_date")
+    return audit(years, materialize(files), warehouse or Warehouse.scratch(spark))

@@ -13,12 +13,15 @@ from wardflow.reporting import report
 from wardflow.session import run_together
 from wardflow.sources.landing import directory_of, land_files, list_landed
 from wardflow.sources.scratch import materialize
-from wardflow.sources.tables import read_table
+from wardflow.sources.sites import LiveSites, RecordedSites, Sites
+from wardflow.sources.tables import SCHEMAS, read_table
 from wardflow.sources.warehouse import Warehouse
 
 DOWNLOADS = "downloads"
 DOWNLOAD_COUNTS = "download_counts"
 
+DEFAULT_FOLDER = "ae_data"
+
 _FILE_KEY = ["feed_id", "file_name"]
 
 
@@ -34,21 +37,21 @@ def with_run_arguments(
     return feeds
 
 
-def new_files(years: DataFrame, page_captures: DataFrame, landed: DataFrame) -> DataFrame:
+def new_files(years: DataFrame, sites: Sites, landed: DataFrame) -> DataFrame:
     """The files linked from the selected years' pages whose names have not landed.
 
     A name that is linked more than once is taken from the earliest year, and there from the last link.
     """
-    pages = page_links(page_captures, years.selectExpr("feed_id", "page_url AS url"))
+    pages = page_links(sites.pages(years.selectExpr("feed_id", "page_url AS url")))
     links = lookup(csv_links(pages), years, ["feed_id", "page_url"])
     ranked = links.selectExpr(*_FILE_KEY, "fiscal_year", "csv_url", "-fiscal_year AS earliness", "link_no")
     chosen = newest(ranked, _FILE_KEY, ["earliness", "link_no"]).drop("earliness", "link_no")
     return chosen.join(landed, _FILE_KEY, "left_anti")
 
 
-def land(wanted: DataFrame, file_captures: DataFrame, directories: DataFrame, landing_root: str) -> DataFrame:
+def land(wanted: DataFrame, sites: Sites, directories: DataFrame, landing_root: str) -> DataFrame:
     """Write the wanted files that were answered into their feeds' folders, and describe the outcome of each."""
-    captures = lookup(file_captures, wanted.selectExpr("feed_id", "csv_url AS url"), ["feed_id", "url"], "left_semi")
+    captures = sites.files(wanted.selectExpr("feed_id", "csv_url AS url"))
     bodies = newest_answers(captures, "csv_text").selectExpr(
         "feed_id", "url AS csv_url", "coalesce(csv_text, '') AS csv_text"
     )
@@ -80,37 +83,25 @@ def download_counts(years: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
-def download_new_files(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    *,
-    from_year: int | None = None,
-    to_year: int | None = None,
-    all_years: bool = False,
-    folder: str | None = None,
-    landing_root: str | None = None,
+def download(
+    feeds: DataFrame, sites: Sites, warehouse: Warehouse, landing_root: str | None, listed: DataFrame | None = None
 ) -> DataFrame:
-    """Land every CSV file that the feeds' selected year pages link to and that has not landed, then audit.
+    """Land the feeds' new files, report their number and audit the selected years; return each file's outcome.
 
-    A file has landed if ``landed_files`` lists it or if it lies in its feed's folder under
-    ``landing_root`` (by default ``landing`` in the warehouse), so a stopped run resumes where it was.
+    A file has landed if it lies in its feed's folder under ``landing_root`` (by default ``landing`` in
+    the warehouse) or is among the ``listed`` files. So a stopped run resumes where it was.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
+    spark = warehouse.spark
     landing_root = landing_root or f"{warehouse.root}/landing"
-    feeds = with_run_arguments(read_table(spark, data_dir, "feeds"), from_year, to_year, all_years, folder)
     directories = feeds.select("feed_id", directory_of("folder").alias("directory"))
-    pages = read_table(spark, data_dir, "site_pages")
-
     years, landed = run_together(
         spark,
-        lambda: materialize(selected_years(feeds, pages)),
-        lambda: materialize(_landed_months(read_table(spark, data_dir, "landed_files"), directories, landing_root)),
+        lambda: materialize(selected_years(feeds, sites)),
+        lambda: materialize(_landed_months(directories, landing_root, listed)),
     )
-    wanted = materialize(new_files(years, pages, landed))
-    warehouse.replace(DOWNLOADS, land(wanted, read_table(spark, data_dir, "site_files"), directories, landing_root))
+    wanted = materialize(new_files(years, sites, landed))
+    downloads = warehouse.store(DOWNLOADS, land(wanted, sites, directories, landing_root))
 
-    downloads = warehouse.read(DOWNLOADS)
     arrived = downloads.where("outcome = 'downloaded'").select(*landed.columns)
     summary = "Feed {feed_id}, fiscal year {fiscal_year}: {new_files} new files, {failed_files} failed."
     run_together(
@@ -121,9 +112,52 @@ def download_new_files(
     return downloads.drop("period_date")
 
 
-def _landed_months(listed: DataFrame, directories: DataFrame, landing_root: str) -> DataFrame:
-    """Name and month of every CSV file of the feeds that is listed as landed or lies in a landing folder."""
-    on_disk = with_file_month(list_landed(listed.sparkSession, landing_root)).drop("csv_text")
-    in_table = with_file_month(listed).select(*_FILE_KEY, "period_date")
-    files = lookup(on_disk, directories, ["directory"]).unionByName(lookup(in_table, directories, ["feed_id"]))
+def _landed_months(directories: DataFrame, landing_root: str, listed: DataFrame | None) -> DataFrame:
+    """Name and month of every CSV file of the feeds that lies in a landing folder or is listed as landed."""
+    on_disk = with_file_month(list_landed(directories.sparkSession, landing_root)).drop("csv_text")
+    files = lookup(on_disk, directories, ["directory"])
+    if listed is not None:
+        in_table = with_file_month(listed).select(*_FILE_KEY, "period_date")
+        files = files.unionByName(lookup(in_table, directories, ["feed_id"]))
     return files.groupBy(*_FILE_KEY).agg(F.max("period_date").alias("period_date"))
+
+
+def download_new_files(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    from_year: int | None = None,
+    to_year: int | None = None,
+    all_years: bool = False,
+    folder: str | None = None,
+    landing_root: str | None = None,
+) -> DataFrame:
+    """Land every CSV file that the feeds' selected year pages link to and that has not landed, then audit.
+
+    The sites answer from their recorded captures, and the files in ``landed_files`` count as landed.
+    """
+    feeds = with_run_arguments(read_table(spark, data_dir, "feeds"), from_year, to_year, all_years, folder)
+    listed = read_table(spark, data_dir, "landed_files")
+    return download(feeds, RecordedSites(spark, data_dir), warehouse or Warehouse.scratch(spark), landing_root, listed)
+
+
+def download_from_sites(
+    spark: SparkSession,
+    data_dir: str | None,
+    warehouse: Warehouse | None = None,
+    *,
+    index_url: str | None = None,
+    from_year: int | None = None,
+    to_year: int | None = None,
+    all_years: bool = False,
+    folder: str | None = None,
+    landing_root: str | None = None,
+) -> DataFrame:
+    """Run the download over HTTP: for the one publisher at ``index_url``, or else for the feeds in ``feeds``."""
+    if index_url is None:
+        feeds = read_table(spark, data_dir, "feeds")
+    else:
+        feeds = spark.createDataFrame([(0, folder or DEFAULT_FOLDER, index_url, None, None, False)], SCHEMAS["feeds"])
+    feeds = with_run_arguments(feeds, from_year, to_year, all_years, folder)
+    return download(feeds, LiveSites(), warehouse or Warehouse.scratch(spark), landing_root)

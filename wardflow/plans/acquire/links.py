@@ -7,9 +7,9 @@ from wardflow.functions.expressions import evaluated_once
 from wardflow.functions.html_links import decode_entities, hrefs
 from wardflow.functions.periods import fiscal_year_label
 from wardflow.functions.urls import last_segment, resolve
-from wardflow.operators.joins import lookup
 from wardflow.operators.partitioning import spread
 from wardflow.operators.versions import newest
+from wardflow.sources.sites import RecordedSites, Sites
 from wardflow.sources.tables import read_table
 from wardflow.sources.warehouse import Warehouse
 
@@ -26,10 +26,8 @@ def newest_answers(captures: DataFrame, *payload: str) -> DataFrame:
     return newest(captures.where("http_status = 200").select(*key, *order, *payload), key, order).drop(*order)
 
 
-def page_links(captures: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """One row per page, ``feed_id`` and ``url``, with its decoded ``hrefs``; only ``wanted`` pages if given."""
-    if wanted is not None:
-        captures = lookup(captures, wanted, ["feed_id", "url"], "left_semi")
+def page_links(captures: DataFrame) -> DataFrame:
+    """One row per page, ``feed_id`` and ``url``, with its decoded ``hrefs``."""
     # Links are taken out before the shuffle: they are a small part of a page.
     pages = newest_answers(captures.withColumn("hrefs", hrefs(F.expr("coalesce(html, '')"))), "hrefs")
     return pages.withColumn("hrefs", evaluated_once(F.transform("hrefs", decode_entities)))
@@ -50,7 +48,7 @@ def year_pages(index_pages: DataFrame) -> DataFrame:
     return last.select("feed_id", "fiscal_year", resolve(F.col("url"), F.col("href")).alias("page_url"))
 
 
-def selected_years(feeds: DataFrame, captures: DataFrame) -> DataFrame:
+def selected_years(feeds: DataFrame, sites: Sites) -> DataFrame:
     """The fiscal years that each feed's run arguments ask for, with their pages if they have any.
 
     No arguments mean the latest linked year, ``from_year`` alone means that year, and ``all_years``
@@ -58,7 +56,7 @@ def selected_years(feeds: DataFrame, captures: DataFrame) -> DataFrame:
     """
     # Years have four digits, which bounds the map.
     linked = (
-        year_pages(page_links(captures, index_urls(feeds)))
+        year_pages(page_links(sites.pages(index_urls(feeds))))
         .groupBy("feed_id")
         .agg(
             F.max("fiscal_year").alias("latest"),
@@ -86,13 +84,13 @@ def csv_links(pages: DataFrame) -> DataFrame:
 
 def find_year_pages(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Map each feed's index page to the page of every fiscal year it links to."""
-    feeds, captures = read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "site_pages")
-    return year_pages(page_links(captures, index_urls(feeds)))
+    feeds = read_table(spark, data_dir, "feeds")
+    return year_pages(page_links(RecordedSites(spark, data_dir).pages(index_urls(feeds))))
 
 
 def select_fiscal_years(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Turn each feed's run arguments into the fiscal years to download and audit."""
-    return selected_years(read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "site_pages"))
+    return selected_years(read_table(spark, data_dir, "feeds"), RecordedSites(spark, data_dir))
 
 
 def find_csv_links(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.measures import percent, sums, total
 from wardflow.functions.periods import month_number
-from wardflow.operators.joins import lookup
 from wardflow.plans.dashboard.flows import BALANCED_EDGES, edge_generator, total_admissions
-from wardflow.plans.model.marts import attendance_rows, dim_org, summarize_providers
-from wardflow.plans.model.monthly import newest_active_returns, newest_returns, provider_months
+from wardflow.plans.model.marts import attendance_rows
+from wardflow.plans.model.monthly import newest_active_returns, provider_months, with_current_region
 from wardflow.plans.model.staging import cleaned_input
 from wardflow.schema import ADMISSIONS, ATTENDANCE_KINDS, ATTENDANCES, DEPARTMENT_TYPES, OVER_4HRS, UNASSIGNED, WAITS
-from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
 
 FOUR_HOUR_CUBE = "four_hour_cube"
@@ -51,6 +49,7 @@ def performance_cube(cleaned: DataFrame) -> DataFrame:
 def breach_change(cleaned: DataFrame) -> DataFrame:
     """Each region's share of stays over four hours: a year ago, now, and now at the old mix of department types."""
     year_before = Window.partitionBy("parent_org", "type").orderBy(month_number()).rangeBetween(-12, -12)
+    at_old_mix = "sum(over_4hrs / attendances * before.attendances)"
     return (
         four_hour_sums(cleaned, "parent_org", "type")
         .where("attendances > 0")
@@ -60,7 +59,7 @@ def breach_change(cleaned: DataFrame) -> DataFrame:
         .agg(
             F.count("*").cast("int").alias("types"),
             percent("sum(before.over_4hrs)", "sum(before.attendances)").alias("pct_before"),
-            percent("sum(over_4hrs / attendances * before.attendances)", "sum(before.attendances)").alias("pct_at_old_mix"),
+            percent(at_old_mix, "sum(before.attendances)").alias("pct_at_old_mix"),
             percent("sum(over_4hrs)", "sum(attendances)").alias("pct_now"),
         )
     )
@@ -72,11 +71,10 @@ def conversion_rates(cleaned: DataFrame) -> DataFrame:
         total(kind.attendances for kind in ATTENDANCE_KINDS if kind.type == label).alias(f"attended_{ending}")
         for label, ending in DEPARTMENT_TYPES.items()
     ]
-    regions = dim_org(materialize(summarize_providers(cleaned)), "attendances").where("attendances > 0")
-    returns = lookup(
-        newest_returns(cleaned, *attended, *ADMISSIONS), regions.select("org_code", "current_parent_org"), ["org_code"]
+    returns = with_current_region(newest_active_returns(cleaned, "parent_org", *attended, *ADMISSIONS), cleaned)
+    pairs = ", ".join(
+        f"'{label}', attended_{ending}, emergency_admissions_{ending}" for label, ending in DEPARTMENT_TYPES.items()
     )
-    pairs = ", ".join(f"'{label}', attended_{end}, emergency_admissions_{end}" for label, end in DEPARTMENT_TYPES.items())
     return (
         returns.selectExpr("*", f"stack({len(DEPARTMENT_TYPES)}, {pairs}) AS (type, attendances, admissions)")
         .where("attendances > 0 AND admissions IS NOT NULL")
@@ -104,12 +102,12 @@ def flow_history(cleaned: DataFrame) -> DataFrame:
 def restated_regions(cleaned: DataFrame) -> DataFrame:
     """Each fiscal year's activity by the region it was reported in and the region it is now shown in."""
     figures = sums("attendances", "admissions")
-    months = provider_months(cleaned, ["parent_org", "attendances", "admissions"])
-    years = months.groupBy("org_code", "fiscal_year", "parent_org").agg(*figures)
+    months = with_current_region(provider_months(cleaned, ["parent_org", "attendances", "admissions"]), cleaned)
     kind = f"""CASE current_parent_org WHEN '{UNASSIGNED}' THEN 'unassigned' WHEN parent_org THEN 'same'
                ELSE 'moved' END"""
     return (
-        lookup(years, dim_org(materialize(summarize_providers(cleaned))), ["org_code"])
+        months.groupBy("org_code", "fiscal_year", "parent_org", "current_parent_org")
+        .agg(*figures)
         .groupBy("fiscal_year", "parent_org", "current_parent_org", F.expr(kind).alias("kind"))
         .agg(F.count("*").alias("providers"), *figures)
     )
@@ -122,7 +120,7 @@ def four_hour_cube(spark: SparkSession, data_dir: str | None, warehouse: Warehou
 
 
 def explain_breach_change(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Split each region's yearly change in long stays into a shift between department types and a change within them."""
+    """Split each region's yearly change in long stays into a shift between department types and one within them."""
     return breach_change(cleaned_input(spark, data_dir, warehouse))
 
 

@@ -10,7 +10,7 @@ from wardflow.operators.joins import lookup
 from wardflow.operators.versions import newest
 from wardflow.plans.model.monthly import figure
 from wardflow.plans.model.staging import cleaned_input, dated
-from wardflow.schema import RETURN_KEY, VERSION_ORDER
+from wardflow.schema import MEASURES, RETURN_KEY, VERSION_ORDER
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
 
@@ -42,6 +42,31 @@ def vintages(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def revision_sizes(cleaned: DataFrame) -> DataFrame:
+    """Per revising feed and measure, the returns whose newest figure differs from their first, and by how much.
+
+    Filling or blanking a figure is a revision too, in which the blank counts as 0.
+    """
+    version = f"struct({', '.join(VERSION_ORDER)}, feed_id, array({', '.join(MEASURES)}) AS figures)"
+    return (
+        dated(cleaned)
+        .selectExpr(*RETURN_KEY, f"{version} AS version")
+        .groupBy(*RETURN_KEY)
+        .agg(F.min("version").alias("original"), F.max("version").alias("revised"))
+        .where("original.figures != revised.figures")
+        .select("*", F.posexplode(F.lit(list(MEASURES))).alias("index", "measure"))
+        .where("original.figures[index] IS DISTINCT FROM revised.figures[index]")
+        .withColumn("change", F.expr("coalesce(revised.figures[index], 0) - coalesce(original.figures[index], 0)"))
+        .groupBy("revised.feed_id", "measure")
+        .agg(
+            F.expr("count(*) AS revised_returns"),
+            F.expr("sum(change) AS net_change"),
+            F.expr("sum(abs(change)) AS absolute_change"),
+            F.expr("max(abs(change)) AS largest_change"),
+        )
+    )
+
+
 def churn(cleaned: DataFrame) -> DataFrame:
     """For every month from the first to the last, the providers that report, start, resume, pause and stop."""
     series = Window.partitionBy("org_code").orderBy("month")
@@ -97,6 +122,11 @@ def admissions_vintages(spark: SparkSession, data_dir: str | None, warehouse: Wa
     return vintages(cleaned_input(spark, data_dir, warehouse))
 
 
+def summarize_revisions(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Measure how often and how far each feed revises each measure, to judge how far its first figures hold."""
+    return revision_sizes(cleaned_input(spark, data_dir, warehouse))
+
+
 def provider_churn(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the providers that start, pause, resume and stop reporting each month."""
     return churn(cleaned_input(spark, data_dir, warehouse))

@@ -9,12 +9,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.measures import sums
 from wardflow.operators.joins import lookup
+from wardflow.operators.versions import newest
 from wardflow.plans.dashboard.flows import (
     ATTENDANCE_EDGES,
     BALANCED_EDGES,
     FLOW_MEASURES,
+    FLOW_SUMS,
     PUBLISHED_EDGES,
     Edges,
     edge_generator,
@@ -25,15 +26,16 @@ from wardflow.plans.model.marts import (
     FACT_ADMISSIONS,
     FACT_ATTENDANCES,
     MARTS,
+    current_region,
     dim_org,
     fact_admissions,
-    latest_month,
+    of_active_providers,
     publish_marts,
     summarize_providers,
 )
-from wardflow.plans.model.staging import cleaned_input
-from wardflow.schema import ADMISSIONS, ATTENDANCE_KINDS
-from wardflow.sources.scratch import materialize
+from wardflow.plans.model.staging import cleaned_input, inactive_providers, of_month, provider_activity
+from wardflow.schema import ADMISSIONS, ATTENDANCE_KINDS, ATTENDANCES, OVER_4HRS, RETURN_KEY, VERSION_ORDER
+from wardflow.sources.scratch import materialize, materialize_and_measure
 from wardflow.sources.warehouse import Warehouse
 
 ADMISSIONS_DATASET = "ae_admissions"
@@ -47,10 +49,21 @@ _FLOW_KEY = ("period_date", "org", "current_parent_org")
 
 def _latest_month_sums(fact: str, aggregates: Iterable[str]) -> str:
     return f"""(
-        SELECT period_date, {_ORG_LABEL}, current_parent_org, {", ".join(aggregates)}
-        FROM {{{fact}}} JOIN {{{DIM_ORG}}} USING (org_code)
+        SELECT period_date, org_code, {", ".join(aggregates)}
+        FROM {{{fact}}}
         WHERE period_date = (SELECT max(period_date) FROM {{{FACT_ATTENDANCES}}})
-        GROUP BY ALL)"""
+        GROUP BY period_date, org_code)"""
+
+
+def _per_label(provider_sums: str, aggregates: Iterable[str]) -> str:
+    return f"""
+        SELECT period_date, {_ORG_LABEL}, current_parent_org, {", ".join(aggregates)}
+        FROM {provider_sums} JOIN {{{DIM_ORG}}} USING (org_code)
+        GROUP BY ALL"""
+
+
+def _flow_query(edges: Edges, flow_sums: str) -> str:
+    return f"SELECT {', '.join(_FLOW_KEY)}, {edge_generator(value=edges)} FROM ({flow_sums})"
 
 
 _ATTENDANCE_SUMS = _latest_month_sums(
@@ -70,20 +83,16 @@ _ADMISSION_SUMS = _latest_month_sums(
         "sum(admissions_waited_12plus_hrs) AS patients_waited_12plus_hrs_dta",
     ],
 )
+_ATTENDANCE_FLOW_SUMS = _per_label(_ATTENDANCE_SUMS, (f"sum({m}) AS {m}" for m in (*ATTENDANCES, *OVER_4HRS)))
 # Each fact is summed on its own before the two meet, so that neither repeats the other's rows.
-_FLOW_SUMS = f"{_ATTENDANCE_SUMS} JOIN {_ADMISSION_SUMS} USING ({', '.join(_FLOW_KEY)})"
-
-
-def _flow_query(edges: Edges, flow_sums: str) -> str:
-    return f"SELECT {', '.join(_FLOW_KEY)}, {edge_generator(value=edges)} FROM {flow_sums}"
-
+_FLOW_SUMS = _per_label(f"{_ATTENDANCE_SUMS} JOIN {_ADMISSION_SUMS} USING (period_date, org_code)", FLOW_SUMS)
 
 DATASETS = {
     ADMISSIONS_DATASET: f"""
         SELECT * FROM {{{FACT_ADMISSIONS}}}
         JOIN (SELECT org_code AS org_code__1, current_parent_org, current_org_name, {_ORG_LABEL} FROM {{{DIM_ORG}}})
         ON org_code = org_code__1""",
-    ATTENDANCE_FLOW: _flow_query(ATTENDANCE_EDGES, _ATTENDANCE_SUMS),
+    ATTENDANCE_FLOW: _flow_query(ATTENDANCE_EDGES, _ATTENDANCE_FLOW_SUMS),
     ADMISSION_FLOW: _flow_query(PUBLISHED_EDGES, _FLOW_SUMS),
     BALANCED_ADMISSION_FLOW: _flow_query(BALANCED_EDGES, _FLOW_SUMS),
 }
@@ -96,10 +105,44 @@ def publish_datasets(warehouse: Warehouse, names: Iterable[str] = DATASETS) -> N
 
 
 def active_provider_labels(cleaned: DataFrame) -> DataFrame:
-    """The dimension rows of the active providers, with their ``org`` label and their last ``period_date``."""
+    """The dimension rows of the active providers, with their ``org`` label."""
     providers = materialize(summarize_providers(cleaned))
-    active = dim_org(providers, "period_date", "attendances").where("attendances > 0")
-    return active.drop("attendances").selectExpr("*", _ORG_LABEL)
+    return dim_org(providers, "attendances").where("attendances > 0").drop("attendances").selectExpr("*", _ORG_LABEL)
+
+
+def latest_flow_sums(cleaned: DataFrame) -> DataFrame:
+    """Each active provider's flow sums in the latest month in which any active provider reported.
+
+    That month also holds the last row of each of its active providers, and so their labels. All other
+    months are needed only to tell who is active.
+    """
+    activity, latest, latest_active = materialize_and_measure(
+        provider_activity(cleaned, last_month=F.max("period_date")),
+        F.max("last_month"),
+        F.expr("max(if(attendances > 0, last_month, NULL))"),
+    )
+    rows = of_month(cleaned, latest_active).select("*", total_admissions(), F.lit(1).alias("returns"))
+    figures = ("returns", *FLOW_MEASURES)
+    providers = newest(
+        rows.select(*RETURN_KEY, *VERSION_ORDER, "parent_org", F.col("org_name").alias("current_org_name"), *figures),
+        RETURN_KEY,
+        VERSION_ORDER,
+        **{name: F.sum(name) for name in figures},
+    )
+    return (
+        of_active_providers(providers, inactive_providers(activity))
+        .select("*", F.expr(_ORG_LABEL), current_region(F.lit(latest)))
+        .groupBy(*_FLOW_KEY)
+        .agg(*map(F.expr, FLOW_SUMS))
+    )
+
+
+def provider_labels_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:
+    """One labelled row for each provider of the admissions dataset."""
+    if data_dir is None and warehouse is not None:
+        active = warehouse.read(FACT_ADMISSIONS).select("org_code").distinct()
+        return warehouse.read(DIM_ORG).join(active, "org_code", "left_semi").selectExpr("*", _ORG_LABEL)
+    return active_provider_labels(cleaned_input(spark, data_dir, warehouse))
 
 
 def admissions_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:
@@ -108,18 +151,14 @@ def admissions_input(spark: SparkSession, data_dir: str | None, warehouse: Wareh
         return warehouse.query(DATASETS[ADMISSIONS_DATASET])
     cleaned = cleaned_input(spark, data_dir, warehouse)
     # One join both labels the rows and drops those of inactive providers.
-    return lookup(fact_admissions(cleaned), active_provider_labels(cleaned).drop("period_date"), ["org_code"])
+    return lookup(fact_admissions(cleaned), active_provider_labels(cleaned), ["org_code"])
 
 
 def flow_sums_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:
-    """Each active provider's flow sums in the latest month in which any active provider reported."""
+    """The flow sums behind the three flow datasets."""
     if data_dir is None and warehouse is not None:
-        return warehouse.query(f"SELECT * FROM {_FLOW_SUMS}")
-    cleaned = cleaned_input(spark, data_dir, warehouse)
-    labels = active_provider_labels(cleaned)
-    latest = cleaned.where(F.col("period_date") == latest_month(labels)).select("*", total_admissions())
-    labelled = lookup(latest, labels.drop("period_date"), ["org_code"])
-    return labelled.groupBy(*_FLOW_KEY).agg(F.count("*").alias("returns"), *sums(*FLOW_MEASURES))
+        return warehouse.query(_FLOW_SUMS)
+    return latest_flow_sums(cleaned_input(spark, data_dir, warehouse))
 
 
 def _publish(

@@ -10,9 +10,8 @@ from wardflow.functions.measures import sums
 from wardflow.operators.joins import lookup
 from wardflow.operators.ordering import number_rows
 from wardflow.plans.dashboard.charts import ADMISSION_SERIES, admission_series, wait_percentages
-from wardflow.plans.dashboard.datasets import active_provider_labels, admissions_input, flow_sums_input
+from wardflow.plans.dashboard.datasets import admissions_input, flow_sums_input, provider_labels_input
 from wardflow.plans.dashboard.flows import ATTENDANCE_EDGES, PUBLISHED_EDGES
-from wardflow.plans.model.staging import cleaned_input
 from wardflow.sources.tables import read_table
 from wardflow.sources.warehouse import Warehouse
 
@@ -38,10 +37,14 @@ def apply_filters(
     return dataset
 
 
+def filter_values(dataset: DataFrame) -> DataFrame:
+    """Each row's ``value`` for the Region and for the Trust filter, under that ``filter_name``."""
+    return dataset.selectExpr("stack(2, 'Region', current_parent_org, 'Trust', org) AS (filter_name, value)")
+
+
 def filter_choices(dataset: DataFrame) -> DataFrame:
-    """The distinct values of the Region and the Trust filter, each numbered in code point order."""
-    values = dataset.selectExpr("stack(2, 'Region', current_parent_org, 'Trust', org) AS (filter_name, value)")
-    return number_rows(values.distinct(), ["filter_name"], ["value"], "position")
+    """The distinct values of each filter, numbered in code point order."""
+    return number_rows(filter_values(dataset).distinct(), ["filter_name"], ["value"], "position")
 
 
 def sums_per_state(dataset: DataFrame, states: DataFrame, measures: Sequence[str], *keep: str) -> DataFrame:
@@ -97,14 +100,14 @@ def flow_charts_per_state(flow_sums: DataFrame, states: DataFrame) -> DataFrame:
     formulas = dict.fromkeys(formula for edges in _FLOW_CHARTS.values() for formula in edges.values())
     columns = {formula: f"edge_{index}" for index, formula in enumerate(formulas)}
     wide = flow_sums.selectExpr("*", *(f"{formula} AS {column}" for formula, column in columns.items()))
-    unpicked = states.withColumn("picked_month", F.expr("if(picked_in IN ('admissions', 'percentages'), picked_month, NULL)"))
+    picked_month = F.expr("if(picked_in IN ('admissions', 'percentages'), picked_month, NULL)")
     rows = [
         f"'{chart}', '{source}', '{target}', {columns[formula]}"
         for chart, edges in _FLOW_CHARTS.items()
         for (source, target), formula in edges.items()
     ]
     return (
-        sums_per_state(wide, unpicked, list(columns.values()), "picked_month")
+        sums_per_state(wide, states.withColumn("picked_month", picked_month), list(columns.values()), "picked_month")
         .where("picked_month IS NULL OR period_date = picked_month")
         .selectExpr("state_id", f"stack({len(rows)}, {', '.join(rows)}) AS (chart, source, target, value)")
     )
@@ -112,9 +115,7 @@ def flow_charts_per_state(flow_sums: DataFrame, states: DataFrame) -> DataFrame:
 
 def filter_value_lists(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
     """List the sorted choices of the dashboard's Region and Trust filters."""
-    if data_dir is None:
-        return filter_choices(admissions_input(spark, data_dir, warehouse))
-    return filter_choices(active_provider_labels(cleaned_input(spark, data_dir, warehouse)))
+    return filter_choices(provider_labels_input(spark, data_dir, warehouse))
 
 
 def filtered_time_charts(

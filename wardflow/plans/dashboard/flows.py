@@ -1,8 +1,8 @@
 """Patient flows as edges from a source to a target, for Sankey charts.
 
-Each edge is a formula over *flow sums*: one wide row with the staged measures summed under their own
-names, ``total_emergency_admissions``, and the number of ``returns`` in the sums. All edges then come
-from one pass over that row, where a union of one query per edge would read the facts again and again.
+Each edge is a formula over *flow sums*: one wide row per provider label, with the columns of ``FLOW_SUMS``.
+All edges then come from one pass over that row, where a union of one query per edge would read the
+facts again and again.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -47,9 +47,17 @@ BALANCED_EDGES: Edges = {
 # Its "Not admitted" edges subtract admissions twice, grow with the number of returns, and take the
 # type 2 admissions for "Other".
 _SUBTRACTED = _ADMITTED_VIA | {"Other": _ADMITTED_VIA["Type 2"]}
-PUBLISHED_EDGES: Edges = BALANCED_EDGES | {
-    (d, "Not admitted"): f"returns * ({_ATTENDED[d]} - 2 * {_SUBTRACTED[d]})" for d in DEPARTMENT_TYPES
-}
+_NOT_ADMITTED = {department: f"published_not_admitted_{ending}" for department, ending in DEPARTMENT_TYPES.items()}
+PUBLISHED_EDGES: Edges = BALANCED_EDGES | {(d, "Not admitted"): _NOT_ADMITTED[d] for d in DEPARTMENT_TYPES}
+
+# Aggregates over one row per provider, which has its summed FLOW_MEASURES and the number of its ``returns``.
+FLOW_SUMS = (
+    *(f"sum({measure}) AS {measure}" for measure in FLOW_MEASURES),
+    *(
+        f"sum(returns * {_ATTENDED[d]}) - sum(2 * returns * {_SUBTRACTED[d]}) AS {_NOT_ADMITTED[d]}"
+        for d in DEPARTMENT_TYPES
+    ),
+)
 
 
 def total_admissions() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER
 from wardflow.operators.joins import lookup
 from wardflow.plans.ingest.load import landed_input
-from wardflow.plans.ingest.records import field_at, header_positions, is_csv_file, is_record, split_lines, with_header
+from wardflow.plans.ingest.records import fields_at, header_positions, is_csv_file, is_record, split_lines, with_header
 from wardflow.reporting import log
 from wardflow.sources.tables import read_table
 from wardflow.sources.warehouse import Warehouse, quoted
@@ -57,11 +57,11 @@ def load_inferred(files: DataFrame, folder: str, warehouse: Warehouse) -> str:
     positions = header_positions([column.column_name for column in columns])
     mapped = _readable(files).select("csv_text", F.size("header").alias("width"), positions.alias("positions"))
     records = split_lines(mapped).where(is_record() & F.expr("size(fields) = width"))
-    values = [f"{c.inferred_type}({field_at(index)}) AS {quoted(c.column_name)}" for index, c in enumerate(columns)]
+    values = [f"{c.inferred_type}(cells[{index}]) AS {quoted(c.column_name)}" for index, c in enumerate(columns)]
 
     table = "_".join(re.findall(r"[A-Za-z0-9]+", folder.rstrip("/").rpartition("/")[2]))
-    warehouse.replace(table, records.selectExpr(*values))
-    log.info("Loaded %d rows into %s.%s.", warehouse.read(table).count(), warehouse.database, table)
+    warehouse.replace(table, records.withColumn("cells", fields_at("positions")).selectExpr(*values))
+    log.info("Loaded %d rows into %s (%s).", warehouse.read(table).count(), table, warehouse.target)
     return table
 
 

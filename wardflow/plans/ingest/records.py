@@ -2,6 +2,9 @@
 
 A file is one row of ``landed_files``, so its header travels with its lines: files of any mix of
 layouts are parsed in one pass, with no shuffle and no list of layouts.
+
+Fields are aligned, checked and cast as arrays, not column by column. That keeps the code that Spark
+generates small enough for the JVM to compile, which makes it several times faster.
 """
 
 from collections.abc import Sequence
@@ -11,11 +14,13 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import csv_text
 from wardflow.functions.expressions import evaluated_once
+from wardflow.functions.text import ascii_lower
 from wardflow.schema import RAW_HEADERS, RAW_MEASURES, TEXT_HEADERS
 
 REJECT_REASONS = ("bad_header", "bad_fields", "bad_number")
 
 _REQUIRED_COLUMNS = ("period_label", "org_code")
+_ONLY_WHOLE_NUMBERS = rf"\A(?:{csv_text.WHOLE_NUMBER}(?:\n|\z))*+\z"
 
 
 def is_csv_file() -> Column:
@@ -25,18 +30,22 @@ def is_csv_file() -> Column:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``: the lower-cased names in each file's first line, null if its quoting is malformed."""
-    named = files.withColumn("header", evaluated_once(csv_text.header_line(F.col("csv_text"))))
-    return named.withColumn("header", evaluated_once(csv_text.fields(F.col("header"))))
+    return (
+        files.withColumn("header", evaluated_once(csv_text.header_line(F.col("csv_text"))))
+        .withColumn("header", evaluated_once(ascii_lower("header")))
+        .withColumn("header", evaluated_once(csv_text.fields(F.col("header"))))
+    )
 
 
 def header_positions(names: Sequence[str]) -> Column:
-    """Where each of ``names`` first stands in ``header``, counted from 1; 0 if it is absent."""
-    return F.transform(F.split(F.lit("\n".join(names)), "\n"), lambda name: F.array_position("header", name))
+    """Where each of the lower-case ``names`` first stands in ``header``, counted from 0; -1 if it is absent."""
+    wanted = F.split(F.lit("\n".join(names)), "\n")
+    return F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
 
 
-def field_at(index: int) -> str:
-    """SQL for the field under the header at ``positions[index]``; null if it is absent or empty."""
-    return f"nullif(get(fields, int(get(positions, {index})) - 1), '')"
+def fields_at(positions: str) -> Column:
+    """The ``fields`` at each of ``positions``; null where the column is absent or the field is empty."""
+    return F.expr(f"transform({positions}, position -> nullif(get(fields, position), ''))")
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -52,19 +61,31 @@ def is_record() -> Column:
 
 
 def judge_lines(files: DataFrame) -> DataFrame:
-    """``split_lines``, with the ``reason`` for which each line would be rejected as a record; null if none."""
-    index = {name: i for i, name in enumerate(RAW_HEADERS)}
-    positions = header_positions([header.lower() for header in RAW_HEADERS.values()])
-    mapped = with_header(files).select(*files.columns, F.array_size("header").alias("width"), positions.alias("positions"))
+    """``split_lines``, with the ``reason`` for which each line would be rejected as a record; null if none.
 
-    has_required_columns = " AND ".join(f"positions[{index[name]}] > 0" for name in _REQUIRED_COLUMNS)
-    counts = F.expr(f"concat_ws('\\n', {', '.join(field_at(index[name]) for name in RAW_MEASURES)})")
+    ``texts`` and ``counts`` hold a line's fields in the order of the raw table's columns.
+    """
+    headers = {name: header.lower() for name, header in RAW_HEADERS.items()}
+    required = header_positions([headers[name] for name in _REQUIRED_COLUMNS])
+    layouts = with_header(files).select(
+        *files.columns,
+        F.when(F.array_min(required) >= 0, F.array_size("header")).alias("width"),
+        header_positions([headers[name] for name in TEXT_HEADERS]).alias("text_positions"),
+        header_positions([headers[name] for name in RAW_MEASURES]).alias("count_positions"),
+    )
+    aligned = split_lines(layouts).withColumns(
+        {
+            "field_count": F.array_size("fields"),
+            "texts": fields_at("text_positions"),
+            "counts": fields_at("count_positions"),
+        }
+    )
     reason = (
-        F.when(F.expr(f"({has_required_columns}) IS NOT TRUE"), "bad_header")
-        .when(F.expr("array_size(fields) IS DISTINCT FROM width"), "bad_fields")
-        .when(~counts.rlike(rf"\A(?:{csv_text.WHOLE_NUMBER}(?:\n|\z))*+\z"), "bad_number")
+        F.when(F.expr("width IS NULL"), "bad_header")
+        .when(F.expr("field_count IS DISTINCT FROM width"), "bad_fields")
+        .when(~F.array_join("counts", "\n").rlike(_ONLY_WHOLE_NUMBERS), "bad_number")
     )
-    return split_lines(mapped).withColumn("reason", evaluated_once(reason))
+    return aligned.withColumn("reason", evaluated_once(reason))
 
 
 def parse_records(files: DataFrame) -> DataFrame:
@@ -73,21 +94,22 @@ def parse_records(files: DataFrame) -> DataFrame:
     An accepted record has the raw columns and a null ``reason``. A rejected one has its ``reason``
     and its ``line`` instead, so that one pass yields both the raw table and its quarantine.
     """
-    values = [
-        f"if(reason IS NULL, {'string' if name in TEXT_HEADERS else 'bigint'}({field_at(index)}), NULL) AS {name}"
-        for index, name in enumerate(RAW_HEADERS)
-    ]
+    origin = ["file_id", "line_no", "feed_id", "file_name", "landed_at"]
     return (
         judge_lines(files.where(is_csv_file()))
         .where(is_record())
         .selectExpr(
-            "file_id",
-            "line_no",
-            "feed_id",
-            "file_name",
-            "landed_at",
-            *values,
+            *origin,
+            "if(reason IS NULL, texts, NULL) AS texts",
+            "if(reason IS NULL, CAST(counts AS array<bigint>), NULL) AS counts",
             "reason",
             "if(reason IS NULL, NULL, line) AS line",
         )
+        .selectExpr(
+            *origin,
+            *(f"get(texts, {index}) AS {name}" for index, name in enumerate(TEXT_HEADERS)),
+            *(f"get(counts, {index}) AS {name}" for index, name in enumerate(RAW_MEASURES)),
+            "reason",
+            "line",
+        )
     )

@@ -19,7 +19,7 @@ from wardflow.plans.model.marts import (
     dim_org,
     summarize_providers,
 )
-from wardflow.plans.model.staging import STAGED, UNREADABLE_PERIODS, raw_input, stage, unreadable_periods
+from wardflow.plans.model.staging import STAGED, publish_staging, raw_input
 from wardflow.plans.quality.data_tests import TEST_RESULTS, staging_test_results
 from wardflow.reporting import report
 from wardflow.schema import UNASSIGNED
@@ -31,10 +31,11 @@ BLOCKED_FEEDS = "blocked_feeds"
 SELECTIONS = ("staging", "marts", "both")
 
 _FEED = ["feed_id"]
+_PREFIX = "feed_"
 
 
 def per_feed(table: str) -> str:
-    return f"feed_{table}"
+    return _PREFIX + table
 
 
 def publish_passing_feeds(staged: DataFrame, passing: DataFrame, warehouse: Warehouse) -> None:
@@ -67,17 +68,14 @@ def build_tested_marts(
     raw = raw_input(spark, data_dir, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
     if select != "marts":
-        run_together(
-            spark,
-            lambda: warehouse.replace(per_feed(STAGED), stage(raw, _FEED)),
-            lambda: warehouse.replace(per_feed(UNREADABLE_PERIODS), unreadable_periods(raw)),
-        )
+        publish_staging(raw, warehouse, _FEED, _PREFIX)
     staged = warehouse.read(per_feed(STAGED))
     failed = warehouse.store(per_feed(TEST_RESULTS), staging_test_results(staged, _FEED)).where("NOT passed")
+    blocked = "Feed {feed_id} is blocked: {test_name} fails {failures} times."
     feeds, _ = run_together(
         spark,
         lambda: materialize(_count_per_feed(raw_rows=raw, staged_rows=staged, failed_tests=failed)),
-        lambda: report(warehouse, BLOCKED_FEEDS, failed, "Feed {feed_id} is blocked: {test_name} fails {failures} times."),
+        lambda: report(warehouse, BLOCKED_FEEDS, failed, blocked),
     )
     feeds = feeds.withColumn("failed_tests", F.col("failed_tests").cast("int"))
     if select == "staging":

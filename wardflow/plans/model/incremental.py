@@ -1,11 +1,12 @@
 """Adding newly landed rows to the marts without building them again.
 
-New rows can change old ones: a provider that turns active brings its whole history into the facts,
-and one whose attendances fall back to zero takes it out. So the warehouse also keeps the cleaned
-rows and the provider summary. Increments are applied one at a time, in any order.
+Each mart records the instant up to which it holds the landed rows, and an increment is whatever has
+landed since. New rows can change old ones: a provider that turns active brings its whole history into
+the facts, and one whose attendances fall back to zero takes it out. The provider summary, which is
+kept beside the marts, tells which providers those are.
 """
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from wardflow.operators.joins import lookup
 from wardflow.operators.partitioning import cluster_by_month, in_months, months_of
 from wardflow.plans.model.marts import (
     DIM_ORG,
+    FACT_ADMISSIONS,
     FACTS,
+    MARTS,
     dim_org,
     fact_admissions,
     merge_providers,
@@ -23,88 +26,101 @@ from wardflow.plans.model.marts import (
     summarize_providers,
     write_marts,
 )
-from wardflow.plans.model.staging import cleaned_input, inactive_providers
+from wardflow.plans.model.staging import cleaned_input
 from wardflow.schema import RETURN_KEY
 from wardflow.session import run_together
-from wardflow.sources.scratch import materialize
-from wardflow.sources.warehouse import Batch, Warehouse
+from wardflow.sources.manifest import Batch
+from wardflow.sources.scratch import materialize, materialize_and_measure
+from wardflow.sources.warehouse import Warehouse
 
-HISTORY = "increment_rows"
 PROVIDERS = "increment_providers"
 CHANGES = "increment_changes"
 
 DEFAULT_CUTOFF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
+# An increment's batch number is its last ``landed_at`` in microseconds. It is noted before any table takes it.
+_SOURCE = "landed_at"
+_BEGUN = "increment_begun"
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+_TURNED_ACTIVE = "is_active AND NOT was_active"
+_TURNED_INACTIVE = "was_active AND NOT is_active"
 
-def start_marts(cleaned: DataFrame, warehouse: Warehouse) -> None:
-    """Build the marts in full, with the tables that later increments need."""
-    providers = materialize(summarize_providers(cleaned))
-    run_together(
-        warehouse.spark,
-        lambda: write_marts(cleaned, providers, warehouse),
-        lambda: warehouse.replace(HISTORY, cleaned),
-    )
-    warehouse.replace(PROVIDERS, providers)
 
+def build_up_to(cleaned: DataFrame, warehouse: Warehouse, until: int) -> None:
+    """Build in full, from the rows landed by ``until``, the marts that don't record what they hold."""
+    unrecorded = [table for table in (*MARTS, PROVIDERS) if warehouse.last_batch(table, _SOURCE) is None]
+    if unrecorded:
+        rows, batch = _landed(cleaned, "<=", until), Batch(_SOURCE, until)
+        warehouse.replace(PROVIDERS, summarize_providers(rows), batch=batch)
+        write_marts(rows, warehouse.read(PROVIDERS), warehouse, batch=batch)
 
-def apply_increment(new_rows: DataFrame, warehouse: Warehouse, name: str) -> None:
-    """Bring the marts to what a full build would give with the cleaned ``new_rows`` added.
 
-    Each table records the increment's ``name`` with its rows, and is written only after the tables
-    that are derived from its old state. So a run may stop anywhere, and running it again finishes it.
+def apply_increment(cleaned: DataFrame, warehouse: Warehouse, until: int) -> None:
+    """Bring the marts to what a full build from the rows landed by ``until`` would give.
+
+    A table is written only after those that are derived from its old state, and none takes a batch
+    twice. So a run may stop anywhere, and running it again finishes it.
     """
-    batch = Batch(f"increment {name}")
-    if warehouse.holds(PROVIDERS, batch):
+    applied, batch = warehouse.last_batch(PROVIDERS, _SOURCE), Batch(_SOURCE, until)
+    if until <= applied:
         return
-    history, before = warehouse.read(HISTORY), warehouse.read(PROVIDERS)
-    new_rows = materialize(new_rows)
-    after = materialize(merge_providers(before.unionByName(summarize_providers(new_rows))))
-    activity = materialize(_activity_change(before, after, new_rows))
+    new_rows = materialize(_landed(_landed(cleaned, ">", applied), "<=", until))
+    before, arrived = warehouse.read(PROVIDERS), materialize(summarize_providers(new_rows))
+    after, (activity, any_backfill, any_withdrawal), new_months = run_together(
+        warehouse.spark,
+        lambda: materialize(merge_providers(before.unionByName(arrived))),
+        lambda: materialize_and_measure(
+            _activity_change(before, arrived), F.bool_or(F.expr(_TURNED_ACTIVE)), F.bool_or(F.expr(_TURNED_INACTIVE))
+        ),
+        lambda: months_of(new_rows),
+    )
 
-    def history_where(condition: str) -> DataFrame:
-        return lookup(history, activity.where(condition), ["org_code"], "left_semi")
+    def rows_of(rows: DataFrame, providers: str) -> DataFrame:
+        return lookup(rows, activity.where(providers), ["org_code"], "left_semi")
 
-    backfill = history_where("is_active AND NOT was_active")
-    added = materialize(of_active_providers(new_rows, inactive_providers(after)).unionByName(backfill))
-    shrunk_months = months_of(history_where("was_active AND NOT is_active"))
+    added = rows_of(new_rows, "is_active")
+    if any_backfill:
+        added = added.unionByName(materialize(rows_of(_landed(cleaned, "<=", applied), _TURNED_ACTIVE)))
+    admissions = warehouse.read(FACT_ADMISSIONS)
+    shrunk_months = months_of(rows_of(admissions, _TURNED_INACTIVE)) if any_withdrawal else []
+    touched = admissions.where(in_months([*new_months, *shrunk_months]))
+    warehouse.replace(CHANGES, _changes(touched, fact_admissions(added), activity), batch=batch)
 
     def update_fact(fact: str) -> None:
         stored = warehouse.read(fact).where(in_months(shrunk_months))
-        rows = of_active_providers(stored, inactive_providers(after)).unionByName(FACTS[fact](added))
-        warehouse.replace_months(fact, cluster_by_month(rows), shrunk_months, batch=batch)
+        kept = of_active_providers(stored, activity.where(_TURNED_INACTIVE).select("org_code"))
+        rows = cluster_by_month(kept.unionByName(FACTS[fact](added)))
+        warehouse.replace_months(fact, rows, shrunk_months, batch=batch)
 
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(CHANGES, _changes(history, new_rows, activity), batch=batch),
-        lambda: warehouse.replace(DIM_ORG, dim_org(after), batch=batch),
-        *(partial(update_fact, fact) for fact in FACTS),
-    )
-    warehouse.append(HISTORY, new_rows, batch=batch)
+    updates = [partial(update_fact, fact) for fact in FACTS]
+    run_together(warehouse.spark, *updates, lambda: warehouse.replace(DIM_ORG, dim_org(after), batch=batch))
     warehouse.replace(PROVIDERS, after, batch=batch)
 
 
-def _activity_change(before: DataFrame, after: DataFrame, new_rows: DataFrame) -> DataFrame:
+def _landed(rows: DataFrame, comparison: str, microseconds: int) -> DataFrame:
+    return rows.where(f"landed_at {comparison} timestamp_micros({microseconds})")
+
+
+def _activity_change(before: DataFrame, arrived: DataFrame) -> DataFrame:
     """Whether each provider with new rows ``is_active`` and ``was_active``; the latter is null for a new one."""
-    now = after.join(new_rows.select("org_code").distinct(), "org_code")
-    then = before.selectExpr("org_code", "attendances > 0 AS was_active")
-    return now.selectExpr("org_code", "attendances > 0 AS is_active").join(then, "org_code", "left")
+    earlier = before.selectExpr("org_code", "attendances AS earlier")
+    return arrived.join(earlier, "org_code", "left").selectExpr(
+        "org_code", "attendances + coalesce(earlier, 0) > 0 AS is_active", "earlier > 0 AS was_active"
+    )
 
 
-def _changes(history: DataFrame, new_rows: DataFrame, activity: DataFrame) -> DataFrame:
+def _changes(stored: DataFrame, added: DataFrame, activity: DataFrame) -> DataFrame:
     """The providers and months whose number of admissions fact rows changes."""
-    flipped = "is_active != was_active"
-    earlier = lookup(history, activity, ["org_code"]).where(F.expr(flipped) | in_months(months_of(new_rows)))
-    rows = earlier.withColumn("is_old", F.lit(True)).unionByName(
-        lookup(new_rows, activity, ["org_code"]).withColumn("is_old", F.lit(False))
-    )
+    rows = stored.withColumn("is_old", F.lit(True)).unionByName(added.withColumn("is_old", F.lit(False)))
     return (
-        fact_admissions(rows, "is_old", "was_active", "is_active")
+        lookup(rows, activity, ["org_code"])
         .groupBy(*RETURN_KEY)
         .agg(
-            F.expr("count_if(is_old AND was_active) AS rows_before"),
+            F.expr("count_if(is_old) AS rows_before"),
             F.expr("count_if(is_active) AS rows_after"),
             F.expr("sum(total_emergency_admissions) FILTER (WHERE is_active) AS admissions_after"),
-            F.expr(f"if(bool_or({flipped}), 'activity_changed', 'new_rows') AS cause"),
+            F.expr("if(bool_or(is_active != was_active), 'activity_changed', 'new_rows') AS cause"),
         )
         .where("rows_before != rows_after")
     )
@@ -117,14 +133,24 @@ def refresh_marts_incrementally(
     *,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Add the rows that landed from ``cutoff`` on to the marts, and report what changed.
+    """Add the rows that have landed since the last run to the marts, and report what the last increment changed.
 
-    A warehouse that has had no increment is first built from the rows that landed earlier. Give each
-    later run a cutoff after the rows that the previous one took.
+    The first run builds the marts from the rows landed before ``cutoff``, and takes the others as its increment.
     """
     cleaned = cleaned_input(spark, data_dir, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
-    if not warehouse.exists(PROVIDERS):
-        start_marts(cleaned.where(F.col("landed_at") < cutoff), warehouse)
-    apply_increment(cleaned.where(F.col("landed_at") >= cutoff), warehouse, cutoff.isoformat())
-    return warehouse.read(CHANGES)
+    if not warehouse.exists(_BEGUN):
+        warehouse.note(_BEGUN, Batch(_SOURCE, (cutoff - _EPOCH) // timedelta(microseconds=1) - 1))
+    begun, applied = warehouse.last_batch(_BEGUN, _SOURCE), warehouse.last_batch(PROVIDERS, _SOURCE)
+    build_up_to(cleaned, warehouse, begun if applied is None else applied)
+    # An increment that was stopped is finished with the rows it began with, whatever has landed since.
+    apply_increment(cleaned, warehouse, begun)
+
+    newest = _landed(cleaned, ">", begun).selectExpr("unix_micros(max(landed_at))").first()[0]
+    if newest is not None:
+        warehouse.note(_BEGUN, Batch(_SOURCE, newest))
+        apply_increment(cleaned, warehouse, newest)
+    if warehouse.exists(CHANGES):
+        return warehouse.read(CHANGES)
+    no_rows, providers = warehouse.read(FACT_ADMISSIONS).limit(0), warehouse.read(PROVIDERS)
+    return _changes(no_rows, no_rows, _activity_change(providers, providers))

@@ -13,6 +13,7 @@ from wardflow.operators.versions import newest
 from wardflow.plans.model.staging import cleaned_input, inactive_providers, provider_activity
 from wardflow.schema import ADMISSIONS, ATTENDANCE_KINDS, ATTENDANCES, UNASSIGNED, VERSION_ORDER
 from wardflow.session import run_together
+from wardflow.sources.manifest import Batch
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
 
@@ -36,18 +37,24 @@ def merge_providers(summaries: DataFrame, scope: Sequence[str] = ()) -> DataFram
     return newest(rows, [*scope, "org_code"], LAST_ROW_ORDER, attendances=F.sum("attendances"))
 
 
-def dim_org(providers: DataFrame, *extra: str | Column, scope: Sequence[str] = ()) -> DataFrame:
-    """Each provider's last known name, and its region if it reported one in the latest month.
+def current_region(latest: Column, last_period: str = "period_date", last_region: str = "parent_org") -> Column:
+    """The region of a provider's last row if that row is of the ``latest`` month.
 
     A name stays true while a provider is silent. A region doesn't: the provider may have closed.
     """
+    region = F.when(F.col(last_period) == latest, F.col(last_region))
+    return F.coalesce(region, F.lit(UNASSIGNED)).alias("current_parent_org")
+
+
+def dim_org(providers: DataFrame, *extra: str | Column, scope: Sequence[str] = ()) -> DataFrame:
+    """Each provider's last known name, and its region if it reported one in the latest month."""
     if scope:
         latest = providers.groupBy(*scope).agg(F.max("period_date").alias("latest_month"))
         providers = lookup(providers, latest, scope)
     else:
         providers = providers.withColumn("latest_month", latest_month(providers))
-    region = f"coalesce(if(period_date = latest_month, parent_org, NULL), '{UNASSIGNED}') AS current_parent_org"
-    return providers.select(*scope, "org_code", F.expr(region), F.col("org_name").alias("current_org_name"), *extra)
+    name = F.col("org_name").alias("current_org_name")
+    return providers.select(*scope, "org_code", current_region(F.col("latest_month")), name, *extra)
 
 
 def latest_month(rows: DataFrame) -> Column:
@@ -87,16 +94,22 @@ def fact_attendances(active: DataFrame, *keep: str) -> DataFrame:
 FACTS = {FACT_ADMISSIONS: fact_admissions, FACT_ATTENDANCES: fact_attendances}
 
 
-def write_marts(cleaned: DataFrame, providers: DataFrame, warehouse: Warehouse, marts: Sequence[str] = MARTS) -> None:
+def write_marts(
+    cleaned: DataFrame,
+    providers: DataFrame,
+    warehouse: Warehouse,
+    marts: Sequence[str] = MARTS,
+    batch: Batch | None = None,
+) -> None:
     """Replace ``marts`` in the warehouse, side by side, given the rows and the summary of their providers."""
     # Rows are shuffled before the attendances fact multiplies them by six.
     active = cluster_by_month(of_active_providers(cleaned, inactive_providers(providers)))
 
     def write(mart: str) -> None:
         if mart == DIM_ORG:
-            warehouse.replace(mart, dim_org(providers))
+            warehouse.replace(mart, dim_org(providers), batch=batch)
         else:
-            warehouse.replace(mart, FACTS[mart](active), by_month=True)
+            warehouse.replace(mart, FACTS[mart](active), by_month=True, batch=batch)
 
     run_together(warehouse.spark, *(partial(write, mart) for mart in marts))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.measures import total
 from wardflow.functions.periods import fiscal_year
 from wardflow.operators.versions import newest
+from wardflow.plans.model.marts import current_region, latest_month
 from wardflow.plans.model.staging import cleaned_input, dated, flag_activity, inactive_providers, provider_activity
 from wardflow.schema import ADMISSIONS, ATTENDANCES, BOOKED_ATTENDANCES, OVER_4HRS, RETURN_KEY, VERSION_ORDER
 from wardflow.sources.scratch import materialize
@@ -57,6 +58,13 @@ def newest_active_returns(cleaned: DataFrame, *columns: str | Column) -> DataFra
     )
 
 
+def with_current_region(returns: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Add ``current_parent_org`` to the newest returns of ``cleaned``. They hold each provider's last row."""
+    last = F.max(F.struct("period_date", "parent_org")).over(Window.partitionBy("org_code"))
+    region = current_region(latest_month(cleaned), "_last.period_date", "_last.parent_org")
+    return returns.withColumn("_last", last).select(*returns.columns, region)
+
+
 def provider_months(cleaned: DataFrame, columns: Sequence[str] = _SUMMARY_COLUMNS) -> DataFrame:
     """The summary mart: region and figures, nulls as 0, per active provider and month with a return."""
     months = newest_active_returns(cleaned, *(figure(name) if name in FIGURES else name for name in columns))

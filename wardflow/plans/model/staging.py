@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,18 @@ from wardflow.functions.periods import is_period_label, month_of_label
 from wardflow.operators.joins import lookup
 from wardflow.plans.ingest.load import RAW, as_returns
 from wardflow.schema import ATTENDANCES, MEASURES, RAW_MEASURES
-from wardflow.session import run_together
 from wardflow.sources.scratch import materialize
 from wardflow.sources.tables import read_table
 from wardflow.sources.warehouse import Warehouse
 
+PROVIDER_ROWS = "provider_rows"
 STAGED = "stg_ae_data"
 UNREADABLE_PERIODS = "quarantined_periods"
 
 
 def is_total_row() -> Column:
     """Whether a row is its file's total. Publishers spell the code in many ways, and some date the row."""
-    return F.col("org_code").rlike(r"(?i)\A *total *\z")
+    return F.expr("lower(trim(org_code)) = 'total'")
 
 
 def has_unreadable_period() -> Column:
@@ -63,14 +64,18 @@ def dated(cleaned: DataFrame) -> DataFrame:
     return cleaned.where("period IS NOT NULL")
 
 
-def unreadable_periods(raw: DataFrame) -> DataFrame:
-    """The providers' rows that staging rejects."""
-    return raw.where(~is_total_row() & has_unreadable_period())
+def of_month(cleaned: DataFrame, month: date | None) -> DataFrame:
+    """The rows dated ``month``; none if it is ``None``."""
+    if month is None:
+        return cleaned.limit(0)
+    # The test on the label reaches the scan, where it skips the row groups that hold other years only.
+    return cleaned.where(f"contains(period, '-{month.year}') AND period_date = DATE '{month}'")
 
 
-def provider_activity(cleaned: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each provider's ``attendances`` over all its rows. A provider is active if they are above 0."""
-    return cleaned.groupBy(*scope, "org_code").agg(F.sum(total(ATTENDANCES)).alias("attendances"))
+def provider_activity(cleaned: DataFrame, scope: Sequence[str] = (), **more: Column) -> DataFrame:
+    """Each provider's ``attendances`` over all its rows, and any ``more`` aggregates. Above 0, it is active."""
+    aggregates = {"attendances": F.sum(total(ATTENDANCES)), **more}
+    return cleaned.groupBy(*scope, "org_code").agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
 def inactive_providers(activity: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -88,19 +93,25 @@ def flag_activity(cleaned: DataFrame, inactive: DataFrame) -> DataFrame:
 
 
 def stage(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Clean the raw rows, repeats included, and flag those of providers that have ever had attendances."""
-    cleaned = clean(raw)
-    return flag_activity(cleaned, materialize(inactive_providers(provider_activity(cleaned, scope), scope)))
+    """The providers' rows, repeats included, cleaned and flagged. Those with an unreadable period are ``rejected``."""
+    inactive = materialize(inactive_providers(provider_activity(clean(raw), scope), scope))
+    rows = conform(raw.where(~is_total_row()).withColumn("rejected", has_unreadable_period()))
+    return flag_activity(rows, inactive)
 
 
-def publish_staging(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the staged table and its quarantine; return the staged rows."""
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(STAGED, stage(raw)),
-        lambda: warehouse.replace(UNREADABLE_PERIODS, unreadable_periods(raw)),
+def publish_staging(raw: DataFrame, warehouse: Warehouse, scope: Sequence[str] = (), prefix: str = "") -> DataFrame:
+    """Replace the staged rows and their quarantine, under names that start with ``prefix``; return the former.
+
+    Both are views of one table, so they cost one pass and always belong to the same run.
+    """
+    table = prefix + PROVIDER_ROWS
+    warehouse.replace(table, stage(raw, scope))
+    warehouse.define_view(prefix + STAGED, f"SELECT * EXCEPT (rejected) FROM {{{table}}} WHERE NOT rejected")
+    warehouse.define_view(
+        prefix + UNREADABLE_PERIODS,
+        f"SELECT * EXCEPT (rejected, period_date, has_ae_attendance_data) FROM {{{table}}} WHERE rejected",
     )
-    return warehouse.read(STAGED)
+    return warehouse.read(prefix + STAGED)
 
 
 def raw_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:

@@ -23,4 +23,4 @@ def report(warehouse: Warehouse, table: str, findings: DataFrame, message: str,
     for finding in first[:_LOGGED_FINDINGS]:
         log.log(level, message.format(**finding.asDict()))
     if len(first) > _LOGGED_FINDINGS:
-        log.log(level, "... and more: see %s.%s", warehouse.database, table)
+        log.log(level, "... and more: see the table %s (%s).", table, warehouse.target)

@@ -1,8 +1,6 @@
 """The few file operations that DataFrames lack, on any file system the session can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        plain = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        plain = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = plain.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(plain)
         self.uri: str = self._path.toString()
@@ -45,21 +43,19 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(f"{self.uri} was created by another writer")
+            raise FileExistsError(f"{self.uri} was created by another writer.")
 
-    def create_temporary_folder(self, prefix: str) -> "Location":
-        """Make a new folder inside this one, to be removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
 
-    @contextmanager
-    def temporary_folder(self, prefix: str) -> Iterator["Location"]:
-        """Make a new folder inside this one, to be removed when the ``with`` block ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        try:
-            yield folder
-        finally:
-            self._fs.delete(folder._path, True)
+class NewFolder(Location):
+    """An empty folder made in ``parent`` under a name never used before. Only such a folder can be removed."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4()}"
+        super().__init__(parent._spark, f"{parent.uri}/{self.name}")
+        self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

@@ -9,10 +9,12 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wardflow.sources.filesystem import Location
+from wardflow.sources.tables import STREAM_OPTIONS
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,21 +22,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files of a folder, with the columns of ``landed_files``. Executors do the reading."""
-    return _csv_files(spark, folder).selectExpr(
-        "xxhash64(path) AS file_id",
-        "xxhash64(regexp_replace(path, '[^/]*$', '')) AS feed_id",
-        "file_name",
-        "modificationTime AS landed_at",
-        "make_valid_utf8(string(content)) AS csv_text",
-    )
+    return _csv_files(spark.read, folder).drop("directory")
+
+
+def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_csv_folder`` as a stream of the files that land there, however old their modification times."""
+    return _csv_files(spark.readStream.options(**STREAM_OPTIONS), folder).drop("directory")
 
 
 def list_landed(spark: SparkSession, root: str) -> DataFrame:
     """The ``directory`` and ``file_name`` of the ``*.csv`` files under a landing root, and their ``csv_text``."""
     if not Location(spark, root).exists():
         return spark.sql("SELECT '' AS directory, '' AS file_name, '' AS csv_text WHERE false")
-    files = _csv_files(spark, root, recursiveFileLookup=True)
-    return files.selectExpr("directory", "file_name", "make_valid_utf8(string(content)) AS csv_text")
+    return _csv_files(spark.read.option("recursiveFileLookup", True), root).select("directory", "file_name", "csv_text")
 
 
 def directory_of(folder: str) -> Column:
@@ -58,17 +58,17 @@ def land_files(files: DataFrame, root: str) -> DataFrame:
             landed = [text is not None and _write(filesystem, f"{base}/{d}", name, text) for d, name, text in rows]
             yield batch.drop_columns("csv_text").append_column("landed", pa.array(landed, pa.bool_()))
 
-    return files.mapInArrow(land, schema)
+    return files.withColumn("csv_text", F.col("csv_text").cast("binary")).mapInArrow(land, schema)
 
 
-def _write(filesystem: fs.FileSystem, folder: str, name: str, text: str) -> bool:
+def _write(filesystem: fs.FileSystem, folder: str, name: str, content: bytes) -> bool:
     if "\0" in folder + name:
         return False
     draft = f"{folder}/.{uuid.uuid4().hex}.part"
     filesystem.create_dir(folder)
     try:
         with filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         filesystem.move(draft, f"{folder}/{name}")
     except BaseException as error:
         if filesystem.get_file_info(draft).is_file:
@@ -79,8 +79,13 @@ def _write(filesystem: fs.FileSystem, folder: str, name: str, text: str) -> bool
     return True
 
 
-def _csv_files(spark: SparkSession, folder: str, **options) -> DataFrame:
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv", **options)
-    return files.selectExpr(
-        "*", "element_at(split(path, '/'), -2) AS directory", "substring_index(path, '/', -1) AS file_name"
+def _csv_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+    return reader.load(folder, format="binaryFile", pathGlobFilter="*.csv").selectExpr(
+        "xxhash64(path) AS file_id",
+        "xxhash64(regexp_replace(path, '[^/]*$', '')) AS feed_id",
+        "element_at(split(path, '/'), -2) AS directory",
+        "substring_index(path, '/', -1) AS file_name",
+        "modificationTime AS landed_at",
+        "make_valid_utf8(string(content)) AS csv_text",
     )

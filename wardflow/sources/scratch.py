@@ -1,28 +1,30 @@
 """Intermediate results, kept on shared storage so that they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.sources.filesystem import Location
+from wardflow.sources.filesystem import Location, NewFolder
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> Location:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    if not configured and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(Location(spark, f"file:{tempfile.gettempdir()}").create_temporary_folder("wardflow").uri)
-    return context.getCheckpointDir()
+    return Location(spark, configured or f"file:{tempfile.gettempdir()}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    return Location(spark, shared_folder(spark)).create_temporary_folder(purpose).uri
+    folder = NewFolder(shared_folder(spark), f"wardflow-{purpose}-")
+    folder.remove_on_exit()
+    return folder.uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,14 +32,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     That cuts the lineage, and it gives the planner the true size, by which it decides on broadcasts.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, rows.sparkSession, scratch_folder(rows.sparkSession, "step"))
 
 
-def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Like ``materialize``, also counting in the same pass the rows that meet ``condition``."""
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    """The result of ``materialize``, followed by the value of each of ``aggregates``, taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(F.expr(condition)).alias("rows")))
-    return stored, observation.get["rows"]
+    named = (aggregate.alias(str(index)) for index, aggregate in enumerate(aggregates))
+    stored = materialize(rows.observe(observation, *named))
+    return stored, *observation.get.values()
+
+
+def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """The result of ``materialize``, and the number of its rows that meet ``condition``."""
+    return materialize_and_measure(rows, F.count_if(F.expr(condition)))
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read back in the session ``spark``, and kept only until the block ends."""
+    folder = NewFolder(shared_folder(spark), "wardflow-batch-")
+    try:
+        yield _write_and_read(rows, spark, folder.uri)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, empty_folder: str) -> DataFrame:
+    rows.write.parquet(empty_folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(empty_folder)

@@ -22,7 +22,8 @@ SCHEMAS = {
     ),
 }
 
-_STREAM_BATCH_BYTES = 64 * 2**30
+# Batches have a bounded size. By default Spark would pass over a file a week older than the newest it has seen.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
@@ -31,8 +32,8 @@ def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFram
 
 
 def stream_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
-    """Read an input table as a stream of the Parquet files that arrive in it, in batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _STREAM_BATCH_BYTES)
+    """Read an input table as a stream of the Parquet files that arrive in it."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
     # The file source accepts a single file only through a pattern; this one matches a file or a folder.
     return reader.parquet(f"{_required(data_dir, name)}/{{{name}.parquet}}")
 

@@ -1,76 +1,50 @@
-"""Named Parquet tables in a dev or a prod target, switched over atomically.
+"""Named Parquet tables and views in a dev or a prod target.
 
-Spark's own overwrite removes a table before it writes the new one, so a failed job would leave
-nothing to read. Here each write goes to a new folder, and a small JSON file then names the
-folders that make up the table::
-
-    <root>/<target>/<table>/write=<id>/[period_date=<month>/]part-*.parquet
-    <root>/<target>/<table>/_versions/<number>.json
-
-Nothing is changed in place or removed, so a reader sees a table as it was before a write or as it
-is after it. A table has one writer at a time.
+No file is changed in place, so a reader sees a table as it was before a write or as it is after it,
+and a failed write changes nothing. A table has one writer at a time.
 """
 
 import json
 import re
-import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
 from datetime import date
 from string import Formatter
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.sources.filesystem import Location
+from wardflow.sources.filesystem import Location, NewFolder
+from wardflow.sources.manifest import Batch, Manifest, Manifests
 from wardflow.sources.scratch import scratch_folder
 
 TARGETS = ("dev", "prod")
 
-
-class Batch(NamedTuple):
-    """A numbered piece of input. A table remembers the last number it took from each source."""
-
-    source: str
-    number: int = 0
-
-
-@dataclass(frozen=True)
-class _Version:
-    """What a name stands for: Parquet folders with these columns, or a query over other names."""
-
-    number: int = 0
-    columns: dict[str, str] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    by_month: bool = False
-    batches: dict[str, int] = field(default_factory=dict)
-    query: str | None = None
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.source, -1) >= batch.number
+_WRITE_PREFIX = "write_id="
 
 
 class Warehouse:
-    """One target under ``root``. Its tables are also published in Spark's catalog, in ``<name>_<target>``.
+    """The target ``<root>/<target>``. Its tables also appear in Spark's catalog, in the database ``<name>_<target>``.
 
     Every write takes an optional ``batch``, and does nothing if the table already holds that batch.
     ``by_month`` partitions a table by ``period_date``, so that a query for one month reads only that month.
     """
 
-    def __init__(self, spark: SparkSession, root: str, target: str = "dev", name: str = "ae"):
+    def __init__(self, spark: SparkSession, root: str, target: str = "dev", name: str | None = "ae"):
         if target not in TARGETS:
             raise ValueError(f"The target must be one of {TARGETS}, not {target!r}.")
         self.spark = spark
         self.root = Location(spark, root).uri
         self.target = target
-        self.name = _checked(name)
-        self.database = f"{name}_{target}"
+        self.name = name
+        self.database = name and f"{_checked(name)}_{target}"
         self.folder = f"{self.root}/{target}"
+        self._manifests: dict[str, Manifests] = {}
+        self._scans: dict[str, tuple[int, DataFrame]] = {}
+        self._written: dict[NewFolder, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty dev target that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"), name=f"scratch_{uuid.uuid4().hex[:12]}")
+        """An empty dev target that lasts until the application ends. Its views are temporary ones."""
+        return cls(spark, scratch_folder(spark, "warehouse"), name=None)
 
     def for_target(self, target: str) -> "Warehouse":
         return Warehouse(self.spark, self.root, target, self.name)
@@ -78,37 +52,36 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self._current(table).number > 0
 
-    def holds(self, table: str, batch: Batch) -> bool:
-        """Whether ``batch`` has been written to ``table``."""
-        return self._current(table).holds(batch)
+    def last_batch(self, table: str, source: str) -> int | None:
+        """The number of the last batch that ``table`` took from ``source``, if any."""
+        return self._current(table).batches.get(source)
 
     def read(self, table: str, or_empty: DataFrame | None = None) -> DataFrame:
         """The table or view as it is now; later writes don't change the result.
 
         A missing table is an error, unless ``or_empty`` gives the columns of an empty one.
         """
-        version = self._current(table)
-        if version.number == 0:
+        manifest = self._current(table)
+        if manifest.number == 0:
             if or_empty is None:
                 raise LookupError(f"{self.folder} has no table {table}; run the job that builds it first.")
             return or_empty.limit(0)
-        if version.query:
-            return self.query(version.query)
-        if not version.folders:
-            return self.spark.sql(self._select(table, version))
-        reader = self.spark.read.schema(", ".join(f"{quoted(c)} {kind}" for c, kind in version.columns.items()))
-        if version.by_month:
-            reader = reader.option("basePath", f"{self.folder}/{table}")
-        paths = [f"{self.folder}/{table}/{folder}" for folder in version.folders]
-        return reader.parquet(*paths).selectExpr(*map(quoted, version.columns))
+        if manifest.query:
+            return self.query(manifest.query)
+        # Making a scan lists the table's files, which once per version is enough.
+        number, scan = self._scans.get(table, (0, None))
+        if number != manifest.number:
+            scan = self._scan(table, manifest)
+            self._scans[table] = manifest.number, scan
+        return scan
 
     def query(self, query: str) -> DataFrame:
         """Run Spark SQL that refers to this target's tables as ``{table}``."""
         return self.spark.sql(query, **{name: self.read(name) for name in _tables_in(query)})
 
     def replace(self, table: str, rows: DataFrame, *, by_month: bool = False, batch: Batch | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(table, rows, by_month, batch, keep=lambda folder: False)
+        """Make ``rows`` the whole table. It forgets the batches it held."""
+        self._write(table, rows, by_month, batch, keep=None)
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows`` and read it back."""
@@ -128,64 +101,104 @@ class Warehouse:
 
     def define_view(self, name: str, query: str) -> None:
         """Publish a ``query`` by name. It always shows the current version of the tables it reads."""
-        self._commit(name, _Version(self._current(name).number + 1, query=query))
-
-    def _write(self, table: str, rows: DataFrame, by_month: bool, batch: Batch | None, keep) -> None:
+        self._commit(name, Manifest(self._current(name).number + 1, query=query))
+
+    def note(self, name: str, batch: Batch) -> None:
+        """Remember ``batch`` under a ``name`` that has no rows, for ``last_batch``."""
+        self._manifests_of(name).add(Manifest(self._current(name).number + 1, batches=dict([batch])))
+
+    def unused_folders(self, table: str) -> list[str]:
+        """The folders of a table's earlier versions and stopped writes, for its owner to clear away."""
+        used = self._used_writes(table)
+        names = [name for name in self._location(table).names() if name.startswith(_WRITE_PREFIX)]
+        return [f"{self.folder}/{table}/{name}" for name in names if name not in used]
+
+    def release_superseded(self) -> list[NewFolder]:
+        """Hand over the folders that this object wrote and that their tables no longer use."""
+        used = {table: self._used_writes(table) for table in set(self._written.values())}
+        superseded = [folder for folder, table in self._written.items() if folder.name not in used[table]]
+        for folder in superseded:
+            del self._written[folder]
+        return superseded
+
+    def _write(
+        self, table: str, rows: DataFrame, by_month: bool, batch: Batch | None, keep: Callable[[str], bool] | None
+    ) -> None:
         before = self._current(table)
-        if before.holds(batch):
+        if batch and before.holds(batch):
             return
         columns = dict(rows.dtypes)
-        folders = list(filter(keep, before.folders))
+        folders, batches = (list(filter(keep, before.folders)), before.batches) if keep else ([], {})
         if folders and (columns, by_month) != (before.columns, before.by_month):
             raise ValueError(f"The rows don't have the columns and partitioning of the table {table}.")
 
-        folder = f"write={uuid.uuid4()}"
-        path = f"{self.folder}/{table}/{folder}"
+        folder = NewFolder(self._location(table), _WRITE_PREFIX)
+        try:
+            rows.write.parquet(folder.uri, mode="append", partitionBy="period_date" if by_month else None)
+        except Exception:
+            folder.remove()
+            raise
         if by_month:
-            rows.write.partitionBy("period_date").parquet(path)
-            months = Location(self.spark, path).names()
-            folders += [f"{folder}/{month}" for month in months if month.startswith("period_date=")]
+            folders += [f"{folder.name}/{month}" for month in folder.names() if month.startswith("period_date=")]
         else:
-            rows.write.parquet(path)
-            folders.append(folder)
-        batches = {**before.batches, batch.source: batch.number} if batch else before.batches
-        self._commit(table, _Version(before.number + 1, columns, folders, by_month, batches))
-
-    def _versions(self, table: str) -> Location:
-        return Location(self.spark, f"{self.folder}/{_checked(table)}/_versions")
-
-    def _current(self, table: str) -> _Version:
-        versions = self._versions(table)
-        names = [name for name in versions.names() if name.endswith(".json")]
-        return _Version(**json.loads((versions / names[-1]).read_text())) if names else _Version()
-
-    def _commit(self, table: str, version: _Version) -> None:
-        (self._versions(table) / f"{version.number:010}.json").create_text(json.dumps(asdict(version)))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{folder}}", folder=self.folder)
-        self._publish(table, version)
-
-    def _publish(self, table: str, version: _Version) -> None:
-        """Point the table's name in Spark's catalog at ``version``."""
-        if version.query:
-            names = {name: f"{self.database}.{quoted(name)}" for name in _tables_in(version.query)}
+            folders.append(folder.name)
+        batches = batches | dict([batch] if batch else [])
+        self._commit(table, Manifest(before.number + 1, columns, folders, by_month, batches))
+        self._written[folder] = table
+
+    def _commit(self, table: str, manifest: Manifest) -> None:
+        self._manifests_of(table).add(manifest)
+        if self.database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{folder}}", folder=self.folder)
+            self._register(table, manifest)
+        elif manifest.query:
+            self.read(table).createOrReplaceTempView(f"scratch_{table}")
+
+    def _register(self, table: str, manifest: Manifest) -> None:
+        """Point the table's name in Spark's catalog at ``manifest``."""
+        if manifest.query:
+            names = {name: f"{self.database}.{quoted(name)}" for name in _tables_in(manifest.query)}
             for name, qualified in names.items():
                 if not self.spark.catalog.tableExists(qualified):
-                    self._publish(name, self._current(name))
-            query = version.query.format(**names)
+                    self._register(name, self._current(name))
+            query = manifest.query.format(**names)
         else:
-            query = self._select(table, version)
+            query = self._scan_query(table, manifest)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{quoted(table)} AS {query}")
 
-    def _select(self, table: str, version: _Version) -> str:
-        columns = {quoted(name): kind for name, kind in version.columns.items()}
-        if not version.folders:
+    def _scan(self, table: str, manifest: Manifest) -> DataFrame:
+        if not manifest.folders:
+            return self.spark.sql(self._scan_query(table, manifest))
+        reader = self.spark.read.schema(", ".join(f"{quoted(c)} {kind}" for c, kind in manifest.columns.items()))
+        if manifest.by_month:
+            reader = reader.option("basePath", f"{self.folder}/{table}")
+        paths = [f"{self.folder}/{table}/{folder}" for folder in manifest.folders]
+        return reader.parquet(*paths).selectExpr(*map(quoted, manifest.columns))
+
+    def _scan_query(self, table: str, manifest: Manifest) -> str:
+        columns = {quoted(name): kind for name, kind in manifest.columns.items()}
+        if not manifest.folders:
             return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {c}' for c, kind in columns.items())} WHERE false"
         base = f"{self.folder}/{table}"
-        files = "parquet." + quoted(f"{base}/{{{','.join(version.folders)}}}")
-        if version.by_month:
+        files = "parquet." + quoted(f"{base}/{{{','.join(manifest.folders)}}}")
+        if manifest.by_month:
             files += f" WITH (basePath = {json.dumps(base, ensure_ascii=False)})"
         return f"SELECT {', '.join(f'CAST({c} AS {kind}) AS {c}' for c, kind in columns.items())} FROM {files}"
 
+    def _location(self, table: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{_checked(table)}")
+
+    def _manifests_of(self, table: str) -> Manifests:
+        if table not in self._manifests:
+            self._manifests[table] = Manifests(self._location(table))
+        return self._manifests[table]
+
+    def _current(self, table: str) -> Manifest:
+        return self._manifests_of(table).current()
+
+    def _used_writes(self, table: str) -> set[str]:
+        return {folder.partition("/")[0] for folder in self._current(table).folders}
+
 
 def quoted(name: str) -> str:
     """``name`` as a Spark SQL identifier, whatever characters it holds."""

@@ -9,8 +9,9 @@ from wardflow.plans.model.marts import LAST_ROW_ORDER, dim_org, fact_admissions
 from wardflow.plans.model.monthly import figure
 from wardflow.plans.model.staging import clean
 from wardflow.session import run_together
+from wardflow.sources.manifest import Batch
 from wardflow.sources.tables import stream_table
-from wardflow.sources.warehouse import Batch, Warehouse
+from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming.runner import each_row_once, run_stream
 
 LIVE_DIM_ORG = "live_dim_org"

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import sums
+from wardflow.operators.partitioning import spread
 from wardflow.plans.model.file_rows import clean_records, publish_sides
 from wardflow.plans.model.monthly import figure
+from wardflow.sources.landing import stream_csv_folder
+from wardflow.sources.manifest import Batch
 from wardflow.sources.tables import stream_table
-from wardflow.sources.warehouse import Batch, Warehouse
+from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming.runner import run_stream
 
 LIVE_RECORDS = "live_records"
@@ -17,7 +20,7 @@ LIVE_QUARANTINE = "live_quarantine"
 
 def append_files(files: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Append the files' staged and quarantined rows. Each file brings its own header, so new layouts just work."""
-    warehouse.append(LIVE_RECORDS, clean_records(files), batch=batch)
+    warehouse.append(LIVE_RECORDS, clean_records(spread(files)), batch=batch)
     if not warehouse.exists(LIVE_QUARANTINE):
         publish_sides(warehouse, LIVE_RECORDS, LIVE_STAGED, LIVE_QUARANTINE)
 
@@ -36,10 +39,18 @@ def staged_summary(staged: DataFrame) -> DataFrame:
 
 
 def stream_load_files(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    warehouse: Warehouse | None = None,
+    *,
+    csv_folder: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Load and clean each CSV file once as it lands, and describe the staged table."""
+    """Load and clean each CSV file once as it lands, and describe the staged table.
+
+    The checkpoint knows which files have been read, so the stream needs no state and no shuffle.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    files = stream_table(spark, data_dir, "landed_files").dropDuplicates(["file_id"])
-    run_stream(files, warehouse, LIVE_RECORDS, append_files, every)
+    files = stream_csv_folder(spark, csv_folder) if csv_folder else stream_table(spark, data_dir, "landed_files")
+    run_stream(files, warehouse, LIVE_RECORDS, append_files, every, store_batches=False)
     return staged_summary(warehouse.read(LIVE_STAGED))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.periods import month_of_label, utc_date
+from wardflow.operators.partitioning import cluster_by_month, in_months, months_of
 from wardflow.operators.versions import upsert
 from wardflow.plans.model.staging import clean, dated, is_staged, is_total_row
 from wardflow.schema import MEASURES, RETURN_KEY
+from wardflow.sources.manifest import Batch
 from wardflow.sources.tables import stream_table
-from wardflow.sources.warehouse import Batch, Warehouse
+from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming.runner import each_row_once, run_stream
 
 ARRIVALS = "live_arrivals"
@@ -58,8 +60,12 @@ def duplicate_alerts(raw: DataFrame) -> DataFrame:
 
 
 def _keep_table(changes: DataFrame, warehouse: Warehouse, table: str, key: list[str], every: str | None) -> DataFrame:
+    """Merge each batch of ``changes`` into ``table``, rewriting only the months that it touches."""
+
     def apply(rows: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-        warehouse.replace(table, upsert(warehouse.read(table, or_empty=rows), rows, key), batch=batch)
+        months = months_of(rows)
+        stored = warehouse.read(table, or_empty=rows).where(in_months(months))
+        warehouse.replace_months(table, cluster_by_month(upsert(stored, rows, key)), months, batch=batch)
 
     run_stream(changes, warehouse, table, apply, every)
     return warehouse.read(table)
@@ -70,7 +76,10 @@ def stream_arrival_monitor(
 ) -> DataFrame:
     """Monitor weekly arrivals per feed, counting late returns and unusable rows."""
     arrivals = weekly_arrivals(stream_table(spark, data_dir, "ae_returns"))
-    return _keep_table(arrivals, warehouse or Warehouse.scratch(spark), ARRIVALS, ["feed_id", "week_start"], every)
+    # A week is filed under the month in which it starts.
+    filed = arrivals.withColumn("period_date", F.trunc("week_start", "month"))
+    table = _keep_table(filed, warehouse or Warehouse.scratch(spark), ARRIVALS, ["feed_id", "week_start"], every)
+    return table.drop("period_date")
 
 
 def stream_duplicate_alerts(

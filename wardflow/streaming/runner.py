@@ -7,16 +7,20 @@ No stream here has a watermark: a return can be revised years late, and must sti
 therefore grows with the keys, and is kept in RocksDB, off the executors' heap.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.sources.filesystem import Location
-from wardflow.sources.scratch import shared_folder
-from wardflow.sources.warehouse import Batch, Warehouse
+from wardflow.sources.manifest import Batch
+from wardflow.sources.scratch import materialized_briefly
+from wardflow.sources.warehouse import Warehouse
+
+# How many batches a replaced version of a table stays readable for those who had begun to read it.
+RETAINED_BATCHES = 20
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -32,21 +36,30 @@ def run_stream(
     name: str,
     apply: Callable[[DataFrame, Warehouse, Batch], None],
     every: str | None = None,
+    *,
+    store_batches: bool = True,
 ) -> None:
     """Call ``apply`` with each batch of new or changed ``rows``.
 
     It returns once the input that is there now has been taken in. With ``every``, such as
     ``"5 minutes"``, it keeps looking for more until the application is stopped.
+
+    A stored batch is computed exactly once, as its state requires, and is read back in the caller's
+    session: the stream's own has adaptive execution, and so skew handling, turned off. Only a stream
+    without state, whose ``apply`` reads the batch once, can do without ``store_batches``.
     """
     spark = warehouse.spark
+    # An object of its own, so that the stream clears away nothing but what it wrote itself.
+    warehouse = warehouse.for_target(warehouse.target)
+    superseded = deque()
 
     def take_batch(micro_batch: DataFrame, number: int) -> None:
-        # Written out, the batch is computed exactly once, as its state requires. It is read back in the
-        # caller's session, because the stream's own has adaptive execution, and so skew handling, turned off.
-        with Location(spark, shared_folder(spark)).temporary_folder("batch") as folder:
-            path = f"{folder.uri}/rows"
-            micro_batch.write.parquet(path)
-            apply(spark.read.schema(micro_batch.schema).parquet(path), warehouse, Batch(name, number))
+        with materialized_briefly(micro_batch, spark) if store_batches else nullcontext(micro_batch) as batch_rows:
+            apply(batch_rows, warehouse, Batch(name, number))
+        superseded.append(warehouse.release_superseded())
+        if len(superseded) > RETAINED_BATCHES:
+            for folder in superseded.popleft():
+                folder.remove()
 
     writer = (
         rows.writeStream.outputMode("update")

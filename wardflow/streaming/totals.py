@@ -15,8 +15,9 @@ from wardflow.plans.model.marts import LAST_ROW_ORDER, latest_month
 from wardflow.plans.model.monthly import figure
 from wardflow.plans.model.staging import clean, dated
 from wardflow.schema import ATTENDANCES, OVER_4HRS, RETURN_KEY, VERSION_ORDER
+from wardflow.sources.manifest import Batch
 from wardflow.sources.tables import stream_table
-from wardflow.sources.warehouse import Batch, Warehouse
+from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming.runner import run_stream
 
 COUNTED_RETURNS = "live_counted_returns"
