@@ -82,7 +82,13 @@ def returns() -> list[dict]:
         a_return("CANCELS", 2, attendances=-50, landed="2026-02-01"),
         a_return("NEW", LAST, landed="2026-03-01 23:59:59.999999", feed_id=9),
     ]
-    return rows + [row for row in rows[::11] if row["feed_id"] != 3]
+    return rows + [row for row in rows[:-20:11] if row["feed_id"] != 3]
+
+
+def short_returns() -> list[dict]:
+    """``returns`` without the middle of the long series, for tests that write many times."""
+    middle = {label(month(period)) for period in range(4, LAST - 1)}
+    return [row for row in returns() if row["period_label"] not in middle]
 
 
 def files() -> list[dict]:
@@ -94,7 +100,7 @@ def files() -> list[dict]:
     broken = ['a"b,c,1', '"a"b,c,1', '"a,c,1', "a,b", "a,b,1,2", "footnote", ",,", " "]
     return [
         a_file(april, "april.csv"),
-        a_file("﻿" + april.replace("\n", "\r\n"), "april (1).csv", landed="2026-04-01"),
+        a_file("\ufeff" + april.replace("\n", "\r\n"), "april (1).csv", landed="2026-04-01"),
         a_file(april, "may.CSV"),
         a_file(april, "april.csv.bak"),
         a_file(csv_of(legacy, a_return("P2", 1, legacy_ae_attendances_type_1=5)), landed="2020-01-01"),
@@ -108,7 +114,7 @@ def files() -> list[dict]:
         a_file(f'Period,Org "Code\n{label(month(9))},P6\n', feed_id=2),
         a_file(f"Period,Org name\n{label(month(9))},P6\n", feed_id=2),
         a_file(april, feed_id=7),
-        *(a_file(text) for text in ("", "﻿", "\n\n", short, "<html>\n<p>Not found</p>\n</html>")),
+        *(a_file(text) for text in ("", "\ufeff", "\n\n", short, "<html>\n<p>Not found</p>\n</html>")),
     ]
 
 
@@ -150,7 +156,7 @@ def answers() -> list[dict]:
     june = csv_of(list(TEXT_HEADERS), a_return("É", 2))
     return [
         a_capture(f"{year}june.csv", june[:20]),
-        a_capture(f"{year}june.csv", "﻿" + june),
+        a_capture(f"{year}june.csv", "\ufeff" + june),
         a_capture(f"{year}june.csv", "Try later", fetched="2026-06-01", http_status=503),
         a_capture(f"{year}cut.csv", june),
         a_capture(f"{year}a&b.csv", june, feed_id=2),

@@ -5,6 +5,7 @@ import csv
 import io
 import math
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from itertools import count
@@ -13,8 +14,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from wardflow import Warehouse
+from wardflow.plans.model.marts import MARTS
 from wardflow.schema import MEASURES, RAW_HEADERS, TEXT_HEADERS
 from wardflow.sources.tables import SCHEMAS
 from wardflow.sql_specs import sql_spec
@@ -143,6 +146,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
         assert left == right or all(map(_close, left, right)), f"{left} != {right}"
 
 
+def assert_marts_match(warehouse: Warehouse, data_dir: str) -> None:
+    """The stored marts are those of a full build from the data folder."""
+    for mart, spec in zip(MARTS, ["provider_dimension", "admissions_fact", "attendances_fact"], strict=True):
+        assert_same_rows(warehouse.read(mart), expected(data_dir, spec))
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: list[str | None]) -> list:
+    """The value of a column function for each of ``texts``."""
+    rows = spark.createDataFrame(pa.table({"number": range(len(texts)), "text": texts})).repartition(2)
+    return rows.withColumn("value", function(rows.text)).toArrow().sort_by("number")["value"].to_pylist()
+
+
 def _close(left, right) -> bool:
     both_floats = isinstance(left, float) and isinstance(right, float)
     return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-11) if both_floats else left == right

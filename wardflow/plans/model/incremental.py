@@ -6,7 +6,7 @@ the facts, and one whose attendances fall back to zero takes it out. The provide
 kept beside the marts, tells which providers those are.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from wardflow.plans.model.staging import cleaned_input
 from wardflow.schema import RETURN_KEY
 from wardflow.session import run_together
 from wardflow.sources.manifest import Batch
-from wardflow.sources.scratch import materialize, materialize_and_measure
+from wardflow.sources.scratch import materialize, materialize_and_count
 from wardflow.sources.warehouse import Warehouse
 
 PROVIDERS = "increment_providers"
@@ -41,10 +41,9 @@ DEFAULT_CUTOFF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 # An increment's batch number is its last ``landed_at`` in microseconds. It is noted before any table takes it.
 _SOURCE = "landed_at"
 _BEGUN = "increment_begun"
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_BEFORE_ALL = int(datetime.min.replace(tzinfo=timezone.utc).timestamp()) * 10**6
 
-_TURNED_ACTIVE = "is_active AND NOT was_active"
-_TURNED_INACTIVE = "was_active AND NOT is_active"
+_FLIPPED = "is_active != was_active"
 
 
 def build_up_to(cleaned: DataFrame, warehouse: Warehouse, until: int) -> None:
@@ -67,29 +66,27 @@ def apply_increment(cleaned: DataFrame, warehouse: Warehouse, until: int) -> Non
         return
     new_rows = materialize(_landed(_landed(cleaned, ">", applied), "<=", until))
     before, arrived = warehouse.read(PROVIDERS), materialize(summarize_providers(new_rows))
-    after, (activity, any_backfill, any_withdrawal), new_months = run_together(
+    after, (activity, flipped), new_months = run_together(
         warehouse.spark,
         lambda: materialize(merge_providers(before.unionByName(arrived))),
-        lambda: materialize_and_measure(
-            _activity_change(before, arrived), F.bool_or(F.expr(_TURNED_ACTIVE)), F.bool_or(F.expr(_TURNED_INACTIVE))
-        ),
+        lambda: materialize_and_count(_activity_change(before, arrived), _FLIPPED),
         lambda: months_of(new_rows),
     )
 
     def rows_of(rows: DataFrame, providers: str) -> DataFrame:
         return lookup(rows, activity.where(providers), ["org_code"], "left_semi")
 
-    added = rows_of(new_rows, "is_active")
-    if any_backfill:
-        added = added.unionByName(materialize(rows_of(_landed(cleaned, "<=", applied), _TURNED_ACTIVE)))
-    admissions = warehouse.read(FACT_ADMISSIONS)
-    shrunk_months = months_of(rows_of(admissions, _TURNED_INACTIVE)) if any_withdrawal else []
-    touched = admissions.where(in_months([*new_months, *shrunk_months]))
+    affected, shrunk_months = new_rows, []
+    if flipped:
+        history = materialize(rows_of(_landed(cleaned, "<=", applied), _FLIPPED))
+        affected, shrunk_months = new_rows.unionByName(history), months_of(rows_of(history, "NOT is_active"))
+    added = rows_of(affected, "is_active")
+    touched = warehouse.read(FACT_ADMISSIONS).where(in_months([*new_months, *shrunk_months]))
     warehouse.replace(CHANGES, _changes(touched, fact_admissions(added), activity), batch=batch)
 
     def update_fact(fact: str) -> None:
         stored = warehouse.read(fact).where(in_months(shrunk_months))
-        kept = of_active_providers(stored, activity.where(_TURNED_INACTIVE).select("org_code"))
+        kept = of_active_providers(stored, activity.where("NOT is_active").select("org_code"))
         rows = cluster_by_month(kept.unionByName(FACTS[fact](added)))
         warehouse.replace_months(fact, rows, shrunk_months, batch=batch)
 
@@ -102,6 +99,10 @@ def _landed(rows: DataFrame, comparison: str, microseconds: int) -> DataFrame:
     return rows.where(f"landed_at {comparison} timestamp_micros({microseconds})")
 
 
+def _last_landing(rows: DataFrame) -> int:
+    return rows.selectExpr(f"coalesce(unix_micros(max(landed_at)), {_BEFORE_ALL})").first()[0]
+
+
 def _activity_change(before: DataFrame, arrived: DataFrame) -> DataFrame:
     """Whether each provider with new rows ``is_active`` and ``was_active``; the latter is null for a new one."""
     earlier = before.selectExpr("org_code", "attendances AS earlier")
@@ -120,7 +121,7 @@ def _changes(stored: DataFrame, added: DataFrame, activity: DataFrame) -> DataFr
             F.expr("count_if(is_old) AS rows_before"),
             F.expr("count_if(is_active) AS rows_after"),
             F.expr("sum(total_emergency_admissions) FILTER (WHERE is_active) AS admissions_after"),
-            F.expr("if(bool_or(is_active != was_active), 'activity_changed', 'new_rows') AS cause"),
+            F.expr(f"if(bool_or({_FLIPPED}), 'activity_changed', 'new_rows') AS cause"),
         )
         .where("rows_before != rows_after")
     )
@@ -140,14 +141,14 @@ def refresh_marts_incrementally(
     cleaned = cleaned_input(spark, data_dir, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
     if not warehouse.exists(_BEGUN):
-        warehouse.note(_BEGUN, Batch(_SOURCE, (cutoff - _EPOCH) // timedelta(microseconds=1) - 1))
+        warehouse.note(_BEGUN, Batch(_SOURCE, _last_landing(cleaned.where(F.col("landed_at") < cutoff))))
     begun, applied = warehouse.last_batch(_BEGUN, _SOURCE), warehouse.last_batch(PROVIDERS, _SOURCE)
     build_up_to(cleaned, warehouse, begun if applied is None else applied)
     # An increment that was stopped is finished with the rows it began with, whatever has landed since.
     apply_increment(cleaned, warehouse, begun)
 
-    newest = _landed(cleaned, ">", begun).selectExpr("unix_micros(max(landed_at))").first()[0]
-    if newest is not None:
+    newest = _last_landing(_landed(cleaned, ">", begun))
+    if newest > begun:
         warehouse.note(_BEGUN, Batch(_SOURCE, newest))
         apply_increment(cleaned, warehouse, newest)
     if warehouse.exists(CHANGES):

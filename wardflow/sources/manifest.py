@@ -41,6 +41,7 @@ class Manifests:
     """The numbered manifests of one table. The one with the greatest number is in force."""
 
     def __init__(self, table_folder: Location):
+        self.table_folder = table_folder
         self._folder = table_folder / "_manifests"
         names = [name for name in self._folder.names() if name.endswith(".json")]
         self._known = self._load(self._folder / names[-1]) if names else Manifest()
