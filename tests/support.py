@@ -17,11 +17,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardflow import Warehouse
+from wardflow.operators.joins import BROADCAST_LIMIT
 from wardflow.plans.model.marts import MARTS
 from wardflow.schema import MEASURES, RAW_HEADERS, TEXT_HEADERS
 from wardflow.sources.tables import SCHEMAS
 from wardflow.sql_specs import sql_spec
 
+WITHOUT_BROADCASTS = {BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -10,7 +10,8 @@ import pytest
 from tests.support import a_capture, a_feed, a_return, add_rows, month, monthly_csv, rows_of, year_link
 from wardflow.plans.acquire.coverage import COVERAGE, UNREADABLE_FILES
 from wardflow.plans.acquire.download import DOWNLOAD_COUNTS, download, download_new_files
-from wardflow.sources.sites import NO_ANSWER, LiveSites
+from wardflow.sources.http_client import NO_ANSWER, HttpClient
+from wardflow.sources.sites import LiveSites
 from wardflow.sources.tables import read_table
 
 SITE = "https://stats.example/ae/"
@@ -83,7 +84,7 @@ def test_a_live_download_keeps_bytes_that_are_not_utf8(spark, tmp_path, warehous
         "https://stats.example/April%202021.csv": [body],
     }
     feeds = read_table(spark, add_rows(tmp_path / "data", feeds=[a_feed(1)]), "feeds")
-    sites = LiveSites(pause_seconds=0, open_url=_opener(answers, Counter()))
+    sites = LiveSites(HttpClient(pauses=(0, 0), open_url=_opener(answers, Counter())))
     outcomes = download(feeds, sites, warehouse, str(tmp_path / "landing"))
 
     assert rows_of(outcomes, "file_name", "outcome") == [("April 2021.csv", "downloaded"), ("gone.csv", "failed")]
@@ -102,5 +103,5 @@ def test_a_live_download_keeps_bytes_that_are_not_utf8(spark, tmp_path, warehous
 )
 def test_only_passing_failures_are_tried_again(url, answers, result, requests):
     asked = Counter()
-    assert LiveSites(pause_seconds=0, open_url=_opener({url: answers}, asked)).get(url) == result
+    assert HttpClient(pauses=(0, 0), open_url=_opener({url: answers}, asked)).get(url) == result
     assert asked[url] == requests

@@ -49,12 +49,13 @@ def test_a_raw_table_may_lack_legacy_and_booked_columns(spark):
 def test_an_undeclared_domain_loads_with_inferred_columns(spark, warehouse, tmp_path):
     folder = tmp_path / "bed stock"
     folder.mkdir()
-    (folder / "a.csv").write_text("Ward,Beds,Occupied.%\nEast,10,80\n")
+    (folder / "a.csv").write_text("Ward,Beds,Occupied.%\nEast,10,80\nSource: a footnote\n")
     (folder / "b.csv").write_text("occupied.%,WARD,`Note`\n92.5,7,\n")
     load_domain(spark, None, warehouse, csv_folder=str(folder))
     table = warehouse.read("bed_stock")
     assert table.dtypes == [("`note`", "string"), ("beds", "bigint"), ("occupied.%", "double"), ("ward", "string")]
     assert rows_of(table) == [(None, None, 92.5, "7"), (None, 10, 80.0, "East")]
+    assert rows_of(warehouse.read("bed_stock_quarantine")) == [("a.csv", 3, "Source: a footnote")]
 
 
 def test_a_feeds_folder_loads_without_the_other_feeds_files(spark, warehouse, odd_data):

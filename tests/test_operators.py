@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import WITHOUT_BROADCASTS, assert_same_rows, rows_of, settings
 from wardflow.operators.graph import depths, smallest_connected
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import LookupTable, lookup
 from wardflow.operators.ordering import running_sums, with_previous
 from wardflow.operators.versions import newest
 
@@ -47,6 +47,15 @@ def test_a_null_key_finds_a_null_key(spark):
     assert rows_of(lookup(rows, table, ["col1"], "left")) == [(None, "none"), (1, "one"), (2, None)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_table_gives_the_same_rows_broadcast_and_salted(spark, uneven, how):
+    table = spark.sql("VALUES (NULL, 'hot'), (1, 'one'), (99, 'unused') AS names(key, name)")
+    wanted, measured = lookup(uneven, table, ["key"], how).toArrow(), LookupTable(table, ["key"])
+    assert_same_rows(measured.join(uneven, how), wanted)
+    with settings(spark, WITHOUT_BROADCASTS):
+        assert_same_rows(measured.join(uneven, how), wanted)
+
+
 def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     chance = random.Random(1)
     chain = chance.sample(range(300), 300)

@@ -1,8 +1,12 @@
 """Properties of the plans that decide whether a job scales, and that small results would not show."""
 
 import re
+from collections import Counter
 
-from tests.support import a_return, add_rows, executed_plan, settings
+from pyspark.sql import functions as F
+
+from tests.support import WITHOUT_BROADCASTS, a_return, add_rows, executed_plan, rows_of, settings
+from wardflow.operators.joins import lookup
 from wardflow.plans.dashboard.datasets import ATTENDANCE_FLOW, latest_flow_sums
 from wardflow.plans.model.file_rows import clean_records
 from wardflow.plans.model.monthly import provider_months
@@ -14,6 +18,8 @@ from wardflow.sources.tables import read_table
 # The JVM interprets a method with more bytes than this instead of compiling it.
 _MAX_COMPILED_BYTES = 8000
 
+_AS_IF_LARGE = WITHOUT_BROADCASTS | {"spark.sql.files.minPartitionNum": "8", "spark.sql.shuffle.partitions": "32"}
+
 
 def test_a_scan_reads_only_the_columns_that_are_needed(spark, odd_data):
     assert "struct<period_label:string,org_code:string>" in executed_plan(find_duplicate_returns(spark, odd_data))
@@ -32,19 +38,26 @@ def test_returns_are_reduced_to_one_per_month_before_any_shuffle_or_window(spark
     assert steps[::-1] == ["FileScan", "partial_max", "Exchange", "Exchange", "Window"]
 
 
-def test_a_hot_provider_is_split_when_nothing_can_be_broadcast(spark, tmp_path):
-    for _ in range(8):
-        rows = [a_return("HOT" if number % 2 else f"P{number}", 0, number % 5) for number in range(2000)]
-        data_dir = add_rows(tmp_path, ae_returns=rows)
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.minPartitionNum": "8",
-        "spark.sql.shuffle.partitions": "32",
+def test_copies_of_one_row_are_spread_over_tasks_when_nothing_can_be_broadcast(spark, tmp_path):
+    copies = [a_return("HOT", 0)] * 500
+    for part in range(8):
+        others = [a_return(f"P{part}-{number}", 0, attendances=number % 5) for number in range(500)]
+        data_dir = add_rows(tmp_path, ae_returns=copies + others)
+    with settings(spark, _AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        staged = stage(read_table(spark, data_dir, "ae_returns"))
+        rows_per_task = Counter(rows_of(staged.select(F.spark_partition_id(), "has_ae_attendance_data")))
+    assert rows_per_task.total() == 8000
+    assert max(rows_per_task.values()) < 1600
+
+
+def test_spark_can_split_a_hot_key_in_a_lookup_of_its_own_aggregate(spark):
+    rows = spark.range(0, 100_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    small_thresholds = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }
-    with settings(spark, as_if_large):
-        assert "skew=true" in executed_plan(stage(read_table(spark, data_dir, "ae_returns")))
+    with settings(spark, _AS_IF_LARGE | small_thresholds):
+        assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
 def test_flows_read_only_the_latest_month(spark, tmp_path, warehouse):

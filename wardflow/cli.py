@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from wardflow.jobs import JOBS
-from wardflow.plans.model.feed_marts import SELECTIONS
+from wardflow.plans.model.feed_marts import SELECTIONS, require_unblocked
+from wardflow.plans.quality.data_tests import DataTestFailure, require_passing
 from wardflow.reporting import log
 from wardflow.session import start_session
 from wardflow.sources.warehouse import TARGETS, Warehouse
@@ -28,14 +29,14 @@ _OPTIONS = {
     "landing_root": {"help": "where the feeds' folders lie (default: landing in the warehouse)"},
     "csv_folder": {"help": "read the *.csv files at this path instead of the table landed_files"},
     "select": {"choices": SELECTIONS, "help": "what to build (default: both)"},
-    "cutoff": {"type": _instant, "help": "the instant that parts earlier from newly landed rows; UTC by default"},
+    "cutoff": {"type": _instant, "help": "a first build takes the rows landed before this instant; UTC by default"},
     "states_dir": {"help": "the folder that holds dashboard_states (default: the data folder)"},
     "stored_model": {"action": "store_true", "help": "use the warehouse's model instead of fitting one"},
     "every": {"help": "keep running, looking for input at this interval, such as '5 minutes'"},
 }
 
-# The result rows that make a job's exit status 1.
-_FAILURES = {"run_staging_tests": "NOT passed", "build_tested_marts": "status = 'blocked'"}
+# The checks of a job's result that decide its exit status.
+_VERDICTS = {"run_staging_tests": require_passing, "build_tested_marts": require_unblocked}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,7 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data", help="the folder of input tables (default: read from the warehouse)")
         command.add_argument("--warehouse", help="the warehouse's root folder (default: keep no tables)")
         command.add_argument("--target", choices=TARGETS, default="dev", help="(default: dev)")
@@ -67,4 +69,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(output)
     else:
         result.show(truncate=40)
-    return int(name in _FAILURES and not result.where(_FAILURES[name]).isEmpty())
+    try:
+        if name in _VERDICTS:
+            _VERDICTS[name](result)
+    except DataTestFailure as failure:
+        log.error("%s", failure)
+        return 1
+    return 0

@@ -1,19 +1,64 @@
-"""Joins whose hot keys Spark can split."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.sources.scratch import materialize_and_measure
+
+# The session setting for the largest lookup table to broadcast, in bytes of memory.
+BROADCAST_LIMIT = "spark.wardflow.maxBroadcastBytes"
+_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+
+# A key is hot if it holds this share of the rows, so there are at most a thousand.
+_HOT_SHARE = 0.001
+_ROW_OVERHEAD_BYTES = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key. A null key matches a null key.
 
-    Nothing is broadcast by hint: Spark does that only if ``table`` is small enough. Otherwise
-    adaptive execution splits a hot key over many tasks, but only where both sides come straight
+    Adaptive execution splits a hot key over many tasks, but only where both sides come straight
     from a shuffle, which a table that was just aggregated by the key does not. Comparing with
     ``<=>`` gives each side a shuffle of its own, and so keeps the split possible.
     """
     keys = {key: f"_lookup_{key}" for key in on}
     matches = " AND ".join(f"{key} <=> {renamed}" for key, renamed in keys.items())
     return rows.join(table.withColumnsRenamed(keys), F.expr(matches), how).drop(*keys.values())
+
+
+class LookupTable:
+    """A table that is unique on ``key``, by default all its columns, to be joined to rows that aren't aggregated.
+
+    Those are the largest joins, so they aren't left to estimates. The table is stored and measured. If it
+    is small it is broadcast, and the rows aren't shuffled at all; otherwise their hot keys are salted.
+    """
+
+    def __init__(self, table: DataFrame, key: Sequence[str] | None = None):
+        self.key = list(key or table.columns)
+        self.table, size = materialize_and_measure(table, F.sum(_row_bytes(table)))
+        self.size_bytes: int = size or 0
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``rows`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if self.size_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT))):
+            return lookup(rows, F.broadcast(self.table), self.key, how)
+        return self._salted_join(rows, how)
+
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        # As text, a key hashes alike on both sides even if it is an int on one and a bigint on the other.
+        key_hash = F.xxhash64(*(F.col(name).cast("string") for name in self.key))
+        [hot_hashes] = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(key_hash.isin(hot_hashes), 2 * tasks).otherwise(1)
+        # The split that a row was read from parts even exact copies, and is the same when a task is run again.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return lookup(salted, copies, [*self.key, "_salt"], how).drop("_salt")
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """About the memory that a row takes in a hash table. Its columns are texts or of fixed width."""
+    sizes = (f"coalesce(octet_length({name}), 0) + 8" if kind == "string" else "8" for name, kind in table.dtypes)
+    return F.expr(f"{_ROW_OVERHEAD_BYTES}L + {' + '.join(sizes)}")

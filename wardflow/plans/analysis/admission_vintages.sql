@@ -8,4 +8,5 @@ WITH landed AS (
     QUALIFY row_number() OVER (PARTITION BY period_date, known_month, org_code ORDER BY landed_at DESC, row_id DESC) = 1
 )
 SELECT *, admissions - lag(admissions) OVER (PARTITION BY period_date ORDER BY known_month) AS change
-FROM (SELECT period_date, known_month, count(*) AS providers, sum(admissions)::BIGINT AS admissions FROM known GROUP BY ALL)
+FROM (SELECT period_date, known_month, count(*) AS providers, sum(admissions)::BIGINT AS admissions
+      FROM known GROUP BY ALL)

@@ -1,7 +1,8 @@
 -- Each code with the smallest code that a chain of shared names leads to.
 WITH RECURSIVE names AS (
     SELECT DISTINCT feed_id, org_code,
-           nullif(translate(trim(org_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS name
+           nullif(translate(trim(org_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')
+               AS name
     FROM cleaned_returns
 ), links AS (
     SELECT DISTINCT a.org_code AS reached, b.org_code AS further FROM names AS a JOIN names AS b USING (feed_id, name)

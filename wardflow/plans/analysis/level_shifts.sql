@@ -1,7 +1,8 @@
 -- The cut of each provider's series with the least squared deviation, where the two levels differ by half.
 SELECT org_code, period_date AS shift_month, mean_before, mean_after
 FROM (
-    SELECT org_code, period_date, avg(attendances) OVER earlier AS mean_before, avg(attendances) OVER later AS mean_after,
+    SELECT org_code, period_date, avg(attendances) OVER earlier AS mean_before,
+           avg(attendances) OVER later AS mean_after,
            count(*) OVER earlier * var_pop(attendances) OVER earlier
            + count(*) OVER later * var_pop(attendances) OVER later AS deviation
     FROM provider_months

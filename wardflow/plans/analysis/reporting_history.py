@@ -123,7 +123,7 @@ def admissions_vintages(spark: SparkSession, data_dir: str | None, warehouse: Wa
 
 
 def summarize_revisions(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Measure how often and how far each feed revises each measure, to judge how far its first figures hold."""
+    """Measure how often and how far each feed revises each measure, to see how well its first figures hold."""
     return revision_sizes(cleaned_input(spark, data_dir, warehouse))
 
 

@@ -5,5 +5,6 @@ UNION ALL
 SELECT period_date, org, current_parent_org, type, 'Over 4 hrs', sum(attendances_over_4hrs)::BIGINT
 FROM latest_attendances GROUP BY ALL
 UNION ALL
-SELECT period_date, org, current_parent_org, type, 'Within 4 hrs', (sum(attendances) - sum(attendances_over_4hrs))::BIGINT
+SELECT period_date, org, current_parent_org, type, 'Within 4 hrs',
+       (sum(attendances) - sum(attendances_over_4hrs))::BIGINT
 FROM latest_attendances GROUP BY ALL

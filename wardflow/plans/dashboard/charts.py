@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import percent, sums
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import LookupTable, lookup
 from wardflow.operators.ordering import number_rows
 from wardflow.plans.dashboard.datasets import active_provider_labels, admissions_input, flow_sums_input
 from wardflow.plans.dashboard.flows import ATTENDANCE_EDGES, BALANCED_EDGES, PUBLISHED_EDGES, Edges, provider_edges
-from wardflow.plans.model.marts import FACT_ADMISSIONS, fact_admissions, of_active_providers
-from wardflow.plans.model.staging import cleaned_input, dated, inactive_providers, provider_activity
+from wardflow.plans.model.marts import FACT_ADMISSIONS, fact_admissions
+from wardflow.plans.model.staging import cleaned_input, dated, of_active_providers, provider_activity
 from wardflow.schema import ATTENDANCE_KINDS, DEPARTMENT_TYPES
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
@@ -63,9 +63,9 @@ def flow_chart(flow_sums: DataFrame, **values: Edges) -> DataFrame:
 def attendance_pivot(cleaned: DataFrame) -> DataFrame:
     """Monthly attendances per current region, with a column for each department type and booking status."""
     # Returns already have these six columns, so nothing needs to be unpivoted and pivoted back.
-    regions = active_provider_labels(cleaned).select("org_code", "current_parent_org")
+    regions = LookupTable(active_provider_labels(cleaned).select("org_code", "current_parent_org"), ["org_code"])
     columns = (F.sum(k.attendances).alias(f"{DEPARTMENT_TYPES[k.type]}_{k.booked}") for k in ATTENDANCE_KINDS)
-    return lookup(dated(cleaned), regions, ["org_code"]).groupBy("period_date", "current_parent_org").agg(*columns)
+    return regions.join(dated(cleaned)).groupBy("period_date", "current_parent_org").agg(*columns)
 
 
 def admissions_by_series(admissions: DataFrame, series: str = "current_parent_org") -> DataFrame:
@@ -85,7 +85,7 @@ def _admissions_fact(spark: SparkSession, data_dir: str | None, warehouse: Wareh
     if data_dir is None and warehouse is not None:
         return warehouse.read(FACT_ADMISSIONS)
     cleaned = cleaned_input(spark, data_dir, warehouse)
-    return fact_admissions(of_active_providers(cleaned, materialize(inactive_providers(provider_activity(cleaned)))))
+    return fact_admissions(of_active_providers(cleaned, provider_activity(cleaned)))
 
 
 def chart_admissions_over_time(

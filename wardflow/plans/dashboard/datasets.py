@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import LookupTable
 from wardflow.operators.versions import newest
 from wardflow.plans.dashboard.flows import (
     ATTENDANCE_EDGES,
@@ -29,11 +29,10 @@ from wardflow.plans.model.marts import (
     current_region,
     dim_org,
     fact_admissions,
-    of_active_providers,
     publish_marts,
     summarize_providers,
 )
-from wardflow.plans.model.staging import cleaned_input, inactive_providers, of_month, provider_activity
+from wardflow.plans.model.staging import cleaned_input, of_month, provider_activity
 from wardflow.schema import ADMISSIONS, ATTENDANCE_KINDS, ATTENDANCES, OVER_4HRS, RETURN_KEY, VERSION_ORDER
 from wardflow.sources.scratch import materialize, materialize_and_measure
 from wardflow.sources.warehouse import Warehouse
@@ -130,7 +129,7 @@ def latest_flow_sums(cleaned: DataFrame) -> DataFrame:
         **{name: F.sum(name) for name in figures},
     )
     return (
-        of_active_providers(providers, inactive_providers(activity))
+        providers.join(activity.where("attendances > 0"), "org_code", "left_semi")
         .select("*", F.expr(_ORG_LABEL), current_region(F.lit(latest)))
         .groupBy(*_FLOW_KEY)
         .agg(*map(F.expr, FLOW_SUMS))
@@ -151,7 +150,7 @@ def admissions_input(spark: SparkSession, data_dir: str | None, warehouse: Wareh
         return warehouse.query(DATASETS[ADMISSIONS_DATASET])
     cleaned = cleaned_input(spark, data_dir, warehouse)
     # One join both labels the rows and drops those of inactive providers.
-    return lookup(fact_admissions(cleaned), active_provider_labels(cleaned), ["org_code"])
+    return LookupTable(active_provider_labels(cleaned), ["org_code"]).join(fact_admissions(cleaned))
 
 
 def flow_sums_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:

@@ -9,7 +9,7 @@ from wardflow.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER
 from wardflow.operators.joins import lookup
 from wardflow.plans.ingest.load import landed_input
 from wardflow.plans.ingest.records import fields_at, header_positions, is_csv_file, is_record, split_lines, with_header
-from wardflow.reporting import log
+from wardflow.reporting import log, report
 from wardflow.sources.tables import read_table
 from wardflow.sources.warehouse import Warehouse, quoted
 
@@ -18,7 +18,8 @@ _MAX_COLUMNS = 5_000
 
 def infer_columns(files: DataFrame) -> DataFrame:
     """Per feed and header name: the files that have it, its filled values, and the narrowest type for all of them."""
-    named = _readable(files).selectExpr(
+    readable = with_header(files.where(is_csv_file())).where("header IS NOT NULL")
+    named = readable.selectExpr(
         "feed_id",
         "csv_text",
         "transform(header, (name, i) -> if(name != '' AND array_position(header, name) = i + 1, name, NULL)) AS names",
@@ -49,24 +50,27 @@ def infer_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def load_inferred(files: DataFrame, folder: str, warehouse: Warehouse) -> str:
-    """Load one folder's files with their inferred columns into a table named after it; return that name."""
+def load_inferred(files: DataFrame, folder: str, warehouse: Warehouse) -> DataFrame:
+    """Replace the table named after ``folder`` with its files' records, in the columns inferred from them.
+
+    Records that don't fit their file's header go to ``<table>_quarantine``.
+    """
     columns = infer_columns(files).orderBy("column_name").take(_MAX_COLUMNS + 1)
     if not 0 < len(columns) <= _MAX_COLUMNS:
         raise ValueError(f"The CSV files of {folder} must have between 1 and {_MAX_COLUMNS} distinct headers.")
-    positions = header_positions([column.column_name for column in columns])
-    mapped = _readable(files).select("csv_text", F.size("header").alias("width"), positions.alias("positions"))
-    records = split_lines(mapped).where(is_record() & F.expr("size(fields) = width"))
+    positions = header_positions([column.column_name for column in columns]).alias("positions")
+    layouts = with_header(files.where(is_csv_file())).select(
+        "file_name", "csv_text", F.array_size("header").alias("width"), positions
+    )
+    records, fits = split_lines(layouts).where(is_record()), "(array_size(fields) = width) IS TRUE"
     values = [f"{c.inferred_type}(cells[{index}]) AS {quoted(c.column_name)}" for index, c in enumerate(columns)]
 
     table = "_".join(re.findall(r"[A-Za-z0-9]+", folder.rstrip("/").rpartition("/")[2]))
-    warehouse.replace(table, records.withColumn("cells", fields_at("positions")).selectExpr(*values))
-    log.info("Loaded %d rows into %s (%s).", warehouse.read(table).count(), table, warehouse.target)
-    return table
-
-
-def _readable(files: DataFrame) -> DataFrame:
-    return with_header(files.where(is_csv_file())).where("header IS NOT NULL")
+    loaded = warehouse.store(table, records.where(fits).withColumn("cells", fields_at("positions")).selectExpr(*values))
+    log.info("Loaded %d rows into %s (%s).", loaded.count(), table, warehouse.target)
+    rejected = records.where(f"NOT {fits}").select("file_name", "line_no", "line")
+    report(warehouse, f"{table}_quarantine", rejected, "Line {line_no} of {file_name} doesn't fit its header.")
+    return loaded
 
 
 def infer_raw_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -92,4 +96,4 @@ def load_domain(
     if folder is not None:
         feed = read_table(spark, data_dir, "feeds").where(F.col("folder") == folder)
         files = files.where(F.col("feed_id") == feed.select("feed_id").scalar())
-    return warehouse.read(load_inferred(files, folder or csv_folder, warehouse))
+    return load_inferred(files, folder or csv_folder, warehouse)

@@ -9,6 +9,7 @@ cells AS (
 )
 SELECT feed_id, column_name, folder, count(DISTINCT file_id) AS files, count(value) AS filled_values,
        CASE WHEN bool_and(regexp_full_match(value, '-?[0-9]{1,18}')) THEN 'bigint'
-            WHEN bool_and(regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?')) THEN 'double' ELSE 'string' END AS inferred_type
+            WHEN bool_and(regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?')) THEN 'double'
+            ELSE 'string' END AS inferred_type
 FROM cells JOIN feeds USING (feed_id)
 GROUP BY ALL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.partitioning import spread
-from wardflow.plans.ingest.records import REJECT_REASONS, is_csv_file, is_record, judge_lines, parse_records
+from wardflow.plans.ingest.records import REJECT_REASONS, is_csv_file, is_record, check_lines, parse_records
 from wardflow.reporting import log
 from wardflow.schema import RAW_HEADERS
 from wardflow.sources.landing import read_csv_folder
@@ -33,7 +33,8 @@ def load_files(files: DataFrame, warehouse: Warehouse) -> int:
 
 def quarantine_query(records_table: str) -> str:
     """The query for the rejected rows of a table of parsed records."""
-    return f"SELECT feed_id, file_id, file_name, line_no, reason, line FROM {{{records_table}}} WHERE reason IS NOT NULL"
+    columns = "feed_id, file_id, file_name, line_no, reason, line"
+    return f"SELECT {columns} FROM {{{records_table}}} WHERE reason IS NOT NULL"
 
 
 def as_returns(loaded: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def as_returns(loaded: DataFrame) -> DataFrame:
 
 def file_load_counts(files: DataFrame) -> DataFrame:
     """Per file, the records that load, those rejected for each reason, and a ``status`` that sums it up."""
-    lines = judge_lines(files.withColumn("csv_text", F.when(is_csv_file(), F.col("csv_text")).otherwise("")))
+    lines = check_lines(files.withColumn("csv_text", F.when(is_csv_file(), F.col("csv_text")).otherwise("")))
     verdicts = lines.withColumn("verdict", F.when(is_record(), F.coalesce("reason", F.lit("loaded"))))
     counts = verdicts.groupBy("file_id", "feed_id", "file_name").agg(
         *(F.expr(f"count_if(verdict = '{verdict}') AS {verdict}") for verdict in ("loaded", *REJECT_REASONS))

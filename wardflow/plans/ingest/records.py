@@ -60,7 +60,7 @@ def is_record() -> Column:
     return F.expr("line_no > 1 AND line != ''")
 
 
-def judge_lines(files: DataFrame) -> DataFrame:
+def check_lines(files: DataFrame) -> DataFrame:
     """``split_lines``, with the ``reason`` for which each line would be rejected as a record; null if none.
 
     ``texts`` and ``counts`` hold a line's fields in the order of the raw table's columns.
@@ -96,7 +96,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     """
     origin = ["file_id", "line_no", "feed_id", "file_name", "landed_at"]
     return (
-        judge_lines(files.where(is_csv_file()))
+        check_lines(files.where(is_csv_file()))
         .where(is_record())
         .selectExpr(
             *origin,

@@ -34,7 +34,8 @@ _UNCALIBRATED_WIDTH = 2.0
 
 def admission_forecasts(months: DataFrame) -> DataFrame:
     """Forecasts with intervals from the latest month and, as a backtest, from one horizon before it."""
-    points = materialize(_point_forecasts(materialize(months.select("org_code", month_number().alias("month"), "admissions"))))
+    series = materialize(months.select("org_code", month_number().alias("month"), "admissions"))
+    points = materialize(_point_forecasts(series))
     tails = [(1 - COVERAGE) / 2, (1 + COVERAGE) / 2]
     widths = (
         points.where("actual IS NOT NULL")

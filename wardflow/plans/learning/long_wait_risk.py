@@ -51,7 +51,8 @@ def fit_risk_model(cases: DataFrame) -> DataFrame:
     """One row: the ``intercept`` and the ``weights`` of a logistic regression on ``FEATURES``."""
     intercept, weights = 0.0, _UNTRAINED_WEIGHTS
     if cases.selectExpr("min(actual) < max(actual)").first()[0]:
-        examples = cases.select(F.expr("double(actual) AS label"), array_to_vector(F.array(*FEATURES)).alias("features"))
+        features = array_to_vector(F.array(*FEATURES)).alias("features")
+        examples = cases.select(F.expr("double(actual) AS label"), features)
         model = LogisticRegression(regParam=1e-5, tol=1e-4).fit(examples)
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
     one_row = cases.sparkSession.range(1, numPartitions=1)
@@ -62,7 +63,8 @@ def score(cases: DataFrame, model: DataFrame) -> DataFrame:
     """Each case's ``probability`` of long waits under a fitted or stored model."""
     intercept, weights = model.first()
     log_odds = sum((weight * F.col(name) for name, weight in zip(FEATURES, weights, strict=True)), F.lit(intercept))
-    return cases.select("org_code", "period_date", "actual", "previous", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+    probability = 1 / (1 + F.exp(-log_odds))
+    return cases.select("org_code", "period_date", "actual", "previous", probability.alias("probability"))
 
 
 def predict_long_wait_risk(

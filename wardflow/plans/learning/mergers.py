@@ -92,8 +92,8 @@ def transfers(events: DataFrame) -> DataFrame:
     members = events.selectExpr("*", f"stack({len(_BLOCKS)}, {blocks}) AS (strength, evidence, shared)")
     decisive = _in_balanced_blocks(members.where("shared IS NOT NULL").drop("name", "region"))
     # Each loss and gain is spent once, in its strongest block; a block must still balance with what is left.
-    chosen = materialize(newest(decisive.drop("losses", "gains", "gained"), ["org_code", "is_loss", "month"], ["strength"]))
-    settled = materialize(_in_balanced_blocks(chosen))
+    chosen = newest(decisive.drop("losses", "gains", "gained"), ["org_code", "is_loss", "month"], ["strength"])
+    settled = materialize(_in_balanced_blocks(materialize(chosen)))
 
     gains = settled.where("NOT is_loss").selectExpr(
         *_BLOCK_KEY, "org_code AS successor_code", "size / gained AS share", "is_new"

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.measures import sums
 from wardflow.functions.periods import month_number, month_start
 from wardflow.plans.learning.newton import Derivatives, minimize
 from wardflow.plans.model.monthly import provider_months_input
@@ -77,7 +78,7 @@ def _fit(providers: DataFrame) -> dict[int, tuple[float, int]]:
     free = np.array([linked_to[month] != month for month in calendar.tolist()], dtype=bool)
     if free.any():
         # Providers that reported the same months enter the fit only through their summed total.
-        patterns = materialize(providers.groupBy(F.col("cells.month").alias("months")).agg(F.sum("total").alias("total")))
+        patterns = materialize(providers.groupBy(F.col("cells.month").alias("months")).agg(*sums("total")))
 
         def evaluate(point: np.ndarray) -> Derivatives:
             log_factors[free] = point
@@ -111,7 +112,7 @@ def _expected_totals(patterns: DataFrame, calendar: np.ndarray, factors: np.ndar
     size = len(calendar)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + size + size * size)
+        packed = np.zeros(1 + size + size * size)
         for batch in batches:
             months, totals = batch["months"], batch["total"].to_numpy()
             rows = np.repeat(np.arange(len(batch)), months.value_lengths().to_numpy())
@@ -120,12 +121,12 @@ def _expected_totals(patterns: DataFrame, calendar: np.ndarray, factors: np.ndar
             shares[rows, columns] = factors[columns]
             levels = shares.sum(axis=1)
             shares /= levels[:, None]
-            sums += np.r_[totals @ np.log(levels), totals @ shares, ((shares.T * totals) @ shares).ravel()]
-        yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+            packed += np.r_[totals @ np.log(levels), totals @ shares, ((shares.T * totals) @ shares).ravel()]
+        yield pa.record_batch({"place": np.arange(len(packed)), "value": packed})
 
     merged = patterns.mapInArrow(partial_sums, "place bigint, value double").groupBy("place").sum("value")
-    sums = merged.toArrow().sort_by("place")["sum(value)"].to_numpy()
-    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
+    packed = merged.toArrow().sort_by("place")["sum(value)"].to_numpy()
+    return packed[0], packed[1 : 1 + size], packed[1 + size :].reshape(size, size)
 
 
 def estimate_missing_months(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:

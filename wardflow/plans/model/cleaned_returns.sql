@@ -5,7 +5,8 @@ SELECT *,
            + coalesce(ae_attendances_booked_type_2, 0) + coalesce(ae_attendances_booked_other, 0) AS attendances,
        coalesce(attendances_over_4hrs_type_1, 0) + coalesce(attendances_over_4hrs_type_2, 0)
            + coalesce(attendances_over_4hrs_other, 0) + coalesce(attendances_over_4hrs_booked_type_1, 0)
-           + coalesce(attendances_over_4hrs_booked_type_2, 0) + coalesce(attendances_over_4hrs_booked_other, 0) AS over_4hrs,
+           + coalesce(attendances_over_4hrs_booked_type_2, 0) + coalesce(attendances_over_4hrs_booked_other, 0)
+           AS over_4hrs,
        coalesce(emergency_admissions_type_1, 0) + coalesce(emergency_admissions_type_2, 0)
            + coalesce(emergency_admissions_other, 0) AS admissions,
        year(period_date - INTERVAL 3 MONTH)::INTEGER AS fiscal_year

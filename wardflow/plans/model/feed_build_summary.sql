@@ -8,7 +8,8 @@ WITH staged AS (
     FROM cleaned_returns
 ), counted AS (
     SELECT feed_id, raw_rows, count(row_id) AS staged_rows,
-           coalesce(2 * max((row_id IS NOT NULL AND period IS NULL)::INTEGER) + max((copies > 1)::INTEGER), 0) AS failed,
+           coalesce(2 * max((row_id IS NOT NULL AND period IS NULL)::INTEGER)
+                    + max((copies > 1)::INTEGER), 0) AS failed,
            count(*) FILTER (is_last) AS providers,
            count(*) FILTER (active) AS returns,
            count(*) FILTER (is_last AND period_date = latest AND parent_org IS NOT NULL) AS assigned

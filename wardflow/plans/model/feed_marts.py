@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import LookupTable
 from wardflow.operators.partitioning import cluster_by_month
 from wardflow.plans.model.marts import (
     DIM_ORG,
@@ -20,7 +20,7 @@ from wardflow.plans.model.marts import (
     summarize_providers,
 )
 from wardflow.plans.model.staging import STAGED, publish_staging, raw_input
-from wardflow.plans.quality.data_tests import TEST_RESULTS, staging_test_results
+from wardflow.plans.quality.data_tests import TEST_RESULTS, DataTestFailure, staging_test_results
 from wardflow.reporting import report
 from wardflow.schema import UNASSIGNED
 from wardflow.session import run_together
@@ -38,16 +38,16 @@ def per_feed(table: str) -> str:
     return _PREFIX + table
 
 
-def publish_passing_feeds(staged: DataFrame, passing: DataFrame, warehouse: Warehouse) -> None:
+def publish_passing_feeds(staged: DataFrame, passing: LookupTable, warehouse: Warehouse) -> None:
     """Replace the marts of the ``passing`` feeds. Every other feed keeps the rows it had."""
-    rows = lookup(staged, passing, _FEED, "left_semi")
+    rows = passing.join(staged, "left_semi")
 
     def publish(mart: str) -> None:
         if mart == DIM_ORG:
             fresh = dim_org(materialize(summarize_providers(rows, _FEED)), scope=_FEED)
         else:
             fresh = FACTS[mart](cluster_by_month(rows.where("has_ae_attendance_data")), "feed_id")
-        kept = lookup(warehouse.read(per_feed(mart), or_empty=fresh), passing, _FEED, "left_anti")
+        kept = passing.join(warehouse.read(per_feed(mart), or_empty=fresh), "left_anti")
         if mart in FACTS:
             kept = cluster_by_month(kept)
         warehouse.replace(per_feed(mart), fresh.unionByName(kept), by_month=mart in FACTS)
@@ -81,11 +81,11 @@ def build_tested_marts(
     if select == "staging":
         return feeds.withColumn("status", F.expr("if(failed_tests = 0, 'tested', 'blocked')"))
 
-    passing = feeds.where("failed_tests = 0").select("feed_id")
+    passing = LookupTable(feeds.where("failed_tests = 0").select("feed_id"))
     publish_passing_feeds(staged, passing, warehouse)
     dimension = warehouse.read(per_feed(DIM_ORG))
     written = _count_per_feed(
-        passed=passing,
+        passed=passing.table,
         dim_rows=dimension,
         admissions_rows=warehouse.read(per_feed(FACT_ADMISSIONS)),
         attendances_rows=warehouse.read(per_feed(FACT_ATTENDANCES)),
@@ -95,6 +95,12 @@ def build_tested_marts(
     return feeds.join(written.where("passed > 0").drop("passed"), "feed_id", "left")
 
 
+def require_unblocked(summary: DataFrame) -> None:
+    """Raise ``DataTestFailure`` if the result of ``build_tested_marts`` has a blocked feed."""
+    if blocked := summary.where("status = 'blocked'").count():
+        raise DataTestFailure(f"{blocked} feeds are blocked; the table {BLOCKED_FEEDS} says why.")
+
+
 def _count_per_feed(**tables: DataFrame) -> DataFrame:
     """One row per feed, with its number of rows in each of ``tables`` under that table's keyword."""
     tagged = (rows.select("feed_id", F.lit(index).alias("table")) for index, rows in enumerate(tables.values()))

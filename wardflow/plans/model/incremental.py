@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import LookupTable
 from wardflow.operators.partitioning import cluster_by_month, in_months, months_of
 from wardflow.plans.model.marts import (
     DIM_ORG,
@@ -22,7 +22,6 @@ from wardflow.plans.model.marts import (
     dim_org,
     fact_admissions,
     merge_providers,
-    of_active_providers,
     summarize_providers,
     write_marts,
 )
@@ -30,7 +29,7 @@ from wardflow.plans.model.staging import cleaned_input
 from wardflow.schema import RETURN_KEY
 from wardflow.session import run_together
 from wardflow.sources.manifest import Batch
-from wardflow.sources.scratch import materialize, materialize_and_count
+from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
 
 PROVIDERS = "increment_providers"
@@ -66,27 +65,24 @@ def apply_increment(cleaned: DataFrame, warehouse: Warehouse, until: int) -> Non
         return
     new_rows = materialize(_landed(_landed(cleaned, ">", applied), "<=", until))
     before, arrived = warehouse.read(PROVIDERS), materialize(summarize_providers(new_rows))
-    after, (activity, flipped), new_months = run_together(
+    after, activity, flipped, new_months = run_together(
         warehouse.spark,
         lambda: materialize(merge_providers(before.unionByName(arrived))),
-        lambda: materialize_and_count(_activity_change(before, arrived), _FLIPPED),
+        lambda: LookupTable(_activity_change(before, arrived), ["org_code"]),
+        lambda: LookupTable(_activity_change(before, arrived).where(_FLIPPED), ["org_code"]),
         lambda: months_of(new_rows),
     )
 
-    def rows_of(rows: DataFrame, providers: str) -> DataFrame:
-        return lookup(rows, activity.where(providers), ["org_code"], "left_semi")
-
-    affected, shrunk_months = new_rows, []
-    if flipped:
-        history = materialize(rows_of(_landed(cleaned, "<=", applied), _FLIPPED))
-        affected, shrunk_months = new_rows.unionByName(history), months_of(rows_of(history, "NOT is_active"))
-    added = rows_of(affected, "is_active")
-    touched = warehouse.read(FACT_ADMISSIONS).where(in_months([*new_months, *shrunk_months]))
-    warehouse.replace(CHANGES, _changes(touched, fact_admissions(added), activity), batch=batch)
+    affected, shrunk_months = activity.join(new_rows), []
+    if flipped.size_bytes:
+        history = materialize(flipped.join(_landed(cleaned, "<=", applied)))
+        affected, shrunk_months = affected.unionByName(history), months_of(history.where("NOT is_active"))
+    added = affected.where("is_active")
+    touched = activity.join(warehouse.read(FACT_ADMISSIONS).where(in_months([*new_months, *shrunk_months])))
+    warehouse.replace(CHANGES, _changes(touched, fact_admissions(added, "is_active", "was_active")), batch=batch)
 
     def update_fact(fact: str) -> None:
-        stored = warehouse.read(fact).where(in_months(shrunk_months))
-        kept = of_active_providers(stored, activity.where("NOT is_active").select("org_code"))
+        kept = flipped.join(warehouse.read(fact).where(in_months(shrunk_months)), "left_anti")
         rows = cluster_by_month(kept.unionByName(FACTS[fact](added)))
         warehouse.replace_months(fact, rows, shrunk_months, batch=batch)
 
@@ -111,12 +107,11 @@ def _activity_change(before: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def _changes(stored: DataFrame, added: DataFrame, activity: DataFrame) -> DataFrame:
-    """The providers and months whose number of admissions fact rows changes."""
+def _changes(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The providers and months whose number of admissions fact rows changes. Rows carry ``_activity_change``."""
     rows = stored.withColumn("is_old", F.lit(True)).unionByName(added.withColumn("is_old", F.lit(False)))
     return (
-        lookup(rows, activity, ["org_code"])
-        .groupBy(*RETURN_KEY)
+        rows.groupBy(*RETURN_KEY)
         .agg(
             F.expr("count_if(is_old) AS rows_before"),
             F.expr("count_if(is_active) AS rows_after"),
@@ -153,5 +148,5 @@ def refresh_marts_incrementally(
         apply_increment(cleaned, warehouse, newest)
     if warehouse.exists(CHANGES):
         return warehouse.read(CHANGES)
-    no_rows, providers = warehouse.read(FACT_ADMISSIONS).limit(0), warehouse.read(PROVIDERS)
-    return _changes(no_rows, no_rows, _activity_change(providers, providers))
+    no_rows = fact_admissions(cleaned.limit(0)).selectExpr("*", "true AS is_active", "true AS was_active")
+    return _changes(no_rows, no_rows)

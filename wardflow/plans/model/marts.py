@@ -10,7 +10,7 @@ from wardflow.functions.measures import total
 from wardflow.operators.joins import lookup
 from wardflow.operators.partitioning import cluster_by_month
 from wardflow.operators.versions import newest
-from wardflow.plans.model.staging import cleaned_input, inactive_providers, provider_activity
+from wardflow.plans.model.staging import cleaned_input, of_active_providers, provider_activity
 from wardflow.schema import ADMISSIONS, ATTENDANCE_KINDS, ATTENDANCES, UNASSIGNED, VERSION_ORDER
 from wardflow.session import run_together
 from wardflow.sources.manifest import Batch
@@ -62,11 +62,6 @@ def latest_month(rows: DataFrame) -> Column:
     return rows.agg(F.max("period_date")).scalar()
 
 
-def of_active_providers(cleaned: DataFrame, inactive: DataFrame) -> DataFrame:
-    """The rows that belong in the facts."""
-    return lookup(cleaned, inactive, inactive.columns, "left_anti")
-
-
 def fact_admissions(active: DataFrame, *keep: str) -> DataFrame:
     """One row per return. The total is unknown if any of its terms is; other emergency admissions are not in it."""
     return active.selectExpr(
@@ -102,22 +97,20 @@ def write_marts(
     batch: Batch | None = None,
 ) -> None:
     """Replace ``marts`` in the warehouse, side by side, given the rows and the summary of their providers."""
-    # Rows are shuffled before the attendances fact multiplies them by six.
-    active = cluster_by_month(of_active_providers(cleaned, inactive_providers(providers)))
-
-    def write(mart: str) -> None:
-        if mart == DIM_ORG:
-            warehouse.replace(mart, dim_org(providers), batch=batch)
-        else:
-            warehouse.replace(mart, FACTS[mart](active), by_month=True, batch=batch)
-
-    run_together(warehouse.spark, *(partial(write, mart) for mart in marts))
+    writes = []
+    if DIM_ORG in marts:
+        writes.append(partial(warehouse.replace, DIM_ORG, dim_org(providers), batch=batch))
+    if facts := [mart for mart in marts if mart in FACTS]:
+        # Rows are shuffled before the attendances fact multiplies them by six.
+        active = cluster_by_month(of_active_providers(cleaned, providers))
+        writes += [partial(warehouse.replace, fact, FACTS[fact](active), by_month=True, batch=batch) for fact in facts]
+    run_together(warehouse.spark, *writes)
 
 
 def publish_marts(cleaned: DataFrame, warehouse: Warehouse, marts: Sequence[str] = MARTS) -> None:
     """Replace ``marts`` in the warehouse. The facts alone need only the cheaper half of the provider summary."""
-    providers = summarize_providers(cleaned) if DIM_ORG in marts else provider_activity(cleaned)
-    write_marts(cleaned, materialize(providers), warehouse, marts)
+    providers = materialize(summarize_providers(cleaned)) if DIM_ORG in marts else provider_activity(cleaned)
+    write_marts(cleaned, providers, warehouse, marts)
 
 
 def _build_mart(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None, mart: str) -> DataFrame:

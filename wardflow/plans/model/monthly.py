@@ -13,9 +13,8 @@ from wardflow.functions.measures import total
 from wardflow.functions.periods import fiscal_year
 from wardflow.operators.versions import newest
 from wardflow.plans.model.marts import current_region, latest_month
-from wardflow.plans.model.staging import cleaned_input, dated, flag_activity, inactive_providers, provider_activity
+from wardflow.plans.model.staging import cleaned_input, dated, flag_activity, provider_activity
 from wardflow.schema import ADMISSIONS, ATTENDANCES, BOOKED_ATTENDANCES, OVER_4HRS, RETURN_KEY, VERSION_ORDER
-from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
 
 NEWEST_RETURNS = "newest_returns"
@@ -86,7 +85,7 @@ def deduplicated_returns(cleaned: DataFrame) -> DataFrame:
     # Counted apart: a distinct count beside the wide winning row would shuffle that row twice.
     revised = rows.groupBy(*RETURN_KEY).agg(F.count_distinct("row_id").alias("versions")).where("versions > 1")
     winners = newest(rows, RETURN_KEY, VERSION_ORDER).join(revised, list(RETURN_KEY), "left")
-    flagged = flag_activity(winners, materialize(inactive_providers(provider_activity(cleaned))))
+    flagged = flag_activity(winners, provider_activity(cleaned))
     return flagged.selectExpr(*cleaned.columns, "has_ae_attendance_data", "coalesce(versions, 1) AS versions")
 
 

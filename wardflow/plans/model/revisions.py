@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import sums
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import LookupTable
 from wardflow.operators.partitioning import cluster_by_month, in_months, months_of
 from wardflow.operators.versions import newest
 from wardflow.plans.ingest.load import landed_input
@@ -31,9 +31,9 @@ _MONTHLY_FILE = ["feed_id", "period_date"]
 
 def seed_returns(cleaned: DataFrame) -> DataFrame:
     """The merged table before any merge: the newest version of each return, from no file."""
-    return newest_returns(cleaned, *_CONTENT).selectExpr(
-        *RETURN_KEY, "'untouched' AS action", "landed_at", *_CONTENT, "bigint(NULL) AS file_id", "bigint(NULL) AS line_no"
-    )
+    no_file = ["bigint(NULL) AS file_id", "bigint(NULL) AS line_no"]
+    returns = newest_returns(cleaned, *_CONTENT)
+    return returns.selectExpr(*RETURN_KEY, "'untouched' AS action", "landed_at", *_CONTENT, *no_file)
 
 
 def merge_returns(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def apply_releases(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
         months = months_of(rows)
         rows = rows.unionByName(warehouse.read(CURRENT_RELEASES).where(in_months(months)))
     winners = materialize(winning_releases(rows))
-    kept = lookup(rows, winners.select(*_MONTHLY_FILE, "release_id"), [*_MONTHLY_FILE, "release_id"], "left_semi")
+    kept = LookupTable(winners.select(*_MONTHLY_FILE, "release_id")).join(rows, "left_semi")
     warehouse.replace_months(CURRENT_RELEASES, cluster_by_month(kept.distinct()), months)
     return winners
 

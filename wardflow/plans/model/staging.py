@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.measures import total
 from wardflow.functions.periods import is_period_label, month_of_label
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import LookupTable
 from wardflow.plans.ingest.load import RAW, as_returns
 from wardflow.schema import ATTENDANCES, MEASURES, RAW_MEASURES
-from wardflow.sources.scratch import materialize
 from wardflow.sources.tables import read_table
 from wardflow.sources.warehouse import Warehouse
 
@@ -78,25 +77,26 @@ def provider_activity(cleaned: DataFrame, scope: Sequence[str] = (), **more: Col
     return cleaned.groupBy(*scope, "org_code").agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
-def inactive_providers(activity: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    return activity.where("attendances <= 0").select(*scope, "org_code")
+def flag_activity(cleaned: DataFrame, activity: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add ``has_ae_attendance_data``, given the ``provider_activity``.
 
+    A window over the provider would put all its rows in one task. The inactive providers are looked up
+    instead: they are few, and so fit a broadcast long after the active ones don't.
+    """
+    key = [*scope, "org_code"]
+    inactive = activity.where("attendances <= 0").selectExpr(*key, "false AS has_ae_attendance_data")
+    return LookupTable(inactive, key).join(cleaned, "left").fillna({"has_ae_attendance_data": True})
 
-def flag_activity(cleaned: DataFrame, inactive: DataFrame) -> DataFrame:
-    """Add ``has_ae_attendance_data``.
 
-    A window over the provider would put all its rows in one task. Looking up the inactive
-    providers, who are few, doesn't; and as long as they fit a broadcast, no row is shuffled.
-    """
-    marked = lookup(cleaned, inactive.withColumn("_inactive", F.lit(True)), inactive.columns, "left")
-    return marked.withColumn("has_ae_attendance_data", F.col("_inactive").isNull()).drop("_inactive")
+def of_active_providers(cleaned: DataFrame, activity: DataFrame) -> DataFrame:
+    """The rows that belong in the facts."""
+    return flag_activity(cleaned, activity).where("has_ae_attendance_data").drop("has_ae_attendance_data")
 
 
 def stage(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The providers' rows, repeats included, cleaned and flagged. Those with an unreadable period are ``rejected``."""
-    inactive = materialize(inactive_providers(provider_activity(clean(raw), scope), scope))
     rows = conform(raw.where(~is_total_row()).withColumn("rejected", has_unreadable_period()))
-    return flag_activity(rows, inactive)
+    return flag_activity(rows, provider_activity(clean(raw), scope), scope)
 
 
 def publish_staging(raw: DataFrame, warehouse: Warehouse, scope: Sequence[str] = (), prefix: str = "") -> DataFrame:

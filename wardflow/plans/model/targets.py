@@ -31,7 +31,8 @@ def dimension_changes(dev: DataFrame, prod: DataFrame) -> DataFrame:
     return (
         side(dev, "dev")
         .join(side(prod, "prod"), "org_code", "left")
-        .select("org_code", change.alias("change"), "prod_org_name", "dev_org_name", "prod_parent_org", "dev_parent_org")
+        .withColumn("change", change)
+        .select("org_code", "change", "prod_org_name", "dev_org_name", "prod_parent_org", "dev_parent_org")
         .where("change IS NOT NULL")
     )
 

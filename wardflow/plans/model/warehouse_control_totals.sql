@@ -8,7 +8,8 @@ WITH regions AS (
         PARTITION BY org_code ORDER BY period_date DESC NULLS LAST, landed_at DESC, file_id DESC, line_no DESC) = 1
 )
 SELECT period_date, current_parent_org, count(DISTINCT org_code) AS providers, count(*) AS fact_rows,
-       sum(emergency_admissions_type_1 + emergency_admissions_type_2 + emergency_admissions_other)::BIGINT AS admissions,
+       sum(emergency_admissions_type_1 + emergency_admissions_type_2 + emergency_admissions_other)::BIGINT
+           AS admissions,
        sum(attendances)::BIGINT AS attendances, sum(over_4hrs)::BIGINT AS over_4hrs
 FROM cleaned_file_rows JOIN regions USING (org_code)
 GROUP BY ALL

@@ -17,6 +17,10 @@ TESTED_KEY = ("period", "org_code")
 _NOT_NULL = ("period", "org_code", "period_date")
 
 
+class DataTestFailure(Exception):
+    """A data test failed, and the caller asked for that to be an error."""
+
+
 def duplicate_keys(staged: DataFrame, key: Sequence[str] = TESTED_KEY) -> DataFrame:
     """The values of ``key`` that occur in more than one row, with their ``row_count``."""
     return staged.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
@@ -45,8 +49,17 @@ def record_test_results(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     return results
 
 
+def require_passing(results: DataFrame) -> None:
+    """Raise ``DataTestFailure`` unless all four tests passed."""
+    if failed := [test.test_name for test in results.where("NOT passed").collect()]:
+        raise DataTestFailure(f"These tests failed: {', '.join(failed)}.")
+
+
 def run_staging_tests(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the four data tests on the staged rows. On the command line, a failing test gives exit status 1."""
+    """Run the four data tests on the staged rows.
+
+    A failing test is a result. ``require_passing`` makes it an error, and the command line exit status 1.
+    """
     return record_test_results(cleaned_input(spark, data_dir, warehouse), warehouse or Warehouse.scratch(spark))
 
 

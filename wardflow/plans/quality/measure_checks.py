@@ -12,9 +12,10 @@ from wardflow.sources.warehouse import Warehouse
 
 def broken_rules(cleaned: DataFrame) -> DataFrame:
     """One row for each return and rule that its counts break."""
+    excesses = [f"{kind.over_4hrs} > {kind.attendances}" for kind in ATTENDANCE_KINDS]
     rules = {
         "negative_count": F.least(*MEASURES) < 0,
-        "over_4hrs_exceeds_attendances": F.expr(" OR ".join(f"{k.over_4hrs} > {k.attendances}" for k in ATTENDANCE_KINDS)),
+        "over_4hrs_exceeds_attendances": F.expr(" OR ".join(excesses)),
         "waits_exceed_admissions": total(WAITS) > total(ADMISSIONS),
         "admissions_exceed_attendances": total(ADMISSIONS) > total(ATTENDANCES),
     }

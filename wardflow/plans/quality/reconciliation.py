@@ -7,14 +7,7 @@ from wardflow.functions.measures import sums, total
 from wardflow.operators.versions import newest
 from wardflow.plans.dashboard.datasets import flow_sums_input
 from wardflow.plans.dashboard.flows import BALANCED_EDGES, PUBLISHED_EDGES, Edges
-from wardflow.plans.model.staging import (
-    fill_measures,
-    flag_activity,
-    has_unreadable_period,
-    inactive_providers,
-    is_total_row,
-    raw_input,
-)
+from wardflow.plans.model.staging import fill_measures, flag_activity, has_unreadable_period, is_total_row, raw_input
 from wardflow.schema import ATTENDANCES, MEASURES
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
@@ -38,7 +31,7 @@ def row_fates(raw: DataFrame) -> DataFrame:
     is_staged = "fate IN ('undated', 'charted')"
     activity = counts.where(is_staged).groupBy("org_code").agg(*sums("attendances"))
     return (
-        flag_activity(counts, inactive_providers(activity))
+        flag_activity(counts, activity)
         .withColumn("fate", F.expr(f"if({is_staged} AND NOT has_ae_attendance_data, 'inactive', fate)"))
         .groupBy("feed_id", "fate")
         .agg(*sums("row_count", "attendances"))

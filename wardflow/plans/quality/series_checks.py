@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.expressions import evaluated_once
 from wardflow.functions.measures import median_of_sorted
 from wardflow.functions.periods import month_number
 from wardflow.plans.model.monthly import newest_returns, provider_months_input
@@ -36,10 +37,10 @@ def attendance_outliers(months: DataFrame) -> DataFrame:
                          WHEN attendances < typical / {OUTLIER_FACTOR} THEN 'low' END AS direction"""
     return (
         months.withColumn("month", month_number())
-        .withColumn("around", F.sort_array(F.concat(earlier, later)))
+        .withColumn("around", F.concat(earlier, later))
+        .withColumn("around", evaluated_once(F.sort_array("around")))
         .withColumns({"typical": median_of_sorted("around"), "neighbours": F.size("around")})
-        .selectExpr("org_code", "period_date", "attendances", "inline(array(struct(typical, neighbours)))")
-        .selectExpr("*", direction)
+        .selectExpr("org_code", "period_date", "attendances", "typical", "neighbours", direction)
         .where(f"neighbours >= {MIN_NEIGHBOURS} AND typical > 0 AND direction IS NOT NULL")
     )
 
@@ -49,6 +50,8 @@ def find_reporting_gaps(spark: SparkSession, data_dir: str | None, warehouse: Wa
     return reporting_gaps(newest_returns(cleaned_input(spark, data_dir, warehouse), "parent_org"))
 
 
-def find_attendance_outliers(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
+def find_attendance_outliers(
+    spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Flag attendances far from the provider's neighbouring months: usually keying errors or blank returns."""
     return attendance_outliers(provider_months_input(spark, data_dir, warehouse, "attendances"))

@@ -1,9 +1,9 @@
 """Landing folders: the CSV files of a feed, as they were published."""
 
-import errno
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,6 +19,10 @@ from wardflow.sources.tables import STREAM_OPTIONS
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Files are written here and then moved, so not even a killed task leaves part of one in a feed's folder.
+_DRAFTS = ".incoming"
+_MAX_NAME_BYTES = 255
+
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files of a folder, with the columns of ``landed_files``. Executors do the reading."""
@@ -53,28 +57,27 @@ def land_files(files: DataFrame, root: str) -> DataFrame:
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe=":/@"))
+        filesystem.create_dir(f"{base}/{_DRAFTS}")
         for batch in batches:
             rows = zip(*(batch[name].to_pylist() for name in ("directory", "file_name", "csv_text")))
-            landed = [text is not None and _write(filesystem, f"{base}/{d}", name, text) for d, name, text in rows]
-            yield batch.drop_columns("csv_text").append_column("landed", pa.array(landed, pa.bool_()))
+            landed = pa.array([_write(filesystem, base, *row) for row in rows], pa.bool_())
+            yield batch.drop_columns("csv_text").append_column("landed", landed)
 
     return files.withColumn("csv_text", F.col("csv_text").cast("binary")).mapInArrow(land, schema)
 
 
-def _write(filesystem: fs.FileSystem, folder: str, name: str, content: bytes) -> bool:
-    if "\0" in folder + name:
+def _write(filesystem: fs.FileSystem, root: str, directory: str, name: str, content: bytes | None) -> bool:
+    if content is None or any("\0" in part or len(part.encode()) > _MAX_NAME_BYTES for part in (directory, name)):
         return False
-    draft = f"{folder}/.{uuid.uuid4().hex}.part"
+    folder, draft = f"{root}/{directory}", f"{root}/{_DRAFTS}/{uuid.uuid4().hex}.part"
     filesystem.create_dir(folder)
     try:
         with filesystem.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         filesystem.move(draft, f"{folder}/{name}")
-    except BaseException as error:
-        if filesystem.get_file_info(draft).is_file:
+    except BaseException:
+        with suppress(OSError):
             filesystem.delete_file(draft)
-        if getattr(error, "errno", None) == errno.ENAMETOOLONG:
-            return False
         raise
     return True
 

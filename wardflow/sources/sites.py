@@ -3,32 +3,19 @@
 Both take rows of ``feed_id`` and ``url``, and give captures with the columns of ``site_pages`` or ``site_files``.
 """
 
-import sys
-import time
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from http import HTTPStatus
-from http.client import HTTPException
 from typing import Protocol
-from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
+from wardflow.sources.http_client import HttpClient
 from wardflow.sources.scratch import materialize
 from wardflow.sources.tables import read_table
 
-# Tasks get this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The status of a request that got no HTTP answer at all.
-NO_ANSWER = 0
-
 _ADDRESS = ["feed_id", "url"]
 
 
@@ -56,11 +43,8 @@ class RecordedSites:
 class LiveSites:
     """Requests made by the executors. However large the cluster, a host sees only ``connections_per_host`` at once."""
 
+    client: HttpClient = HttpClient()
     connections_per_host: int = 4
-    attempts: int = 3
-    pause_seconds: float = 2
-    timeout_seconds: float = 60
-    open_url: Callable = urlopen
 
     def pages(self, urls: DataFrame) -> DataFrame:
         return self._capture(urls).withColumn("html", F.expr("make_valid_utf8(string(body))")).drop("body")
@@ -69,30 +53,13 @@ class LiveSites:
         # The cast keeps every byte, so a file lands as it was published, whatever its encoding.
         return self._capture(urls).withColumn("csv_text", F.col("body").cast("string")).drop("body")
 
-    def get(self, url: str) -> tuple[int, bytes | None]:
-        """The status and body of one URL. A failure that may pass is tried again, after a pause that doubles."""
-        # Links come from pages that others write, and must not be able to name a file on the executor.
-        if not url.lower().startswith(("http://", "https://")):
-            return NO_ANSWER, None
-        status = NO_ANSWER
-        for attempt in range(self.attempts):
-            time.sleep(self.pause_seconds * (2**attempt // 2))
-            try:
-                with self.open_url(quote(url, safe="%/:?#[]@!$&'()*+,;="), timeout=self.timeout_seconds) as answer:
-                    return answer.status, answer.read()
-            except HTTPError as error:
-                status = error.code
-                if status < HTTPStatus.INTERNAL_SERVER_ERROR and status != HTTPStatus.TOO_MANY_REQUESTS:
-                    break
-            except (OSError, HTTPException, ValueError):
-                status = NO_ANSWER
-        return status, None
-
     def _capture(self, urls: DataFrame) -> DataFrame:
+        get = self.client.get
+
         def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row, url in enumerate(batch["url"].to_pylist()):
-                    status, body = self.get(url)
+                    status, body = get(url)
                     answered = batch.slice(row, 1).append_column("http_status", pa.array([status], pa.int32()))
                     yield answered.append_column("body", pa.array([body], pa.binary()))
 

@@ -22,7 +22,10 @@ _WRITE_PREFIX = "write_id="
 
 
 class Warehouse:
-    """The target ``<root>/<target>``. Its tables also appear in Spark's catalog, in the database ``<name>_<target>``.
+    """The tables and views in the folder ``<root>/<target>``.
+
+    They also appear in Spark's catalog, in the database ``<name>_<target>``. Without a ``name`` only the
+    views do, as the temporary views ``scratch_<view>``.
 
     Every write takes an optional ``batch``, and does nothing if the table already holds that batch.
     ``by_month`` partitions a table by ``period_date``, so that a query for one month reads only that month.
@@ -43,7 +46,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty dev target that lasts until the application ends. Its views are temporary ones."""
+        """An empty dev target that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"), name=None)
 
     def for_target(self, target: str) -> "Warehouse":

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import LookupTable
 from wardflow.operators.versions import newest, upsert
 from wardflow.plans.model.marts import LAST_ROW_ORDER, dim_org, fact_admissions
 from wardflow.plans.model.monthly import figure
@@ -40,18 +40,18 @@ def release_admissions(rows: DataFrame, warehouse: Warehouse, batch: Batch) -> N
     attended = rows.where("attendances > 0").select("org_code").distinct()
     arrivals = rows.drop("attendances")
     was_active = warehouse.read(ACTIVE_PROVIDERS, or_empty=attended)
-    turned_active = attended.join(was_active, "org_code", "left_anti")
-    active = was_active.unionByName(turned_active)
+    turned_active = LookupTable(attended.join(was_active, "org_code", "left_anti"))
+    active = LookupTable(was_active.unionByName(turned_active.table))
 
-    history = lookup(warehouse.read(HELD_ADMISSIONS, or_empty=arrivals), turned_active, ["org_code"], "left_semi")
-    released = lookup(arrivals, active, ["org_code"], "left_semi").unionByName(history)
+    history = turned_active.join(warehouse.read(HELD_ADMISSIONS, or_empty=arrivals), "left_semi")
+    released = active.join(arrivals, "left_semi").unionByName(history)
     run_together(
         warehouse.spark,
         lambda: warehouse.append(LIVE_FACT_ADMISSIONS, released, batch=batch),
-        lambda: warehouse.append(HELD_ADMISSIONS, lookup(arrivals, active, ["org_code"], "left_anti"), batch=batch),
+        lambda: warehouse.append(HELD_ADMISSIONS, active.join(arrivals, "left_anti"), batch=batch),
     )
     # Last, so that a batch that is run again still finds the same providers turning active.
-    warehouse.append(ACTIVE_PROVIDERS, turned_active, batch=batch)
+    warehouse.append(ACTIVE_PROVIDERS, turned_active.table, batch=batch)
 
 
 def stream_dim_org(
@@ -59,7 +59,8 @@ def stream_dim_org(
 ) -> DataFrame:
     """Keep the provider dimension current, unassigning absent providers whenever a new month opens."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    rows = clean(stream_table(spark, data_dir, "ae_returns")).select("org_code", *LAST_ROW_ORDER, "parent_org", "org_name")
+    cleaned = clean(stream_table(spark, data_dir, "ae_returns"))
+    rows = cleaned.select("org_code", *LAST_ROW_ORDER, "parent_org", "org_name")
     run_stream(newest(rows, ["org_code"], LAST_ROW_ORDER), warehouse, LIVE_DIM_ORG, update_dimension, every)
     return warehouse.read(LIVE_DIM_ORG)
 
