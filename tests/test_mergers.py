@@ -22,6 +22,9 @@ _LEVELS = {
     "OPENS TOO LARGE": {16: 8000},
     "STEADY": {0: 2000},
     "MERELY LATE": {0: 1000, 39: 0},
+    "steady": {16: 8000, 17: 0},
+    "SAME NAME 1": {0: 300, 7: 0},
+    "SAME NAME 2": {9: 300},
 }
 
 
@@ -32,7 +35,7 @@ def _planted_returns() -> list[dict]:
         for period in range(40):
             if level := levels.get(period, level):
                 swing = 1 + 0.05 * math.sin(period * math.pi / 6) + chance.gauss(0, 0.02)
-                rows.append(a_return(code, period, round(level * swing)))
+                rows.append(a_return(code, period, round(level * swing), org_name=code.rstrip("12")))
     return rows
 
 
@@ -44,10 +47,11 @@ def test_planted_mergers_are_found_and_history_follows_the_chain(spark, tmp_path
         ("CLOSED", "closed", None, None),
         ("DIVIDED", "split", "TAKES A THIRD", pytest.approx(1 / 3, abs=0.05)),
         ("DIVIDED", "split", "TAKES THE REST", pytest.approx(2 / 3, abs=0.05)),
+        ("SAME NAME 1", "recoded", "SAME NAME 2", 1),
     ]
     first_month = dict(rows_of(restated.where(F.col("period_date") == month(0)), "org_code", "attendances"))
-    todays_sizes = {"RECODED": 5000, "TAKES A THIRD": 5500, "TAKES THE REST": 10000, "STEADY": 2000}
-    assert first_month == pytest.approx(todays_sizes | {"CLOSED": 700, "MERELY LATE": 1000}, rel=0.1)
+    todays_sizes = {"RECODED": 5000, "TAKES A THIRD": 5500, "TAKES THE REST": 10000, "SAME NAME 2": 300}
+    assert first_month == pytest.approx(todays_sizes | {"STEADY": 2000, "CLOSED": 700, "MERELY LATE": 1000}, rel=0.1)
 
 
 @pytest.mark.parametrize("tables", ["small_data", "odd_data"])

@@ -31,6 +31,7 @@ def test_a_revision_withdraws_its_figures_from_the_former_region(spark, tmp_path
 def test_a_folder_may_get_new_layouts_and_files_with_old_dates(spark, tmp_path, warehouse):
     folder = tmp_path / "landing"
     folder.mkdir()
+    assert stream_load_files(spark, None, warehouse, csv_folder=str(folder)).isEmpty()
     (folder / "may.csv").write_text(monthly_csv(a_return("A", 1, attendances=5)))
     stream_load_files(spark, None, warehouse, csv_folder=str(folder))
 

@@ -47,6 +47,17 @@ def test_a_batch_is_taken_once(spark, warehouse):
     assert warehouse.read("numbers").count() == 3
 
 
+@pytest.mark.parametrize("by_month", [False, True])
+def test_compacting_keeps_rows_and_batches(warehouse, monthly, by_month):
+    for number in range(2):
+        warehouse.append("facts", monthly, by_month=by_month, batch=Batch("stream", number))
+    before = rows_of(warehouse.read("facts"))
+    warehouse.compact("facts")
+    assert rows_of(warehouse.read("facts")) == before
+    assert len(warehouse.read("facts").inputFiles()) == (3 if by_month else 1)
+    assert warehouse.last_batch("facts", "stream") == 1
+
+
 def test_replacing_months_rewrites_no_other(warehouse, monthly):
     warehouse.replace("facts", monthly, by_month=True)
     april_files = {name for name in warehouse.read("facts").inputFiles() if str(APRIL) in name}

@@ -8,12 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import LookupTable, lookup
 from wardflow.sources.scratch import materialize, materialize_and_count
 
-MAX_EDGES_PER_TASK = 100_000
+MAX_EDGES_PER_TASK = 500_000
 
-_MAX_UNMERGED_LEVELS = 8
+_MAX_UNMERGED_PARTS = 8
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -49,25 +49,39 @@ def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
 def depths(edges: DataFrame, starts: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """The ``depth`` of each ``(graph, node)`` that the edges ``(graph, node, target)`` lead to from ``starts``.
 
-    A graph that is counted and found small is searched inside one task, which takes one shuffle
-    whatever its depth. The others are searched by joins, one level at a time.
+    A large graph is searched by joins, one level at a time, and loses the edges into each level. As soon as
+    what is left of it has been counted and found small, one task finishes it, whatever its depth.
     """
-    # A start becomes an edge from nowhere, so that each graph is one group of rows.
-    rows = materialize(edges.unionByName(starts.withColumnRenamed("node", "target"), allowMissingColumns=True))
-    sizes = rows.groupBy("graph").count()
-    large, any_large = materialize_and_count(sizes.where(F.col("count") > max_edges_per_task).select("graph"))
-    found = _search_in_tasks(lookup(rows, large, ["graph"], "left_anti"))
-    if any_large:
-        found = found.unionByName(_search_by_joins(materialize(lookup(rows, large, ["graph"], "left_semi"))))
-    return found
-
-
-def _search_in_tasks(rows: DataFrame) -> DataFrame:
+    # An edge from nowhere marks a node of the current level.
+    rows = edges.unionByName(starts.withColumnRenamed("node", "target"), allowMissingColumns=True)
+    found = []
+    for depth in count():
+        rows = materialize(rows)
+        large = LookupTable(rows.groupBy("graph").count().where(F.col("count") > max_edges_per_task).select("graph"))
+        found.append(_search_in_tasks(large.join(rows, "left_anti"), depth))
+        if large.is_empty:
+            return reduce(DataFrame.unionByName, found)
+        rows = large.join(rows, "left_semi")
+        level = materialize(rows.where("node IS NULL").selectExpr("graph", "target AS node").distinct())
+        found.append(level.withColumn("depth", F.lit(depth)))
+        if len(found) > _MAX_UNMERGED_PARTS:
+            found = [materialize(reduce(DataFrame.unionByName, found))]
+        rows = _beyond(rows, level)
+
+
+def _beyond(rows: DataFrame, level: DataFrame) -> DataFrame:
+    """The edges that don't lead into ``level``. Those that leave it now mark the next level."""
+    onward = lookup(rows, level.withColumnRenamed("node", "target"), ["graph", "target"], "left_anti")
+    marked = lookup(onward, level.withColumn("leaves_level", F.lit(True)), ["graph", "node"], "left")
+    return marked.selectExpr("graph", "if(leaves_level, NULL, node) AS node", "target")
+
+
+def _search_in_tasks(rows: DataFrame, first_depth: int) -> DataFrame:
     def search(graph: pa.Table) -> pa.Table:
         leaving = defaultdict(list)
         for row, (node, target) in enumerate(zip(graph["node"].to_pylist(), graph["target"].to_pylist())):
             leaving[node].append((row, target))
-        first_row, depth, queue = {}, [], deque([(None, 0)])
+        first_row, depth, queue = {}, [], deque([(None, first_depth)])
         while queue:
             node, next_depth = queue.popleft()
             for row, target in leaving[node]:
@@ -80,16 +94,3 @@ def _search_in_tasks(rows: DataFrame) -> DataFrame:
 
     schema = rows.selectExpr("graph", "target AS node", "int(NULL) AS depth").schema
     return rows.groupBy("graph").applyInArrow(search, schema)
-
-
-def _search_by_joins(rows: DataFrame) -> DataFrame:
-    key = ["graph", "node"]
-    frontier = materialize(rows.where("node IS NULL").selectExpr("graph", "target AS node", "0 AS depth").distinct())
-    levels = [frontier]
-    for depth in count(1):
-        seen = reduce(DataFrame.unionByName, levels)
-        reached = lookup(rows, frontier, key, "left_semi").selectExpr("graph", "target AS node").distinct()
-        frontier, size = materialize_and_count(reached.join(seen, key, "left_anti").withColumn("depth", F.lit(depth)))
-        if size == 0:
-            return seen
-        levels = [*levels, frontier] if len(levels) < _MAX_UNMERGED_LEVELS else [materialize(seen), frontier]

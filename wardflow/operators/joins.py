@@ -29,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 class LookupTable:
-    """A table that is unique on ``key``, by default all its columns, to be joined to rows that aren't aggregated.
+    """A table that is unique on ``key``, by default all its columns, for joins to rows that aren't aggregated.
 
     Those are the largest joins, so they aren't left to estimates. The table is stored and measured. If it
     is small it is broadcast, and the rows aren't shuffled at all; otherwise their hot keys are salted.
@@ -39,6 +39,7 @@ class LookupTable:
         self.key = list(key or table.columns)
         self.table, size = materialize_and_measure(table, F.sum(_row_bytes(table)))
         self.size_bytes: int = size or 0
+        self.is_empty = size is None
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""

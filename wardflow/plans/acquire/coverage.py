@@ -60,13 +60,22 @@ def audit(years: DataFrame, file_months: DataFrame, warehouse: Warehouse) -> Dat
 
 
 def index_file_months(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Read which month each landed CSV file covers from its first data row."""
+    """Say which month each landed CSV file is for.
+
+    Publishers name files freely, so the month is read from the file's second line. Gives one row per file;
+    month and fiscal year are null if that line doesn't start with a period.
+    """
     files = with_file_month(read_table(spark, data_dir, "landed_files"))
     return files.select("file_id", "feed_id", "file_name", "period_date", fiscal_year().alias("fiscal_year"))
 
 
 def audit_month_coverage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Check that each feed has exactly one landed file for every month of its selected fiscal years."""
+    """Warn of months for which a feed has landed no file, or more than one.
+
+    A missing file is a dip in the charts, and a second one counts its month twice. Gives twelve rows per feed
+    and selected fiscal year. Writes ``month_coverage``, ``month_coverage_warnings`` and
+    ``files_without_period``.
+    """
     years = selected_years(read_table(spark, data_dir, "feeds"), RecordedSites(spark, data_dir))
     files = with_file_month(read_table(spark, data_dir, "landed_files")).select("feed_id", "file_name", "period_date")
     return audit(years, materialize(files), warehouse or Warehouse.scratch(spark))

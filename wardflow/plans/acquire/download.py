@@ -133,9 +133,11 @@ def download_new_files(
     folder: str | None = None,
     landing_root: str | None = None,
 ) -> DataFrame:
-    """Land every CSV file that the feeds' selected year pages link to and that has not landed, then audit.
+    """Bring the landing folders up to date from the sites' recorded captures, and audit the months.
 
-    The sites answer from their recorded captures, and the files in ``landed_files`` count as landed.
+    Gives one row per feed and file name that was linked and had not landed, either in its folder or in
+    ``landed_files``. A file that cannot be fetched is ``failed`` and doesn't hold up the others. Writes the
+    files, ``downloads``, ``download_counts`` and the tables of the audit.
     """
     feeds = with_run_arguments(read_table(spark, data_dir, "feeds"), from_year, to_year, all_years, folder)
     listed = read_table(spark, data_dir, "landed_files")

@@ -66,10 +66,17 @@ def outdated_files(files: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def find_copied_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Find landed files that are copies under another name, and so make their month count twice."""
+    """Find landed files that are copies under another name, and so make their month count twice.
+
+    Gives one row per copy. Byte order marks and line ends don't make files different.
+    """
     return copied_files(read_table(spark, data_dir, "landed_files"))
 
 
 def find_outdated_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Find landed files that differ from what their site serves, which the download would never fetch again."""
+    """Find landed files that differ from what their site serves.
+
+    The download never fetches a name twice, so a file that was cut off or revised in place stays wrong. Gives
+    one row per such file, with both sizes and times.
+    """
     return outdated_files(read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "site_files"))

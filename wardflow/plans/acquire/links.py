@@ -83,16 +83,26 @@ def csv_links(pages: DataFrame) -> DataFrame:
 
 
 def find_year_pages(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Map each feed's index page to the page of every fiscal year it links to."""
+    """List the fiscal-year pages that each feed's index page offers.
+
+    This is the download's first step. Gives one row per feed and year, from the index page's newest successful
+    capture.
+    """
     feeds = read_table(spark, data_dir, "feeds")
     return year_pages(page_links(RecordedSites(spark, data_dir).pages(index_urls(feeds))))
 
 
 def select_fiscal_years(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Turn each feed's run arguments into the fiscal years to download and audit."""
+    """Show which fiscal years a download would cover, without running it.
+
+    Gives one row per feed and year. ``page_url`` is null for a year that was asked for and has no page.
+    """
     return selected_years(read_table(spark, data_dir, "feeds"), RecordedSites(spark, data_dir))
 
 
 def find_csv_links(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Extract every link to a CSV file from the captured pages."""
+    """List the CSV files that the captured pages link to.
+
+    Gives one row per link, repeats included, from each page's newest successful capture.
+    """
     return csv_links(page_links(spread(read_table(spark, data_dir, "site_pages"))))

@@ -38,5 +38,9 @@ def page_depths(feeds: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def site_link_depth(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Follow links from each index page to any depth, to find pages with CSV files that the download misses."""
+    """Crawl each feed's captured site, to see which CSV files lie beyond the download's reach.
+
+    Gives one row per page that the index page leads to. A page that has CSV links and is no year page is one
+    that the download never opens.
+    """
     return page_depths(read_table(spark, data_dir, "feeds"), spread(read_table(spark, data_dir, "site_pages")))

@@ -114,28 +114,47 @@ def restated_regions(cleaned: DataFrame) -> DataFrame:
 
 
 def four_hour_cube(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Precompute monthly four-hour performance for every combination of region, type and booking status."""
+    """Replace ``four_hour_cube``, from which the dashboard can read any breakdown of the four-hour standard.
+
+    Gives one row per month and each combination of reported region, department type and booking status, each of
+    which may be "all".
+    """
     cube = performance_cube(cleaned_input(spark, data_dir, warehouse))
     return (warehouse or Warehouse.scratch(spark)).store(FOUR_HOUR_CUBE, cube)
 
 
 def explain_breach_change(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Split each region's yearly change in long stays into a shift between department types and one within them."""
+    """Tell whether a region's long stays changed because its departments did, or because patients chose others.
+
+    Gives one row per month and reported region. The step from ``pct_before`` to ``pct_at_old_mix`` happened
+    within department types; the step from there to ``pct_now`` is the changed mix of types.
+    """
     return breach_change(cleaned_input(spark, data_dir, warehouse))
 
 
 def admission_conversion_rates(
     spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Give the monthly share of attendances that end in admission, by current region and department type."""
+    """Show what share of those who attend are admitted.
+
+    Gives one row per month, current region and department type. A provider counts only if it had attendances of
+    that type and reported their admissions.
+    """
     return conversion_rates(cleaned_input(spark, data_dir, warehouse))
 
 
 def admission_flow_history(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Extend the corrected admission flow from the latest month to every month and region."""
+    """Give the balanced admission flow for past months too, to see where patients' paths have changed.
+
+    Gives fifteen edges per month and reported region, each also as a percentage of what leaves its source.
+    """
     return flow_history(cleaned_input(spark, data_dir, warehouse))
 
 
 def region_restatement(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Show how much past activity the dashboard moves between regions by using providers' current regions."""
+    """Explain why the dashboard's regional history differs from what regions reported at the time.
+
+    Gives one row per fiscal year, reported region and current region, whose ``kind`` is ``same``, ``moved`` or
+    ``unassigned``.
+    """
     return restated_regions(cleaned_input(spark, data_dir, warehouse))

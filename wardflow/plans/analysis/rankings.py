@@ -108,20 +108,34 @@ def wait_concentration(months: DataFrame) -> DataFrame:
 
 
 def provider_league_table(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rank providers by four-hour performance each fiscal year, with their movement since the year before."""
+    """Rank the providers on the four-hour standard, a fiscal year at a time.
+
+    Gives one row per provider and year: its rank overall and in the region where it ended the year, and the
+    places it gained on the year before.
+    """
     return league_table(provider_months_input(spark, data_dir, warehouse, "parent_org", "attendances", "over_4hrs"))
 
 
 def top_long_wait_providers(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Name the five providers with the most waits over 12 hours in each region and month."""
+    """Show each region where its waits of over 12 hours come from.
+
+    Gives the five worst providers per reported region and month; the code decides ties.
+    """
     return top_long_waits(provider_months_input(spark, data_dir, warehouse, "parent_org", "waited_12plus_hrs"))
 
 
 def performance_percentiles(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Give the exact monthly spread of four-hour performance, as benchmark bands behind a provider's own line."""
+    """Give the bands against which a provider can read its own four-hour performance.
+
+    Gives one row per month with five exact percentiles. Every provider weighs the same, whatever its size.
+    """
     return performance_bands(provider_months_input(spark, data_dir, warehouse, "attendances", "over_4hrs"))
 
 
 def long_wait_concentration(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Measure each month whether waits over 12 hours are widespread or concentrated in a few providers."""
+    """Tell whether waits of over 12 hours call for help to a few providers or for a change everywhere.
+
+    Gives one row per month with such waits. ``gini`` is 0 if all providers have equally many, and nears 1 if one
+    has them all.
+    """
     return wait_concentration(provider_months_input(spark, data_dir, warehouse, "admissions", "waited_12plus_hrs"))

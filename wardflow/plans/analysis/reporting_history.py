@@ -118,21 +118,34 @@ def lineages(cleaned: DataFrame) -> DataFrame:
 
 
 def admissions_vintages(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Reconstruct each month's admissions total as it was known over time, through late and revised files."""
+    """Replay how each month's admissions total moved as late and revised files came in.
+
+    It tells how long to wait before quoting a month. Gives one row per month and month of landing.
+    """
     return vintages(cleaned_input(spark, data_dir, warehouse))
 
 
 def summarize_revisions(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Measure how often and how far each feed revises each measure, to see how well its first figures hold."""
+    """Measure how well first figures hold.
+
+    Gives one row per feed and measure that was ever revised: in how many returns, and by how much.
+    """
     return revision_sizes(cleaned_input(spark, data_dir, warehouse))
 
 
 def provider_churn(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Count the providers that start, pause, resume and stop reporting each month."""
+    """Tell a change in the totals from a change in who is reporting.
+
+    Gives one row for every month from the first to the last: the providers that reported, started, resumed,
+    paused and stopped.
+    """
     return churn(cleaned_input(spark, data_dir, warehouse))
 
 
 def provider_lineage(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Link the codes that one provider has used over time, so that its history can be read as one series."""
+    """Replace ``provider_lineage``, which gives all the codes that a provider has used one key to group by.
+
+    Gives one row per code, with the smallest code of its lineage and the number of codes in it.
+    """
     codes = lineages(cleaned_input(spark, data_dir, warehouse))
     return (warehouse or Warehouse.scratch(spark)).store(PROVIDER_LINEAGE, codes)

@@ -53,11 +53,18 @@ def wait_quantiles(months: DataFrame) -> DataFrame:
 
 
 def approx_provider_counts(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Estimate distinct reporting providers for any region and year from stored sketches."""
+    """Count distinct providers by region and fiscal year, and for all of either, to about one percent.
+
+    Distinct counts can't be added up, but sketches can: every level comes from the stored
+    ``provider_sketches``.
+    """
     sketches = provider_sketches(cleaned_input(spark, data_dir, warehouse))
     return provider_counts((warehouse or Warehouse.scratch(spark)).store(PROVIDER_SKETCHES, sketches))
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Estimate the median and tail of the share of admissions that wait over 12 hours, per fiscal year."""
+    """Show how bad waits of over 12 hours get in a typical and in an extreme provider month.
+
+    Gives the estimated 50th, 90th and 99th percentile per fiscal year, as percentages of admissions.
+    """
     return wait_quantiles(provider_months_input(spark, data_dir, warehouse, "admissions", "waited_12plus_hrs"))

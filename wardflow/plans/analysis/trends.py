@@ -159,30 +159,51 @@ def level_shifts(months: DataFrame) -> DataFrame:
 
 
 def rolling_year_totals(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Give each provider's rolling twelve-month and fiscal-year-to-date figures."""
+    """Smooth the seasons out of each provider's series with twelve-month totals.
+
+    Gives one row per provider and month, also with the fiscal year to date and the same month a year before.
+    ``months_12m`` says how complete the twelve months are.
+    """
     return rolling_totals(provider_months_input(spark, data_dir, warehouse, "attendances", "over_4hrs", "admissions"))
 
 
 def like_for_like_growth(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Measure each region's year-on-year growth undistorted by openings, closures and missing files."""
+    """Measure growth on a year ago without the effect of openings, closures and missing files.
+
+    Gives one row per month and reported region. A provider that moved counts in its new region for both months.
+    """
     return like_for_like(provider_months_input(spark, data_dir, warehouse, "parent_org", "attendances", "admissions"))
 
 
 def breach_streaks(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Find providers that kept over a quarter of patients longer than four hours, three or more months running."""
+    """Tell lasting trouble with the four-hour standard from one bad month.
+
+    Gives one row per provider and streak, which is ``ongoing`` if it reaches the latest month. A missing month
+    ends a streak.
+    """
     return streaks(provider_months_input(spark, data_dir, warehouse, "attendances", "over_4hrs"))
 
 
 def seasonal_indices(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Estimate each provider's seasonal pattern of attendances and admissions, for capacity planning."""
+    """Show how busy each calendar month is for each provider, for planning beds and rotas.
+
+    Gives twelve rows per provider with at least two complete fiscal years. An index of 1 is an average month.
+    """
     return seasonality(provider_months_input(spark, data_dir, warehouse, "attendances", "admissions"))
 
 
 def booked_uptake_cohorts(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Track how booked appointments grow as a share of attendances after a provider first reports them."""
+    """Follow how booking catches on once a provider has introduced it.
+
+    Gives one row per starting month and number of months since, so that early and late adopters can be
+    compared.
+    """
     return booking_cohorts(provider_months_input(spark, data_dir, warehouse, "attendances", "booked_attendances"))
 
 
 def find_level_shifts(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Find and date steps in a provider's attendances, as after a site opens, closes or merges."""
+    """Date lasting steps in attendances, across which a provider can't be compared with its own past.
+
+    Gives at most one row per provider, with at least twelve reported months on either side of the step.
+    """
     return level_shifts(provider_months_input(spark, data_dir, warehouse, "attendances"))

@@ -91,31 +91,50 @@ def _admissions_fact(spark: SparkSession, data_dir: str | None, warehouse: Wareh
 def chart_admissions_over_time(
     spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Chart monthly emergency admissions and the numbers who waited 4 to 12 hours or longer."""
+    """Answer the unfiltered admissions chart.
+
+    Gives one row per month: emergency admissions, and those who waited 4 to 12 and over 12 hours for a bed.
+    """
     return admissions_over_time(_admissions_fact(spark, data_dir, warehouse))
 
 
 def chart_wait_percentages(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Chart the monthly percentage of emergency admissions that waited 4 to 12 hours, and over 12 hours."""
+    """Answer the unfiltered chart of waits as percentages of admissions.
+
+    Gives one row per month. A percentage is null in a month without admissions.
+    """
     return wait_percentages_over_time(_admissions_fact(spark, data_dir, warehouse))
 
 
 def chart_attendance_flow(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Chart the latest month's attendance flow over all providers."""
+    """Answer the unfiltered Sankey chart of attendances.
+
+    Gives the twelve edges of the latest month, each summed over the providers.
+    """
     return flow_chart(flow_sums_input(spark, data_dir, warehouse), value=ATTENDANCE_EDGES)
 
 
 def chart_admission_flow(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Chart the latest month's flow from attendance to admission over all providers, as published and corrected."""
+    """Answer the unfiltered Sankey chart of admissions.
+
+    Gives the fifteen edges of the latest month, with the published ``value`` beside the ``balanced_value`` so
+    that the size of the known fault shows.
+    """
     flow_sums = flow_sums_input(spark, data_dir, warehouse)
     return flow_chart(flow_sums, value=PUBLISHED_EDGES, balanced_value=BALANCED_EDGES)
 
 
 def chart_attendance_pivot(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Chart monthly attendances per current region, by department type and booking status."""
+    """Tabulate attendances with department types and booking statuses side by side.
+
+    Gives one row per month and current region. A column that nobody reported is null, not 0.
+    """
     return attendance_pivot(cleaned_input(spark, data_dir, warehouse))
 
 
 def chart_region_series(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Break the admissions chart into one series per current region."""
+    """Answer the admissions chart with one line per current region.
+
+    Gives a row for every region in every month, null where it has no figure, so that lines show their gaps.
+    """
     return admissions_by_series(admissions_input(spark, data_dir, warehouse))

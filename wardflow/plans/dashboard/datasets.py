@@ -172,22 +172,36 @@ def _publish(
 
 
 def dataset_admissions(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the admissions fact with each provider's current name, region and display label."""
+    """Publish ``ae_admissions``, the view behind the time charts and the filters.
+
+    It is the admissions fact with each provider's current name, region and ``org`` label, like ``NAME[CODE]``.
+    So a provider's whole history follows it when it moves or is renamed.
+    """
     return _publish(spark, data_dir, warehouse, ADMISSIONS_DATASET, [DIM_ORG, FACT_ADMISSIONS])
 
 
 def dataset_attendance_flow(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish each provider's latest-month flow from booking status to department type to four-hour outcome."""
+    """Publish ``ae_attendance_flow``: how the latest month's patients arrived, and how long they stayed.
+
+    Gives twelve edges per provider, from booking status to department type and on to the four-hour outcome.
+    """
     return _publish(spark, data_dir, warehouse, ATTENDANCE_FLOW, [DIM_ORG, FACT_ATTENDANCES])
 
 
 def dataset_admission_flow(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the latest-month flow from attendance to admission as the dashboard shows it, faults included."""
+    """Publish ``ae_admission_flow``, which reproduces the figures that the dashboard has always shown.
+
+    Gives fifteen edges per provider for the latest month. The three into "Not admitted" are known to be wrong;
+    see ``flows.PUBLISHED_EDGES``. New reports should use the balanced flow.
+    """
     return _publish(spark, data_dir, warehouse, ADMISSION_FLOW, MARTS)
 
 
 def dataset_admission_flow_balanced(
     spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the corrected latest-month flow from attendance to admission, in which every patient counts once."""
+    """Publish ``ae_admission_flow_balanced``, which follows each of the latest month's patients once.
+
+    Gives fifteen edges per provider: into a department type, on to admission or not, and on to a wait band.
+    """
     return _publish(spark, data_dir, warehouse, BALANCED_ADMISSION_FLOW, MARTS)

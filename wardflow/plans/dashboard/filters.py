@@ -114,14 +114,20 @@ def flow_charts_per_state(flow_sums: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def filter_value_lists(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """List the sorted choices of the dashboard's Region and Trust filters."""
+    """Fill the drop-down lists of the Region and Trust filters.
+
+    Gives every current region and label of an active provider, with its ``position`` in its list.
+    """
     return filter_choices(provider_labels_input(spark, data_dir, warehouse))
 
 
 def filtered_time_charts(
     spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None, *, states_dir: str | None = None
 ) -> DataFrame:
-    """Answer both time charts for every saved dashboard state."""
+    """Compute the two time charts for all saved dashboard states at once, for caches and mailed reports.
+
+    Gives one row per state and month that passes the state's filters.
+    """
     states = read_table(spark, states_dir or data_dir, "dashboard_states")
     return time_charts_per_state(admissions_input(spark, data_dir, warehouse), states)
 
@@ -129,6 +135,9 @@ def filtered_time_charts(
 def filtered_flow_charts(
     spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None, *, states_dir: str | None = None
 ) -> DataFrame:
-    """Answer both flow charts for every saved dashboard state."""
+    """Compute the two Sankey charts for all saved dashboard states at once.
+
+    Gives one row per state, chart and edge. The admission chart has the published values.
+    """
     states = read_table(spark, states_dir or data_dir, "dashboard_states")
     return flow_charts_per_state(flow_sums_input(spark, data_dir, warehouse), states)

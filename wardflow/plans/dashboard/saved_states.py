@@ -41,6 +41,9 @@ def stale_filter_values(labels: DataFrame, states: DataFrame) -> DataFrame:
 def find_stale_filter_values(
     spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None, *, states_dir: str | None = None
 ) -> DataFrame:
-    """Find the regions and trusts in saved dashboard states that match nothing any more, and suggest replacements."""
+    """Find the regions and trusts in saved dashboard states that match nothing any more.
+
+    Gives one row per state and such value, with the ``replacement`` that it probably means, if there is one.
+    """
     states = read_table(spark, states_dir or data_dir, "dashboard_states")
     return stale_filter_values(provider_labels_input(spark, data_dir, warehouse), states)

@@ -35,5 +35,9 @@ def header_changes(files: DataFrame) -> DataFrame:
 def detect_header_drift(
     spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None, *, csv_folder: str | None = None
 ) -> DataFrame:
-    """Find where a feed's CSV header changes from one monthly file to the next."""
+    """Report each change in a feed's CSV layout.
+
+    The load ignores headers that it doesn't know, so a renamed column would turn null unnoticed. Gives one row
+    per file whose header is not that of the file before it.
+    """
     return header_changes(landed_input(spark, data_dir, csv_folder))

@@ -74,7 +74,11 @@ def load_inferred(files: DataFrame, folder: str, warehouse: Warehouse) -> DataFr
 
 
 def infer_raw_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Infer the columns and types of each feed's folder from every value in its CSV files."""
+    """Work out the columns and types of each feed's files, for tables that nobody has declared.
+
+    Every value is looked at, so one late ``n/a`` makes a column a string. Gives one row per feed and
+    lower-cased header name. ``load_domain`` loads a folder with these columns.
+    """
     folders = read_table(spark, data_dir, "feeds").select("feed_id", "folder")
     columns = lookup(infer_columns(landed_input(spark, data_dir)), folders, ["feed_id"])
     return columns.select("feed_id", "column_name", "folder", "files", "filled_values", "inferred_type")

@@ -70,7 +70,11 @@ def landed_input(spark: SparkSession, data_dir: str | None, csv_folder: str | No
 def load_raw_table(
     spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None, *, csv_folder: str | None = None
 ) -> DataFrame:
-    """Load all landed CSV files into the raw table, aligning their headers by name."""
+    """Rebuild the raw table from the landed CSV files, whatever their layouts.
+
+    Gives one row per accepted line, total rows and repeats included, with nothing trimmed. Replaces
+    ``ae_data``; a line with a bad header, bad fields or a bad number goes to ``quarantined_records`` instead.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     load_files(landed_input(spark, data_dir, csv_folder), warehouse)
     return warehouse.read(RAW).drop("landed_at")
@@ -79,5 +83,9 @@ def load_raw_table(
 def report_file_loads(
     spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None, *, csv_folder: str | None = None
 ) -> DataFrame:
-    """Say for each landed file how many records would load, and why the others would not."""
+    """Try out a load without writing anything, to see which files need attention.
+
+    Gives one row per landed file: its accepted and rejected lines, and whether it is ``complete``, ``partial``,
+    ``rejected``, ``empty`` or, by its name, ``skipped``.
+    """
     return file_load_counts(landed_input(spark, data_dir, csv_folder))

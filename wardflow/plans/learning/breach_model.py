@@ -66,6 +66,9 @@ def _derivatives(design: DataFrame, coefficients: np.ndarray) -> Derivatives:
 
 
 def fit_breach_model(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Quantify how size, admission rate, winter and time relate to the odds of staying over four hours."""
+    """Estimate what goes with long stays: a provider's size, its admission rate, winter and the passing years.
+
+    Gives one row per term, with its effect on the log odds of staying over four hours.
+    """
     months = provider_months_input(spark, data_dir, warehouse, "attendances", "over_4hrs", "admissions")
     return breach_coefficients(months)

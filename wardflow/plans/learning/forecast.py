@@ -114,7 +114,11 @@ def backtest(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_admissions(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Forecast each provider's admissions ten months ahead with 80% intervals, and backtest the method."""
+    """Project each established provider's admissions for the next ten months, with 80% intervals.
+
+    Gives ten rows per provider from the latest month, and ten from ten months earlier, whose actuals show how
+    good the method is. Writes ``admission_forecasts`` and ``admission_forecast_backtest``.
+    """
     months = provider_months_input(spark, data_dir, warehouse, "admissions")
     warehouse = warehouse or Warehouse.scratch(spark)
     forecasts = warehouse.store(FORECASTS, admission_forecasts(months))

@@ -7,7 +7,9 @@ its losses in size and one of its sides is a single provider. Several losses aga
 nothing about who went where, so providers are never compared pairwise.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import median_of_sorted
@@ -30,25 +32,34 @@ MIN_SILENT_MONTHS = 3
 MIN_STEP = 0.2
 # Gains match losses if neither exceeds the other by more than this factor.
 SIZE_TOLERANCE = 1.4
+# A new code may miss this many months and still carry on for a provider of the same name.
+MAX_MISSED_MONTHS = 4
+
+
+class _Block(NamedTuple):
+    evidence: str
+    shared: str
+    missed_months: int = 0
+
 
 # What the providers in a block share, strongest first. Sizes fall in bands of a factor 2; the second,
 # shifted set of bands catches two similar sizes that the first happens to part.
 _BANDS = ("string(floor(log2(size)))", "string(floor(log2(size) + 0.5))")
 _BLOCKS = (
-    ("name", "name"),
-    *(("region and size", f"concat(region, '/', {band})") for band in _BANDS),
-    ("region", "region"),
-    *(("size", band) for band in _BANDS),
-    ("feed", "''"),
+    *(_Block("name", "name", missed) for missed in range(MAX_MISSED_MONTHS + 1)),
+    *(_Block("region and size", f"concat(region, '/', {band})") for band in _BANDS),
+    _Block("region", "region"),
+    *(_Block("size", band) for band in _BANDS),
+    _Block("feed", "''"),
 )
-_BLOCK_KEY = ["feed_id", "month", "strength", "evidence", "shared"]
+_BLOCK_KEY = ["feed_id", "loss_month", "strength", "evidence", "shared"]
 
 
 def losses_and_gains(returns: DataFrame) -> DataFrame:
     """Every provider's loss at the end of its series and its gains, each with its ``month`` and ``size``."""
     series = Window.partitionBy("org_code").orderBy("month")
 
-    def sorted_attendances(first: int, last: int):
+    def sorted_attendances(first: int, last: int) -> Column:
         return F.sort_array(F.collect_list("attendances").over(series.rowsBetween(first, last)))
 
     around = {
@@ -77,6 +88,7 @@ def losses_and_gains(returns: DataFrame) -> DataFrame:
             "org_name",
             "parent_org",
             "size(earlier) = 0 AS is_new",
+            f"size(earlier) + size(onward) >= {MIN_LEVEL_MONTHS} AS is_established",
             f"{events} AS (is_loss, month, size)",
         )
         .where("size IS NOT NULL")
@@ -88,9 +100,13 @@ def losses_and_gains(returns: DataFrame) -> DataFrame:
 
 def transfers(events: DataFrame) -> DataFrame:
     """Link losses to gains: one row per stopped ``org_code`` and ``successor_code``."""
-    blocks = ", ".join(f"{-rank}, '{evidence}', {shared}" for rank, (evidence, shared) in enumerate(_BLOCKS))
-    members = events.selectExpr("*", f"stack({len(_BLOCKS)}, {blocks}) AS (strength, evidence, shared)")
-    decisive = _in_balanced_blocks(members.where("shared IS NOT NULL").drop("name", "region"))
+    blocks = ", ".join(
+        f"{-rank}, '{block.evidence}', {block.shared}, if(is_loss, month, month - {block.missed_months})"
+        for rank, block in enumerate(_BLOCKS)
+    )
+    members = events.selectExpr("*", f"stack({len(_BLOCKS)}, {blocks}) AS (strength, evidence, shared, loss_month)")
+    usable = members.where("shared IS NOT NULL AND (is_established OR evidence = 'name')")
+    decisive = _in_balanced_blocks(usable.drop("name", "region", "is_established"))
     # Each loss and gain is spent once, in its strongest block; a block must still balance with what is left.
     chosen = newest(decisive.drop("losses", "gains", "gained"), ["org_code", "is_loss", "month"], ["strength"])
     settled = materialize(_in_balanced_blocks(materialize(chosen)))
@@ -122,6 +138,7 @@ def provider_mergers(cleaned: DataFrame) -> DataFrame:
 
     ``kind`` is ``merged``, ``split``, ``recoded`` (one new code carries on) or, with no successor,
     ``closed``. ``evidence`` says what the providers have in common. A provider's shares add up to 1.
+    A code seen only once or twice is probably mistyped, and is left out unless a namesake carries on for it.
     """
     returns = newest_returns(cleaned, "feed_id", "parent_org", "org_name", figure("attendances"))
     events = materialize(losses_and_gains(returns))
@@ -130,6 +147,7 @@ def provider_mergers(cleaned: DataFrame) -> DataFrame:
     return (
         settled.where("is_loss")
         .join(transfers(settled), "org_code", "left")
+        .where("is_established OR successor_code IS NOT NULL")
         .select(
             "org_code",
             month_start("month - 1").alias("last_month"),
@@ -143,6 +161,10 @@ def provider_mergers(cleaned: DataFrame) -> DataFrame:
 
 
 def infer_provider_mergers(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Work out which continuing providers absorbed the activity of those that stopped reporting."""
+    """Replace ``provider_mergers``: where the patients of providers that stopped reporting seem to have gone.
+
+    Gives one row per stopped provider and successor. These are inferences from names and sizes, and each says
+    on what ``evidence``. ``restate_merged_history`` applies them.
+    """
     mergers = provider_mergers(cleaned_input(spark, data_dir, warehouse))
     return (warehouse or Warehouse.scratch(spark)).store(PROVIDER_MERGERS, mergers)

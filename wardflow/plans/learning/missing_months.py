@@ -130,5 +130,8 @@ def _expected_totals(patterns: DataFrame, calendar: np.ndarray, factors: np.ndar
 
 
 def estimate_missing_months(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Estimate attendances for the months a provider failed to report, from its size and each month's level."""
+    """Fill the holes in providers' attendances, so that totals don't dip when a return is missing.
+
+    Gives one row per provider and missing month: the provider's size times that month's general level.
+    """
     return missing_month_estimates(provider_months_input(spark, data_dir, warehouse, "attendances"))

@@ -74,7 +74,7 @@ def apply_increment(cleaned: DataFrame, warehouse: Warehouse, until: int) -> Non
     )
 
     affected, shrunk_months = activity.join(new_rows), []
-    if flipped.size_bytes:
+    if not flipped.is_empty:
         history = materialize(flipped.join(_landed(cleaned, "<=", applied)))
         affected, shrunk_months = affected.unionByName(history), months_of(history.where("NOT is_active"))
     added = affected.where("is_active")

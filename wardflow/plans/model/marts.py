@@ -121,15 +121,25 @@ def _build_mart(spark: SparkSession, data_dir: str | None, warehouse: Warehouse
 
 
 def build_dim_org(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the provider dimension: each provider's last known name and its region in the latest month."""
+    """Replace ``dim_org``, by which the dashboard names providers and places them in regions.
+
+    Gives one row per code, active or not, from its last row: that of the latest month, then the latest to land.
+    """
     return _build_mart(spark, data_dir, warehouse, DIM_ORG)
 
 
 def build_fact_admissions(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the admissions fact: emergency admissions and waits for a bed, per return of an active provider."""
+    """Replace ``fact_ae_admissions``: who was admitted, and how long they waited for a bed.
+
+    Gives one row per staged row of an active provider, so a revised or repeated return is there twice.
+    """
     return _build_mart(spark, data_dir, warehouse, FACT_ADMISSIONS)
 
 
 def build_fact_attendances(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the attendances fact, by department type and booking status."""
+    """Replace ``fact_ae_attendances``: who attended, and who stayed over four hours.
+
+    Gives six rows per staged row of an active provider, so that charts can group by department type and booking
+    status. A figure that wasn't reported stays null.
+    """
     return _build_mart(spark, data_dir, warehouse, FACT_ATTENDANCES)

@@ -105,18 +105,29 @@ def dim_org_history(returns: DataFrame) -> DataFrame:
 
 
 def keep_newest_returns(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Enforce the provider and month key by keeping only the newest version of each return."""
+    """Replace ``newest_returns``, in which no provider has a month twice.
+
+    Each row is the version that landed last, unchanged: its blanks are not filled from older versions.
+    """
     returns = deduplicated_returns(cleaned_input(spark, data_dir, warehouse))
     return (warehouse or Warehouse.scratch(spark)).store(NEWEST_RETURNS, returns)
 
 
 def build_provider_months(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the summary mart, one row per provider and month, that trend, ranking and model jobs read."""
+    """Replace ``provider_months``, the compact series behind the trends, rankings and models.
+
+    Gives one row per active provider and reported month, from the newest version of its return. Blanks count as
+    0.
+    """
     months = provider_months(cleaned_input(spark, data_dir, warehouse))
     return (warehouse or Warehouse.scratch(spark)).store(PROVIDER_MONTHS, months)
 
 
 def build_dim_org_history(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep every name and region a provider has had, with the months in which each was valid."""
+    """Replace ``dim_org_history``, for reports that must show a provider as it was at the time.
+
+    Gives one row per stretch of months with the same name and region. ``valid_until`` is exclusive, and null
+    for the current stretch.
+    """
     history = dim_org_history(newest_returns(cleaned_input(spark, data_dir, warehouse), "org_name", "parent_org"))
     return (warehouse or Warehouse.scratch(spark)).store(DIM_ORG_HISTORY, history)

@@ -31,7 +31,10 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the dimension and both facts, publish the dashboard's datasets and return control totals."""
+    """Replace the dimension and both facts, and publish the dashboard's datasets.
+
+    Gives the control totals of the written facts, per month and current region.
+    """
     cleaned = cleaned_input(spark, data_dir, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
     publish_marts(cleaned, warehouse)

@@ -59,7 +59,12 @@ def merge_returns(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert_landed_files(
     spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None, *, csv_folder: str | None = None
 ) -> DataFrame:
-    """Merge landed files into the stored returns, never letting an older file overwrite newer figures."""
+    """Fold landed files into ``merged_returns``, provider by provider, so that the latest to land wins.
+
+    The first run fills the table with the newest versions of the raw rows. Gives the whole table, each row with
+    its ``action``: ``inserted``, ``updated``, ``stale`` or ``untouched``. Broken and undated lines go to
+    ``merge_quarantine``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
 
     def seed() -> None:
@@ -117,5 +122,9 @@ def apply_releases(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def replace_revised_months(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Let a revised monthly file replace the whole earlier file of its feed and month."""
+    """Keep one release per feed and month in ``current_release_rows``: the last to land.
+
+    Unlike a merge, this also removes the providers that a revision leaves out. Gives one row per feed and month
+    that took part, with what was kept, replaced and withdrawn.
+    """
     return apply_releases(cleaned_input(spark, data_dir, warehouse), warehouse or Warehouse.scratch(spark))

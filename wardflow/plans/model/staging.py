@@ -129,5 +129,10 @@ def cleaned_input(spark: SparkSession, data_dir: str | None, warehouse: Warehous
 
 
 def stage_returns(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Clean the raw table: drop total rows, reconcile legacy columns, date each row and flag real activity."""
+    """Turn raw rows into the providers' returns that everything else is built on.
+
+    Total rows and rows without a code go, legacy columns fill their current twins, and each row gets its
+    ``period_date`` and its provider's activity flag. Repeats and revisions stay. Replaces ``stg_ae_data`` and
+    ``quarantined_periods``.
+    """
     return publish_staging(raw_input(spark, data_dir, warehouse), warehouse or Warehouse.scratch(spark))

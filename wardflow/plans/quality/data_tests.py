@@ -64,5 +64,9 @@ def run_staging_tests(spark: SparkSession, data_dir: str | None, warehouse: Ware
 
 
 def find_duplicate_returns(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """List the period and provider pairs that the dashboard would count more than once."""
+    """Show what fails the uniqueness test.
+
+    Gives one row per period text and provider with more than one staged row, all of which the charts would
+    count.
+    """
     return duplicate_keys(cleaned_input(spark, data_dir, warehouse))

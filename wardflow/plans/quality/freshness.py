@@ -47,5 +47,8 @@ def feed_freshness(cleaned: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def check_feed_freshness(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Say for each feed whether its last month is current, partial, late or stale."""
+    """Say for each feed whether its last month is ``current``, ``partial``, ``late`` or ``stale``.
+
+    Feeds are measured against the latest month of any feed, not against the clock, so a run can be repeated.
+    """
     return feed_freshness(cleaned_input(spark, data_dir, warehouse), read_table(spark, data_dir, "feeds"))

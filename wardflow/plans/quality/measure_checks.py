@@ -46,10 +46,17 @@ def measure_profile(raw: DataFrame) -> DataFrame:
 
 
 def check_measure_rules(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Find returns whose counts contradict each other, and would give negative edges or percentages above 100."""
+    """Flag returns that cannot be true, such as more admissions than attendances.
+
+    They are what makes flow edges negative and percentages exceed 100. Gives one row per raw line and broken
+    rule.
+    """
     return broken_rules(cleaned_input(spark, data_dir, warehouse))
 
 
 def profile_raw_measures(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Profile the raw measure columns by fiscal year, to see when each is in use and where values look wrong."""
+    """Summarise each raw measure column, to see when it came into use and whether its values are sane.
+
+    Gives one row per fiscal year and column, over the rows that staging keeps. Legacy columns are shown apart.
+    """
     return measure_profile(raw_input(spark, data_dir, warehouse))

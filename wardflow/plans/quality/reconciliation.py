@@ -74,15 +74,27 @@ def flow_imbalances(flow_sums: DataFrame) -> DataFrame:
 
 
 def trace_raw_rows(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Account for every raw row between load and dashboard, so that no activity disappears unexplained."""
+    """Explain the gap between the raw table and the dashboard.
+
+    Gives rows and attendances per feed and fate: ``no_org_code``, ``total_row``, ``bad_period``, ``inactive``,
+    ``undated`` or ``charted``. Every raw row has exactly one.
+    """
     return row_fates(raw_input(spark, data_dir, warehouse))
 
 
 def reconcile_total_rows(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Check each monthly file's total row against the sum of its providers before staging discards it."""
+    """Use the publishers' own total rows as a check on their files.
+
+    A total that the providers don't add up to points to lost, doubled or mistyped lines. Gives one row per
+    release and measure that is off. A retried load doesn't count twice.
+    """
     return total_row_differences(raw_input(spark, data_dir, warehouse))
 
 
 def check_flow_balance(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Find where the latest month's admission flow loses or invents patients."""
+    """Test that as many patients leave each node of the admission flow as enter it.
+
+    Gives one row per variant, provider and node that is out of balance. In the balanced variant only blank
+    measures can cause that.
+    """
     return flow_imbalances(flow_sums_input(spark, data_dir, warehouse))

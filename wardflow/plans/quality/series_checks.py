@@ -46,12 +46,20 @@ def attendance_outliers(months: DataFrame) -> DataFrame:
 
 
 def find_reporting_gaps(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """List the runs of months in which a provider sent no return although it reported before and after."""
+    """List the holes in providers' series, so that the missing returns can be chased.
+
+    Gives one row per run of months without a return. Months before the first or after the last return are no
+    gap.
+    """
     return reporting_gaps(newest_returns(cleaned_input(spark, data_dir, warehouse), "parent_org"))
 
 
 def find_attendance_outliers(
     spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Flag attendances far from the provider's neighbouring months: usually keying errors or blank returns."""
+    """Flag months whose attendances look like a keying error or a blank return.
+
+    Gives one row per provider and month that is over twice, or under half, the median of the six months on
+    either side. A month needs six such neighbours to be tested.
+    """
     return attendance_outliers(provider_months_input(spark, data_dir, warehouse, "attendances"))

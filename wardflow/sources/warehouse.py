@@ -102,6 +102,12 @@ class Warehouse:
         replaced = tuple(f"/period_date={month or '__HIVE_DEFAULT_PARTITION__'}" for month in months)
         self._write(table, rows, True, batch, keep=lambda folder: not folder.endswith(replaced))
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends have split up into evenly sized files. It keeps its batches."""
+        by_month = self._current(table).by_month
+        rows = self.read(table).hint("rebalance", *(["period_date"] if by_month else []))
+        self._write(table, rows, by_month, None, keep=lambda folder: False)
+
     def define_view(self, name: str, query: str) -> None:
         """Publish a ``query`` by name. It always shows the current version of the tables it reads."""
         self._commit(name, Manifest(self._current(name).number + 1, query=query))

@@ -57,7 +57,10 @@ def release_admissions(rows: DataFrame, warehouse: Warehouse, batch: Batch) -> N
 def stream_dim_org(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep the provider dimension current, unassigning absent providers whenever a new month opens."""
+    """Keep ``live_dim_org`` equal to the dimension that a full build would give.
+
+    The first return of a new month unassigns every provider that hasn't sent its own yet.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     cleaned = clean(stream_table(spark, data_dir, "ae_returns"))
     rows = cleaned.select("org_code", *LAST_ROW_ORDER, "parent_org", "org_name")
@@ -68,7 +71,11 @@ def stream_dim_org(
 def stream_fact_admissions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Feed the admissions fact, holding back a provider's rows until one of them shows attendances."""
+    """Append arriving returns to ``live_fact_ae_admissions``, each line once.
+
+    A provider's rows wait in ``live_held_admissions`` until any one of them shows attendances. From then on it
+    is active for good, so nothing ever has to be taken out of the fact.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     cleaned = clean(stream_table(spark, data_dir, "ae_returns")).select("*", figure("attendances"))
     rows = each_row_once(fact_admissions(cleaned, "row_id", "attendances"))

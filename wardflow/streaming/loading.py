@@ -46,9 +46,10 @@ def stream_load_files(
     csv_folder: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Load and clean each CSV file once as it lands, and describe the staged table.
+    """Append each CSV file to ``live_stg_ae_data`` as it lands, so that the folder is never loaded again.
 
-    The checkpoint knows which files have been read, so the stream needs no state and no shuffle.
+    The checkpoint knows which files have been read, so the stream needs no state. Rejected lines go to
+    ``live_quarantine``. Gives a summary of the staged table per feed and month.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     files = stream_csv_folder(spark, csv_folder) if csv_folder else stream_table(spark, data_dir, "landed_files")

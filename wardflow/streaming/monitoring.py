@@ -76,7 +76,10 @@ def _keep_table(changes: DataFrame, warehouse: Warehouse, table: str, key: list[
 def stream_arrival_monitor(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Monitor weekly arrivals per feed, counting late returns and unusable rows."""
+    """Keep ``live_arrivals`` current, to notice a feed that goes quiet, slow or bad.
+
+    Gives one row per feed and week of landing. A retried load doesn't count twice.
+    """
     arrivals = weekly_arrivals(stream_table(spark, data_dir, "ae_returns"))
     # A week is filed under the month in which it starts.
     filed = arrivals.withColumn("period_date", F.trunc("week_start", "month"))
@@ -87,6 +90,9 @@ def stream_arrival_monitor(
 def stream_duplicate_alerts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Run the primary key test continuously, raising an alert when a provider's month arrives a second time."""
+    """Raise an alert in ``live_duplicate_alerts`` as soon as a second version of a return arrives.
+
+    Gives one row per provider and month, which later versions update. A retried load raises nothing.
+    """
     alerts = duplicate_alerts(stream_table(spark, data_dir, "ae_returns"))
     return _keep_table(alerts, warehouse or Warehouse.scratch(spark), DUPLICATE_ALERTS, list(RETURN_KEY), every)

@@ -39,7 +39,7 @@ def run_stream(
     *,
     store_batches: bool = True,
 ) -> None:
-    """Call ``apply`` with each batch of new or changed ``rows``.
+    """Call ``apply`` with each batch of new or changed ``rows``, to keep the table ``name``.
 
     It returns once the input that is there now has been taken in. With ``every``, such as
     ``"5 minutes"``, it keeps looking for more until the application is stopped.
@@ -73,6 +73,9 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not warehouse.exists(name):
+        # Nothing has arrived yet, so no batch has made the tables.
+        apply(spark.createDataFrame([], rows.schema), warehouse, Batch(name, -1))
 
 
 def each_row_once(rows: DataFrame) -> DataFrame:

@@ -63,7 +63,10 @@ def update_flow(last_rows: DataFrame, warehouse: Warehouse, batch: Batch) -> Non
 def stream_revised_totals(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep monthly regional totals current as returns and their revisions arrive."""
+    """Keep ``live_regional_totals`` current: admissions and waits per month and reported region.
+
+    Only the newest version of a return counts, in whatever order the versions arrive.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     cleaned = dated(clean(stream_table(spark, data_dir, "ae_returns")))
     rows = cleaned.select(*RETURN_KEY, *VERSION_ORDER, "parent_org", *map(figure, _FIGURES))
@@ -74,7 +77,10 @@ def stream_revised_totals(
 def stream_latest_flow(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep the regional attendance flow live, rolling over when a newer month starts to arrive."""
+    """Keep ``live_attendance_flow`` on the newest month, with twelve edges per reported region.
+
+    The table turns over to a month with its first return, and never shows two months at once.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     cleaned = dated(clean(stream_table(spark, data_dir, "ae_returns")))
     rows = cleaned.select("org_code", *LAST_ROW_ORDER, "parent_org", *_FLOW_MEASURES)
