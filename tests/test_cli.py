@@ -28,6 +28,7 @@ def test_from_files_to_a_chart_in_prod(spark, tmp_path):
     def run(job: str, *options: str) -> int:
         return cli.main([job, "--warehouse", str(root), "--target", "prod", *options])
 
+    assert run("stage_returns") == 2
     assert run("refresh_warehouse_from_files", "--csv-folder", str(files)) == 0
     assert run("run_staging_tests") == 0
     assert run("chart_admissions_over_time", "--output", chart) == 0

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import a_capture, a_feed, a_return, add_rows, month, monthly_csv, rows_of, year_link
 from wardflow.plans.acquire.coverage import COVERAGE, UNREADABLE_FILES
-from wardflow.plans.acquire.download import DOWNLOAD_COUNTS, download, download_new_files
+from wardflow.plans.acquire.download import DOWNLOAD_COUNTS, IDLE_FEEDS, download, download_new_files
 from wardflow.sources.http_client import NO_ANSWER, HttpClient
 from wardflow.sources.sites import LiveSites
 from wardflow.sources.tables import read_table
@@ -51,13 +51,15 @@ def _opener(answers: dict[str, list], asked: Counter):
 
 def test_files_land_unchanged_are_audited_and_are_not_fetched_again(spark, tmp_path, warehouse, caplog):
     files = {"april 1%.csv": APRIL, "note.csv": "no rows", "gone.csv": None}
-    data_dir, landing = _site(tmp_path / "data", [a_feed(1, from_year=2020)], files), tmp_path / "raw data"
+    feeds = [a_feed(1, from_year=2020), a_feed(2, index_url="https://silent.example/")]
+    data_dir, landing = _site(tmp_path / "data", feeds, files), tmp_path / "raw data"
     with caplog.at_level(logging.INFO, "wardflow"):
         download_new_files(spark, data_dir, warehouse, landing_root=str(landing))
 
     assert _contents(landing) == {"feed_1/april 1%.csv": APRIL.encode(), "feed_1/note.csv": b"no rows"}
     assert rows_of(warehouse.read(DOWNLOAD_COUNTS)) == [(1, 2020, 2, 1)]
     assert rows_of(warehouse.read(UNREADABLE_FILES)) == [(1, "note.csv")]
+    assert rows_of(warehouse.read(IDLE_FEEDS)) == [(2, "https://silent.example/")]
     assert "Feed 1 has 0 files for May 2020." in caplog.messages
 
     again = download_new_files(spark, data_dir, warehouse, landing_root=str(landing))

@@ -3,8 +3,9 @@
 import pytest
 
 from tests.support import a_return, csv_of, month, monthly_csv, rows_of
+from wardflow.errors import MissingInput
 from wardflow.plans.ingest.inference import load_domain
-from wardflow.plans.ingest.load import REJECTED_RECORDS, load_files, load_raw_table
+from wardflow.plans.ingest.load import RAW, REJECTED_RECORDS, load_files, load_raw_table
 from wardflow.plans.model.staging import UNREADABLE_PERIODS, clean, stage_returns
 from wardflow.schema import LEGACY_HEADERS, TEXT_HEADERS
 from wardflow.sources.landing import read_csv_folder
@@ -41,6 +42,16 @@ def test_rejected_records_are_quarantined_with_their_place(spark, warehouse, csv
     ]
 
 
+def test_a_folder_without_readable_files_leaves_the_raw_table(spark, warehouse, csv_folder, tmp_path, caplog):
+    load_raw_table(spark, None, warehouse, csv_folder=csv_folder)
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "_hidden.csv").write_text(monthly_csv(a_return("A", 0)))
+    with pytest.raises(MissingInput):
+        load_raw_table(spark, None, warehouse, csv_folder=str(tmp_path / "other"))
+    assert "_hidden.csv" in caplog.text
+    assert warehouse.read(RAW).count() == 4
+
+
 def test_a_raw_table_may_lack_legacy_and_booked_columns(spark):
     raw = spark.sql("SELECT 'X-MAY-2020' AS period_label, 'A' AS org_code, 5 AS ae_attendances_type_1")
     assert rows_of(clean(raw), "ae_attendances_type_1", "ae_attendances_booked_other") == [(5, None)]

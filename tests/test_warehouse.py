@@ -93,6 +93,9 @@ def test_catalog_names_follow_the_tables(spark, tmp_path, monthly):
     warehouse.append("facts", monthly, by_month=True)
     warehouse.replace_months("facts", monthly.where("value = 1"), [MAY])
     assert rows_of(spark.table("followed_prod.dated")) == rows_of(warehouse.read("dated")) == [(APRIL, 1)] * 2
+    assert rows_of(spark.table("followed_prod.facts")) == [(None, 3), (APRIL, 1), (APRIL, 1)]
+    warehouse.replace("facts", monthly.selectExpr("string(value) AS `other {column}`"))
+    assert rows_of(spark.table("followed_prod.facts")) == [("1",), ("2",), ("3",)]
 
 
 def test_only_own_superseded_folders_are_released(spark, warehouse):

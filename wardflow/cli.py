@@ -6,9 +6,10 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from wardflow.errors import DataTestFailure, MissingInput
 from wardflow.jobs import JOBS
 from wardflow.plans.model.feed_marts import SELECTIONS, require_unblocked
-from wardflow.plans.quality.data_tests import DataTestFailure, require_passing
+from wardflow.plans.quality.data_tests import require_passing
 from wardflow.reporting import log
 from wardflow.session import start_session
 from wardflow.sources.warehouse import TARGETS, Warehouse
@@ -55,24 +56,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a data test failed."""
-    options = vars(_parser().parse_args(arguments))
-    name, data_dir, root, target, output = map(options.pop, ("job", "data", "warehouse", "target", "output"))
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
-
+def _run(job: str, data: str | None, warehouse: str | None, target: str, output: str | None, **options) -> None:
     spark = start_session()
-    warehouse = Warehouse(spark, root, target) if root else Warehouse.scratch(spark).for_target(target)
-    result = JOBS[name](spark, data_dir, warehouse, **options)
+    tables = Warehouse(spark, warehouse) if warehouse else Warehouse.scratch(spark)
+    result = JOBS[job](spark, data, tables.for_target(target), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=40)
+    if job in _VERDICTS:
+        _VERDICTS[job](result)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job. The exit status is 1 if a data test failed, and 2 if an input is missing."""
+    options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     try:
-        if name in _VERDICTS:
-            _VERDICTS[name](result)
-    except DataTestFailure as failure:
-        log.error("%s", failure)
-        return 1
+        _run(**options)
+    except (DataTestFailure, MissingInput) as error:
+        log.error("%s", error)
+        return 1 if isinstance(error, DataTestFailure) else 2
     return 0

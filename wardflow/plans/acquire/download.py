@@ -19,6 +19,7 @@ from wardflow.sources.warehouse import Warehouse
 
 DOWNLOADS = "downloads"
 DOWNLOAD_COUNTS = "download_counts"
+IDLE_FEEDS = "feeds_without_years"
 
 DEFAULT_FOLDER = "ae_data"
 
@@ -104,8 +105,11 @@ def download(
 
     arrived = downloads.where("outcome = 'downloaded'").select(*landed.columns)
     summary = "Feed {feed_id}, fiscal year {fiscal_year}: {new_files} new files, {failed_files} failed."
+    idle = feeds.select("feed_id", "index_url").join(years, "feed_id", "left_anti")
+    no_years = "Feed {feed_id} has no years to fetch: {index_url} gave no year links, or the range is empty."
     run_together(
         spark,
+        lambda: report(warehouse, IDLE_FEEDS, idle, no_years),
         lambda: report(warehouse, DOWNLOAD_COUNTS, download_counts(years, downloads), summary, logging.INFO),
         lambda: audit(years, landed.unionByName(arrived), warehouse),
     )

@@ -5,13 +5,15 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.errors import MissingInput
 from wardflow.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER
 from wardflow.operators.joins import lookup
 from wardflow.plans.ingest.load import landed_input
 from wardflow.plans.ingest.records import fields_at, header_positions, is_csv_file, is_record, split_lines, with_header
 from wardflow.reporting import log, report
+from wardflow.sources.catalog import quoted
 from wardflow.sources.tables import read_table
-from wardflow.sources.warehouse import Warehouse, quoted
+from wardflow.sources.warehouse import Warehouse
 
 _MAX_COLUMNS = 5_000
 
@@ -94,7 +96,7 @@ def load_domain(
 ) -> DataFrame:
     """Load any one folder of CSV files, with inferred columns, into a table named after the folder."""
     if (folder is None) == (csv_folder is None):
-        raise ValueError("Give either a feed's folder or the path of a CSV folder.")
+        raise MissingInput("Give either a feed's folder or the path of a CSV folder.")
     warehouse = warehouse or Warehouse.scratch(spark)
     files = landed_input(spark, data_dir, csv_folder)
     if folder is not None:

@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.errors import DataTestFailure
 from wardflow.operators.joins import LookupTable
 from wardflow.operators.partitioning import cluster_by_month
 from wardflow.plans.model.marts import (
@@ -20,7 +21,7 @@ from wardflow.plans.model.marts import (
     summarize_providers,
 )
 from wardflow.plans.model.staging import STAGED, publish_staging, raw_input
-from wardflow.plans.quality.data_tests import TEST_RESULTS, DataTestFailure, staging_test_results
+from wardflow.plans.quality.data_tests import TEST_RESULTS, staging_test_results
 from wardflow.reporting import report
 from wardflow.schema import UNASSIGNED
 from wardflow.session import run_together
@@ -98,7 +99,7 @@ def build_tested_marts(
 def require_unblocked(summary: DataFrame) -> None:
     """Raise ``DataTestFailure`` if the result of ``build_tested_marts`` has a blocked feed."""
     if blocked := summary.where("status = 'blocked'").count():
-        raise DataTestFailure(f"{blocked} feeds are blocked; the table {BLOCKED_FEEDS} says why.")
+        raise DataTestFailure(f"Blocked feeds: {blocked}. The table {BLOCKED_FEEDS} says why.")
 
 
 def _count_per_feed(**tables: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.errors import DataTestFailure
 from wardflow.plans.model.staging import cleaned_input
 from wardflow.reporting import log
 from wardflow.sources.warehouse import Warehouse
@@ -17,10 +18,6 @@ TESTED_KEY = ("period", "org_code")
 _NOT_NULL = ("period", "org_code", "period_date")
 
 
-class DataTestFailure(Exception):
-    """A data test failed, and the caller asked for that to be an error."""
-
-
 def duplicate_keys(staged: DataFrame, key: Sequence[str] = TESTED_KEY) -> DataFrame:
     """The values of ``key`` that occur in more than one row, with their ``row_count``."""
     return staged.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wardflow.errors import MissingInput
+from wardflow.reporting import log
 from wardflow.sources.filesystem import Location
 from wardflow.sources.tables import STREAM_OPTIONS
 
@@ -25,12 +27,20 @@ _MAX_NAME_BYTES = 255
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files of a folder, with the columns of ``landed_files``. Executors do the reading."""
-    return _csv_files(spark.read, folder).drop("directory")
+    """The ``*.csv`` files of a folder, with the columns of ``landed_files``. Executors do the reading.
+
+    Finding none is an error, so that a wrong path cannot empty the tables that are built from it.
+    """
+    _warn_of_hidden_files(spark, folder)
+    files = _csv_files(spark.read, folder).drop("directory")
+    if files.isEmpty():
+        raise MissingInput(f"There are no CSV files in {folder}.")
+    return files
 
 
 def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``read_csv_folder`` as a stream of the files that land there, however old their modification times."""
+    _warn_of_hidden_files(spark, folder)
     return _csv_files(spark.readStream.options(**STREAM_OPTIONS), folder).drop("directory")
 
 
@@ -82,6 +92,11 @@ def _write(filesystem: fs.FileSystem, root: str, directory: str, name: str, cont
     return True
 
 
+def _warn_of_hidden_files(spark: SparkSession, folder: str) -> None:
+    for path in Location(spark, f"{folder}/[_.]*.csv").matches():
+        log.warning("Spark passes over names that start with _ or a dot. Rename %s to load it.", path)
+
+
 def _csv_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
     return reader.load(folder, format="binaryFile", pathGlobFilter="*.csv").selectExpr(

@@ -14,6 +14,10 @@ from typing import NamedTuple
 
 from wardflow.sources.filesystem import Location
 
+WRITE_ID = "write_id"
+# What Spark calls the folder of the rows whose month is null.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Batch(NamedTuple):
     """A numbered piece of input. A table remembers the last number it took from each source."""

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.errors import MissingInput
 from wardflow.schema import RAW_MEASURES, TEXT_HEADERS
+from wardflow.sources.filesystem import Location
 
 _CAPTURE = "capture_id bigint, feed_id bigint, url string, fetched_at timestamp, http_status int"
 
@@ -34,11 +36,12 @@ def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFram
 def stream_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
     """Read an input table as a stream of the Parquet files that arrive in it."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
-    # The file source accepts a single file only through a pattern; this one matches a file or a folder.
-    return reader.parquet(f"{_required(data_dir, name)}/{{{name}.parquet}}")
+    path = f"{_required(data_dir, name)}/{name}.parquet"
+    # The file source accepts a single file only through a pattern.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if Location(spark, path).is_file() else path)
 
 
 def _required(data_dir: str | None, name: str) -> str:
     if data_dir is None:
-        raise ValueError(f"This job needs a data folder that holds the table {name}.")
+        raise MissingInput(f"This job needs a data folder that holds the table {name}.")
     return data_dir

@@ -4,22 +4,22 @@ No file is changed in place, so a reader sees a table as it was before a write o
 and a failed write changes nothing. A table has one writer at a time.
 """
 
-import json
 import re
 from collections.abc import Callable, Collection
 from datetime import date
+from itertools import filterfalse
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.errors import MissingInput
+from wardflow.sources.catalog import Catalog, quoted, schema_of
 from wardflow.sources.filesystem import Location, NewFolder
-from wardflow.sources.manifest import Batch, Manifest, Manifests
+from wardflow.sources.manifest import NO_MONTH, WRITE_ID, Batch, Manifest, Manifests
 from wardflow.sources.scratch import scratch_folder
 
 TARGETS = ("dev", "prod")
 
-_WRITE_PREFIX = "write_id="
-
 
 class Warehouse:
     """The tables and views in the folder ``<root>/<target>``.
@@ -38,8 +38,8 @@ class Warehouse:
         self.root = Location(spark, root).uri
         self.target = target
         self.name = name
-        self.database = name and f"{_checked(name)}_{target}"
         self.folder = f"{self.root}/{target}"
+        self._catalog = Catalog(spark, f"{_checked(name)}_{target}", self.folder) if name else None
         self._manifests: dict[str, Manifests] = {}
         self._scans: dict[str, tuple[int, DataFrame]] = {}
         self._written: dict[NewFolder, str] = {}
@@ -67,7 +67,7 @@ class Warehouse:
         manifest = self._current(table)
         if manifest.number == 0:
             if or_empty is None:
-                raise LookupError(f"{self.folder} has no table {table}; run the job that builds it first.")
+                raise MissingInput(f"{self.folder} has no table {table}; run the job that builds it first.")
             return or_empty.limit(0)
         if manifest.query:
             return self.query(manifest.query)
@@ -99,7 +99,7 @@ class Warehouse:
         self, table: str, rows: DataFrame, months: Collection[date | None], *, batch: Batch | None = None
     ) -> None:
         """Take ``months`` out of a table partitioned by month and add ``rows``. Other months aren't rewritten."""
-        replaced = tuple(f"/period_date={month or '__HIVE_DEFAULT_PARTITION__'}" for month in months)
+        replaced = tuple(f"/period_date={month or NO_MONTH}" for month in months)
         self._write(table, rows, True, batch, keep=lambda folder: not folder.endswith(replaced))
 
     def compact(self, table: str) -> None:
@@ -119,7 +119,7 @@ class Warehouse:
     def unused_folders(self, table: str) -> list[str]:
         """The folders of a table's earlier versions and stopped writes, for its owner to clear away."""
         used = self._used_writes(table)
-        names = [name for name in self._location(table).names() if name.startswith(_WRITE_PREFIX)]
+        names = [name for name in self._location(table).names() if name.startswith(f"{WRITE_ID}=")]
         return [f"{self.folder}/{table}/{name}" for name in names if name not in used]
 
     def release_superseded(self) -> list[NewFolder]:
@@ -141,7 +141,7 @@ class Warehouse:
         if folders and (columns, by_month) != (before.columns, before.by_month):
             raise ValueError(f"The rows don't have the columns and partitioning of the table {table}.")
 
-        folder = NewFolder(self._location(table), _WRITE_PREFIX)
+        folder = NewFolder(self._location(table), f"{WRITE_ID}=")
         try:
             rows.write.parquet(folder.uri, mode="append", partitionBy="period_date" if by_month else None)
         except Exception:
@@ -157,43 +157,27 @@ class Warehouse:
 
     def _commit(self, table: str, manifest: Manifest) -> None:
         self._manifests_of(table).add(manifest)
-        if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{folder}}", folder=self.folder)
+        if self._catalog:
             self._register(table, manifest)
         elif manifest.query:
             self.read(table).createOrReplaceTempView(f"scratch_{table}")
 
     def _register(self, table: str, manifest: Manifest) -> None:
-        """Point the table's name in Spark's catalog at ``manifest``."""
         if manifest.query:
-            names = {name: f"{self.database}.{quoted(name)}" for name in _tables_in(manifest.query)}
-            for name, qualified in names.items():
-                if not self.spark.catalog.tableExists(qualified):
-                    self._register(name, self._current(name))
-            query = manifest.query.format(**names)
+            sources = {name: self._catalog.qualified(name) for name in _tables_in(manifest.query)}
+            for name in filterfalse(self._catalog.has, sources):
+                self._register(name, self._current(name))
+            self._catalog.register_view(table, manifest.query.format(**sources))
         else:
-            query = self._scan_query(table, manifest)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{quoted(table)} AS {query}")
+            self._catalog.register_table(table, manifest)
 
     def _scan(self, table: str, manifest: Manifest) -> DataFrame:
-        if not manifest.folders:
-            return self.spark.sql(self._scan_query(table, manifest))
-        reader = self.spark.read.schema(", ".join(f"{quoted(c)} {kind}" for c, kind in manifest.columns.items()))
+        reader = self.spark.read.schema(schema_of(manifest))
         if manifest.by_month:
             reader = reader.option("basePath", f"{self.folder}/{table}")
         paths = [f"{self.folder}/{table}/{folder}" for folder in manifest.folders]
         return reader.parquet(*paths).selectExpr(*map(quoted, manifest.columns))
 
-    def _scan_query(self, table: str, manifest: Manifest) -> str:
-        columns = {quoted(name): kind for name, kind in manifest.columns.items()}
-        if not manifest.folders:
-            return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {c}' for c, kind in columns.items())} WHERE false"
-        base = f"{self.folder}/{table}"
-        files = "parquet." + quoted(f"{base}/{{{','.join(manifest.folders)}}}")
-        if manifest.by_month:
-            files += f" WITH (basePath = {json.dumps(base, ensure_ascii=False)})"
-        return f"SELECT {', '.join(f'CAST({c} AS {kind}) AS {c}' for c, kind in columns.items())} FROM {files}"
-
     def _location(self, table: str) -> Location:
         return Location(self.spark, f"{self.folder}/{_checked(table)}")
 
@@ -209,11 +193,6 @@ class Warehouse:
         return {folder.partition("/")[0] for folder in self._current(table).folders}
 
 
-def quoted(name: str) -> str:
-    """``name`` as a Spark SQL identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a usable name: letters, digits and inner underscores only.")
