@@ -145,6 +145,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     assert actual.column_names == wanted.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in wanted.schema.types]
     assert actual.num_rows == wanted.num_rows
+    if _sorted(actual).equals(_sorted(wanted).cast(actual.schema)):
+        return
     for left, right in zip(rows_of(actual), rows_of(wanted)):
         assert left == right or all(map(_close, left, right)), f"{left} != {right}"
 
@@ -161,6 +163,10 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: l
     return rows.withColumn("value", function(rows.text)).toArrow().sort_by("number")["value"].to_pylist()
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    return table.sort_by([(field.name, "ascending") for field in table.schema if not pa.types.is_nested(field.type)])
+
+
 def _close(left, right) -> bool:
     both_floats = isinstance(left, float) and isinstance(right, float)
     return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-11) if both_floats else left == right

@@ -114,17 +114,27 @@ def booking_cohorts(months: DataFrame) -> DataFrame:
 
 
 def level_shifts(months: DataFrame) -> DataFrame:
-    """The best cut of each provider's series into two levels, where one is over 1.5 times the other.
+    """The best cut of each provider's series into two levels, where one is over 1.5 times the other."""
+    best_first = Window.partitionBy("org_code").orderBy(*_best_fit_first(), "shift_month")
+    scaled_means = "double(sum_before) * rows_after, double(sum_after) * rows_before"
+    return (
+        _cuts(months.where("attendances > 0"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(f"place = 1 AND greatest({scaled_means}) > {MIN_SHIFT_RATIO} * least({scaled_means})")
+        .selectExpr(
+            "org_code", "shift_month", "sum_before / rows_before AS mean_before", "sum_after / rows_after AS mean_after"
+        )
+    )
 
-    Cutting after ``k`` of ``n`` rows, at running sum ``s`` of the total ``S``, lowers the squared
-    deviation by ``(n*s - k*S)^2 / (n*k*(n - k))``. So running sums score every cut in one pass.
-    """
+
+def _cuts(months: DataFrame) -> DataFrame:
+    """Each ``shift_month`` that leaves enough rows on both sides, with their numbers and summed attendances."""
     series = Window.partitionBy("org_code").orderBy("period_date")
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cuts = (
-        months.where("attendances > 0")
-        .select(
+    contrast = "CAST(sum_before AS decimal(19)) * rows_after - CAST(sum_after AS decimal(19)) * rows_before"
+    return (
+        months.select(
             "org_code",
             F.col("period_date").alias("shift_month"),
             F.count("*").over(earlier).alias("rows_before"),
@@ -133,29 +143,20 @@ def level_shifts(months: DataFrame) -> DataFrame:
             (F.sum("attendances").over(whole) - F.sum("attendances").over(earlier)).alias("sum_after"),
         )
         .where(f"least(rows_before, rows_after) >= {MIN_STRETCH_MONTHS}")
-        .selectExpr(
-            "*",
-            "CAST(CAST(sum_before AS decimal(19)) * rows_after - CAST(sum_after AS decimal(19)) * rows_before"
-            " AS decimal(25)) AS contrast",
-            "int(rows_before * rows_after) AS pairs",
-        )
+        .selectExpr("*", f"CAST({contrast} AS decimal(25)) AS contrast", "int(rows_before * rows_after) AS pairs")
     )
-    # Floating point could split an exact tie, so scores are compared as whole part and remainder.
-    # Only a score too large for a decimal, which is then null, is compared approximately.
+
+
+def _best_fit_first() -> list[Column]:
+    """The order of ``_cuts`` by the squared deviation they remove, which goes with ``contrast ** 2 / pairs``.
+
+    Floating point could split an exact tie, so scores are compared as whole part and remainder. Only a
+    score too large for a decimal, whose whole part is then null, is compared approximately.
+    """
     square = "try_multiply(contrast, contrast)"
     whole_part = f"try_divide({square} - {square} % pairs, pairs)"
     rest = f"if({whole_part} IS NULL, pow(contrast, 2), double({square} % pairs)) / pairs"
-    best_first = Window.partitionBy("org_code").orderBy(
-        F.expr(whole_part).desc_nulls_first(), F.expr(rest).desc(), "shift_month"
-    )
-    scaled = "double(sum_before) * rows_after, double(sum_after) * rows_before"
-    return (
-        cuts.withColumn("place", F.row_number().over(best_first))
-        .where(f"place = 1 AND greatest({scaled}) > {MIN_SHIFT_RATIO} * least({scaled})")
-        .selectExpr(
-            "org_code", "shift_month", "sum_before / rows_before AS mean_before", "sum_after / rows_after AS mean_after"
-        )
-    )
+    return [F.expr(whole_part).desc_nulls_first(), F.expr(rest).desc()]
 
 
 def rolling_year_totals(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:

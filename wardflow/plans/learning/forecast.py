@@ -35,7 +35,7 @@ _UNCALIBRATED_WIDTH = 2.0
 def admission_forecasts(months: DataFrame) -> DataFrame:
     """Forecasts with intervals from the latest month and, as a backtest, from one horizon before it."""
     series = materialize(months.select("org_code", month_number().alias("month"), "admissions"))
-    points = materialize(_point_forecasts(series))
+    points = materialize(_project(_fit(_seen_from_origins(series))))
     tails = [(1 - COVERAGE) / 2, (1 + COVERAGE) / 2]
     widths = (
         points.where("actual IS NOT NULL")
@@ -56,11 +56,13 @@ def admission_forecasts(months: DataFrame) -> DataFrame:
     )
 
 
-def _point_forecasts(series: DataFrame) -> DataFrame:
-    """Forecasts from three origins; those of the earliest only size the intervals of the next."""
+def _seen_from_origins(series: DataFrame) -> DataFrame:
+    """Each provider's months by their ``age`` at three origins; the earliest only sizes the intervals of the next.
+
+    Months after an origin stay as its actuals, but lose the columns that a fit may use.
+    """
     in_time = Window.partitionBy("org_code").orderBy("month")
-    fit = Window.partitionBy("org_code", "origin")
-    rows = (
+    return (
         series.withColumns({"latest": series.agg(F.max("month")).scalar(), "logged": F.log("admissions")})
         .withColumns(
             {
@@ -71,20 +73,34 @@ def _point_forecasts(series: DataFrame) -> DataFrame:
         .withColumn("origin", F.expr(f"explode(sequence(latest - {2 * HORIZON}, latest, {HORIZON}))"))
         .withColumn("age", F.expr("origin - month"))
         .where(F.col("age").between(-HORIZON, _HISTORY_MONTHS - 1))
-        # Later months stay as the actuals, but nothing that is fitted may see them.
         .withColumns({name: F.expr(f"if(age >= 0, {name}, NULL)") for name in ("logged", "yearly_step")})
-        .withColumn("growth", F.coalesce(F.median("yearly_step").over(fit), F.lit(0.0)))
+    )
+
+
+def _fit(months: DataFrame) -> DataFrame:
+    """Per provider and origin: its ``growth``, ``level`` and ``seasons``, and the ``spread`` of its yearly steps.
+
+    A month's swing is its distance from the median of its own year, and a season is the median swing of a
+    calendar month. ``seasons`` and ``reported`` are keyed by the months after the origin.
+    """
+    return (
+        months.withColumn("growth", F.expr("coalesce(median(yearly_step) OVER (PARTITION BY org_code, origin), 0)"))
         .withColumn("detrended", F.expr("logged + growth * age / 12"))
         .withColumn("swing", F.expr("detrended - median(detrended) OVER (PARTITION BY org_code, origin, age div 12)"))
         .withColumn("season", F.expr("median(swing) OVER (PARTITION BY org_code, origin, pmod(age, 12))"))
+        .groupBy("org_code", "origin", "latest", "growth")
+        .agg(
+            F.expr("max(if(age = 0 AND admissions > 0, history, 0)) AS history"),
+            F.expr(f"median(if(age < {_LEVEL_MONTHS}, detrended - season, NULL)) AS level"),
+            F.expr("coalesce(median(abs(yearly_step - growth)), 0) AS spread"),
+            F.expr("map_from_entries(collect_set(struct(pmod(-age, 12), season))) AS seasons"),
+            F.expr("map_from_entries(collect_list(struct(-age, admissions))) AS reported"),
+        )
     )
-    fitted = rows.groupBy("org_code", "origin", "latest", "growth").agg(
-        F.expr("max(if(age = 0 AND admissions > 0, history, 0)) AS history"),
-        F.expr(f"median(if(age < {_LEVEL_MONTHS}, detrended - season, NULL)) AS level"),
-        F.expr("coalesce(median(abs(yearly_step - growth)), 0) AS spread"),
-        F.expr("map_from_entries(collect_set(struct(pmod(-age, 12), season))) AS seasons"),
-        F.expr("map_from_entries(collect_list(struct(-age, admissions))) AS reported"),
-    )
+
+
+def _project(fitted: DataFrame) -> DataFrame:
+    """The ``forecast`` for each month ``ahead`` of an origin, with the relative ``noise`` that scales its interval."""
     return (
         fitted.where(F.col("history") >= _MIN_CALIBRATION_MONTHS)
         .withColumn("ahead", F.expr(f"explode(sequence(1, {HORIZON}))"))

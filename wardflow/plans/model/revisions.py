@@ -16,7 +16,6 @@ from wardflow.plans.model.monthly import figure, newest_returns
 from wardflow.plans.model.staging import cleaned_input, dated
 from wardflow.schema import MEASURES, RETURN_KEY
 from wardflow.session import run_together
-from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
 
 MERGED_RETURNS = "merged_returns"
@@ -85,40 +84,49 @@ def upsert_landed_files(
 
 
 def winning_releases(rows: DataFrame) -> DataFrame:
-    """Per feed and month, the release that landed last, with what it keeps, replaces and withdraws."""
-    columns = [*_MONTHLY_FILE, "release_id", "org_code", "landed_at", "row_id", figure("admissions")]
-    distinct_rows = rows.select(*columns).distinct()
-    releases = distinct_rows.groupBy(*_MONTHLY_FILE, "release_id").agg(
-        F.max("landed_at").alias("landed_at"),
-        F.count("*").alias("rows_kept"),
-        F.count_distinct("org_code").alias("providers_kept"),
-        *sums("admissions"),
-    )
-    winners = newest(
-        releases, _MONTHLY_FILE, ["landed_at", "release_id"], releases=F.count("*"), all_rows=F.sum("rows_kept")
+    """Per feed and month, the ``winner``: the release that landed last among its ``releases``."""
+    releases = rows.groupBy(*_MONTHLY_FILE, "release_id").agg(F.max("landed_at").alias("landed_at"))
+    winners = newest(releases, _MONTHLY_FILE, ["landed_at", "release_id"], releases=F.count("*"))
+    return winners.selectExpr(*_MONTHLY_FILE, "release_id AS winner", "releases")
+
+
+def replacement_summary(winners: DataFrame, kept: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Per feed and month, what its winning release keeps, replaces and withdraws. Only ``replaced`` has repeats."""
+    key = [*_MONTHLY_FILE, "org_code"]
+    rows = kept.select(*key, figure("admissions")).unionByName(
+        replaced.select(*key, "row_id").distinct(), allowMissingColumns=True
     )
-    providers = rows.groupBy(*_MONTHLY_FILE).agg(F.count_distinct("org_code").alias("providers"))
-    return winners.join(providers, _MONTHLY_FILE).selectExpr(
-        *_MONTHLY_FILE,
-        "release_id",
-        "releases",
-        "rows_kept",
-        "all_rows - rows_kept AS rows_replaced",
-        "providers - providers_kept AS providers_withdrawn",
-        "admissions",
+    return (
+        rows.groupBy(*key)
+        .agg(F.count("admissions").alias("rows_kept"), F.count("row_id").alias("rows_replaced"), *sums("admissions"))
+        .groupBy(*_MONTHLY_FILE)
+        .agg(*sums("rows_kept", "rows_replaced", "admissions"), F.expr("count_if(rows_kept = 0) AS withdrawn"))
+        .join(winners, _MONTHLY_FILE)
+        .selectExpr(
+            *_MONTHLY_FILE,
+            "winner AS release_id",
+            "releases",
+            "rows_kept",
+            "rows_replaced",
+            "withdrawn AS providers_withdrawn",
+            "admissions",
+        )
     )
 
 
 def apply_releases(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Let the releases in ``cleaned`` compete with the stored ones; return the winners of the months they touch."""
-    rows, months = dated(cleaned), []
+    """Let the releases in ``cleaned`` compete with the stored ones; return a summary of the months they touch."""
+    rows, months, touched = dated(cleaned), [], F.lit(True)
     if warehouse.exists(CURRENT_RELEASES):
         months = months_of(rows)
-        rows = rows.unionByName(warehouse.read(CURRENT_RELEASES).where(in_months(months)))
-    winners = materialize(winning_releases(rows))
-    kept = LookupTable(winners.select(*_MONTHLY_FILE, "release_id")).join(rows, "left_semi")
-    warehouse.replace_months(CURRENT_RELEASES, cluster_by_month(kept.distinct()), months)
-    return winners
+        touched = in_months(months)
+        rows = rows.unionByName(warehouse.read(CURRENT_RELEASES).where(touched))
+    winners = LookupTable(winning_releases(rows), _MONTHLY_FILE)
+    competing = winners.join(rows)
+    kept = competing.where("release_id = winner").select(*rows.columns).distinct()
+    warehouse.replace_months(CURRENT_RELEASES, cluster_by_month(kept), months)
+    stored = warehouse.read(CURRENT_RELEASES).where(touched)
+    return replacement_summary(winners.table, stored, competing.where("release_id != winner"))
 
 
 def replace_revised_months(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
