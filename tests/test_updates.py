@@ -15,6 +15,7 @@ from tests.support import (
 from wardflow.plans.model.feed_marts import BLOCKED_FEEDS, build_tested_marts, per_feed
 from wardflow.plans.model.incremental import refresh_marts_incrementally
 from wardflow.plans.model.marts import DIM_ORG, FACT_ADMISSIONS, build_dim_org, build_fact_admissions
+from wardflow.plans.model.refresh import build_marts
 from wardflow.plans.model.revisions import (
     CURRENT_RELEASES,
     MERGE_QUARANTINE,
@@ -50,6 +51,14 @@ def test_a_full_build_between_increments_adds_nothing_twice(spark, tmp_path, war
     assert_marts_match(warehouse, data_dir)
 
 
+def test_a_backdated_row_that_a_full_build_took_in_survives_the_next_increment(spark, tmp_path, warehouse):
+    data_dir = add_rows(tmp_path / "data", ae_returns=[a_return("A", 0)])
+    refresh_marts_incrementally(spark, data_dir, warehouse)
+    build_marts(spark, add_rows(tmp_path / "data", ae_returns=[a_return("B", 0, landed="2021-01-01")]), warehouse)
+    refresh_marts_incrementally(spark, data_dir, warehouse)
+    assert_marts_match(warehouse, data_dir)
+
+
 def test_a_blocked_feed_keeps_its_earlier_marts(spark, tmp_path, warehouse):
     data_dir = add_rows(tmp_path / "data", ae_returns=[a_return("A", 0), a_return("B", 0, feed_id=2)])
     build_tested_marts(spark, data_dir, warehouse, select="staging")

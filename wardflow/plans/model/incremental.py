@@ -46,12 +46,11 @@ _FLIPPED = "is_active != was_active"
 
 
 def build_up_to(cleaned: DataFrame, warehouse: Warehouse, until: int) -> None:
-    """Build in full, from the rows landed by ``until``, the marts that don't record what they hold."""
-    unrecorded = [table for table in (*MARTS, PROVIDERS) if warehouse.last_batch(table, _SOURCE) is None]
-    if unrecorded:
+    """Start from the rows landed by ``until`` if a mart doesn't record what it holds, as after a full build."""
+    if any(warehouse.last_batch(table, _SOURCE) is None for table in (*MARTS, PROVIDERS)):
         rows, batch = _landed(cleaned, "<=", until), Batch(_SOURCE, until)
-        warehouse.replace(PROVIDERS, summarize_providers(rows), batch=batch)
-        write_marts(rows, warehouse.read(PROVIDERS), warehouse, batch=batch)
+        write_marts(rows, warehouse.store(PROVIDERS, summarize_providers(rows)), warehouse, batch=batch)
+        warehouse.note(PROVIDERS, batch)
 
 
 def apply_increment(cleaned: DataFrame, warehouse: Warehouse, until: int) -> None:
@@ -132,6 +131,7 @@ def refresh_marts_incrementally(
     """Add the rows that have landed since the last run to the marts, and report what the last increment changed.
 
     The first run builds the marts from the rows landed before ``cutoff``, and takes the others as its increment.
+    A row that is added with an earlier ``landed_at`` than the last run took needs a run of ``build_marts``.
     """
     cleaned = cleaned_input(spark, data_dir, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)

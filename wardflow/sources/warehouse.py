@@ -4,6 +4,7 @@ No file is changed in place, so a reader sees a table as it was before a write o
 and a failed write changes nothing. A table has one writer at a time.
 """
 
+import dataclasses
 import re
 from collections.abc import Callable, Collection
 from datetime import date
@@ -113,8 +114,10 @@ class Warehouse:
         self._commit(name, Manifest(self._current(name).number + 1, query=query))
 
     def note(self, name: str, batch: Batch) -> None:
-        """Remember ``batch`` under a ``name`` that has no rows, for ``last_batch``."""
-        self._manifests_of(name).add(Manifest(self._current(name).number + 1, batches=dict([batch])))
+        """Record that ``name`` holds ``batch``, without writing rows. It need not be a table."""
+        before = self._current(name)
+        after = dataclasses.replace(before, number=before.number + 1, batches=before.batches | dict([batch]))
+        self._manifests_of(name).add(after)
 
     def unused_folders(self, table: str) -> list[str]:
         """The folders of a table's earlier versions and stopped writes, for its owner to clear away."""
