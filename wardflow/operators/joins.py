@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from wardflow.sources.scratch import materialize_and_measure
 
@@ -29,7 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 class LookupTable:
-    """A table that is unique on ``key``, by default all its columns, for joins to rows that aren't aggregated.
+    """A table with few rows per ``key``, by default all its columns, for joins to rows that aren't aggregated.
 
     Those are the largest joins, so they aren't left to estimates. The table is stored and measured. If it
     is small it is broadcast, and the rows aren't shuffled at all; otherwise their hot keys are salted.
@@ -60,6 +61,14 @@ class LookupTable:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """About the memory that a row takes in a hash table. Its columns are texts or of fixed width."""
-    sizes = (f"coalesce(octet_length({name}), 0) + 8" if kind == "string" else "8" for name, kind in table.dtypes)
+    """About the memory that a row takes in a hash table."""
+    sizes = (_bytes(field.name, field.dataType) for field in table.schema)
     return F.expr(f"{_ROW_OVERHEAD_BYTES}L + {' + '.join(sizes)}")
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes(f"{value}.{field.name}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (sum, item) -> sum + {_bytes('item', kind.elementType)}), 8)"
+    return f"coalesce(octet_length({value}), 0) + 8" if isinstance(kind, StringType | BinaryType) else "8"
