@@ -164,7 +164,8 @@ def _fill_targets(sources: DataFrame, scale: float, max_epochs: int) -> tuple[Da
     level = 0.0
     while True:
         is_full = F.col("weight") * level >= limit
-        full_size, open_weight = sources.agg(F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, sources.weight))).first()
+        sums = sources.agg(F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("weight"))))
+        full_size, open_weight = sums.first()
         raised = (wanted - (full_size or 0)) / open_weight if open_weight else level
         if raised <= level:
             targets = sources.withColumn("target", F.least(limit.cast("double"), F.col("weight") * level))

@@ -39,6 +39,11 @@ def text_size(text: Column | str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1
 
 
+def text_key(text: Column | str = "text") -> Column:
+    """A key that orders texts at random and makes equal ones neighbours."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def assign_shards(
     records: DataFrame,
     shards: int,
@@ -51,7 +56,7 @@ def assign_shards(
 ) -> DataFrame:
     """``records`` with their ``size``, their ``shard`` from 0, and their ``slot`` in it, gapless from 0 in key order.
 
-    ``key`` is a bigint, by default a hash of ``text``, and ``size`` defaults to ``text_size``. A shard differs from
+    ``key`` is a bigint, by default ``text_key``, and ``size`` defaults to ``text_size``. A shard differs from
     the mean size by at most ``tolerance`` of that mean, or by the largest record if that is more. Records with equal
     keys, by default equal texts, are neighbours. They also share a shard, unless together they overfill a range:
     such a hot key is cut up by ``id_column``.
@@ -61,10 +66,9 @@ def assign_shards(
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("shards and tolerance must be positive.")
-    key = F.xxhash64(F.lit(seed), F.coalesce("text", F.lit(""))) if key is None else key
     placed = pack(
         records,
-        key=F.coalesce(key.cast("bigint"), F.lit(-(2**63))),
+        key=F.coalesce((text_key() if key is None else key).cast("bigint"), F.lit(-(2**63))),
         tie=F.shiftrightunsigned(F.xxhash64(id_column), 2),
         size=F.greatest((text_size() if size is None else size).cast("bigint"), F.lit(1)),
     )
