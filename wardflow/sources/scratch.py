@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from wardflow.sources.filesystem import Location, NewFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -48,6 +50,17 @@ def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[Dat
     return materialize_and_measure(rows, F.count_if(F.expr(condition)))
 
 
+def materialize_and_free_shuffles(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but Spark drops the step's shuffle files at once, not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def materialized_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``materialize``, but read back in the session ``spark``, and kept only until the block ends."""
