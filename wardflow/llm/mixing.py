@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.columns import constant, pack, unpack, word_count
+from wardflow.llm.columns import constant, pack, uniform, unpack, word_count
 from wardflow.operators.joins import LookupTable, lookup
 from wardflow.operators.ordering import number_rows, running_sums
 from wardflow.sources.scratch import materialize, materialize_and_measure
@@ -88,15 +88,21 @@ class Mixture:
         self._block_size = max(mix_size / (shards * blocks_per_shard), 1.0)
         self.sources = LookupTable(targets.withColumn("quota", F.ceil(F.col("target") / self._block_size)), ["source"])
 
-    def draw(self) -> DataFrame:
-        """One row for each time that a document is taken, with its ``epoch`` from 0, ``shard`` and ``shuffle_key``.
+    def draw(self, with_places: bool = True) -> DataFrame:
+        """One row for each time that a document is taken; ``with_places``, also its ``epoch``, ``shard`` and ``order``.
 
-        The rows are sorted by shard and shuffle key across the partitions, so files are written in training order.
+        The rows ascend by shard and order through the partitions, so files are written in training order.
         """
         cells = LookupTable(lookup(self._cells(), self.block_shards(), ["source", "block"]), ["source", "cell"])
         taken = cells.join(self.sources.join(self._docs).withColumn("cell", _cell())).where("rank <= last_rank")
-        mixed = unpack(taken, epoch=F.col("epoch"), shard=F.col("shard"), shuffle_key=F.xxhash64("rank", "epoch"))
-        return mixed.orderBy("shard", "shuffle_key")
+        # The order is uniform, so a shard is split evenly among tasks without sampling it first.
+        tasks = math.ceil(int(taken.sparkSession.conf.get("spark.sql.shuffle.partitions")) / self._shards)
+        shuffled = (
+            taken.select("row", "epoch", "shard", uniform("rank", "epoch").alias("order"))
+            .repartitionById(self._shards * tasks, F.col("shard") * tasks + (F.col("order") * tasks).cast("int"))
+            .sortWithinPartitions("order")
+        )
+        return unpack(shuffled, **{name: F.col(name) for name in ("epoch", "shard", "order") if with_places})
 
     def block_shards(self) -> DataFrame:
         """The ``shard`` of each ``(source, block)``: a shard's draws pick from a permutation of the source's blocks."""

@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import values_of
 from wardflow.llm.columns import word_count
+from wardflow.llm.embedding_dedup import EmbeddingDeduplicator
+from wardflow.llm.language_model import StupidBackoff
 from wardflow.llm.main_text import main_text
 from wardflow.llm.mixing import Mixture, cyclic_weights
 from wardflow.llm.pieces import PieceTokenizer
 from wardflow.llm.quality import QualityRules
 from wardflow.llm.sharding import assign_shards, text_key, text_size
+from wardflow.llm.subword_model import SubwordModel
 from wardflow.llm.tables import read_corpus_table, tokenizer_file
+from wardflow.llm.text_dedup import TextDeduplicator
 from wardflow.llm.token_store import TokenStore
+from wardflow.llm.toxicity import TOXIC_FROM, is_held_out, toxicity_score, train_toxicity_model
 from wardflow.operators.partitioning import spread
 from wardflow.sources.scratch import materialize, scratch_folder
 
@@ -38,6 +43,23 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_documents_by_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stupid-backoff score under the trigram counts of all other documents."""
+    return StupidBackoff().score(spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def link_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of neighbours with a cosine of at least 0.9, and the component that they form."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return EmbeddingDeduplicator().mark(embeddings).drop("embedding")
+
+
+def find_near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    docs = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return TextDeduplicator().mark(docs).drop("text")
+
+
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = spread(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
@@ -86,6 +108,20 @@ def assess_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return QualityRules().assess(docs).select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out fifth."""
+    docs = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    score = toxicity_score("text", toxicity_model(spark, data_dir))
+    scored = docs.select("doc_id", is_held_out("doc_id").alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordModel:
+    """The model of the labelled documents that aren't held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out("doc_id"))
+    return train_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
 def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the sources, weighted 1, 2, 3 in turn, takes from each document."""
     docs = read_corpus_table(spark, data_dir, "documents")
