@@ -72,7 +72,9 @@ class Training:
             variances = predicted * (1 - predicted) + 1e-12
             gradient = bags.spread((labels - predicted) / bags.sizes)
             curvature = bags.spread(variances / bags.sizes**2, own_repeats) + _RIDGE * np.mean(bags.sizes**-2)
-            significance = np.abs(gradient) / np.sqrt(curvature)
+            # Evidence for class 0 may only undo evidence for class 1, so unfamiliar text falls in class 0.
+            movable = (gradient > 0) | (embeddings @ layer[:-1].astype(np.float32) > 0)
+            significance = np.abs(gradient) / np.sqrt(curvature) * movable
             if significance.max() < 1:
                 break
             move = gradient / curvature * (significance >= self.selectivity * significance.max())
