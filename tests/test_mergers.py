@@ -54,6 +54,20 @@ def test_planted_mergers_are_found_and_history_follows_the_chain(spark, tmp_path
     assert first_month == pytest.approx(todays_sizes | {"STEADY": 2000, "CLOSED": 700, "MERELY LATE": 1000}, rel=0.1)
 
 
+def test_coincidences_of_size_and_timing_are_only_candidates(spark, tmp_path, warehouse):
+    rows = []
+    for feed in range(20):
+        size, region = 500 + 100 * feed, "SOUTH" if feed % 2 else "NORTH "
+        rows += [a_return(f"CLOSES {feed}", period, size, feed_id=feed) for period in range(8)]
+        opening = {"attendances": size * 5 // 4, "feed_id": feed, "parent_org": region}
+        rows += [a_return(f"OPENS {feed}", period, **opening) for period in range(8, 16)]
+    restated = restate_merged_history(spark, add_rows(tmp_path / "data", ae_returns=rows), warehouse)
+    links = dict(rows_of(warehouse.read(PROVIDER_MERGERS), "successor_code", "confirmed"))
+    assert links == {f"OPENS {feed}": feed % 2 == 0 for feed in range(20)}
+    heirs = {code for (code,) in rows_of(restated.where("inherited_attendances > 0"), "org_code")}
+    assert heirs == {code for code, confirmed in links.items() if confirmed}
+
+
 @pytest.mark.parametrize("tables", ["small_data", "odd_data"])
 def test_restating_keeps_every_months_totals(request, spark, tables):
     data_dir = request.getfixturevalue(tables)

@@ -11,7 +11,8 @@ from wardflow.plans.analysis.sketches import approx_provider_counts, approx_wait
 from wardflow.plans.learning.breach_model import breach_coefficients, fit_breach_model
 from wardflow.plans.learning.forecast import BACKTEST, admission_forecasts, forecast_admissions
 from wardflow.plans.learning.long_wait_risk import FEATURES, predict_long_wait_risk, with_risk_features
-from wardflow.plans.learning.missing_months import estimate_missing_months
+from wardflow.plans.learning.missing_months import estimate_missing_months, missing_month_estimates
+from wardflow.plans.learning.newton import minimize
 from wardflow.plans.learning.peer_groups import provider_peer_groups
 
 
@@ -84,6 +85,18 @@ def test_a_month_that_no_chain_of_observations_reaches_has_no_estimate(spark, tm
     assert rows_of(found) == [("A", month(1), pytest.approx(30)), ("A", month(2), None), ("A", month(3), None)]
 
 
+def test_thousands_of_distinct_months_are_no_obstacle(spark):
+    grid = spark.range(3 * 5000).selectExpr("id % 3 AS provider", "int(id DIV 3) AS number")
+    cells = grid.where("provider + number != 77")
+    months = cells.selectExpr(
+        "string(provider) AS org_code",
+        "add_months(DATE '2020-04-01', number) AS period_date",
+        "(1 + provider) * (10 + number) AS attendances",
+    )
+    wanted = [(str(code), month(77 - code), pytest.approx((1 + code) * (87 - code))) for code in range(3)]
+    assert rows_of(missing_month_estimates(months)) == wanted
+
+
 def test_breach_coefficients_maximise_the_likelihood(spark, data_dir):
     rows = _months(data_dir).query("attendances > 0 & 0 <= over_4hrs <= attendances & 0 <= admissions <= attendances")
     terms = {
@@ -113,6 +126,20 @@ def test_breach_coefficients_are_null_where_none_exist(odd_months, change):
     assert rows_of(breach_coefficients(months), "coefficient") == [(None,)] * 5
 
 
+def test_rows_that_each_have_one_outcome_are_separated_only_if_a_plane_parts_them(spark):
+    months = spark.range(300).selectExpr(
+        "add_months(DATE '2020-04-01', int(id % 30)) AS period_date", "100 + id AS attendances", "id % 7 AS admissions"
+    )
+    for all_breach, has_estimate in (("hash(attendances) % 3 = 0", True), ("attendances > 250", False)):
+        fitted = breach_coefficients(months.withColumn("over_4hrs", F.expr(f"if({all_breach}, attendances, 0)")))
+        assert {value is not None for (value,) in rows_of(fitted, "coefficient")} == {has_estimate}
+
+
+def test_a_fit_that_runs_out_of_passes_is_an_error():
+    with pytest.raises(ArithmeticError):
+        minimize(lambda point: (np.exp(point[0]), np.exp(point), np.exp([point])), np.zeros(1))
+
+
 def test_forecasts_beat_the_year_before_and_their_intervals_hold(spark, small_data, warehouse):
     months, found = _months(small_data), forecast_admissions(spark, small_data, warehouse).toPandas()
     admitted = months.query("admissions > 0").sort_values("month")

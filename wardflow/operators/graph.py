@@ -1,7 +1,6 @@
 """Connected components and shortest paths, with no limit on the length of a chain."""
 
 from collections import defaultdict, deque
-from functools import reduce
 from itertools import count
 
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.operators.joins import LookupTable, lookup
 from wardflow.sources.scratch import materialize, materialize_and_count
 
-MAX_EDGES_PER_TASK = 500_000
+MAX_EDGES_PER_TASK = 100_000
 
 _MAX_UNMERGED_PARTS = 8
 
@@ -49,39 +48,36 @@ def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
 def depths(edges: DataFrame, starts: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """The ``depth`` of each ``(graph, node)`` that the edges ``(graph, node, target)`` lead to from ``starts``.
 
-    A large graph is searched by joins, one level at a time, and loses the edges into each level. As soon as
-    what is left of it has been counted and found small, one task finishes it, whatever its depth.
+    The edges are stored once and counted. A large graph is searched by joins, in which only the last level
+    looks up its edges. A small one is searched by one task, which spares a deep site a job per level.
     """
-    # An edge from nowhere marks a node of the current level.
-    rows = edges.unionByName(starts.withColumnRenamed("node", "target"), allowMissingColumns=True)
-    found = []
+    edges = materialize(edges)
+    large = LookupTable(edges.groupBy("graph").count().where(F.col("count") > max_edges_per_task).select("graph"))
+    # An edge from nowhere marks a start.
+    marked = edges.unionByName(starts.withColumnRenamed("node", "target"), allowMissingColumns=True)
+    found = _search_in_tasks(large.join(marked, "left_anti"))
+    return found if large.is_empty else found.unionByName(_search_by_joins(edges, large.join(starts, "left_semi")))
+
+
+def _search_by_joins(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    key = ["graph", "node"]
+    level, reached = LookupTable(starts.select(key).distinct()), starts.selectExpr(*key, "0 AS depth").limit(0)
     for depth in count():
-        rows = materialize(rows)
-        large = LookupTable(rows.groupBy("graph").count().where(F.col("count") > max_edges_per_task).select("graph"))
-        found.append(_search_in_tasks(large.join(rows, "left_anti"), depth))
-        if large.is_empty:
-            return reduce(DataFrame.unionByName, found)
-        rows = large.join(rows, "left_semi")
-        level = materialize(rows.where("node IS NULL").selectExpr("graph", "target AS node").distinct())
-        found.append(level.withColumn("depth", F.lit(depth)))
-        if len(found) > _MAX_UNMERGED_PARTS:
-            found = [materialize(reduce(DataFrame.unionByName, found))]
-        rows = _beyond(rows, level)
-
-
-def _beyond(rows: DataFrame, level: DataFrame) -> DataFrame:
-    """The edges that don't lead into ``level``. Those that leave it now mark the next level."""
-    onward = lookup(rows, level.withColumnRenamed("node", "target"), ["graph", "target"], "left_anti")
-    marked = lookup(onward, level.withColumn("leaves_level", F.lit(True)), ["graph", "node"], "left")
-    return marked.selectExpr("graph", "if(leaves_level, NULL, node) AS node", "target")
-
-
-def _search_in_tasks(rows: DataFrame, first_depth: int) -> DataFrame:
+        if level.is_empty:
+            return reached
+        reached = reached.unionByName(level.table.withColumn("depth", F.lit(depth)))
+        if (depth + 1) % _MAX_UNMERGED_PARTS == 0:
+            reached = materialize(reached)
+        onward = level.join(edges, "left_semi").selectExpr("graph", "target AS node").distinct()
+        level = LookupTable(onward.join(reached, key, "left_anti"))
+
+
+def _search_in_tasks(rows: DataFrame) -> DataFrame:
     def search(graph: pa.Table) -> pa.Table:
         leaving = defaultdict(list)
         for row, (node, target) in enumerate(zip(graph["node"].to_pylist(), graph["target"].to_pylist())):
             leaving[node].append((row, target))
-        first_row, depth, queue = {}, [], deque([(None, first_depth)])
+        first_row, depth, queue = {}, [], deque([(None, 0)])
         while queue:
             node, next_depth = queue.popleft()
             for row, target in leaving[node]:

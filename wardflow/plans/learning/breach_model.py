@@ -1,12 +1,12 @@
 """A binomial regression of stays over four hours on a provider's size and admission rate, on winter and on time."""
 
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.plans.learning.newton import Derivatives, minimize
+from wardflow.plans.learning.newton import Derivatives, is_singular, minimize
 from wardflow.plans.model.monthly import provider_months_input
 from wardflow.sources.scratch import materialize_and_count
 from wardflow.sources.warehouse import Warehouse
@@ -19,12 +19,15 @@ TERMS = {
     "years": "((year(period_date) - 2018) * 12 + month(period_date) - 4) / 12",
 }
 
+# A distance this small, among rows scaled to length 1, is a rounding error.
+_ROUNDING = 1e-9
+
 
 def breach_coefficients(months: DataFrame) -> DataFrame:
     """The maximum-likelihood coefficient of each term; all null if there is no unique, finite estimate.
 
     MLlib's solver reports numbers even for collinear terms or separated outcomes, where none exist.
-    So the fit is done here, each Newton step from one aggregation over all rows.
+    So both are tested for here, and each Newton step comes from one aggregation over all rows.
     """
     usable = months.where(
         "attendances > 0 AND over_4hrs BETWEEN 0 AND attendances AND admissions BETWEEN 0 AND attendances"
@@ -33,14 +36,60 @@ def breach_coefficients(months: DataFrame) -> DataFrame:
     design, observations = materialize_and_count(
         usable.selectExpr("double(over_4hrs) AS events", "double(attendances - over_4hrs) AS others", *terms)
     )
-    fitted = minimize(lambda point: _derivatives(design, point), np.zeros(len(TERMS))) if observations else None
-    coefficients = [None] * len(TERMS) if fitted is None else fitted.tolist()
+    coefficients = [None] * len(TERMS)
+    if _has_estimate(design):
+        coefficients = minimize(lambda point: _derivatives(design, point), np.zeros(len(TERMS))).tolist()
     by_term = F.map_from_arrays(F.lit(list(TERMS)), F.lit(coefficients).cast("array<double>"))
     return months.sparkSession.range(1).select(
         F.explode(by_term).alias("term", "coefficient"), F.lit(observations).cast("bigint").alias("observations")
     )
 
 
+def _has_estimate(design: DataFrame) -> bool:
+    def is_collinear(rows: DataFrame) -> bool:
+        return is_singular(_derivatives(rows, np.zeros(len(TERMS)))[2])
+
+    # Rows with both outcomes allow no direction of escape, and as a rule they alone settle the question.
+    if not is_collinear(design.where("events > 0 AND others > 0")):
+        return True
+    return not is_collinear(design) and not _is_separated(design)
+
+
+def _is_separated(design: DataFrame) -> bool:
+    """Whether the coefficients can grow without end in a direction that makes no outcome less likely.
+
+    Take each row's terms for its events, and their negatives for its other patients. There is no such direction exactly
+    if minus the sum of these vectors is a non-negative combination of them. Each pass adds the one that helps most.
+    """
+    length = f"sqrt({' + '.join(f'{term} * {term}' for term in TERMS)})"
+    vectors = (
+        design.selectExpr("*", "explode(array(sign(events), -sign(others))) AS side")
+        .where("side != 0")
+        .selectExpr(*(f"side * {term} / {length} AS {term}" for term in TERMS))
+    )
+    target = -np.array(vectors.agg(*map(F.sum, TERMS)).first())
+    target /= max(np.linalg.norm(target), 1)
+    chosen, rest = [], target
+    while (distance := np.linalg.norm(rest)) > _ROUNDING:
+        lean = F.expr(" + ".join(f"{value!r}d * {term}" for term, value in zip(TERMS, (rest / distance).tolist())))
+        greatest_lean, *vector = vectors.agg(F.max(F.struct(lean, *TERMS))).first()[0]
+        chosen, rest = _nearest_combination([*chosen, vector], target)
+        if greatest_lean <= _ROUNDING or np.linalg.norm(rest) >= distance:
+            return True
+    return False
+
+
+def _nearest_combination(vectors: list[list[float]], target: np.ndarray) -> tuple[list[list[float]], np.ndarray]:
+    """Of at most six ``vectors``, those whose non-negative combination is nearest to ``target``, and what is left."""
+    best = [], target
+    for subset in (subset for size in range(len(vectors)) for subset in combinations(vectors, size + 1)):
+        weights = np.linalg.lstsq(np.transpose(subset), target, rcond=None)[0]
+        rest = target - weights @ subset
+        if (weights > 0).all() and np.linalg.norm(rest) < np.linalg.norm(best[1]):
+            best = list(subset), rest
+    return best
+
+
 def _derivatives(design: DataFrame, coefficients: np.ndarray) -> Derivatives:
     """The negative log-likelihood at ``coefficients``, in forms that stay accurate for extreme odds."""
     log_odds = " + ".join(f"{value!r}d * {term}" for term, value in zip(TERMS, coefficients.tolist()))
@@ -54,11 +103,12 @@ def _derivatives(design: DataFrame, coefficients: np.ndarray) -> Derivatives:
             "(events + others) * p * q AS weight",
         )
     )
-    loss, *totals = rows.selectExpr(
+    sums = rows.selectExpr(
         "sum(loss)",
         *(f"sum(residual * {term})" for term in TERMS),
         *(f"sum(weight * {a} * {b})" for a, b in combinations_with_replacement(TERMS, 2)),
-    ).first()
+    )
+    loss, *totals = (value or 0.0 for value in sums.first())
     size = len(TERMS)
     upper = np.zeros((size, size))
     upper[np.triu_indices(size)] = totals[size:]

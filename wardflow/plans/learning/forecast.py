@@ -1,7 +1,8 @@
 """Forecasting each provider's admissions as level x growth x season.
 
-All three are medians over the provider's last three years, on a log scale, so a keying error
-doesn't move them and a step to a new level isn't taken for growth. An interval comes from the
+All three are medians on a log scale, so a keying error doesn't move them and a step to a new level
+isn't taken for growth. Growth and seasons come from the provider's whole history up to the origin, and
+the level from its last months. An interval comes from the
 errors that the same method made, over all providers, from the origin one horizon earlier.
 """
 
@@ -24,7 +25,6 @@ HORIZON = 10
 MIN_MONTHS = 24
 COVERAGE = 0.8
 
-_HISTORY_MONTHS = 36
 _LEVEL_MONTHS = 6
 # The least history for a forecast whose errors may size an interval: a year, and a month to compare.
 _MIN_CALIBRATION_MONTHS = 13
@@ -72,7 +72,7 @@ def _seen_from_origins(series: DataFrame) -> DataFrame:
         )
         .withColumn("origin", F.expr(f"explode(sequence(latest - {2 * HORIZON}, latest, {HORIZON}))"))
         .withColumn("age", F.expr("origin - month"))
-        .where(F.col("age").between(-HORIZON, _HISTORY_MONTHS - 1))
+        .where(F.col("age") >= -HORIZON)
         .withColumns({name: F.expr(f"if(age >= 0, {name}, NULL)") for name in ("logged", "yearly_step")})
     )
 

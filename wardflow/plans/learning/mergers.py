@@ -52,6 +52,8 @@ _BLOCKS = (
     *(_Block("size", band) for band in _BANDS),
     _Block("feed", "''"),
 )
+# Size and timing alone also link a closure to an unrelated opening elsewhere.
+_CONFIRMING_EVIDENCE = ("name", "region and size", "region")
 _BLOCK_KEY = ["feed_id", "loss_month", "strength", "evidence", "shared"]
 
 
@@ -138,6 +140,7 @@ def provider_mergers(cleaned: DataFrame) -> DataFrame:
 
     ``kind`` is ``merged``, ``split``, ``recoded`` (one new code carries on) or, with no successor,
     ``closed``. ``evidence`` says what the providers have in common. A provider's shares add up to 1.
+    A link is ``confirmed`` by a common name or region; any other is only a candidate for someone to look into.
     A code seen only once or twice is probably mistyped, and is left out unless a namesake carries on for it.
     """
     returns = newest_returns(cleaned, "feed_id", "parent_org", "org_name", figure("attendances"))
@@ -156,6 +159,7 @@ def provider_mergers(cleaned: DataFrame) -> DataFrame:
             "successor_code",
             "share",
             "evidence",
+            F.col("evidence").isin(*_CONFIRMING_EVIDENCE).alias("confirmed"),
         )
     )
 
@@ -164,7 +168,7 @@ def infer_provider_mergers(spark: SparkSession, data_dir: str | None, warehouse:
     """Replace ``provider_mergers``: where the patients of providers that stopped reporting seem to have gone.
 
     Gives one row per stopped provider and successor. These are inferences from names and sizes, and each says
-    on what ``evidence``. ``restate_merged_history`` applies them.
+    on what ``evidence``. ``restate_merged_history`` applies those that are ``confirmed``.
     """
     mergers = provider_mergers(cleaned_input(spark, data_dir, warehouse))
     return (warehouse or Warehouse.scratch(spark)).store(PROVIDER_MERGERS, mergers)

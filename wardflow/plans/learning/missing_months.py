@@ -1,24 +1,29 @@
 """Filling the months that a provider failed to report: attendances = provider factor x month factor.
 
 The factors must reproduce every provider's and every month's observed total. Given the month
-factors, each provider's follows by division, so only the month factors are searched for. The
-calendar bounds their number; everything that grows with the providers stays on the executors.
+factors, each provider's follows by division, so only the month factors are searched for. Each pass
+brings one number per month back; everything that grows with the providers stays on the executors.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import sums
 from wardflow.functions.periods import month_number, month_start
-from wardflow.plans.learning.newton import Derivatives, minimize
+from wardflow.operators.graph import smallest_connected
+from wardflow.plans.learning.newton import Derivatives, minimize_many
 from wardflow.plans.model.monthly import provider_months_input
+from wardflow.session import run_together
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
 
+# How closely the factors reproduce each month's total, as a share of it.
+_TOLERANCE = 1e-11
+
 
 def missing_month_estimates(months: DataFrame) -> DataFrame:
     """An estimate for each month without a row between a provider's first and last month with attendances.
@@ -41,92 +46,65 @@ def missing_month_estimates(months: DataFrame) -> DataFrame:
             "array_except(sequence(array_min(cells.month), array_max(cells.month)), reported) AS missing",
         )
     )
-    entries = [f"{month}, struct({factor!r}d, {group})" for month, (factor, group) in _fit(providers).items()]
-    fitted = F.expr(f"map({', '.join(entries)})").cast("map<int, struct<factor: double, linked_to: int>>")
-    gaps = (
-        providers.where("size(missing) > 0")
-        .withColumn("fitted", fitted)
-        .selectExpr(
-            "org_code",
-            "fitted",
-            "missing",
-            "total / aggregate(cells, 0d, (sum, cell) -> sum + fitted[cell.month].factor) AS factor",
-            "fitted[cells[0].month].linked_to AS linked_to",
-        )
-        .withColumn("month", F.explode("missing"))
+    links = providers.selectExpr("cells[0].month AS a", "explode(cells.month) AS b").distinct()
+    factors, chains = run_together(months.sparkSession, lambda: _fit(providers), lambda: smallest_connected(links))
+    # One row per month, so the calendar bounds its size.
+    fitted = F.broadcast(
+        factors.join(chains.toDF("month", "root"), "month", "left").withColumn("chain", F.coalesce("root", "month"))
+    )
+    with_gaps = providers.where("size(missing) > 0")
+    own = (
+        with_gaps.selectExpr("org_code", "total", "explode(cells.month) AS month")
+        .join(fitted, "month")
+        .groupBy("org_code")
+        .agg(F.expr("max(total) / sum(factor) AS own_factor"), F.max("chain").alias("own_chain"))
     )
-    estimate = F.expr("if(fitted[month].linked_to = linked_to, factor * fitted[month].factor, NULL)")
-    return gaps.select("org_code", month_start("month").alias("period_date"), estimate.alias("estimated_attendances"))
+    missing = with_gaps.selectExpr("org_code", "explode(missing) AS month")
+    gaps = missing.join(own, "org_code").join(fitted, "month", "left")
+    estimate = F.expr("if(chain = own_chain, own_factor * factor, NULL) AS estimated_attendances")
+    return gaps.select("org_code", month_start("month").alias("period_date"), estimate)
 
 
-def _fit(providers: DataFrame) -> dict[int, tuple[float, int]]:
-    """Each observed month's factor, and the earliest month that a chain of observations links it to."""
-    # At most one row for each two months of the calendar.
-    cohorts = (
-        providers.selectExpr("cells[0].month AS start", "total / size(cells) AS mean", "inline(cells)")
-        .groupBy("start", "month")
+def _fit(providers: DataFrame) -> DataFrame:
+    """The ``factor`` of each observed ``month``. Only the ratios within a chain of months have a meaning."""
+    totals = (
+        providers.selectExpr("total / size(cells) AS mean", "inline(cells)")
+        .groupBy("month")
         .agg(F.expr("sum(double(attendances)) AS observed"), F.sum("mean").alias("expected"))
-        .collect()
+        .toArrow()
+        .sort_by("month")
     )
-    linked_to = _link_months(cohorts)
-    calendar = np.array(sorted(linked_to), dtype=int)
-    places = np.searchsorted(calendar, [row.month for row in cohorts])
-    observed = np.bincount(places, [row.observed for row in cohorts])
-    log_factors = np.log(observed / np.bincount(places, [row.expected for row in cohorts]))
-
-    # Only ratios within a linked set of months matter, so the earliest of each keeps its first guess.
-    free = np.array([linked_to[month] != month for month in calendar.tolist()], dtype=bool)
-    if free.any():
+    calendar, observed, expected = (column.to_numpy() for column in totals.columns)
+    log_factors = np.log(observed / expected)
+    if len(calendar):
         # Providers that reported the same months enter the fit only through their summed total.
         patterns = materialize(providers.groupBy(F.col("cells.month").alias("months")).agg(*sums("total")))
 
         def evaluate(point: np.ndarray) -> Derivatives:
-            log_factors[free] = point
-            loss, expected, overlap = _expected_totals(patterns, calendar, np.exp(log_factors))
-            hessian = np.diag(expected) - overlap
-            return loss - observed @ log_factors, (expected - observed)[free], hessian[np.ix_(free, free)]
-
-        best = minimize(evaluate, log_factors[free])
-        if best is None:
-            raise ArithmeticError("The month factors did not converge.")
-        log_factors[free] = best
-    return {month: (factor, linked_to[month]) for month, factor in zip(calendar.tolist(), np.exp(log_factors).tolist())}
-
-
-def _link_months(cohorts: list[Row]) -> dict[int, int]:
-    parents = {row.month: row.month for row in cohorts}
-
-    def earliest(month: int) -> int:
-        while parents[month] != month:
-            month = parents[month]
-        return month
+            loss, shared_out = _share_out(patterns, calendar, np.exp(point))
+            return loss - observed @ point, shared_out - observed, np.maximum(shared_out, observed)
 
-    for row in cohorts:
-        earlier, later = sorted((earliest(row.start), earliest(row.month)))
-        parents[later] = earlier
-    return {month: earliest(month) for month in parents}
+        log_factors = minimize_many(evaluate, log_factors, _TOLERANCE)
+    return providers.sparkSession.createDataFrame(pa.table({"month": calendar, "factor": np.exp(log_factors)}))
 
 
-def _expected_totals(patterns: DataFrame, calendar: np.ndarray, factors: np.ndarray) -> Derivatives:
-    """Share each total out over its months by ``factors``: the Poisson loss term, month totals and their overlap."""
-    size = len(calendar)
+def _share_out(patterns: DataFrame, calendar: np.ndarray, factors: np.ndarray) -> tuple[float, np.ndarray]:
+    """Share each total out over its months by ``factors``: the Poisson loss term, and what each month gets."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = np.zeros(1 + size + size * size)
+        packed = np.zeros(1 + len(calendar))
         for batch in batches:
             months, totals = batch["months"], batch["total"].to_numpy()
             rows = np.repeat(np.arange(len(batch)), months.value_lengths().to_numpy())
             columns = np.searchsorted(calendar, months.flatten().to_numpy())
-            shares = np.zeros((len(batch), size))
-            shares[rows, columns] = factors[columns]
-            levels = shares.sum(axis=1)
-            shares /= levels[:, None]
-            packed += np.r_[totals @ np.log(levels), totals @ shares, ((shares.T * totals) @ shares).ravel()]
+            levels = np.bincount(rows, factors[columns])
+            packed[0] += totals @ np.log(levels)
+            packed[1:] += factors * np.bincount(columns, (totals / levels)[rows], len(calendar))
         yield pa.record_batch({"place": np.arange(len(packed)), "value": packed})
 
     merged = patterns.mapInArrow(partial_sums, "place bigint, value double").groupBy("place").sum("value")
     packed = merged.toArrow().sort_by("place")["sum(value)"].to_numpy()
-    return packed[0], packed[1 : 1 + size], packed[1 + size :].reshape(size, size)
+    return packed[0], packed[1:]
 
 
 def estimate_missing_months(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:

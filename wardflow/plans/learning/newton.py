@@ -1,38 +1,72 @@
-"""Newton's method for a convex loss with few parameters, where each evaluation is one Spark aggregation."""
+"""Minimising a convex loss, where each evaluation is one Spark aggregation."""
 
+from collections import deque
 from collections.abc import Callable
 
 import numpy as np
 
 Derivatives = tuple[float, np.ndarray, np.ndarray]
 
-_MAX_PASSES = 60
+_MAX_NEWTON_PASSES, _MAX_QUASI_NEWTON_PASSES = 200, 20_000
 _MAX_CONDITION = 1e12
 # Convergence is quadratic: after a step of this size, the error is about its square.
 _LAST_STEP = 1e-6
 # The loss is a floating-point sum, so a rise this small is noise.
 _LOSS_NOISE = 1e-10
+_REMEMBERED_STEPS = 50
 
 
-def minimize(evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray) -> np.ndarray | None:
-    """The parameters at which the loss is least; ``None`` if there is no single, finite minimum.
+def is_singular(products: np.ndarray) -> bool:
+    """Whether the columns with this matrix of summed ``products`` are linearly dependent, whatever their scales."""
+    scale = np.sqrt(np.diag(products))
+    return not (scale > 0).all() or np.linalg.cond(products / np.outer(scale, scale)) > _MAX_CONDITION
 
-    ``evaluate`` gives the loss, its gradient and its Hessian. A step that raises the loss is halved.
+
+def minimize(evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray) -> np.ndarray:
+    """Newton's method, for a few parameters. ``evaluate`` gives the loss, its gradient and its Hessian.
+
+    The loss must have a single, finite minimum. A step that raises it is halved.
     """
     point, step, best_loss = start, np.zeros_like(start), np.inf
-    for _ in range(_MAX_PASSES):
+    for _ in range(_MAX_NEWTON_PASSES):
         loss, gradient, hessian = evaluate(point + step)
-        if not loss <= best_loss + _LOSS_NOISE * abs(best_loss):
+        if not _is_no_worse(loss, best_loss):
             step = step / 2
             continue
         point, best_loss = point + step, loss
-        if not (np.diag(hessian) > 0).all():
-            return None
         scale = np.sqrt(np.diag(hessian))
-        balanced = hessian / np.outer(scale, scale)
-        if np.linalg.cond(balanced) > _MAX_CONDITION:
-            return None
-        step = -np.linalg.solve(balanced, gradient / scale) / scale
+        step = -np.linalg.solve(hessian / np.outer(scale, scale), gradient / scale) / scale
         if np.abs(step).max() < _LAST_STEP:
             return point + step
-    return None
+    raise ArithmeticError(f"The fit did not converge in {_MAX_NEWTON_PASSES} passes.")
+
+
+def minimize_many(evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray, tolerance: float) -> np.ndarray:
+    """L-BFGS, for parameters too many for a matrix. ``evaluate`` gives the loss, its gradient and a scale for each.
+
+    The scales bound the Hessian's diagonal from above. It ends when no gradient exceeds ``tolerance`` of its scale.
+    """
+    point, (loss, gradient, scales) = start, evaluate(start)
+    step, history = -gradient / scales, deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(_MAX_QUASI_NEWTON_PASSES):
+        if np.abs(gradient / scales).max() < tolerance:
+            return point
+        tried = evaluate(point + step)
+        if not _is_no_worse(tried[0], loss):
+            step = step / 2
+            continue
+        if step @ (tried[1] - gradient) > 0:
+            history.append((step, tried[1] - gradient))
+        point, (loss, gradient, scales) = point + step, tried
+        step, shares = -gradient, []
+        for moved, change in reversed(history):
+            shares.append(moved @ step / (moved @ change))
+            step = step - shares[-1] * change
+        step = step / scales
+        for (moved, change), share in zip(history, reversed(shares)):
+            step = step + (share - change @ step / (moved @ change)) * moved
+    raise ArithmeticError(f"The fit did not converge in {_MAX_QUASI_NEWTON_PASSES} passes.")
+
+
+def _is_no_worse(loss: float, best_loss: float) -> bool:
+    return loss <= best_loss + _LOSS_NOISE * abs(best_loss)

@@ -23,9 +23,9 @@ def restated_history(months: DataFrame, mergers: DataFrame) -> DataFrame:
 
     Figures are handed on by ``share``, one link of a chain at a time, and summed at each successor. So
     monthly totals are kept, and no provider is paired with all its remote successors. A successor
-    outlives the provider it absorbed, so every chain ends.
+    outlives the provider it absorbed, so every chain ends. A link that isn't ``confirmed`` moves nothing.
     """
-    links = mergers.where("successor_code IS NOT NULL").select("org_code", "successor_code", "share")
+    links = mergers.where("confirmed").select("org_code", "successor_code", "share")
 
     def handed_on(figures: DataFrame) -> DataFrame:
         return (
