@@ -7,8 +7,8 @@ from tests.support import a_return, add_rows, assert_same_rows, expected, month,
 from wardflow import Warehouse
 from wardflow.jobs import JOBS
 from wardflow.plans.dashboard import charts
-from wardflow.plans.dashboard.datasets import admissions_input
-from wardflow.plans.dashboard.filters import apply_filters, filter_value_lists
+from wardflow.plans.dashboard.datasets import admissions_input, apply_filters
+from wardflow.plans.dashboard.filters import filter_value_lists
 
 _WITH_STATES = ["filtered_time_charts", "filtered_flow_charts", "find_stale_filter_values"]
 _READERS = [name for name in JOBS if name.startswith(("chart_", "dataset_"))] + [
@@ -99,6 +99,13 @@ def test_one_setting_of_the_filters(spark, worked_example):
     assert passing(trusts=["FORMER NAME[A]"]) == []
 
 
+def test_each_chart_takes_the_filters(spark, worked_example):
+    for chart in (charts.chart_admissions_over_time, charts.chart_wait_percentages):
+        assert rows_of(chart(spark, worked_example, trusts=["CLOSED TRUST[CLOSED]"]), "period_date") == [(month(0),)]
+    assert charts.chart_attendance_flow(spark, worked_example, regions=["NORTH "], from_date=month(1)).count() == 12
+    assert charts.chart_admission_flow(spark, worked_example, until_date=month(1)).isEmpty()
+
+
 @pytest.mark.parametrize("job", _READERS)
 def test_stored_tables_give_the_same_answer(request, ahead, spark, built, odd_data, job):
     def answer(job: str):

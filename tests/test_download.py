@@ -2,14 +2,18 @@
 
 import io
 import logging
+import os
 from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
 
-from tests.support import a_capture, a_feed, a_return, add_rows, month, monthly_csv, rows_of, year_link
+from tests.support import a_capture, a_feed, a_file, a_return, add_rows, instant, month, monthly_csv, rows_of, year_link
 from wardflow.plans.acquire.coverage import COVERAGE, UNREADABLE_FILES
 from wardflow.plans.acquire.download import DOWNLOAD_COUNTS, IDLE_FEEDS, download, download_new_files
+from wardflow.plans.ingest.load import report_file_loads
+from wardflow.plans.model.refresh import update_warehouse_from_sites
+from wardflow.plans.model.staging import STAGED
 from wardflow.sources.http_client import NO_ANSWER, HttpClient
 from wardflow.sources.sites import LiveSites
 from wardflow.sources.tables import read_table
@@ -26,7 +30,8 @@ def _site(data_dir, feeds: list[dict], files: dict[str, str | None]) -> str:
     for feed in feeds:
         own = {"feed_id": feed["feed_id"]}
         pages += [a_capture(SITE, INDEX, **own), a_capture(SITE + year_link(2020), links, **own)]
-        answers += [a_capture(SITE + n, text, http_status=200 if text else 404, **own) for n, text in files.items()]
+        for name, text in files.items():
+            answers.append(a_capture(SITE + name, text, http_status=404 if text is None else 200, **own))
     return add_rows(data_dir, feeds=feeds, site_pages=pages, site_files=answers, landed_files=[])
 
 
@@ -68,16 +73,58 @@ def test_files_land_unchanged_are_audited_and_are_not_fetched_again(spark, tmp_p
 
 
 def test_arguments_override_the_feeds_and_names_stay_inside_the_root(spark, tmp_path, warehouse):
-    too_long = "x" * 300 + ".csv"
     feeds = [a_feed(1, folder="../outside"), a_feed(2, from_year=2020)]
-    data_dir, landing = _site(tmp_path / "data", feeds, {"april.csv": APRIL, too_long: APRIL}), tmp_path / "landing"
+    data_dir, landing = _site(tmp_path / "data", feeds, {"april.csv": APRIL}), tmp_path / "landing"
     outcomes = download_new_files(
         spark, data_dir, warehouse, from_year=2020, folder="../outside", landing_root=str(landing)
     )
-    assert rows_of(outcomes, "feed_id", "outcome") == [(1, "downloaded"), (1, "failed")]
+    assert rows_of(outcomes, "feed_id", "outcome") == [(1, "downloaded")]
     assert list(_contents(landing)) == ["%2E.%2Foutside/april.csv"]
 
 
+def test_files_with_awkward_names_land_once_and_load(spark, tmp_path, warehouse):
+    names = ["_a.csv", ".a.csv", "a:b.csv", "x" * 300 + ".csv"]
+    files = {name: monthly_csv(a_return("A", period)) for period, name in enumerate(names)} | {"empty.csv": ""}
+    feed = a_feed(1, folder="_feed", from_year=2020)
+    data_dir, landing = _site(tmp_path / "data", [feed], files), tmp_path / "landing"
+    first = download_new_files(spark, data_dir, warehouse, landing_root=str(landing))
+    assert rows_of(first, "file_name", "outcome") == [(name, "downloaded") for name in sorted(files)]
+    loads = report_file_loads(spark, None, csv_folder=str(landing / "_feed"))
+    assert dict(rows_of(loads, "file_name", "loaded")) == dict.fromkeys(names, 1) | {"empty.csv": 0}
+
+    def restart(target: str) -> None:
+        tables = warehouse.for_target(target)
+        assert download_new_files(spark, data_dir, tables, landing_root=str(landing)).isEmpty()
+        assert tables.read(COVERAGE).where("status = 'ok'").count() == len(names)
+
+    restart("prod")
+    # The month of a file that was emptied behind the index's back would be lost if its body were read again.
+    known = landing / "_feed" / "_a.csv"
+    landed_at = known.stat().st_mtime_ns
+    known.write_text("")
+    os.utime(known, ns=(landed_at, landed_at))
+    restart("dev")
+
+
+def test_the_monthly_update_loads_old_and_new_files_once(spark, tmp_path, warehouse):
+    files = {
+        "april.csv": APRIL,
+        "may.csv": monthly_csv(a_return("WAKES", 1, admissions=3), a_return("IDLE", 1, attendances=0)),
+        "april again.csv": monthly_csv(a_return("IDLE", 0, attendances=0)),
+        "june.CSV": monthly_csv(a_return("A", 2)),
+        "gone.csv": None,
+    }
+    _site(tmp_path / "data", [a_feed(1, from_year=2020)], files)
+    landed = a_file(monthly_csv(a_return("WAKES", 0, attendances=0, admissions=7)), "april.csv")
+    data_dir = add_rows(tmp_path / "data", landed_files=[landed])
+    for new in (1, 0):
+        assert rows_of(update_warehouse_from_sites(spark, data_dir, warehouse)) == [
+            (1, month(0), 2, new, 2, new, 1, 7),
+            (1, month(1), 1, new, 2, 2 * new, 1, 3),
+        ]
+    assert set(rows_of(warehouse.read(STAGED), "landed_at")) == {(landed["landed_at"],), (instant("2026-01-01"),)}
+
+
 def test_a_live_download_keeps_bytes_that_are_not_utf8(spark, tmp_path, warehouse):
     body = monthly_csv(a_return("É", 12)).encode("latin-1")
     answers = {

@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.support import a_return, csv_of, month, monthly_csv, rows_of
+from tests.support import a_feed, a_file, a_return, add_rows, csv_of, month, monthly_csv, rows_of
 from wardflow.errors import MissingInput
-from wardflow.plans.ingest.inference import load_domain
+from wardflow.plans.ingest.domains import DOMAIN_LOADS, DOMAIN_QUARANTINE, load_domain, load_domain_tables, read_domain
 from wardflow.plans.ingest.load import RAW, REJECTED_RECORDS, load_files, load_raw_table
 from wardflow.plans.model.staging import UNREADABLE_PERIODS, clean, stage_returns
 from wardflow.schema import LEGACY_HEADERS, TEXT_HEADERS
@@ -16,7 +16,7 @@ def csv_folder(tmp_path) -> str:
     folder = tmp_path / "raw data" / "ae-data"
     folder.mkdir(parents=True)
     texts = {
-        "legacy.csv": csv_of([*TEXT_HEADERS, *LEGACY_HEADERS], a_return("A", 0, legacy_ae_attendances_type_1=7)),
+        "_legacy.csv": csv_of([*TEXT_HEADERS, *LEGACY_HEADERS], a_return("A", 0, legacy_ae_attendances_type_1=7)),
         "current.csv": "\ufeff" + monthly_csv(a_return("A", 1, 8, org_name='X, "Y"'), a_return("Total ", "TOTAL")),
         "moved.csv": "ORG CODE,Extra,period,A&E attendances Type 1\r\n\r\nA,x,soon,9\r\nA,x,X-JUNE-2020,n/a\r\nnote",
         "current.csv.bak": monthly_csv(a_return("A", 1)),
@@ -42,13 +42,12 @@ def test_rejected_records_are_quarantined_with_their_place(spark, warehouse, csv
     ]
 
 
-def test_a_folder_without_readable_files_leaves_the_raw_table(spark, warehouse, csv_folder, tmp_path, caplog):
+def test_a_folder_without_readable_files_leaves_the_raw_table(spark, warehouse, csv_folder, tmp_path):
     load_raw_table(spark, None, warehouse, csv_folder=csv_folder)
     (tmp_path / "other").mkdir()
-    (tmp_path / "other" / "_hidden.csv").write_text(monthly_csv(a_return("A", 0)))
+    (tmp_path / "other" / "notes.txt").write_text(monthly_csv(a_return("A", 0)))
     with pytest.raises(MissingInput):
         load_raw_table(spark, None, warehouse, csv_folder=str(tmp_path / "other"))
-    assert "_hidden.csv" in caplog.text
     assert warehouse.read(RAW).count() == 4
 
 
@@ -63,10 +62,10 @@ def test_an_undeclared_domain_loads_with_inferred_columns(spark, warehouse, tmp_
     (folder / "a.csv").write_text("Ward,Beds,Occupied.%\nEast,10,80\nSource: a footnote\n")
     (folder / "b.csv").write_text("occupied.%,WARD,`Note`\n92.5,7,\n")
     load_domain(spark, None, warehouse, csv_folder=str(folder))
-    table = warehouse.read("bed_stock")
+    table = read_domain(warehouse, "bed stock")
     assert table.dtypes == [("`note`", "string"), ("beds", "bigint"), ("occupied.%", "double"), ("ward", "string")]
     assert rows_of(table) == [(None, None, 92.5, "7"), (None, 10, 80.0, "East")]
-    assert rows_of(warehouse.read("bed_stock_quarantine")) == [("a.csv", 3, "Source: a footnote")]
+    assert rows_of(warehouse.read(DOMAIN_QUARANTINE)) == [("bed stock", "a.csv", 3, "Source: a footnote")]
 
 
 def test_a_feeds_folder_loads_without_the_other_feeds_files(spark, warehouse, odd_data):
@@ -75,3 +74,22 @@ def test_a_feeds_folder_loads_without_the_other_feeds_files(spark, warehouse, od
         ("FIRST", 1.5),
         ("P6", None),
     ]
+
+
+def test_no_folder_name_disturbs_staging_or_another_domain(spark, warehouse, csv_folder, tmp_path):
+    load_raw_table(spark, None, warehouse, csv_folder=csv_folder)
+    texts = {"ae_data": "x\n1", "dim_org": "x,b,a\n0.1,,2", "a-b": "x\nn/a", "a_b": "x\n4\n5,6", "empty": ""}
+    feeds = [a_feed(feed_id, folder=folder) for feed_id, folder in enumerate(texts)]
+    files = [a_file(text, feed_id=feed_id) for feed_id, text in enumerate([*texts.values(), "x\nunregistered"])]
+    loaded = load_domain_tables(spark, add_rows(tmp_path / "data", feeds=feeds, landed_files=files), warehouse)
+    assert rows_of(loaded, "folder", "line_no", "bigint_values", "double_values", "string_values") == [
+        ("a-b", 2, [], [], ["n/a"]),
+        ("a_b", 2, [4], [], []),
+        ("ae_data", 2, [1], [], []),
+        ("dim_org", 2, [2], [0.1], [None]),
+    ]
+    assert {("a_b", 1, 1), ("empty", 0, 0)} < set(rows_of(warehouse.read(DOMAIN_LOADS)))
+
+    assert load_domain(spark, None, warehouse, folder="a-b", csv_folder=csv_folder).count() == 5
+    assert rows_of(load_domain(spark, None, warehouse, folder="a_b")) == [(4,)]
+    assert stage_returns(spark, None, warehouse).count() == 2 and not warehouse.exists("dim_org")

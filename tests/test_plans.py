@@ -3,11 +3,13 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import WITHOUT_BROADCASTS, a_return, add_rows, executed_plan, rows_of, settings
 from wardflow.operators.joins import lookup
-from wardflow.plans.dashboard.datasets import ATTENDANCE_FLOW, latest_flow_sums
+from wardflow.plans.dashboard.datasets import ADMISSION_FLOW, ATTENDANCE_FLOW, BALANCED_ADMISSION_FLOW, latest_flow_sums
+from wardflow.plans.dashboard.tested import publish_tested_dashboard
 from wardflow.plans.model.file_rows import clean_records
 from wardflow.plans.model.monthly import provider_months
 from wardflow.plans.model.refresh import build_marts
@@ -60,11 +62,17 @@ def test_spark_can_split_a_hot_key_in_a_lookup_of_its_own_aggregate(spark):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
-def test_flows_read_only_the_latest_month(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("publish", [build_marts, publish_tested_dashboard])
+def test_every_scan_of_a_fact_by_a_flow_is_pruned_by_month(spark, tmp_path, warehouse, publish):
+    publish(spark, add_rows(tmp_path / "data", ae_returns=[a_return("A", 0), a_return("A", 12)]), warehouse)
+    for flow in (ATTENDANCE_FLOW, ADMISSION_FLOW, BALANCED_ADMISSION_FLOW):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+            scans = re.findall(r"FileScan.*fact_ae_.*", executed_plan(warehouse.read(flow)))
+        assert scans and all(re.search(r"PartitionFilters: \[[^]]*(Subquery|2021-04-01)", scan) for scan in scans)
+
+
+def test_flows_from_the_raw_table_read_only_the_latest_year(spark, tmp_path):
     data_dir = add_rows(tmp_path / "data", ae_returns=[a_return("A", 0), a_return("A", 12)])
-    build_marts(spark, data_dir, warehouse)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
-        from_marts = executed_plan(warehouse.read(ATTENDANCE_FLOW))
-        from_raw = executed_plan(latest_flow_sums(clean(read_table(spark, data_dir, "ae_returns"))))
-    assert re.search(r"PartitionFilters: \[[^]]*period_date#\d+ = (Reused)?Subquery", from_marts)
-    assert "StringContains(period_label,-2021)" in from_raw
+        plan = executed_plan(latest_flow_sums(clean(read_table(spark, data_dir, "ae_returns"))))
+    assert "StringContains(period_label,-2021)" in plan

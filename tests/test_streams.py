@@ -1,10 +1,11 @@
 """What streams show between batches. That they end up right, also after a stop, is tested with the restarts."""
 
 import os
+from pathlib import Path
 
 from tests.support import a_return, add_rows, month, monthly_csv, rows_of
-from wardflow.streaming import runner
-from wardflow.streaming.live_marts import LIVE_DIM_ORG, stream_dim_org, stream_fact_admissions
+from wardflow.streaming import live_marts, runner
+from wardflow.streaming.live_marts import HELD_ADMISSIONS, PROVIDER_CHANGES, stream_dim_org, stream_fact_admissions
 from wardflow.streaming.loading import LIVE_QUARANTINE, stream_load_files
 from wardflow.streaming.totals import stream_revised_totals
 
@@ -17,6 +18,7 @@ def test_history_is_held_back_until_a_provider_shows_attendances(spark, tmp_path
     idle = a_return("A", 0, attendances=0)
     assert after(idle, idle) == []
     assert after(a_return("A", 1), idle) == [(month(0),), (month(1),)]
+    assert warehouse.read(HELD_ADMISSIONS).isEmpty()
 
 
 def test_a_revision_withdraws_its_figures_from_the_former_region(spark, tmp_path, warehouse):
@@ -35,8 +37,9 @@ def test_a_folder_may_get_new_layouts_and_files_with_old_dates(spark, tmp_path,
     (folder / "may.csv").write_text(monthly_csv(a_return("A", 1, attendances=5)))
     stream_load_files(spark, None, warehouse, csv_folder=str(folder))
 
-    (folder / "april.csv").write_text("Org Code,Period,Number of A&E attendances Type 1\nA,X-APRIL-2020,7\nA,soon,1\n")
-    os.utime(folder / "april.csv", (1e9, 1e9))
+    legacy = "Org Code,Period,Number of A&E attendances Type 1\nA,X-APRIL-2020,7\nA,soon,1\n"
+    (folder / "_april:1.csv").write_text(legacy)
+    os.utime(folder / "_april:1.csv", (1e9, 1e9))
     for _ in range(2):
         summary = stream_load_files(spark, None, warehouse, csv_folder=str(folder))
         assert rows_of(summary, "period_date", "files", "attendances") == [(month(0), 1, 7), (month(1), 1, 5)]
@@ -45,9 +48,23 @@ def test_a_folder_may_get_new_layouts_and_files_with_old_dates(spark, tmp_path,
 
 def test_a_long_run_clears_away_the_versions_it_replaced(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr(runner, "RETAINED_BATCHES", 1)
+    monkeypatch.setattr(live_marts, "FOLD_EVERY", 1)
     monkeypatch.setattr("wardflow.sources.tables.STREAM_OPTIONS", {"maxFilesPerTrigger": 1})
     for period in range(4):
         data_dir = add_rows(tmp_path / "data", ae_returns=[a_return(f"P{period}", period)])
     dimension = stream_dim_org(spark, data_dir, warehouse)
     assert rows_of(dimension, "current_parent_org") == [("NORTH ",), *[("No current assignment",)] * 3]
-    assert len(warehouse.unused_folders(LIVE_DIM_ORG)) == 1
+    assert len(warehouse.unused_folders(PROVIDER_CHANGES)) == 1
+
+
+def test_a_batch_leaves_no_scratch_folder_and_stores_only_its_own_providers(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("wardflow.sources.tables.STREAM_OPTIONS", {"maxFilesPerTrigger": 1})
+    for period in range(3):
+        data_dir = add_rows(tmp_path / "data", ae_returns=[a_return(f"P{period}", period)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert stream_fact_admissions(spark, data_dir, warehouse).count() == 3
+    assert stream_dim_org(spark, data_dir, warehouse).count() == 3
+    assert set(shared.iterdir()) == before
+    for table in (PROVIDER_CHANGES, live_marts.ACTIVE_PROVIDERS):
+        assert spark.read.parquet(f"{warehouse.folder}/{table}").count() == 3

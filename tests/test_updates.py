@@ -14,7 +14,7 @@ from tests.support import (
 )
 from wardflow.plans.model.feed_marts import BLOCKED_FEEDS, build_tested_marts, per_feed
 from wardflow.plans.model.incremental import refresh_marts_incrementally
-from wardflow.plans.model.marts import DIM_ORG, FACT_ADMISSIONS, build_dim_org, build_fact_admissions
+from wardflow.plans.model.marts import DIM_ORG, FACT_ADMISSIONS, LATEST_MONTH, build_dim_org, build_fact_admissions
 from wardflow.plans.model.refresh import build_marts
 from wardflow.plans.model.revisions import (
     CURRENT_RELEASES,
@@ -59,11 +59,28 @@ def test_a_backdated_row_that_a_full_build_took_in_survives_the_next_increment(s
     assert_marts_match(warehouse, data_dir)
 
 
+def test_no_row_is_lost_however_late_it_arrives_and_none_outlives_its_input(spark, tmp_path, warehouse):
+    first = a_return("A", 0, landed="2026-02-01")
+    rest_of_release, backdated = a_return("B", 0, landed="2026-02-01"), a_return("C", 1, landed="2026-01-20")
+    for arrivals in ([first], [rest_of_release, backdated, first], []):
+        data_dir = add_rows(tmp_path / "data", ae_returns=arrivals)
+        changes = refresh_marts_incrementally(spark, data_dir, warehouse)
+        assert_marts_match(warehouse, data_dir)
+    assert rows_of(changes, "org_code", "rows_before", "rows_after") == [("A", 1, 2), ("B", 0, 1), ("C", 0, 1)]
+    assert rows_of(warehouse.read(LATEST_MONTH)) == [(month(1),)]
+
+    substitute = a_return("D", 0, landed="2026-02-01")
+    swapped = add_rows(tmp_path / "swapped", ae_returns=[first, first, backdated, substitute])
+    refresh_marts_incrementally(spark, swapped, warehouse)
+    assert_marts_match(warehouse, swapped)
+
+
 def test_a_blocked_feed_keeps_its_earlier_marts(spark, tmp_path, warehouse):
     data_dir = add_rows(tmp_path / "data", ae_returns=[a_return("A", 0), a_return("B", 0, feed_id=2)])
     build_tested_marts(spark, data_dir, warehouse, select="staging")
     assert not warehouse.exists(per_feed(DIM_ORG))
     build_tested_marts(spark, data_dir, warehouse, select="marts")
+    earlier_files = set(warehouse.read(per_feed(FACT_ADMISSIONS) + "_0").inputFiles())
 
     add_rows(tmp_path / "data", ae_returns=[a_return("A", 1), *[a_return("B", 1, feed_id=2)] * 2])
     summary = build_tested_marts(spark, data_dir, warehouse)
@@ -71,6 +88,8 @@ def test_a_blocked_feed_keeps_its_earlier_marts(spark, tmp_path, warehouse):
     assert rows_of(warehouse.read(BLOCKED_FEEDS), "feed_id", "test_name") == [(2, "unique_period_org")]
     fact = warehouse.read(per_feed(FACT_ADMISSIONS))
     assert rows_of(fact, "org_code", "period_date") == [("A", month(0)), ("A", month(1)), ("B", month(0))]
+    assert earlier_files < set(fact.inputFiles())
+    assert rows_of(warehouse.read(per_feed(FACT_ADMISSIONS) + "_1"), "feed_id") == [(1,), (1,)]
 
 
 def test_merging_again_changes_nothing_and_an_older_file_never_wins(spark, tmp_path, warehouse):
@@ -88,6 +107,10 @@ def test_merging_again_changes_nothing_and_an_older_file_never_wins(spark, tmp_p
     merged = upsert_landed_files(spark, add_rows(tmp_path / "late", landed_files=landing("2026-02-01", 2)), warehouse)
     assert rows_of(merged, *columns) == [(month(0), "stale", 3), (month(1), "stale", 3)]
 
+    other = add_rows(tmp_path / "other", landed_files=[a_file(monthly_csv(a_return("B", 1)))])
+    merged = upsert_landed_files(spark, other, warehouse)
+    assert rows_of(merged, "org_code", "action") == [("A", "untouched"), ("A", "untouched"), ("B", "inserted")]
+
 
 def test_releases_replace_their_own_month_in_any_order(spark, tmp_path, warehouse):
     first = [a_return("A", 0), a_return("WITHDRAWN", 0), a_return("A", 1, release_id=2)]

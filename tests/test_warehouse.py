@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from wardflow import Warehouse
+from wardflow.plans.model.maintenance import maintain_warehouse
+from wardflow.session import run_together
 from wardflow.sources.manifest import Batch
-from wardflow.sources.scratch import materialize, materialized_briefly
+from wardflow.sources.scratch import materialize, scratch_scope
 
 APRIL, MAY = date(2020, 4, 1), date(2020, 5, 1)
 
@@ -110,7 +112,17 @@ def test_only_own_superseded_folders_are_released(spark, warehouse):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in name for name in materialize(spark.range(3)).inputFiles())
-    with materialized_briefly(spark.range(3), spark) as rows:
+    with scratch_scope():
+        [rows] = run_together(spark, lambda: materialize(spark.range(3)))
         folder = Path(urlparse(rows.inputFiles()[0]).path).parent
         assert folder.parent == Path(shared)
     assert not folder.exists()
+
+
+def test_maintenance_compacts_and_lists_what_no_retained_version_needs(spark, warehouse):
+    for size in (1, 2):
+        warehouse.replace("numbers", spark.range(size))
+    warehouse.append("numbers", spark.range(3))
+    [(table, expired)] = rows_of(maintain_warehouse(spark, None, warehouse, retained_versions=2))
+    assert (table, spark.read.parquet(expired).count()) == ("numbers", 1)
+    assert not warehouse.is_fragmented("numbers") and warehouse.read("numbers").count() == 5

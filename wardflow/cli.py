@@ -4,10 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from wardflow.errors import DataTestFailure, MissingInput
 from wardflow.jobs import JOBS
+from wardflow.plans.dashboard.serving import CHARTS
 from wardflow.plans.model.feed_marts import SELECTIONS, require_unblocked
 from wardflow.plans.quality.data_tests import require_passing
 from wardflow.reporting import log
@@ -32,12 +33,22 @@ _OPTIONS = {
     "select": {"choices": SELECTIONS, "help": "what to build (default: both)"},
     "cutoff": {"type": _instant, "help": "a first build takes the rows landed before this instant; UTC by default"},
     "states_dir": {"help": "the folder that holds dashboard_states (default: the data folder)"},
+    "chart": {"choices": CHARTS, "help": "only this chart (default: all four)"},
+    "regions": {"nargs": "*", "help": "only providers now in these regions"},
+    "trusts": {"nargs": "*", "help": "only providers with these labels, like 'NAME[CODE]'"},
+    "from_date": {"type": date.fromisoformat, "help": "only months that start on or after this day"},
+    "until_date": {"type": date.fromisoformat, "help": "only months that start before this day"},
+    "retained_versions": {"type": int, "help": "how many versions of each table must stay readable (default: 5)"},
     "stored_model": {"action": "store_true", "help": "use the warehouse's model instead of fitting one"},
     "every": {"help": "keep running, looking for input at this interval, such as '5 minutes'"},
 }
 
 # The checks of a job's result that decide its exit status.
-_VERDICTS = {"run_staging_tests": require_passing, "build_tested_marts": require_unblocked}
+_VERDICTS = {
+    "run_staging_tests": require_passing,
+    "build_tested_marts": require_unblocked,
+    "publish_tested_dashboard": require_unblocked,
+}
 
 
 def _parser() -> argparse.ArgumentParser:

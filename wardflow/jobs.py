@@ -2,8 +2,8 @@
 
 from wardflow.plans.acquire import coverage, download, file_checks, links, reachability
 from wardflow.plans.analysis import breakdowns, rankings, reporting_history, sketches, trends
-from wardflow.plans.dashboard import charts, datasets, filters, saved_states
-from wardflow.plans.ingest import drift, inference, load
+from wardflow.plans.dashboard import charts, datasets, filters, saved_states, serving, tested
+from wardflow.plans.ingest import domains, drift, inference, load
 from wardflow.plans.learning import (
     breach_model,
     forecast,
@@ -13,7 +13,17 @@ from wardflow.plans.learning import (
     peer_groups,
     restatement,
 )
-from wardflow.plans.model import feed_marts, incremental, marts, monthly, refresh, revisions, staging, targets
+from wardflow.plans.model import (
+    feed_marts,
+    incremental,
+    maintenance,
+    marts,
+    monthly,
+    refresh,
+    revisions,
+    staging,
+    targets,
+)
 from wardflow.plans.quality import data_tests, freshness, measure_checks, reconciliation, series_checks
 from wardflow.streaming import live_marts, loading, monitoring, totals
 
@@ -32,13 +42,16 @@ _JOBS = (
     inference.infer_raw_schema,
     load.report_file_loads,
     drift.detect_header_drift,
-    inference.load_domain,
+    domains.load_domain_tables,
+    domains.load_domain,
     staging.stage_returns,
     marts.build_dim_org,
     marts.build_fact_admissions,
     marts.build_fact_attendances,
     feed_marts.build_tested_marts,
     refresh.refresh_warehouse_from_files,
+    refresh.update_warehouse_from_sites,
+    maintenance.maintain_warehouse,
     monthly.keep_newest_returns,
     monthly.build_provider_months,
     revisions.upsert_landed_files,
@@ -71,6 +84,8 @@ _JOBS = (
     charts.chart_attendance_pivot,
     charts.chart_region_series,
     saved_states.find_stale_filter_values,
+    tested.publish_tested_dashboard,
+    serving.query_stored_dashboard,
     reporting_history.admissions_vintages,
     reporting_history.summarize_revisions,
     breakdowns.four_hour_cube,

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
+from wardflow.operators.partitioning import spread
 from wardflow.operators.versions import newest
-from wardflow.plans.acquire.coverage import audit, month_of_file, with_file_month
-from wardflow.plans.acquire.links import csv_links, newest_answers, page_links, selected_years
+from wardflow.plans.acquire.coverage import audit, month_of_file
+from wardflow.plans.acquire.file_index import FILE_INDEX, INDEX_COLUMNS, file_months, index_files
+from wardflow.plans.acquire.links import csv_links, page_links, selected_years
 from wardflow.reporting import report
 from wardflow.session import run_together
-from wardflow.sources.landing import directory_of, land_files, list_landed
+from wardflow.sources.landing import directory_of, land_files, list_landed, read_listed
 from wardflow.sources.scratch import materialize
 from wardflow.sources.sites import LiveSites, RecordedSites, Sites
 from wardflow.sources.tables import SCHEMAS, read_table
@@ -53,8 +55,8 @@ def new_files(years: DataFrame, sites: Sites, landed: DataFrame) -> DataFrame:
 def land(wanted: DataFrame, sites: Sites, directories: DataFrame, landing_root: str) -> DataFrame:
     """Write the wanted files that were answered into their feeds' folders, and describe the outcome of each."""
     captures = sites.files(wanted.selectExpr("feed_id", "csv_url AS url"))
-    bodies = newest_answers(captures, "csv_text").selectExpr(
-        "feed_id", "url AS csv_url", "coalesce(csv_text, '') AS csv_text"
+    bodies = captures.where("http_status = 200").selectExpr(
+        "feed_id", "url AS csv_url", "fetched_at", "coalesce(csv_text, '') AS csv_text"
     )
     files = lookup(wanted, directories, ["feed_id"]).join(bodies, ["feed_id", "csv_url"], "left")
     described = files.withColumns(
@@ -68,10 +70,12 @@ def land(wanted: DataFrame, sites: Sites, directories: DataFrame, landing_root:
         *_FILE_KEY,
         "fiscal_year",
         "csv_url",
-        "if(landed, 'downloaded', 'failed') AS outcome",
-        "if(landed, size_bytes, NULL) AS size_bytes",
-        "if(landed, sha256, NULL) AS sha256",
+        "if(landed_at IS NULL, 'failed', 'downloaded') AS outcome",
+        "size_bytes",
+        "sha256",
         "period_date",
+        "landed_at",
+        "fetched_at",
     )
 
 
@@ -93,17 +97,16 @@ def download(
     the warehouse) or is among the ``listed`` files. So a stopped run resumes where it was.
     """
     spark = warehouse.spark
-    landing_root = landing_root or f"{warehouse.root}/landing"
-    directories = feeds.select("feed_id", directory_of("folder").alias("directory"))
+    directories, landing_root = _directories(feeds), _root(warehouse, landing_root)
     years, landed = run_together(
         spark,
         lambda: materialize(selected_years(feeds, sites)),
-        lambda: materialize(_landed_months(directories, landing_root, listed)),
+        lambda: index_files(directories, landing_root, listed, warehouse),
     )
     wanted = materialize(new_files(years, sites, landed))
     downloads = warehouse.store(DOWNLOADS, land(wanted, sites, directories, landing_root))
 
-    arrived = downloads.where("outcome = 'downloaded'").select(*landed.columns)
+    landed = landed.unionByName(downloads.where("outcome = 'downloaded'").select(INDEX_COLUMNS))
     summary = "Feed {feed_id}, fiscal year {fiscal_year}: {new_files} new files, {failed_files} failed."
     idle = feeds.select("feed_id", "index_url").join(years, "feed_id", "left_anti")
     no_years = "Feed {feed_id} has no years to fetch: {index_url} gave no year links, or the range is empty."
@@ -111,19 +114,27 @@ def download(
         spark,
         lambda: report(warehouse, IDLE_FEEDS, idle, no_years),
         lambda: report(warehouse, DOWNLOAD_COUNTS, download_counts(years, downloads), summary, logging.INFO),
-        lambda: audit(years, landed.unionByName(arrived), warehouse),
+        lambda: audit(years, file_months(landed), warehouse),
+        lambda: warehouse.replace(FILE_INDEX, landed),
     )
-    return downloads.drop("period_date")
+    return downloads.drop("period_date", "landed_at", "fetched_at")
 
 
-def _landed_months(directories: DataFrame, landing_root: str, listed: DataFrame | None) -> DataFrame:
-    """Name and month of every CSV file of the feeds that lies in a landing folder or is listed as landed."""
-    on_disk = with_file_month(list_landed(directories.sparkSession, landing_root)).drop("csv_text")
-    files = lookup(on_disk, directories, ["directory"])
-    if listed is not None:
-        in_table = with_file_month(listed).select(*_FILE_KEY, "period_date")
-        files = files.unionByName(lookup(in_table, directories, ["feed_id"]))
-    return files.groupBy(*_FILE_KEY).agg(F.max("period_date").alias("period_date"))
+def landed_files(feeds: DataFrame, warehouse: Warehouse, landing_root: str | None, listed: DataFrame) -> DataFrame:
+    """After a ``download``, the ``listed`` files and those that lie in the feeds' folders besides, each name once."""
+    landing_root = _root(warehouse, landing_root)
+    unlisted = list_landed(_directories(feeds), landing_root).join(listed.select(_FILE_KEY), _FILE_KEY, "left_anti")
+    indexed = unlisted.join(warehouse.read(FILE_INDEX), [*_FILE_KEY, "landed_at"], "left")
+    files, _ = read_listed(indexed.withColumn("landed_at", F.coalesce("fetched_at", "landed_at")), landing_root)
+    return spread(listed).unionByName(files.select(listed.columns))
+
+
+def _directories(feeds: DataFrame) -> DataFrame:
+    return feeds.select("feed_id", directory_of("folder").alias("directory"))
+
+
+def _root(warehouse: Warehouse, landing_root: str | None) -> str:
+    return landing_root or f"{warehouse.root}/landing"
 
 
 def download_new_files(

@@ -1,4 +1,7 @@
-"""The dashboard's charts, unfiltered. To filter one, pass its dataset through ``filters.apply_filters`` first."""
+"""The dashboard's charts, each as a table of its own shape. ``serving`` answers all four at once, with legends."""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +9,9 @@ from pyspark.sql import functions as F
 from wardflow.functions.measures import percent, sums
 from wardflow.operators.joins import LookupTable, lookup
 from wardflow.operators.ordering import number_rows
-from wardflow.plans.dashboard.datasets import active_provider_labels, admissions_input, flow_sums_input
+from wardflow.plans.dashboard.datasets import active_provider_labels, admissions_input, apply_filters, flow_sums_input
 from wardflow.plans.dashboard.flows import ATTENDANCE_EDGES, BALANCED_EDGES, PUBLISHED_EDGES, Edges, provider_edges
-from wardflow.plans.model.marts import FACT_ADMISSIONS, fact_admissions
+from wardflow.plans.model.marts import fact_admissions
 from wardflow.plans.model.staging import cleaned_input, dated, of_active_providers, provider_activity
 from wardflow.schema import ATTENDANCE_KINDS, DEPARTMENT_TYPES
 from wardflow.sources.scratch import materialize
@@ -36,15 +39,15 @@ def wait_percentages() -> list[Column]:
 
 def admissions_over_time(admissions: DataFrame) -> DataFrame:
     """Monthly admissions and waits. The chart keeps the months with the most admissions."""
-    return _top_months(_monthly_sums(admissions), "admissions")
+    return _top_months(monthly_sums(admissions), "admissions")
 
 
 def wait_percentages_over_time(admissions: DataFrame) -> DataFrame:
     """The monthly percentage of admissions in each wait band."""
-    return _top_months(_monthly_sums(admissions).select("period_date", *wait_percentages()), "pct_4_12hrs")
+    return _top_months(monthly_sums(admissions).select("period_date", *wait_percentages()), "pct_4_12hrs")
 
 
-def _monthly_sums(admissions: DataFrame) -> DataFrame:
+def monthly_sums(admissions: DataFrame) -> DataFrame:
     return admission_series(admissions).groupBy("period_date").agg(*sums(*ADMISSION_SERIES))
 
 
@@ -80,47 +83,84 @@ def admissions_by_series(admissions: DataFrame, series: str = "current_parent_or
     )
 
 
-def _admissions_fact(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:
-    """An unfiltered time chart needs no labels, so it is spared the dimension."""
-    if data_dir is None and warehouse is not None:
-        return warehouse.read(FACT_ADMISSIONS)
+def _admissions(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None, labelled: bool) -> DataFrame:
+    """Only a filter by region or trust needs labels. Without one, the raw table is spared the dimension."""
+    if labelled or data_dir is None:
+        return admissions_input(spark, data_dir, warehouse)
     cleaned = cleaned_input(spark, data_dir, warehouse)
     return fact_admissions(of_active_providers(cleaned, provider_activity(cleaned)))
 
 
 def chart_admissions_over_time(
-    spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    warehouse: Warehouse | None = None,
+    *,
+    regions: Sequence[str] = (),
+    trusts: Sequence[str] = (),
+    from_date: date | None = None,
+    until_date: date | None = None,
 ) -> DataFrame:
-    """Answer the unfiltered admissions chart.
+    """Answer the admissions chart, for all providers and months or those that the filters pass.
 
     Gives one row per month: emergency admissions, and those who waited 4 to 12 and over 12 hours for a bed.
     """
-    return admissions_over_time(_admissions_fact(spark, data_dir, warehouse))
-
-
-def chart_wait_percentages(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Answer the unfiltered chart of waits as percentages of admissions.
+    admissions = _admissions(spark, data_dir, warehouse, labelled=bool(regions or trusts))
+    return admissions_over_time(apply_filters(admissions, regions, trusts, from_date, until_date))
+
+
+def chart_wait_percentages(
+    spark: SparkSession,
+    data_dir: str | None,
+    warehouse: Warehouse | None = None,
+    *,
+    regions: Sequence[str] = (),
+    trusts: Sequence[str] = (),
+    from_date: date | None = None,
+    until_date: date | None = None,
+) -> DataFrame:
+    """Answer the chart of waits as percentages of admissions, with any of the dashboard's filters.
 
     Gives one row per month. A percentage is null in a month without admissions.
     """
-    return wait_percentages_over_time(_admissions_fact(spark, data_dir, warehouse))
-
-
-def chart_attendance_flow(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Answer the unfiltered Sankey chart of attendances.
+    admissions = _admissions(spark, data_dir, warehouse, labelled=bool(regions or trusts))
+    return wait_percentages_over_time(apply_filters(admissions, regions, trusts, from_date, until_date))
+
+
+def chart_attendance_flow(
+    spark: SparkSession,
+    data_dir: str | None,
+    warehouse: Warehouse | None = None,
+    *,
+    regions: Sequence[str] = (),
+    trusts: Sequence[str] = (),
+    from_date: date | None = None,
+    until_date: date | None = None,
+) -> DataFrame:
+    """Answer the Sankey chart of attendances, with any of the dashboard's filters.
 
     Gives the twelve edges of the latest month, each summed over the providers.
     """
-    return flow_chart(flow_sums_input(spark, data_dir, warehouse), value=ATTENDANCE_EDGES)
-
-
-def chart_admission_flow(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
-    """Answer the unfiltered Sankey chart of admissions.
+    flow_sums = apply_filters(flow_sums_input(spark, data_dir, warehouse), regions, trusts, from_date, until_date)
+    return flow_chart(flow_sums, value=ATTENDANCE_EDGES)
+
+
+def chart_admission_flow(
+    spark: SparkSession,
+    data_dir: str | None,
+    warehouse: Warehouse | None = None,
+    *,
+    regions: Sequence[str] = (),
+    trusts: Sequence[str] = (),
+    from_date: date | None = None,
+    until_date: date | None = None,
+) -> DataFrame:
+    """Answer the Sankey chart of admissions, with any of the dashboard's filters.
 
     Gives the fifteen edges of the latest month, with the published ``value`` beside the ``balanced_value`` so
     that the size of the known fault shows.
     """
-    flow_sums = flow_sums_input(spark, data_dir, warehouse)
+    flow_sums = apply_filters(flow_sums_input(spark, data_dir, warehouse), regions, trusts, from_date, until_date)
     return flow_chart(flow_sums, value=PUBLISHED_EDGES, balanced_value=BALANCED_EDGES)
 
 

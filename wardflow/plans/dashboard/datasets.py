@@ -5,6 +5,8 @@ raw table, without writing marts first; the ``*_input`` functions give the same
 """
 
 from collections.abc import Iterable, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from wardflow.plans.model.marts import (
     DIM_ORG,
     FACT_ADMISSIONS,
     FACT_ATTENDANCES,
+    LATEST_MONTH,
     MARTS,
     current_region,
     dim_org,
@@ -41,60 +44,69 @@ ADMISSIONS_DATASET = "ae_admissions"
 ATTENDANCE_FLOW = "ae_attendance_flow"
 ADMISSION_FLOW = "ae_admission_flow"
 BALANCED_ADMISSION_FLOW = "ae_admission_flow_balanced"
+PROVIDER_FLOW_SUMS = "ae_flow_sums"
 
 _ORG_LABEL = "concat_ws('', current_org_name, '[', org_code, ']') AS org"
 _FLOW_KEY = ("period_date", "org", "current_parent_org")
 
+_ATTENDANCE_SUMS = [
+    f"sum({column}) FILTER (WHERE type = '{kind.type}' AND booked = '{kind.booked}') AS {measure}"
+    for kind in ATTENDANCE_KINDS
+    for column, measure in (("attendances", kind.attendances), ("attendances_over_4hrs", kind.over_4hrs))
+]
+_ADMISSION_SUMS = [
+    "count(*) AS returns",
+    *(f"sum({measure}) AS {measure}" for measure in (*ADMISSIONS, "total_emergency_admissions")),
+    "sum(admissions_waited_4_12hrs) AS patients_waited_4_12hrs_dta",
+    "sum(admissions_waited_12plus_hrs) AS patients_waited_12plus_hrs_dta",
+]
 
-def _latest_month_sums(fact: str, aggregates: Iterable[str]) -> str:
-    return f"""(
-        SELECT period_date, org_code, {", ".join(aggregates)}
-        FROM {{{fact}}}
-        WHERE period_date = (SELECT max(period_date) FROM {{{FACT_ATTENDANCES}}})
-        GROUP BY period_date, org_code)"""
 
+class MartLayout(NamedTuple):
+    """Marts whose names have this ``prefix``, and in which a provider's code is unique within ``scope``.
 
-def _per_label(provider_sums: str, aggregates: Iterable[str]) -> str:
-    return f"""
-        SELECT period_date, {_ORG_LABEL}, current_parent_org, {", ".join(aggregates)}
-        FROM {provider_sums} JOIN {{{DIM_ORG}}} USING (org_code)
-        GROUP BY ALL"""
+    ``is_latest`` is the SQL test for a fact row of the latest month. It must let Spark skip the other months.
+    """
 
+    prefix: str = ""
+    scope: tuple[str, ...] = ()
+    is_latest: str = f"period_date = (SELECT period_date FROM {{{LATEST_MONTH}}})"
 
-def _flow_query(edges: Edges, flow_sums: str) -> str:
-    return f"SELECT {', '.join(_FLOW_KEY)}, {edge_generator(value=edges)} FROM ({flow_sums})"
 
+def dataset_queries(marts: MartLayout) -> dict[str, str]:
+    """The SQL of each dataset, by name."""
+    dimension, admissions, attendances = (f"{{{marts.prefix}{mart}}}" for mart in MARTS)
+    month, provider = (", ".join([*marts.scope, column]) for column in ("period_date", "org_code"))
 
-_ATTENDANCE_SUMS = _latest_month_sums(
-    FACT_ATTENDANCES,
-    (
-        f"sum({column}) FILTER (WHERE type = '{kind.type}' AND booked = '{kind.booked}') AS {measure}"
-        for kind in ATTENDANCE_KINDS
-        for column, measure in (("attendances", kind.attendances), ("attendances_over_4hrs", kind.over_4hrs))
-    ),
-)
-_ADMISSION_SUMS = _latest_month_sums(
-    FACT_ADMISSIONS,
-    [
-        "count(*) AS returns",
-        *(f"sum({measure}) AS {measure}" for measure in (*ADMISSIONS, "total_emergency_admissions")),
-        "sum(admissions_waited_4_12hrs) AS patients_waited_4_12hrs_dta",
-        "sum(admissions_waited_12plus_hrs) AS patients_waited_12plus_hrs_dta",
-    ],
-)
-_ATTENDANCE_FLOW_SUMS = _per_label(_ATTENDANCE_SUMS, (f"sum({m}) AS {m}" for m in (*ATTENDANCES, *OVER_4HRS)))
-# Each fact is summed on its own before the two meet, so that neither repeats the other's rows.
-_FLOW_SUMS = _per_label(f"{_ATTENDANCE_SUMS} JOIN {_ADMISSION_SUMS} USING (period_date, org_code)", FLOW_SUMS)
+    def latest_sums(fact: str, aggregates: Iterable[str]) -> str:
+        return f"(SELECT {month}, org_code, {', '.join(aggregates)} FROM {fact} WHERE {marts.is_latest} GROUP BY ALL)"
+
+    def per_label(provider_sums: str, aggregates: Iterable[str]) -> str:
+        return f"""
+            SELECT {month}, {_ORG_LABEL}, current_parent_org, {", ".join(aggregates)}
+            FROM {provider_sums} JOIN {dimension} USING ({provider})
+            GROUP BY ALL"""
+
+    def flow(edges: Edges, sums: str) -> str:
+        return f"SELECT {', '.join([*marts.scope, *_FLOW_KEY])}, {edge_generator(value=edges)} FROM ({sums})"
 
-DATASETS = {
-    ADMISSIONS_DATASET: f"""
-        SELECT * FROM {{{FACT_ADMISSIONS}}}
-        JOIN (SELECT org_code AS org_code__1, current_parent_org, current_org_name, {_ORG_LABEL} FROM {{{DIM_ORG}}})
-        ON org_code = org_code__1""",
-    ATTENDANCE_FLOW: _flow_query(ATTENDANCE_EDGES, _ATTENDANCE_FLOW_SUMS),
-    ADMISSION_FLOW: _flow_query(PUBLISHED_EDGES, _FLOW_SUMS),
-    BALANCED_ADMISSION_FLOW: _flow_query(BALANCED_EDGES, _FLOW_SUMS),
-}
+    attended, admitted = latest_sums(attendances, _ATTENDANCE_SUMS), latest_sums(admissions, _ADMISSION_SUMS)
+    attendance_sums = per_label(attended, (f"sum({m}) AS {m}" for m in (*ATTENDANCES, *OVER_4HRS)))
+    # Each fact is summed on its own before the two meet, so that neither repeats the other's rows.
+    flow_sums = per_label(f"{attended} JOIN {admitted} USING ({month}, org_code)", FLOW_SUMS)
+    return {
+        ADMISSIONS_DATASET: f"""
+            SELECT fact.*, labelled.org_code AS org_code__1, current_parent_org, current_org_name, org
+            FROM {admissions} AS fact JOIN (SELECT *, {_ORG_LABEL} FROM {dimension}) AS labelled
+            ON {" AND ".join(f"fact.{key} = labelled.{key}" for key in (*marts.scope, "org_code"))}""",
+        ATTENDANCE_FLOW: flow(ATTENDANCE_EDGES, attendance_sums),
+        ADMISSION_FLOW: flow(PUBLISHED_EDGES, flow_sums),
+        BALANCED_ADMISSION_FLOW: flow(BALANCED_EDGES, flow_sums),
+        PROVIDER_FLOW_SUMS: flow_sums,
+    }
+
+
+DATASETS = dataset_queries(MartLayout())
 
 
 def publish_datasets(warehouse: Warehouse, names: Iterable[str] = DATASETS) -> None:
@@ -103,6 +115,30 @@ def publish_datasets(warehouse: Warehouse, names: Iterable[str] = DATASETS) -> N
         warehouse.define_view(name, DATASETS[name])
 
 
+def apply_filters(
+    dataset: DataFrame,
+    regions: Sequence[str] = (),
+    trusts: Sequence[str] = (),
+    from_date: date | None = None,
+    until_date: date | None = None,
+) -> DataFrame:
+    """The rows of any dataset that pass one setting of the filters. An empty list or open date doesn't filter."""
+    if regions:
+        dataset = dataset.where(F.col("current_parent_org").isin(*regions))
+    if trusts:
+        dataset = dataset.where(F.col("org").isin(*trusts))
+    if from_date:
+        dataset = dataset.where(F.col("period_date") >= from_date)
+    if until_date:
+        dataset = dataset.where(F.col("period_date") < until_date)
+    return dataset
+
+
+def _stored(warehouse: Warehouse, name: str) -> DataFrame:
+    """A dataset as it was last published, perhaps over tested marts; straight from the marts if it never was."""
+    return warehouse.read(name) if warehouse.exists(name) else warehouse.query(DATASETS[name])
+
+
 def active_provider_labels(cleaned: DataFrame) -> DataFrame:
     """The dimension rows of the active providers, with their ``org`` label."""
     providers = materialize(summarize_providers(cleaned))
@@ -139,15 +175,15 @@ def latest_flow_sums(cleaned: DataFrame) -> DataFrame:
 def provider_labels_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:
     """One labelled row for each provider of the admissions dataset."""
     if data_dir is None and warehouse is not None:
-        active = warehouse.read(FACT_ADMISSIONS).select("org_code").distinct()
-        return warehouse.read(DIM_ORG).join(active, "org_code", "left_semi").selectExpr("*", _ORG_LABEL)
+        labels = ("org_code", "current_parent_org", "current_org_name", "org")
+        return _stored(warehouse, ADMISSIONS_DATASET).select(*labels).distinct()
     return active_provider_labels(cleaned_input(spark, data_dir, warehouse))
 
 
 def admissions_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:
     """The rows of the admissions dataset."""
     if data_dir is None and warehouse is not None:
-        return warehouse.query(DATASETS[ADMISSIONS_DATASET])
+        return _stored(warehouse, ADMISSIONS_DATASET)
     cleaned = cleaned_input(spark, data_dir, warehouse)
     # One join both labels the rows and drops those of inactive providers.
     return LookupTable(active_provider_labels(cleaned), ["org_code"]).join(fact_admissions(cleaned))
@@ -156,7 +192,7 @@ def admissions_input(spark: SparkSession, data_dir: str | None, warehouse: Wareh
 def flow_sums_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:
     """The flow sums behind the three flow datasets."""
     if data_dir is None and warehouse is not None:
-        return warehouse.query(_FLOW_SUMS)
+        return _stored(warehouse, PROVIDER_FLOW_SUMS)
     return latest_flow_sums(cleaned_input(spark, data_dir, warehouse))
 
 

@@ -1,42 +1,23 @@
 """The dashboard's Region, Trust and time filters, and the cross-filter of a month clicked in a time chart."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import sums
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import LookupTable, lookup
 from wardflow.operators.ordering import number_rows
 from wardflow.plans.dashboard.charts import ADMISSION_SERIES, admission_series, wait_percentages
 from wardflow.plans.dashboard.datasets import admissions_input, flow_sums_input, provider_labels_input
 from wardflow.plans.dashboard.flows import ATTENDANCE_EDGES, PUBLISHED_EDGES
+from wardflow.sources.scratch import materialize
 from wardflow.sources.tables import read_table
 from wardflow.sources.warehouse import Warehouse
 
 _FLOW_CHARTS = {"attendance": ATTENDANCE_EDGES, "admission": PUBLISHED_EDGES}
 
 
-def apply_filters(
-    dataset: DataFrame,
-    regions: Sequence[str] = (),
-    trusts: Sequence[str] = (),
-    from_date: date | None = None,
-    until_date: date | None = None,
-) -> DataFrame:
-    """The rows of any dataset that pass one setting of the filters. An empty list or open date doesn't filter."""
-    if regions:
-        dataset = dataset.where(F.col("current_parent_org").isin(*regions))
-    if trusts:
-        dataset = dataset.where(F.col("org").isin(*trusts))
-    if from_date:
-        dataset = dataset.where(F.col("period_date") >= from_date)
-    if until_date:
-        dataset = dataset.where(F.col("period_date") < until_date)
-    return dataset
-
-
 def filter_values(dataset: DataFrame) -> DataFrame:
     """Each row's ``value`` for the Region and for the Trust filter, under that ``filter_name``."""
     return dataset.selectExpr("stack(2, 'Region', current_parent_org, 'Trust', org) AS (filter_name, value)")
@@ -50,15 +31,24 @@ def filter_choices(dataset: DataFrame) -> DataFrame:
 def sums_per_state(dataset: DataFrame, states: DataFrame, measures: Sequence[str], *keep: str) -> DataFrame:
     """Per saved state and month, the sums of the ``measures`` over the dataset rows that pass its filters.
 
-    No state is tested against every row. The dataset is summed per trust, per region and overall; a
-    state looks up the sums of the trusts it lists, else of its regions, else the overall ones.
+    No state is tested against every row. A state looks up the sums of the trusts it lists, else of its regions,
+    else the overall ones. Trusts that no state lists are summed with their region before any shuffle.
     """
-    levels = "stack(3, 'trust', org, current_parent_org, 'region', current_parent_org, NULL, 'all', '', NULL)"
-    cells = (
-        dataset.selectExpr(f"{levels} AS (level, member, region)", "period_date", *measures)
-        .groupBy("level", "member", "region", "period_date")
+    trusts = states.selectExpr("explode(trusts) AS org").distinct()
+    listed = LookupTable(trusts.selectExpr("org", "org AS trust"), ["org"])
+    cells = materialize(
+        listed.join(dataset.select("org", "current_parent_org", "period_date", *measures), "left")
+        .groupBy("trust", F.col("current_parent_org").alias("region"), "period_date")
         .agg(*sums(*measures))
     )
+    of_trusts = cells.where("trust IS NOT NULL").selectExpr("'trust' AS level", "trust AS member", "* EXCEPT (trust)")
+    # Any number of states may ask for these few rows, so the states stay where they are or are salted.
+    of_regions = LookupTable(
+        cells.selectExpr("stack(2, 'region', region, 'all', '') AS (level, member)", "period_date", *measures)
+        .groupBy("level", "member", "period_date")
+        .agg(*sums(*measures)),
+        ["level", "member"],
+    )
     level = "CASE WHEN size(trusts) > 0 THEN 'trust' WHEN size(regions) > 0 THEN 'region' ELSE 'all' END"
     members = "array_distinct(CASE level WHEN 'trust' THEN trusts WHEN 'region' THEN regions ELSE array('') END)"
     selections = states.withColumn("level", F.expr(level)).selectExpr(
@@ -71,8 +61,10 @@ def sums_per_state(dataset: DataFrame, states: DataFrame, measures: Sequence[str
         f"explode({members}) AS member",
     )
     return (
-        lookup(selections, cells, ["level", "member"])
+        lookup(selections.where("level = 'trust'"), of_trusts, ["level", "member"])
         .where("only_regions IS NULL OR array_contains(only_regions, region)")
+        .drop("region")
+        .unionByName(of_regions.join(selections.where("level != 'trust'")))
         .where("(from_date IS NULL OR period_date >= from_date) AND (until_date IS NULL OR period_date < until_date)")
         .groupBy("state_id", "period_date", *keep)
         .agg(*sums(*measures))

@@ -1,22 +1,15 @@
-"""Loading folders whose columns nobody has declared."""
-
-import re
+"""Finding the columns of folders that nobody has declared."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.errors import MissingInput
 from wardflow.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER
 from wardflow.operators.joins import lookup
 from wardflow.plans.ingest.load import landed_input
-from wardflow.plans.ingest.records import fields_at, header_positions, is_csv_file, is_record, split_lines, with_header
-from wardflow.reporting import log, report
-from wardflow.sources.catalog import quoted
+from wardflow.plans.ingest.records import is_csv_file, split_lines, with_header
 from wardflow.sources.tables import read_table
 from wardflow.sources.warehouse import Warehouse
 
-_MAX_COLUMNS = 5_000
-
 
 def infer_columns(files: DataFrame) -> DataFrame:
     """Per feed and header name: the files that have it, its filled values, and the narrowest type for all of them."""
@@ -52,29 +45,6 @@ def infer_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def load_inferred(files: DataFrame, folder: str, warehouse: Warehouse) -> DataFrame:
-    """Replace the table named after ``folder`` with its files' records, in the columns inferred from them.
-
-    Records that don't fit their file's header go to ``<table>_quarantine``.
-    """
-    columns = infer_columns(files).orderBy("column_name").take(_MAX_COLUMNS + 1)
-    if not 0 < len(columns) <= _MAX_COLUMNS:
-        raise ValueError(f"The CSV files of {folder} must have between 1 and {_MAX_COLUMNS} distinct headers.")
-    positions = header_positions([column.column_name for column in columns]).alias("positions")
-    layouts = with_header(files.where(is_csv_file())).select(
-        "file_name", "csv_text", F.array_size("header").alias("width"), positions
-    )
-    records, fits = split_lines(layouts).where(is_record()), "(array_size(fields) = width) IS TRUE"
-    values = [f"{c.inferred_type}(cells[{index}]) AS {quoted(c.column_name)}" for index, c in enumerate(columns)]
-
-    table = "_".join(re.findall(r"[A-Za-z0-9]+", folder.rstrip("/").rpartition("/")[2]))
-    loaded = warehouse.store(table, records.where(fits).withColumn("cells", fields_at("positions")).selectExpr(*values))
-    log.info("Loaded %d rows into %s (%s).", loaded.count(), table, warehouse.target)
-    rejected = records.where(f"NOT {fits}").select("file_name", "line_no", "line")
-    report(warehouse, f"{table}_quarantine", rejected, "Line {line_no} of {file_name} doesn't fit its header.")
-    return loaded
-
-
 def infer_raw_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Work out the columns and types of each feed's files, for tables that nobody has declared.
 
@@ -84,22 +54,3 @@ def infer_raw_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     folders = read_table(spark, data_dir, "feeds").select("feed_id", "folder")
     columns = lookup(infer_columns(landed_input(spark, data_dir)), folders, ["feed_id"])
     return columns.select("feed_id", "column_name", "folder", "files", "filled_values", "inferred_type")
-
-
-def load_domain(
-    spark: SparkSession,
-    data_dir: str | None,
-    warehouse: Warehouse | None = None,
-    *,
-    folder: str | None = None,
-    csv_folder: str | None = None,
-) -> DataFrame:
-    """Load any one folder of CSV files, with inferred columns, into a table named after the folder."""
-    if (folder is None) == (csv_folder is None):
-        raise MissingInput("Give either a feed's folder or the path of a CSV folder.")
-    warehouse = warehouse or Warehouse.scratch(spark)
-    files = landed_input(spark, data_dir, csv_folder)
-    if folder is not None:
-        feed = read_table(spark, data_dir, "feeds").where(F.col("folder") == folder)
-        files = files.where(F.col("feed_id") == feed.select("feed_id").scalar())
-    return load_inferred(files, folder or csv_folder, warehouse)

@@ -64,7 +64,7 @@ def file_load_counts(files: DataFrame) -> DataFrame:
 
 def landed_input(spark: SparkSession, data_dir: str | None, csv_folder: str | None = None) -> DataFrame:
     """The files to parse: those in ``csv_folder`` if one is given, else the table ``landed_files``."""
-    return spread(read_csv_folder(spark, csv_folder) if csv_folder else read_table(spark, data_dir, "landed_files"))
+    return read_csv_folder(spark, csv_folder) if csv_folder else spread(read_table(spark, data_dir, "landed_files"))
 
 
 def load_raw_table(

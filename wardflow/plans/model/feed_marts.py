@@ -1,6 +1,8 @@
 """Marts for each feed on its own, published only if the feed's data tests pass.
 
-All feeds are built in one set of jobs and share tables, named ``feed_<table>``, with a ``feed_id`` column.
+All feeds are built in one set of jobs, and are read through shared views, named ``feed_<table>``, with a ``feed_id``
+column. A run writes its passing feeds to tables of their own, and ``feed_builds`` then points those feeds there. So a
+blocked feed's files stay where they are, and a feed's three marts switch over in one step.
 """
 
 from functools import partial, reduce
@@ -9,26 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.errors import DataTestFailure
-from wardflow.operators.joins import LookupTable
+from wardflow.operators.joins import LookupTable, lookup
 from wardflow.operators.partitioning import cluster_by_month
-from wardflow.plans.model.marts import (
-    DIM_ORG,
-    FACT_ADMISSIONS,
-    FACT_ATTENDANCES,
-    FACTS,
-    MARTS,
-    dim_org,
-    summarize_providers,
-)
+from wardflow.operators.versions import upsert
+from wardflow.plans.model.marts import DIM_ORG, FACTS, MARTS, dim_org, summarize_providers
 from wardflow.plans.model.staging import STAGED, publish_staging, raw_input
 from wardflow.plans.quality.data_tests import TEST_RESULTS, staging_test_results
 from wardflow.reporting import report
-from wardflow.schema import UNASSIGNED
+from wardflow.schema import ATTENDANCE_KINDS, UNASSIGNED
 from wardflow.session import run_together
 from wardflow.sources.scratch import materialize
+from wardflow.sources.slots import first_free, used_slots
 from wardflow.sources.warehouse import Warehouse
 
 BLOCKED_FEEDS = "blocked_feeds"
+FEED_BUILDS = "feed_builds"
 SELECTIONS = ("staging", "marts", "both")
 
 _FEED = ["feed_id"]
@@ -39,21 +36,81 @@ def per_feed(table: str) -> str:
     return _PREFIX + table
 
 
-def publish_passing_feeds(staged: DataFrame, passing: LookupTable, warehouse: Warehouse) -> None:
-    """Replace the marts of the ``passing`` feeds. Every other feed keeps the rows it had."""
-    rows = passing.join(staged, "left_semi")
+def build_feeds(raw: DataFrame, warehouse: Warehouse, select: str = "both") -> DataFrame:
+    """Stage and test the feeds in ``raw``, and publish the marts of those that pass; return a summary of each."""
+    if select not in SELECTIONS:
+        raise ValueError(f"The selection must be one of {SELECTIONS}, not {select!r}.")
+    if select != "marts":
+        publish_staging(raw, warehouse, _FEED, _PREFIX)
+    staged = warehouse.read(per_feed(STAGED))
+    results, providers = run_together(
+        warehouse.spark,
+        lambda: warehouse.store(per_feed(TEST_RESULTS), staging_test_results(staged, _FEED)),
+        lambda: materialize(summarize_providers(staged, _FEED, rows=F.count("*"))),
+    )
+    failed, blocked = results.where("NOT passed"), "Feed {feed_id} is blocked: {test_name} fails {failures} times."
+    feeds, _ = run_together(
+        warehouse.spark,
+        lambda: LookupTable(_tested_feeds(raw, providers, failed), _FEED),
+        lambda: report(warehouse, BLOCKED_FEEDS, failed, blocked),
+    )
+    passed = "tested" if select == "staging" else "published"
+    summary = feeds.table.withColumn("status", F.expr(f"if(failed_tests = 0, '{passed}', 'blocked')"))
+    if select == "staging":
+        return summary
+    passing = (rows.where("failed_tests = 0") for rows in (feeds.join(staged), feeds.join(providers), summary))
+    return summary.join(_publish(*passing, warehouse), _FEED, "left")
+
 
-    def publish(mart: str) -> None:
-        if mart == DIM_ORG:
-            fresh = dim_org(materialize(summarize_providers(rows, _FEED)), scope=_FEED)
-        else:
-            fresh = FACTS[mart](cluster_by_month(rows.where("has_ae_attendance_data")), "feed_id")
-        kept = passing.join(warehouse.read(per_feed(mart), or_empty=fresh), "left_anti")
-        if mart in FACTS:
-            kept = cluster_by_month(kept)
-        warehouse.replace(per_feed(mart), fresh.unionByName(kept), by_month=mart in FACTS)
+def _tested_feeds(raw: DataFrame, providers: DataFrame, failed: DataFrame) -> DataFrame:
+    parts = (
+        raw.selectExpr("feed_id", "1L AS raw_rows", "0L AS staged_rows", "0L AS failed_tests"),
+        providers.selectExpr("feed_id", "0L", "rows", "0L"),
+        failed.selectExpr("feed_id", "0L", "0L", "1L"),
+    )
+    totals = ("sum(raw_rows) AS raw_rows", "sum(staged_rows) AS staged_rows", "int(sum(failed_tests)) AS failed_tests")
+    return reduce(DataFrame.union, parts).groupBy("feed_id").agg(*map(F.expr, totals))
+
+
+def _publish(staged: DataFrame, providers: DataFrame, feeds: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write the marts of ``feeds`` and switch them over; return the rows written for each."""
+    earlier_slots = used_slots(warehouse, FEED_BUILDS)
+    slot = first_free(earlier_slots)
+    dimension = dim_org(providers, "period_date", F.expr("if(attendances > 0, rows, 0) AS fact_rows"), scope=_FEED)
+    active = cluster_by_month(staged.where("has_ae_attendance_data"))
+    counts = lookup(feeds.select(_FEED), dimension, _FEED, "left").groupBy(_FEED).agg(
+        F.expr("count(org_code) AS dim_rows"),
+        F.expr("coalesce(sum(fact_rows), 0) AS admissions_rows"),
+        F.expr(f"coalesce(sum(fact_rows), 0) * {len(ATTENDANCE_KINDS)} AS attendances_rows"),
+        F.count_if(F.col("current_parent_org") == UNASSIGNED).alias("unassigned_orgs"),
+        F.expr("max(period_date) FILTER (WHERE fact_rows > 0) AS latest_month"),
+    )
+    written, *_ = run_together(
+        warehouse.spark,
+        partial(materialize, counts),
+        partial(warehouse.replace, f"{per_feed(DIM_ORG)}_{slot}", dimension.drop("period_date", "fact_rows")),
+        *(
+            partial(warehouse.replace, f"{per_feed(name)}_{slot}", fact(active, "feed_id"), by_month=True)
+            for name, fact in FACTS.items()
+        ),
+    )
+    builds = written.select("feed_id", F.lit(slot).alias("slot"), "latest_month")
+    if earlier_slots:
+        _define_marts(warehouse, earlier_slots | {slot})
+        builds = upsert(warehouse.read(FEED_BUILDS), builds, _FEED)
+    warehouse.replace(FEED_BUILDS, builds)
+    _define_marts(warehouse, {slot} | (earlier_slots and used_slots(warehouse, FEED_BUILDS)))
+    return written.drop("latest_month")
 
-    run_together(warehouse.spark, *(partial(publish, mart) for mart in MARTS))
+
+def _define_marts(warehouse: Warehouse, slots: set[int]) -> None:
+    builds = f"{{{FEED_BUILDS}}}"
+    for mart in map(per_feed, MARTS):
+        parts = (
+            f"SELECT * FROM {{{mart}_{slot}}} WHERE feed_id IN (SELECT feed_id FROM {builds} WHERE slot = {slot})"
+            for slot in sorted(slots)
+        )
+        warehouse.define_view(mart, " UNION ALL ".join(parts))
 
 
 def build_tested_marts(
@@ -64,46 +121,10 @@ def build_tested_marts(
     ``select`` is ``staging``, ``marts`` (from the stored staging) or ``both``. The tests always run.
     Without marts, a passing feed has the status ``tested`` and no mart counts.
     """
-    if select not in SELECTIONS:
-        raise ValueError(f"The selection must be one of {SELECTIONS}, not {select!r}.")
-    raw = raw_input(spark, data_dir, warehouse)
-    warehouse = warehouse or Warehouse.scratch(spark)
-    if select != "marts":
-        publish_staging(raw, warehouse, _FEED, _PREFIX)
-    staged = warehouse.read(per_feed(STAGED))
-    failed = warehouse.store(per_feed(TEST_RESULTS), staging_test_results(staged, _FEED)).where("NOT passed")
-    blocked = "Feed {feed_id} is blocked: {test_name} fails {failures} times."
-    feeds, _ = run_together(
-        spark,
-        lambda: materialize(_count_per_feed(raw_rows=raw, staged_rows=staged, failed_tests=failed)),
-        lambda: report(warehouse, BLOCKED_FEEDS, failed, blocked),
-    )
-    feeds = feeds.withColumn("failed_tests", F.col("failed_tests").cast("int"))
-    if select == "staging":
-        return feeds.withColumn("status", F.expr("if(failed_tests = 0, 'tested', 'blocked')"))
-
-    passing = LookupTable(feeds.where("failed_tests = 0").select("feed_id"))
-    publish_passing_feeds(staged, passing, warehouse)
-    dimension = warehouse.read(per_feed(DIM_ORG))
-    written = _count_per_feed(
-        passed=passing.table,
-        dim_rows=dimension,
-        admissions_rows=warehouse.read(per_feed(FACT_ADMISSIONS)),
-        attendances_rows=warehouse.read(per_feed(FACT_ATTENDANCES)),
-        unassigned_orgs=dimension.where(F.col("current_parent_org") == UNASSIGNED),
-    )
-    feeds = feeds.withColumn("status", F.expr("if(failed_tests = 0, 'published', 'blocked')"))
-    return feeds.join(written.where("passed > 0").drop("passed"), "feed_id", "left")
+    return build_feeds(raw_input(spark, data_dir, warehouse), warehouse or Warehouse.scratch(spark), select)
 
 
 def require_unblocked(summary: DataFrame) -> None:
-    """Raise ``DataTestFailure`` if the result of ``build_tested_marts`` has a blocked feed."""
-    if blocked := summary.where("status = 'blocked'").count():
+    """Raise ``DataTestFailure`` if the ``status`` of a feed says that its tests have just blocked it."""
+    if blocked := summary.where("status IN ('blocked', 'kept', 'withheld')").count():
         raise DataTestFailure(f"Blocked feeds: {blocked}. The table {BLOCKED_FEEDS} says why.")
-
-
-def _count_per_feed(**tables: DataFrame) -> DataFrame:
-    """One row per feed, with its number of rows in each of ``tables`` under that table's keyword."""
-    tagged = (rows.select("feed_id", F.lit(index).alias("table")) for index, rows in enumerate(tables.values()))
-    counts = (F.count_if(F.col("table") == index).alias(name) for index, name in enumerate(tables))
-    return reduce(DataFrame.union, tagged).groupBy("feed_id").agg(*counts)

@@ -1,9 +1,9 @@
 """Adding newly landed rows to the marts without building them again.
 
-Each mart records the instant up to which it holds the landed rows, and an increment is whatever has
-landed since. New rows can change old ones: a provider that turns active brings its whole history into
-the facts, and one whose attendances fall back to zero takes it out. The provider summary, which is
-kept beside the marts, tells which providers those are.
+A ledger lists every row that the marts hold, with its number of copies, and an increment is whatever the
+input has beyond that, however old its ``landed_at``. New rows can change old ones: a provider that turns
+active brings its whole history into the facts, and one whose attendances fall back to zero takes it out.
+The provider summary, which is kept beside the marts, tells which providers those are.
 """
 
 from datetime import datetime, timezone
@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import LookupTable
+from wardflow.operators.joins import LookupTable, lookup
 from wardflow.operators.partitioning import cluster_by_month, in_months, months_of
 from wardflow.plans.model.marts import (
     DIM_ORG,
@@ -22,47 +22,66 @@ from wardflow.plans.model.marts import (
     dim_org,
     fact_admissions,
     merge_providers,
+    record_latest_month,
     summarize_providers,
     write_marts,
 )
 from wardflow.plans.model.staging import cleaned_input
+from wardflow.reporting import log
 from wardflow.schema import RETURN_KEY
 from wardflow.session import run_together
 from wardflow.sources.manifest import Batch
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import materialize, materialize_and_measure
 from wardflow.sources.warehouse import Warehouse
 
 PROVIDERS = "increment_providers"
 CHANGES = "increment_changes"
+LEDGER = "increment_ledger"
 
 DEFAULT_CUTOFF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
-# An increment's batch number is its last ``landed_at`` in microseconds. It is noted before any table takes it.
-_SOURCE = "landed_at"
-_BEGUN = "increment_begun"
-_BEFORE_ALL = int(datetime.min.replace(tzinfo=timezone.utc).timestamp()) * 10**6
+# Increments are numbered batches from this source. The ledger takes each one before any other table does.
+_SOURCE = "increment"
+_RELEASE = ["release_id", "landed_at"]
+_ROW = [*_RELEASE, "row_id"]
 
 _FLIPPED = "is_active != was_active"
+_COPIES_AT_ONCE = 10_000
 
 
-def build_up_to(cleaned: DataFrame, warehouse: Warehouse, until: int) -> None:
-    """Start from the rows landed by ``until`` if a mart doesn't record what it holds, as after a full build."""
-    if any(warehouse.last_batch(table, _SOURCE) is None for table in (*MARTS, PROVIDERS)):
-        rows, batch = _landed(cleaned, "<=", until), Batch(_SOURCE, until)
-        write_marts(rows, warehouse.store(PROVIDERS, summarize_providers(rows)), warehouse, batch=batch)
-        warehouse.note(PROVIDERS, batch)
+def start_from(cleaned: DataFrame, warehouse: Warehouse) -> None:
+    """Build the marts and the ledger afresh. The provider summary loses its record first and regains it last."""
+    batch = Batch(_SOURCE, (warehouse.last_batch(LEDGER, _SOURCE) or 0) + 1)
+    providers = warehouse.store(PROVIDERS, summarize_providers(cleaned))
+    entries = cleaned.groupBy(*_ROW).agg(F.count("*").alias("copies"))
+    warehouse.replace(LEDGER, entries.withColumn("increment", F.lit(batch.number)), batch=batch)
+    write_marts(cleaned, providers, warehouse, batch=batch)
+    warehouse.note(PROVIDERS, batch)
+
 
+def unapplied(cleaned: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How many more ``copies`` of a row the input has than the ledger, where that is not 0.
+
+    Rows are compared only in the releases whose count or checksum has changed.
+    """
+    signed = cleaned.selectExpr(*_ROW, "1L AS copies").unionByName(ledger.selectExpr(*_ROW, "-copies AS copies"))
+    differs = F.expr("sum(copies) != 0 OR sum(copies * decimal(hash(row_id))) != 0 AS differs")
+    changed = LookupTable(signed.groupBy(*_RELEASE).agg(differs).where("differs").drop("differs"))
+    return changed.join(signed, "left_semi").groupBy(*_ROW).agg(F.sum("copies").alias("copies")).where("copies != 0")
 
-def apply_increment(cleaned: DataFrame, warehouse: Warehouse, until: int) -> None:
-    """Bring the marts to what a full build from the rows landed by ``until`` would give.
+
+def finish_increment(cleaned: DataFrame, warehouse: Warehouse) -> None:
+    """Bring the marts to what a full build from the rows in the ledger would give.
 
     A table is written only after those that are derived from its old state, and none takes a batch
     twice. So a run may stop anywhere, and running it again finishes it.
     """
-    applied, batch = warehouse.last_batch(PROVIDERS, _SOURCE), Batch(_SOURCE, until)
-    if until <= applied:
+    batch, ledger = Batch(_SOURCE, warehouse.last_batch(LEDGER, _SOURCE)), warehouse.read(LEDGER)
+    if warehouse.last_batch(PROVIDERS, _SOURCE) == batch.number:
         return
-    new_rows = materialize(_landed(_landed(cleaned, ">", applied), "<=", until))
+    entries = ledger.where(F.col("increment") == batch.number)
+    of_new_releases = LookupTable(entries.select(_RELEASE).distinct()).join(cleaned, "left_semi")
+    new_rows = materialize(_entered(of_new_releases, entries))
     before, arrived = warehouse.read(PROVIDERS), materialize(summarize_providers(new_rows))
     after, activity, flipped, new_months = run_together(
         warehouse.spark,
@@ -74,7 +93,7 @@ def apply_increment(cleaned: DataFrame, warehouse: Warehouse, until: int) -> Non
 
     affected, shrunk_months = activity.join(new_rows), []
     if not flipped.is_empty:
-        history = materialize(flipped.join(_landed(cleaned, "<=", applied)))
+        history = materialize(_entered(flipped.join(cleaned), ledger.where(F.col("increment") < batch.number)))
         affected, shrunk_months = affected.unionByName(history), months_of(history.where("NOT is_active"))
     added = affected.where("is_active")
     touched = activity.join(warehouse.read(FACT_ADMISSIONS).where(in_months([*new_months, *shrunk_months])))
@@ -87,15 +106,23 @@ def apply_increment(cleaned: DataFrame, warehouse: Warehouse, until: int) -> Non
 
     updates = [partial(update_fact, fact) for fact in FACTS]
     run_together(warehouse.spark, *updates, lambda: warehouse.replace(DIM_ORG, dim_org(after), batch=batch))
+    record_latest_month(warehouse)
     warehouse.replace(PROVIDERS, after, batch=batch)
 
 
-def _landed(rows: DataFrame, comparison: str, microseconds: int) -> DataFrame:
-    return rows.where(f"landed_at {comparison} timestamp_micros({microseconds})")
+def _entered(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """``rows``, each with as many copies as the ledger's ``entries`` give it. Tasks share the copies of a hot row."""
+    to_go = F.expr(f"explode(sequence(copies, 1L, -{_COPIES_AT_ONCE}L)) AS to_go")
+    portions = lookup(rows.distinct(), entries, _ROW).select("*", to_go).hint("rebalance")
+    copies = F.expr(f"explode(sequence(1L, least(to_go, {_COPIES_AT_ONCE})))")
+    return portions.select("*", copies).select(rows.columns)
 
 
-def _last_landing(rows: DataFrame) -> int:
-    return rows.selectExpr(f"coalesce(unix_micros(max(landed_at)), {_BEFORE_ALL})").first()[0]
+def _can_continue(cleaned: DataFrame, warehouse: Warehouse) -> bool:
+    """Not after a full build, which leaves a mart without its record, nor from a raw table with other row ids."""
+    if any(warehouse.last_batch(table, _SOURCE) is None for table in (*MARTS, PROVIDERS)):
+        return False
+    return warehouse.read(LEDGER).select("row_id").dtypes == cleaned.select("row_id").dtypes
 
 
 def _activity_change(before: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -128,24 +155,26 @@ def refresh_marts_incrementally(
     *,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Add the rows that have landed since the last run to the marts, and report what the last increment changed.
+    """Add the rows that the marts don't hold yet, and report what the last increment changed.
 
     The first run builds the marts from the rows landed before ``cutoff``, and takes the others as its increment.
-    A row that is added with an earlier ``landed_at`` than the last run took needs a run of ``build_marts``.
+    If rows that the marts hold have gone from the input, the marts are built afresh.
     """
     cleaned = cleaned_input(spark, data_dir, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
-    if not warehouse.exists(_BEGUN):
-        warehouse.note(_BEGUN, Batch(_SOURCE, _last_landing(cleaned.where(F.col("landed_at") < cutoff))))
-    begun, applied = warehouse.last_batch(_BEGUN, _SOURCE), warehouse.last_batch(PROVIDERS, _SOURCE)
-    build_up_to(cleaned, warehouse, begun if applied is None else applied)
+    if not _can_continue(cleaned, warehouse):
+        start_from(cleaned if warehouse.exists(CHANGES) else cleaned.where(F.col("landed_at") < cutoff), warehouse)
     # An increment that was stopped is finished with the rows it began with, whatever has landed since.
-    apply_increment(cleaned, warehouse, begun)
-
-    newest = _last_landing(_landed(cleaned, ">", begun))
-    if newest > begun:
-        warehouse.note(_BEGUN, Batch(_SOURCE, newest))
-        apply_increment(cleaned, warehouse, newest)
+    finish_increment(cleaned, warehouse)
+
+    entries, fewest = materialize_and_measure(unapplied(cleaned, warehouse.read(LEDGER)), F.min("copies"))
+    if fewest is not None and fewest < 0:
+        log.warning("Rows have gone from the input, so the marts are built afresh.")
+        start_from(cleaned, warehouse)
+    elif fewest is not None:
+        batch = Batch(_SOURCE, warehouse.last_batch(LEDGER, _SOURCE) + 1)
+        warehouse.append(LEDGER, entries.withColumn("increment", F.lit(batch.number)), batch=batch)
+        finish_increment(cleaned, warehouse)
     if warehouse.exists(CHANGES):
         return warehouse.read(CHANGES)
     no_rows = fact_admissions(cleaned.limit(0)).selectExpr("*", "true AS is_active", "true AS was_active")

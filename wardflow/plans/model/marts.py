@@ -10,7 +10,7 @@ from wardflow.functions.measures import total
 from wardflow.operators.joins import lookup
 from wardflow.operators.partitioning import cluster_by_month
 from wardflow.operators.versions import newest
-from wardflow.plans.model.staging import cleaned_input, of_active_providers, provider_activity
+from wardflow.plans.model.staging import of_active_providers, provider_activity, staged_input
 from wardflow.schema import ADMISSIONS, ATTENDANCE_KINDS, ATTENDANCES, UNASSIGNED, VERSION_ORDER
 from wardflow.session import run_together
 from wardflow.sources.manifest import Batch
@@ -21,20 +21,21 @@ DIM_ORG = "dim_org"
 FACT_ADMISSIONS = "fact_ae_admissions"
 FACT_ATTENDANCES = "fact_ae_attendances"
 MARTS = (DIM_ORG, FACT_ADMISSIONS, FACT_ATTENDANCES)
+LATEST_MONTH = "latest_month"
 
 _AS_REPORTED = ("period", "period_date", "org_code", "org_name", "parent_org")
 LAST_ROW_ORDER = ("period_date", *VERSION_ORDER)
 
 
-def summarize_providers(cleaned: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def summarize_providers(cleaned: DataFrame, scope: Sequence[str] = (), **counts: Column) -> DataFrame:
     """Each provider's last row and its ``attendances`` over all rows: what the dimension and the facts depend on."""
-    return merge_providers(cleaned.withColumn("attendances", total(ATTENDANCES)), scope)
+    return merge_providers(cleaned.withColumn("attendances", total(ATTENDANCES)), scope, **counts)
 
 
-def merge_providers(summaries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def merge_providers(summaries: DataFrame, scope: Sequence[str] = (), **counts: Column) -> DataFrame:
     """Combine summaries of separate sets of rows into the summary of all of them."""
     rows = summaries.select(*scope, "org_code", *LAST_ROW_ORDER, "parent_org", "org_name", "attendances")
-    return newest(rows, [*scope, "org_code"], LAST_ROW_ORDER, attendances=F.sum("attendances"))
+    return newest(rows, [*scope, "org_code"], LAST_ROW_ORDER, attendances=F.sum("attendances"), **counts)
 
 
 def current_region(latest: Column, last_period: str = "period_date", last_region: str = "parent_org") -> Column:
@@ -105,6 +106,15 @@ def write_marts(
         active = cluster_by_month(of_active_providers(cleaned, providers))
         writes += [partial(warehouse.replace, fact, FACTS[fact](active), by_month=True, batch=batch) for fact in facts]
     run_together(warehouse.spark, *writes)
+    if FACT_ATTENDANCES in marts:
+        record_latest_month(warehouse)
+
+
+def record_latest_month(warehouse: Warehouse) -> None:
+    """Publish the attendances fact's last month as a one-row view, so that no reader opens the fact to learn it."""
+    latest = max(warehouse.months(FACT_ATTENDANCES), default=None)
+    literal = f"DATE '{latest}'" if latest else "date(NULL)"
+    warehouse.define_view(LATEST_MONTH, f"SELECT {literal} AS period_date")
 
 
 def publish_marts(cleaned: DataFrame, warehouse: Warehouse, marts: Sequence[str] = MARTS) -> None:
@@ -114,9 +124,9 @@ def publish_marts(cleaned: DataFrame, warehouse: Warehouse, marts: Sequence[str]
 
 
 def _build_mart(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None, mart: str) -> DataFrame:
-    cleaned = cleaned_input(spark, data_dir, warehouse)
+    staged = staged_input(spark, data_dir, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
-    publish_marts(cleaned, warehouse, [mart])
+    publish_marts(staged, warehouse, [mart])
     return warehouse.read(mart)
 
 

@@ -1,17 +1,22 @@
 """The whole warehouse in one run: from landed files to the dashboard's datasets."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import sums
 from wardflow.operators.joins import lookup
+from wardflow.plans.acquire.download import download_new_files, landed_files
 from wardflow.plans.dashboard.datasets import publish_datasets
-from wardflow.plans.ingest.load import RAW, as_returns, landed_input, load_files
+from wardflow.plans.dashboard.flows import total_admissions
+from wardflow.plans.ingest.load import RAW, RECORDS, as_returns, landed_input, load_files
 from wardflow.plans.model.marts import DIM_ORG, FACT_ADMISSIONS, FACT_ATTENDANCES, publish_marts
-from wardflow.plans.model.staging import cleaned_input, publish_staging
+from wardflow.plans.model.staging import publish_staging, staged_input
 from wardflow.plans.quality.data_tests import record_test_results
 from wardflow.schema import RETURN_KEY
 from wardflow.session import run_together
+from wardflow.sources.tables import read_table
 from wardflow.sources.warehouse import Warehouse
 
 
@@ -30,14 +35,47 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return placed.groupBy("period_date", "current_parent_org").agg(F.count("*").alias("providers"), *figures)
 
 
+def refresh(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace every table from the raw one to the datasets with what ``files`` hold; return the staged rows."""
+    load_files(files, warehouse)
+    staged = publish_staging(as_returns(warehouse.read(RAW)), warehouse)
+    run_together(warehouse.spark, *(partial(step, staged, warehouse) for step in (record_test_results, publish_marts)))
+    publish_datasets(warehouse)
+    return staged
+
+
+def monthly_additions(staged: DataFrame, new_releases: DataFrame) -> DataFrame:
+    """Per feed and month, its files and rows, how many came with ``new_releases``, and what reached the fact."""
+    per_file = (
+        staged.select("*", total_admissions())
+        .groupBy("feed_id", "period_date", "release_id")
+        .agg(
+            F.expr("count(*) AS staged_rows"),
+            F.expr("count_if(has_ae_attendance_data) AS fact_rows"),
+            F.expr("sum(total_emergency_admissions) FILTER (WHERE has_ae_attendance_data) AS admissions"),
+        )
+    )
+    return (
+        per_file.join(new_releases.withColumn("is_new", F.lit(True)), "release_id", "left")
+        .groupBy("feed_id", "period_date")
+        .agg(
+            F.expr("count(*) AS files"),
+            F.expr("count(is_new) AS new_files"),
+            *sums("staged_rows"),
+            F.expr("sum(if(is_new, staged_rows, 0)) AS new_rows"),
+            *sums("fact_rows", "admissions"),
+        )
+    )
+
+
 def build_marts(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the dimension and both facts, and publish the dashboard's datasets.
 
     Gives the control totals of the written facts, per month and current region.
     """
-    cleaned = cleaned_input(spark, data_dir, warehouse)
+    staged = staged_input(spark, data_dir, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
-    publish_marts(cleaned, warehouse)
+    publish_marts(staged, warehouse)
     publish_datasets(warehouse)
     return control_totals(warehouse)
 
@@ -51,9 +89,22 @@ def refresh_warehouse_from_files(
     a run that stopped anywhere is simply started again.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    load_files(landed_input(spark, data_dir, csv_folder), warehouse)
-    staged = publish_staging(as_returns(warehouse.read(RAW)), warehouse)
-    _, totals = run_together(
-        spark, lambda: record_test_results(staged, warehouse), lambda: build_marts(spark, None, warehouse)
-    )
-    return totals
+    refresh(landed_input(spark, data_dir, csv_folder), warehouse)
+    return control_totals(warehouse)
+
+
+def update_warehouse_from_sites(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, landing_root: str | None = None
+) -> DataFrame:
+    """Run the monthly update: download the new files, then refresh the warehouse from all that have landed.
+
+    Gives one row per feed and month, with what this run's downloads added. A failed download is reported and stops
+    nothing. Files are loaded from where they landed, so after a stop at any stage a new run still loads each once.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    downloads = download_new_files(spark, data_dir, warehouse, landing_root=landing_root)
+    feeds, listed = (read_table(spark, data_dir, name) for name in ("feeds", "landed_files"))
+    staged = refresh(landed_files(feeds, warehouse, landing_root, listed), warehouse)
+    loaded = warehouse.read(RECORDS).selectExpr("feed_id", "file_name", "file_id AS release_id").distinct()
+    new = loaded.join(downloads.where("outcome = 'downloaded'"), ["feed_id", "file_name"], "left_semi")
+    return monthly_additions(staged, new.select("release_id"))

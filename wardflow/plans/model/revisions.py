@@ -16,6 +16,7 @@ from wardflow.plans.model.monthly import figure, newest_returns
 from wardflow.plans.model.staging import cleaned_input, dated
 from wardflow.schema import MEASURES, RETURN_KEY
 from wardflow.session import run_together
+from wardflow.sources.manifest import Batch
 from wardflow.sources.warehouse import Warehouse
 
 MERGED_RETURNS = "merged_returns"
@@ -24,6 +25,7 @@ MERGE_INCOMING = "merge_incoming"
 MERGE_QUARANTINE = "merge_quarantine"
 CURRENT_RELEASES = "current_release_rows"
 
+_MERGES = "merges"
 _CONTENT = ("parent_org", "org_name", *MEASURES)
 _MONTHLY_FILE = ["feed_id", "period_date"]
 
@@ -32,27 +34,40 @@ def seed_returns(cleaned: DataFrame) -> DataFrame:
     """The merged table before any merge: the newest version of each return, from no file."""
     no_file = ["bigint(NULL) AS file_id", "bigint(NULL) AS line_no"]
     returns = newest_returns(cleaned, *_CONTENT)
-    return returns.selectExpr(*RETURN_KEY, "'untouched' AS action", "landed_at", *_CONTENT, *no_file)
+    return returns.selectExpr(*RETURN_KEY, "'untouched' AS action", "0 AS merge_no", "landed_at", *_CONTENT, *no_file)
 
 
-def merge_returns(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_returns(stored: DataFrame, incoming: DataFrame, merge_no: int) -> DataFrame:
     """Let each key's newest incoming row replace the stored one, but only if it landed strictly later.
 
-    ``action`` says what the last merge that offered a row for the key did. A row remembers its file
-    and line, so merging the same files again changes nothing, not even that.
+    ``merge_no`` is the last merge that offered a row for the key, and ``action`` what it did. Running a merge
+    again under its number changes nothing, not even that.
     """
     order = ["landed_at", "file_id", "line_no"]
     payload = ["landed_at", *_CONTENT, "file_id", "line_no"]
     candidates = newest(incoming.select(*RETURN_KEY, *payload), RETURN_KEY, order)
-    old = stored.select(*RETURN_KEY, "action", F.struct(*payload).alias("old"))
+    old = stored.select(*RETURN_KEY, "action", "merge_no", F.struct(*payload).alias("old"))
     new = candidates.select(*RETURN_KEY, F.struct(*payload).alias("new"))
-    action = """
+    action = f"""
         CASE WHEN old IS NULL THEN 'inserted'
              WHEN new.landed_at > old.landed_at THEN 'updated'
-             WHEN new IS NULL OR (new.file_id = old.file_id AND new.line_no = old.line_no) THEN action
+             WHEN new IS NULL OR merge_no = {merge_no} THEN action
              ELSE 'stale' END AS action"""
     survivor = "if(old IS NULL OR new.landed_at > old.landed_at, new, old)"
-    return old.join(new, list(RETURN_KEY), "full").selectExpr(*RETURN_KEY, action, f"inline(array({survivor}))")
+    offered = f"if(new IS NULL, merge_no, {merge_no}) AS merge_no"
+    merged = old.join(new, list(RETURN_KEY), "full")
+    return merged.selectExpr(*RETURN_KEY, action, offered, f"inline(array({survivor}))")
+
+
+def _number_merge(incoming: DataFrame, warehouse: Warehouse) -> int:
+    """A new number, unless these are the very files of the last merge."""
+    files = incoming.select(F.xxhash64("file_id", "landed_at").alias("file")).distinct()
+    checksum, last = files.agg(F.bit_xor("file")).first()[0] or 0, warehouse.last_batch(_MERGES, "number") or 0
+    if warehouse.last_batch(_MERGES, "files") == checksum:
+        return last
+    warehouse.note(_MERGES, Batch("number", last + 1))
+    warehouse.note(_MERGES, Batch("files", checksum))
+    return last + 1
 
 
 def upsert_landed_files(
@@ -61,7 +76,7 @@ def upsert_landed_files(
     """Fold landed files into ``merged_returns``, provider by provider, so that the latest to land wins.
 
     The first run fills the table with the newest versions of the raw rows. Gives the whole table, each row with
-    its ``action``: ``inserted``, ``updated``, ``stale`` or ``untouched``. Broken and undated lines go to
+    this merge's ``action``: ``inserted``, ``updated``, ``stale`` or ``untouched``. Broken and undated lines go to
     ``merge_quarantine``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -71,16 +86,17 @@ def upsert_landed_files(
             returns = seed_returns(cleaned_input(spark, data_dir, warehouse))
             warehouse.replace(MERGED_RETURNS, cluster_by_month(returns), by_month=True)
 
-    def take_in() -> tuple[DataFrame, list]:
+    def take_in() -> tuple[DataFrame, list, int]:
         warehouse.replace(MERGE_RECORDS, clean_records(landed_input(spark, data_dir, csv_folder), require_period=True))
         publish_sides(warehouse, MERGE_RECORDS, MERGE_INCOMING, MERGE_QUARANTINE)
         rows = warehouse.read(MERGE_INCOMING)
-        return rows, months_of(rows)
+        return rows, months_of(rows), _number_merge(rows, warehouse)
 
-    _, (incoming, months) = run_together(spark, seed, take_in)
-    merged = merge_returns(warehouse.read(MERGED_RETURNS).where(in_months(months)), incoming)
+    _, (incoming, months, merge_no) = run_together(spark, seed, take_in)
+    merged = merge_returns(warehouse.read(MERGED_RETURNS).where(in_months(months)), incoming, merge_no)
     warehouse.replace_months(MERGED_RETURNS, cluster_by_month(merged), months)
-    return warehouse.read(MERGED_RETURNS).drop("file_id", "line_no")
+    action = F.expr(f"if(merge_no = {merge_no}, action, 'untouched')")
+    return warehouse.read(MERGED_RETURNS).withColumn("action", action).drop("merge_no", "file_id", "line_no")
 
 
 def winning_releases(rows: DataFrame) -> DataFrame:

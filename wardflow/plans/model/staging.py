@@ -89,8 +89,9 @@ def flag_activity(cleaned: DataFrame, activity: DataFrame, scope: Sequence[str]
 
 
 def of_active_providers(cleaned: DataFrame, activity: DataFrame) -> DataFrame:
-    """The rows that belong in the facts."""
-    return flag_activity(cleaned, activity).where("has_ae_attendance_data").drop("has_ae_attendance_data")
+    """The rows that belong in the facts. Rows that already have their flag aren't joined to ``activity`` again."""
+    flagged = cleaned if "has_ae_attendance_data" in cleaned.columns else flag_activity(cleaned, activity)
+    return flagged.where("has_ae_attendance_data").drop("has_ae_attendance_data")
 
 
 def stage(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -121,13 +122,18 @@ def raw_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse |
     return read_table(spark, data_dir, "ae_returns")
 
 
-def cleaned_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:
-    """The cleaned rows that a job starts from: of ``ae_returns``, or without a data folder the staged table."""
+def staged_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:
+    """The cleaned rows of ``ae_returns``, or without a data folder the staged table with its activity flag."""
     if data_dir is None and warehouse is not None:
-        return warehouse.read(STAGED).drop("has_ae_attendance_data")
+        return warehouse.read(STAGED)
     return clean(read_table(spark, data_dir, "ae_returns"))
 
 
+def cleaned_input(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None) -> DataFrame:
+    """The cleaned rows that a job starts from: ``staged_input``, with the same columns from either source."""
+    return staged_input(spark, data_dir, warehouse).drop("has_ae_attendance_data")
+
+
 def stage_returns(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
     """Turn raw rows into the providers' returns that everything else is built on.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,5 +29,5 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

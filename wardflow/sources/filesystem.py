@@ -24,10 +24,6 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
-    def matches(self) -> list[str]:
-        """The files that this path matches as a pattern."""
-        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
-
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it doesn't exist."""
         if not self.exists():

@@ -1,4 +1,8 @@
-"""Landing folders: the CSV files of a feed, as they were published."""
+"""Landing folders: the CSV files of a feed, as they were published.
+
+Executors write, list and read them through one file system. Spark's own file source won't do: it passes over empty
+files and names that start with ``_`` or a dot, and fails on a colon, all of which publishers use.
+"""
 
 import sys
 import uuid
@@ -9,101 +13,167 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardflow.errors import MissingInput
-from wardflow.reporting import log
 from wardflow.sources.filesystem import Location
-from wardflow.sources.tables import STREAM_OPTIONS
+from wardflow.sources.scratch import materialize_and_measure
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Files are written here and then moved, so not even a killed task leaves part of one in a feed's folder.
 _DRAFTS = ".incoming"
-_MAX_NAME_BYTES = 255
+# A name that file systems refuse is stored under its hash, and recorded in a second file with this ending.
+_MAX_NAME_BYTES, _HASHED, _NAME_RECORD = 255, "sha256-", ".name"
+
+_BYTES_PER_TASK, _BYTES_PER_BATCH = 128 * 2**20, 16 * 2**20
+_LISTING = pa.schema(
+    {
+        "feed_id": pa.int64(),
+        "file_name": pa.string(),
+        "path": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_us": pa.int64(),
+    }
+)
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files of a folder, with the columns of ``landed_files``. Executors do the reading.
+    """The ``*.csv`` files of a folder, with the columns of ``landed_files``.
 
     Finding none is an error, so that a wrong path cannot empty the tables that are built from it.
     """
-    _warn_of_hidden_files(spark, folder)
-    files = _csv_files(spark.read, folder).drop("directory")
-    if files.isEmpty():
+    files, count = read_listed(list_csv_folder(spark, folder), folder)
+    if not count:
         raise MissingInput(f"There are no CSV files in {folder}.")
-    return files
+    return files.select("file_id", "feed_id", "file_name", "landed_at", "csv_text")
+
+
+def list_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``list_landed`` for a single folder, which is then both the root and a feed of its own."""
+    feed_id = F.xxhash64(F.lit(Location(spark, folder).uri))
+    feed = spark.range(1, numPartitions=1).select(feed_id.alias("feed_id"), F.lit("").alias("directory"))
+    return list_landed(feed, folder)
 
 
-def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_csv_folder`` as a stream of the files that land there, however old their modification times."""
-    _warn_of_hidden_files(spark, folder)
-    return _csv_files(spark.readStream.options(**STREAM_OPTIONS), folder).drop("directory")
+def list_landed(directories: DataFrame, root: str) -> DataFrame:
+    """The ``*.csv`` files in the ``directory`` of each ``feed_id`` under ``root``, without opening any.
+
+    Each has its published ``file_name``, its ``path`` below the root, its ``size_bytes`` and when it ``landed_at``.
+    Its ``file_id`` stays the same for as long as its place does.
+    """
+    uri = Location(directories.sparkSession, root).uri
+
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem = _open(uri)
+        for feed in (row for batch in batches for row in batch.to_pylist()):
+            files = [{"feed_id": feed["feed_id"], **file} for file in _list(filesystem, feed["directory"])]
+            yield pa.RecordBatch.from_pylist(files, _LISTING)
 
+    listed = directories.mapInArrow(list_all, from_arrow_schema(_LISTING))
+    identified = {"file_id": F.xxhash64(F.lit(uri), "path"), "landed_at": F.timestamp_micros("modified_us")}
+    return listed.withColumns(identified).drop("modified_us")
 
-def list_landed(spark: SparkSession, root: str) -> DataFrame:
-    """The ``directory`` and ``file_name`` of the ``*.csv`` files under a landing root, and their ``csv_text``."""
-    if not Location(spark, root).exists():
-        return spark.sql("SELECT '' AS directory, '' AS file_name, '' AS csv_text WHERE false")
-    return _csv_files(spark.read.option("recursiveFileLookup", True), root).select("directory", "file_name", "csv_text")
+
+def read_listed(listed: DataFrame, root: str) -> tuple[DataFrame, int]:
+    """Rows of ``list_landed`` with their ``csv_text``, and their number. Tasks share the files out evenly."""
+    spark = listed.sparkSession
+    uri = Location(spark, root).uri
+    listed, count, size = materialize_and_measure(listed, F.count("*"), F.sum("size_bytes"))
+    unread = listed.withColumn("csv_text", F.lit(None).cast("binary"))
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem = _open(uri)
+        for batch in batches:
+            contents, held = [], 0
+            for end, path in enumerate(batch["path"].to_pylist(), 1):
+                contents.append(_read(filesystem, path))
+                held += len(contents[-1])
+                if held >= _BYTES_PER_BATCH or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("csv_text", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    tasks = min(count, max(spark.sparkContext.defaultParallelism, (size or 0) // _BYTES_PER_TASK))
+    files = listed.repartition(tasks).mapInArrow(read_all, unread.schema) if count else unread.limit(0)
+    return files.withColumn("csv_text", F.expr("make_valid_utf8(string(csv_text))")), count
 
 
 def directory_of(folder: str) -> Column:
     """The name of a feed's folder under the landing root, escaped so that it cannot lead out of the root."""
-    return F.expr(f"regexp_replace(replace(replace({folder}, '%', '%25'), '/', '%2F'), '^[.]', '%2E')")
+    return _storable(F.expr(f"regexp_replace(replace(replace({folder}, '%', '%25'), '/', '%2F'), '^[.]', '%2E')"))
 
 
 def land_files(files: DataFrame, root: str) -> DataFrame:
     """Write each non-null ``csv_text`` to ``<root>/<directory>/<file_name>`` when the result is computed.
 
-    The result has ``landed`` in place of the text: false without a text, or for a name that no file
-    can have. A file appears whole or not at all, and writing it again is harmless, so tasks may be retried.
+    In place of the text, the result says when the file ``landed_at``; null if there was none. A file
+    appears whole or not at all, and writing it again is harmless, so tasks may be retried.
     """
     uri = Location(files.sparkSession, root).uri
-    schema = files.drop("csv_text").withColumn("landed", F.lit(None).cast("boolean")).schema
+    inputs = ["directory", "stored_name", "file_name", "csv_text"]
+    schema = files.drop("csv_text").withColumn("landed_at", F.lit(None).cast("bigint")).schema
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe=":/@"))
-        filesystem.create_dir(f"{base}/{_DRAFTS}")
+        filesystem = _open(uri)
+        filesystem.create_dir(_DRAFTS)
         for batch in batches:
-            rows = zip(*(batch[name].to_pylist() for name in ("directory", "file_name", "csv_text")))
-            landed = pa.array([_write(filesystem, base, *row) for row in rows], pa.bool_())
-            yield batch.drop_columns("csv_text").append_column("landed", landed)
+            times = [_land(filesystem, *row) for row in zip(*(batch[name].to_pylist() for name in inputs))]
+            described = batch.drop_columns(["csv_text", "stored_name"])
+            yield described.append_column("landed_at", pa.array(times, pa.int64()))
+
+    content, stored_name = F.col("csv_text").cast("binary"), _storable(F.col("file_name"))
+    prepared = files.withColumns({"csv_text": content, "stored_name": stored_name})
+    return prepared.mapInArrow(land, schema).withColumn("landed_at", F.timestamp_micros("landed_at"))
+
 
-    return files.withColumn("csv_text", F.col("csv_text").cast("binary")).mapInArrow(land, schema)
+def _storable(name: Column) -> Column:
+    is_usable = F.octet_length(name).between(1, _MAX_NAME_BYTES) & ~name.contains("\0") & ~name.startswith(_HASHED)
+    hashed = F.concat(F.lit(_HASHED), F.sha2(name, 256), F.regexp_extract(name, r"(?i)\.csv\z", 0))
+    return F.when(is_usable, name).otherwise(hashed)
 
 
-def _write(filesystem: fs.FileSystem, root: str, directory: str, name: str, content: bytes | None) -> bool:
-    if content is None or any("\0" in part or len(part.encode()) > _MAX_NAME_BYTES for part in (directory, name)):
-        return False
-    folder, draft = f"{root}/{directory}", f"{root}/{_DRAFTS}/{uuid.uuid4().hex}.part"
-    filesystem.create_dir(folder)
+def _open(uri: str) -> fs.FileSystem:
+    filesystem, base = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe=":/@"))
+    return fs.SubTreeFileSystem(base, filesystem)
+
+
+def _list(filesystem: fs.FileSystem, directory: str) -> Iterator[dict]:
+    entries = filesystem.get_file_info(fs.FileSelector(directory, allow_not_found=True))
+    paths = {entry.path for entry in entries}
+    for entry in entries:
+        if entry.is_file and entry.path.endswith(".csv"):
+            is_hashed = entry.base_name.startswith(_HASHED) and entry.path + _NAME_RECORD in paths
+            name = _read(filesystem, entry.path + _NAME_RECORD).decode() if is_hashed else entry.base_name
+            modified_us = entry.mtime_ns // 1000
+            yield {"file_name": name, "path": entry.path, "size_bytes": entry.size, "modified_us": modified_us}
+
+
+def _read(filesystem: fs.FileSystem, path: str) -> bytes:
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _land(filesystem: fs.FileSystem, directory: str, stored_name: str, name: str, content: bytes | None) -> int | None:
+    if content is None:
+        return None
+    path = f"{directory}/{stored_name}"
+    filesystem.create_dir(directory)
+    if stored_name != name:
+        _write(filesystem, path + _NAME_RECORD, name.encode())
+    _write(filesystem, path, content)
+    return filesystem.get_file_info(path).mtime_ns // 1000
+
+
+def _write(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
+    draft = f"{_DRAFTS}/{uuid.uuid4().hex}.part"
     try:
         with filesystem.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
-        filesystem.move(draft, f"{folder}/{name}")
+        filesystem.move(draft, path)
     except BaseException:
         with suppress(OSError):
             filesystem.delete_file(draft)
         raise
-    return True
-
-
-def _warn_of_hidden_files(spark: SparkSession, folder: str) -> None:
-    for path in Location(spark, f"{folder}/[_.]*.csv").matches():
-        log.warning("Spark passes over names that start with _ or a dot. Rename %s to load it.", path)
-
-
-def _csv_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return reader.load(folder, format="binaryFile", pathGlobFilter="*.csv").selectExpr(
-        "xxhash64(path) AS file_id",
-        "xxhash64(regexp_replace(path, '[^/]*$', '')) AS feed_id",
-        "element_at(split(path, '/'), -2) AS directory",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS landed_at",
-        "make_valid_utf8(string(content)) AS csv_text",
-    )

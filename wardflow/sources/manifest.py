@@ -56,6 +56,12 @@ class Manifests:
             manifest = self._known = self._load(following)
         return manifest
 
+    def last(self, count: int) -> list[Manifest]:
+        """The manifest in force and up to ``count - 1`` before it."""
+        current = self.current()
+        earlier = range(max(current.number - count + 1, 1), current.number)
+        return [current, *(self._load(self._file(number)) for number in earlier)]
+
     def add(self, manifest: Manifest) -> None:
         """Put ``manifest`` in force. That fails if another writer has taken its number."""
         self._file(manifest.number).create_text(json.dumps(asdict(manifest)))

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +13,8 @@ from wardflow.sources.filesystem import Location, NewFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -23,18 +26,36 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
+    """A new, empty folder on shared storage that lasts until its ``scratch_scope`` ends, or else the application."""
     folder = NewFolder(shared_folder(spark), f"wardflow-{purpose}-")
-    folder.remove_on_exit()
+    if (made := _scope.get()) is None:
+        folder.remove_on_exit()
+    else:
+        made.append(folder)
     return folder.uri
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results that the block makes when it ends. Nothing may read them afterwards."""
+    made: list[NewFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table on shared storage.
 
     That cuts the lineage, and it gives the planner the true size, by which it decides on broadcasts.
+    The table is read back in the session ``spark``, by default that of ``rows``.
     """
-    return _write_and_read(rows, rows.sparkSession, scratch_folder(rows.sparkSession, "step"))
+    spark = spark or rows.sparkSession
+    return write_and_read(rows, spark, scratch_folder(spark, "step"))
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
@@ -61,16 +82,6 @@ def materialize_and_free_shuffles(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-@contextmanager
-def materialized_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``materialize``, but read back in the session ``spark``, and kept only until the block ends."""
-    folder = NewFolder(shared_folder(spark), "wardflow-batch-")
-    try:
-        yield _write_and_read(rows, spark, folder.uri)
-    finally:
-        folder.remove()
-
-
-def _write_and_read(rows: DataFrame, spark: SparkSession, empty_folder: str) -> DataFrame:
+def write_and_read(rows: DataFrame, spark: SparkSession, empty_folder: str) -> DataFrame:
     rows.write.parquet(empty_folder, mode="append")
     return spark.read.schema(rows.schema).parquet(empty_folder)

@@ -1,6 +1,7 @@
 """Publishers' web sites: asked over HTTP, or answered from recorded captures.
 
 Both take rows of ``feed_id`` and ``url``, and give captures with the columns of ``site_pages`` or ``site_files``.
+Of a file there is at most one capture.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import LookupTable, lookup
+from wardflow.operators.versions import newest
 from wardflow.sources.http_client import HttpClient
 from wardflow.sources.scratch import materialize
 from wardflow.sources.tables import read_table
@@ -36,7 +38,11 @@ class RecordedSites:
         return lookup(read_table(self.spark, self.data_dir, "site_pages"), urls, _ADDRESS, "left_semi")
 
     def files(self, urls: DataFrame) -> DataFrame:
-        return lookup(read_table(self.spark, self.data_dir, "site_files"), urls, _ADDRESS, "left_semi")
+        """The newest capture that succeeded. It is chosen without reading any body."""
+        captures = read_table(self.spark, self.data_dir, "site_files").where("http_status = 200")
+        order = ["fetched_at", "capture_id"]
+        attempts = lookup(captures.select(*_ADDRESS, *order), urls, _ADDRESS, "left_semi")
+        return LookupTable(newest(attempts, _ADDRESS, order).select("capture_id")).join(captures, "left_semi")
 
 
 @dataclass(frozen=True)

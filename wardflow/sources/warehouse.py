@@ -21,6 +21,8 @@ from wardflow.sources.scratch import scratch_folder
 
 TARGETS = ("dev", "prod")
 
+_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
+
 
 class Warehouse:
     """The tables and views in the folder ``<root>/<target>``.
@@ -56,6 +58,22 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self._current(table).number > 0
 
+    def names(self) -> list[str]:
+        """The target's tables and views."""
+        stored = (name for name in Location(self.spark, self.folder).names() if _NAME.fullmatch(name))
+        return [name for name in stored if self._current(name).columns or self._current(name).query]
+
+    def attach(self) -> "Warehouse":
+        """Name what earlier sessions stored in this session's catalog, for SQL to query. No file is changed."""
+        for name in self.names():
+            self._announce(name, self._current(name))
+        return self
+
+    def months(self, table: str) -> set[date]:
+        """The months of a table partitioned by month, known without opening it."""
+        values = {folder.rpartition("=")[2] for folder in self._current(table).folders}
+        return set(map(date.fromisoformat, values - {NO_MONTH}))
+
     def last_batch(self, table: str, source: str) -> int | None:
         """The number of the last batch that ``table`` took from ``source``, if any."""
         return self._current(table).batches.get(source)
@@ -103,6 +121,11 @@ class Warehouse:
         replaced = tuple(f"/period_date={month or NO_MONTH}" for month in months)
         self._write(table, rows, True, batch, keep=lambda folder: not folder.endswith(replaced))
 
+    def is_fragmented(self, table: str) -> bool:
+        """Whether several writes have a share in the table, or in one of its months."""
+        parts = [folder.partition("/")[2] for folder in self._current(table).folders]
+        return len(set(parts)) < len(parts)
+
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends have split up into evenly sized files. It keeps its batches."""
         by_month = self._current(table).by_month
@@ -119,9 +142,9 @@ class Warehouse:
         after = dataclasses.replace(before, number=before.number + 1, batches=before.batches | dict([batch]))
         self._manifests_of(name).add(after)
 
-    def unused_folders(self, table: str) -> list[str]:
-        """The folders of a table's earlier versions and stopped writes, for its owner to clear away."""
-        used = self._used_writes(table)
+    def unused_folders(self, table: str, versions: int = 1) -> list[str]:
+        """The folders that none of a table's last ``versions`` uses, for its owner to clear away."""
+        used = self._used_writes(table, versions)
         names = [name for name in self._location(table).names() if name.startswith(f"{WRITE_ID}=")]
         return [f"{self.folder}/{table}/{name}" for name in names if name not in used]
 
@@ -160,6 +183,9 @@ class Warehouse:
 
     def _commit(self, table: str, manifest: Manifest) -> None:
         self._manifests_of(table).add(manifest)
+        self._announce(table, manifest)
+
+    def _announce(self, table: str, manifest: Manifest) -> None:
         if self._catalog:
             self._register(table, manifest)
         elif manifest.query:
@@ -192,12 +218,13 @@ class Warehouse:
     def _current(self, table: str) -> Manifest:
         return self._manifests_of(table).current()
 
-    def _used_writes(self, table: str) -> set[str]:
-        return {folder.partition("/")[0] for folder in self._current(table).folders}
+    def _used_writes(self, table: str, versions: int = 1) -> set[str]:
+        manifests = self._manifests_of(table).last(versions)
+        return {folder.partition("/")[0] for manifest in manifests for folder in manifest.folders}
 
 
 def _checked(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", name):
+    if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a usable name: letters, digits and inner underscores only.")
     return name
 

@@ -4,54 +4,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import LookupTable
-from wardflow.operators.versions import newest, upsert
-from wardflow.plans.model.marts import LAST_ROW_ORDER, dim_org, fact_admissions
+from wardflow.operators.versions import newest
+from wardflow.plans.model.marts import LAST_ROW_ORDER, fact_admissions
 from wardflow.plans.model.monthly import figure
 from wardflow.plans.model.staging import clean
-from wardflow.session import run_together
+from wardflow.schema import UNASSIGNED
 from wardflow.sources.manifest import Batch
 from wardflow.sources.tables import stream_table
 from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming.runner import each_row_once, run_stream
 
 LIVE_DIM_ORG = "live_dim_org"
+PROVIDER_CHANGES = "live_provider_changes"
 LIVE_FACT_ADMISSIONS = "live_fact_ae_admissions"
 HELD_ADMISSIONS = "live_held_admissions"
 ACTIVE_PROVIDERS = "live_active_providers"
 
+# After so many batches the providers' changes are folded into one row each, which bounds the cost of reading them.
+FOLD_EVERY = 100
+
+_DIMENSION = f"""
+    WITH providers AS (
+        SELECT org_code, max_by(struct(period_date, parent_org, org_name), batch) AS last
+        FROM {{{PROVIDER_CHANGES}}} GROUP BY org_code)
+    SELECT org_code,
+        coalesce(
+            if(last.period_date = (SELECT max(period_date) FROM {{{PROVIDER_CHANGES}}}), last.parent_org, NULL),
+            '{UNASSIGNED}') AS current_parent_org,
+        last.org_name AS current_org_name,
+        last.period_date AS last_period
+    FROM providers"""
+
 
 def update_dimension(last_rows: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Merge in the providers whose last row changed, and unassign all who are absent from the latest month."""
-    providers = last_rows.select("org_code", "period_date", "parent_org", "org_name")
-    if warehouse.exists(LIVE_DIM_ORG):
-        # The latest month never goes back, so an unassigned provider's old region is never needed again.
-        stored = warehouse.read(LIVE_DIM_ORG).selectExpr(
-            "org_code", "last_period AS period_date", "current_parent_org AS parent_org", "current_org_name AS org_name"
-        )
-        providers = upsert(stored, providers, ["org_code"])
-    warehouse.replace(LIVE_DIM_ORG, dim_org(providers, F.col("period_date").alias("last_period")), batch=batch)
+    """Store the batch's providers. The dimension is a view, which unassigns all absent from the latest month."""
+    changes = last_rows.selectExpr("org_code", "period_date", "parent_org", "org_name", f"{batch.number}L AS batch")
+    if batch.number % FOLD_EVERY:
+        warehouse.append(PROVIDER_CHANGES, changes, batch=batch)
+    else:
+        stored = warehouse.read(PROVIDER_CHANGES, or_empty=changes)
+        warehouse.replace(PROVIDER_CHANGES, newest(stored.unionByName(changes), ["org_code"], ["batch"]), batch=batch)
+    if not warehouse.exists(LIVE_DIM_ORG):
+        warehouse.define_view(LIVE_DIM_ORG, _DIMENSION)
 
 
 def release_admissions(rows: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Append the rows of active providers to the fact, with the held-back history of those that just turned active.
 
-    A provider turns active once, so its history is released once, and all three tables only grow.
+    Only the batch's own providers are looked up, and the held rows are read only if one of them has turned active.
+    Each table is written before those that it is derived from, so a batch that is run again finds the same rows.
     """
-    attended = rows.where("attendances > 0").select("org_code").distinct()
-    arrivals = rows.drop("attendances")
-    was_active = warehouse.read(ACTIVE_PROVIDERS, or_empty=attended)
-    turned_active = LookupTable(attended.join(was_active, "org_code", "left_anti"))
-    active = LookupTable(was_active.unionByName(turned_active.table))
-
-    history = turned_active.join(warehouse.read(HELD_ADMISSIONS, or_empty=arrivals), "left_semi")
-    released = active.join(arrivals, "left_semi").unionByName(history)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.append(LIVE_FACT_ADMISSIONS, released, batch=batch),
-        lambda: warehouse.append(HELD_ADMISSIONS, active.join(arrivals, "left_anti"), batch=batch),
+    own = rows.groupBy("org_code").agg(F.expr("bool_or(attendances > 0) AS attended"))
+    known = LookupTable(own.select("org_code")).join(warehouse.read(ACTIVE_PROVIDERS, or_empty=own.select("org_code")))
+    providers = LookupTable(
+        own.join(known.withColumn("known", F.lit(True)), "org_code", "left").selectExpr(
+            "org_code", "(attended OR known) IS TRUE AS is_active", "attended AND known IS NULL AS turned_active"
+        ),
+        ["org_code"],
     )
-    # Last, so that a batch that is run again still finds the same providers turning active.
-    warehouse.append(ACTIVE_PROVIDERS, turned_active.table, batch=batch)
+    arrivals = rows.drop("attendances")
+    held = warehouse.read(HELD_ADMISSIONS, or_empty=arrivals)
+    turned_active = providers.table.where("turned_active").select("org_code")
+    releases_history = not turned_active.isEmpty() and not providers.join(held).where("turned_active").isEmpty()
+    pending = providers.join(arrivals.unionByName(held) if releases_history else arrivals, "left")
+
+    warehouse.append(LIVE_FACT_ADMISSIONS, pending.where("is_active").select(arrivals.columns), batch=batch)
+    hold = warehouse.replace if releases_history else warehouse.append
+    hold(HELD_ADMISSIONS, pending.where("is_active IS NOT TRUE").select(arrivals.columns), batch=batch)
+    warehouse.append(ACTIVE_PROVIDERS, turned_active, batch=batch)
 
 
 def stream_dim_org(

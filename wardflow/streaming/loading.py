@@ -1,5 +1,7 @@
 """Loading each CSV file as it lands."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from wardflow.functions.measures import sums
 from wardflow.operators.partitioning import spread
 from wardflow.plans.model.file_rows import clean_records, publish_sides
 from wardflow.plans.model.monthly import figure
-from wardflow.sources.landing import stream_csv_folder
+from wardflow.sources.landing import list_csv_folder, read_listed
 from wardflow.sources.manifest import Batch
+from wardflow.sources.scratch import materialize_and_count
 from wardflow.sources.tables import stream_table
 from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming.runner import run_stream
 
 LIVE_RECORDS = "live_records"
+LIVE_FILES = "live_files"
 LIVE_STAGED = "live_stg_ae_data"
 LIVE_QUARANTINE = "live_quarantine"
 
@@ -25,6 +29,18 @@ def append_files(files: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
         publish_sides(warehouse, LIVE_RECORDS, LIVE_STAGED, LIVE_QUARANTINE)
 
 
+def append_new_files(folder: str, tick: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
+    """Append the folder's files that no batch has claimed. They are claimed first, so a replay takes the same ones."""
+    listed = list_csv_folder(warehouse.spark, folder).withColumn("batch", F.lit(batch.number).cast("bigint"))
+    claimed = warehouse.read(LIVE_FILES, or_empty=listed)
+    new, count = materialize_and_count(listed.join(claimed.select("file_id"), "file_id", "left_anti"))
+    if count:
+        warehouse.append(LIVE_FILES, new, batch=batch)
+    files, count = read_listed(warehouse.read(LIVE_FILES, or_empty=new).where(F.col("batch") == batch.number), folder)
+    if count or not warehouse.exists(LIVE_QUARANTINE):
+        append_files(files.select("file_id", "feed_id", "file_name", "landed_at", "csv_text"), warehouse, batch)
+
+
 def staged_summary(staged: DataFrame) -> DataFrame:
     """Files, rows, attendances and admissions per feed and month."""
     return (
@@ -48,10 +64,15 @@ def stream_load_files(
 ) -> DataFrame:
     """Append each CSV file to ``live_stg_ae_data`` as it lands, so that the folder is never loaded again.
 
-    The checkpoint knows which files have been read, so the stream needs no state. Rejected lines go to
+    The checkpoint, or for a CSV folder ``live_files``, knows which files have been read. Rejected lines go to
     ``live_quarantine``. Gives a summary of the staged table per feed and month.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    files = stream_csv_folder(spark, csv_folder) if csv_folder else stream_table(spark, data_dir, "landed_files")
-    run_stream(files, warehouse, LIVE_RECORDS, append_files, every, store_batches=False)
+    if csv_folder:
+        # Spark's file source would pass over some files, so the stream only keeps time and each batch lists the folder.
+        source = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        append = partial(append_new_files, csv_folder)
+    else:
+        source, append = stream_table(spark, data_dir, "landed_files"), append_files
+    run_stream(source, warehouse, LIVE_RECORDS, append, every, store_batches=False)
     return staged_summary(warehouse.read(LIVE_STAGED))

@@ -44,9 +44,7 @@ def weekly_arrivals(raw: DataFrame) -> DataFrame:
 
 def duplicate_alerts(raw: DataFrame) -> DataFrame:
     """The providers and months with more than one version, and whether the versions' figures conflict."""
-    # The hash passes over nulls, so it is also told where they are.
-    fingerprint = F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in MEASURES)}) AS fingerprint")
-    rows = dated(clean(raw)).select("row_id", *RETURN_KEY, "landed_at", fingerprint)
+    rows = dated(clean(raw)).select("row_id", *RETURN_KEY, "landed_at", F.array(*MEASURES).alias("figures"))
     return (
         each_row_once(rows)
         .groupBy(*RETURN_KEY)
@@ -54,8 +52,8 @@ def duplicate_alerts(raw: DataFrame) -> DataFrame:
             F.count("*").alias("versions"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
-            # All fingerprints agree if the least and the greatest do, so the state per key is five numbers.
-            (F.min("fingerprint") != F.max("fingerprint")).alias("conflicting"),
+            # All versions agree if the least and the greatest do, so the state per key has a fixed size.
+            (F.min("figures") != F.max("figures")).alias("conflicting"),
         )
         .where("versions > 1")
     )

@@ -9,14 +9,14 @@ therefore grows with the keys, and is kept in RocksDB, off the executors' heap.
 
 from collections import deque
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.sources.manifest import Batch
-from wardflow.sources.scratch import materialized_briefly
+from wardflow.sources.scratch import materialize, scratch_scope
 from wardflow.sources.warehouse import Warehouse
 
 # How many batches a replaced version of a table stays readable for those who had begun to read it.
@@ -54,8 +54,8 @@ def run_stream(
     superseded = deque()
 
     def take_batch(micro_batch: DataFrame, number: int) -> None:
-        with materialized_briefly(micro_batch, spark) if store_batches else nullcontext(micro_batch) as batch_rows:
-            apply(batch_rows, warehouse, Batch(name, number))
+        with scratch_scope():
+            apply(materialize(micro_batch, spark) if store_batches else micro_batch, warehouse, Batch(name, number))
         superseded.append(warehouse.release_superseded())
         if len(superseded) > RETAINED_BATCHES:
             for folder in superseded.popleft():
