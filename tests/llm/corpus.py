@@ -27,12 +27,14 @@ CLASHING = [
     *("_salt", "_slice", "a.b", "back`tick", "with space"),
 ]
 
+_SYLLABLES = tuple("ba do ki lu me no pa ri so tu ve wa".split())
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def prose(seed: int, length: int, syllables: Sequence[str] = tuple("ba do ki lu me no pa ri so tu ve wa".split())) -> str:
+def prose(seed: int, length: int, syllables: Sequence[str] = _SYLLABLES) -> str:
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(length))
 

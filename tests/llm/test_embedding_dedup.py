@@ -49,7 +49,8 @@ def test_pairs_right_at_the_threshold_share_a_bucket_as_often_as_promised():
     first, aside = unit(draw((10_000, 64))), draw((10_000, 64))
     aside = unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
     hashes = StableHashes(0.9, 0.99, 10**6, 0.0, 256, 0)
-    (a, a_bits), (b, b_bits), (c, _) = (hashes.hash(pa.array(list(v))) for v in (first, 0.9 * first + 0.19**0.5 * aside, aside))
+    near = 0.9 * first + math.sqrt(1 - 0.9**2) * aside
+    (a, a_bits), (b, b_bits), (c, _) = (hashes.hash(pa.array(list(vectors))) for vectors in (first, near, aside))
     assert (a == b).any(axis=1).mean() >= 0.985
     assert (a == c).mean() <= 2 * 256 / 10**6
     assert np.bitwise_count(a_bits ^ b_bits).sum(axis=1).max() <= hashes.sketch_radius

@@ -35,7 +35,8 @@ def test_the_sample_documents_against_sql(spark, small_data):
 
 
 def test_by_hand_against_another_corpus(spark):
-    [row] = rows_of(StupidBackoff(waves=1).score(documents(spark, ["a b c b x"]), documents(spark, ["a b c", "a b d c b"])))
+    known = documents(spark, ["a b c", "a b d c b"])
+    [row] = rows_of(StupidBackoff(waves=1).score(documents(spark, ["a b c b x"]), known))
     assert row["log10_score"] == pytest.approx(math.log10(2 / 8 * 2 / 2 * 1 / 2 * (0.4 * 1 / 2) * (0.4**3 / 8)))
     assert row["matches"] == [1, 1, 2, 1]
     assert row["perplexity"] == pytest.approx(10 ** (-row["log10_score"] / 5))

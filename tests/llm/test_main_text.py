@@ -35,7 +35,7 @@ PAGES = {
     ),
     "a teaser is not taken for the article": (f"<article><a>Next</a></article><div>{FIRST}</div>", [FIRST]),
     "a wrapper is not furniture": (f"<form class=with-sidebar><h1>Beds</h1><p>{FIRST}</p></form>", ["Beds", FIRST]),
-    "an unlisted language is judged without stop words": (f"{MENU}<p>{'kórház ágy ' * 30}", [" ".join(["kórház ágy"] * 30)]),
+    "an unlisted language needs no stop words": (f"{MENU}<p>{'kórház ágy ' * 30}.", ["kórház ágy " * 30 + "."]),
     "references, breaks and white space": (
         "<main><p> a&amp;lt;b\n\t&#233;<b>x</b>y<br>z&nbsp;1 < 2<br> <br>next</main>",
         ["a&lt;b éxy z 1 < 2", "next"],

@@ -11,7 +11,8 @@ from wardflow.llm.queries import mix_document_sources
 
 def test_the_sample_sources_meet_their_targets(spark, small_data):
     rows, docs = rows_of(mix_document_sources(spark, small_data)), corpus.table_rows(small_data, "documents")
-    assert sorted((r["doc_id"], r["size"]) for r in rows) == sorted((d["doc_id"], len(words_of(d["text"]))) for d in docs)
+    sizes = sorted((doc["doc_id"], len(words_of(doc["text"]))) for doc in docs)
+    assert sorted((row["doc_id"], row["size"]) for row in rows) == sizes
     by_source = defaultdict(list)
     for row in rows:
         by_source[row["source"]].append(row)
@@ -51,7 +52,8 @@ def test_the_tree_keeps_quotas_exactly_and_spreads_them_hypergeometrically(spark
         totals[leaf["shard"]] += leaf["quota"]
     assert {source: sorted(own) for source, own in draws.items()} == {s: list(range(q)) for s, q in quotas.items()}
     assert (set(totals), set(totals.values())) == (set(range(shards)), {20, 21})
-    assert np.var([leaf["quota"] for leaf in leaves if leaf["source"] == "a"]) == pytest.approx(20 * 0.6 * 0.4, rel=0.25)
+    variance = np.var([leaf["quota"] for leaf in leaves if leaf["source"] == "a"])
+    assert variance == pytest.approx(20 * 0.6 * 0.4, rel=0.25)
 
 
 def test_odd_rows(spark):

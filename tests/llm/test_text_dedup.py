@@ -24,7 +24,8 @@ def plain_classes(texts: list[str | None]) -> list[int]:
     for shingle, own in holders.items():
         overlaps.update({(a, b): min(bags[a][shingle], bags[b][shingle]) for a, b in combinations(own, 2)})
     sizes = [bag.total() for bag in bags]
-    return corpus.smallest_linked(len(texts), (p for p, n in overlaps.items() if 9 * n >= 4 * (sizes[p[0]] + sizes[p[1]])))
+    links = ((a, b) for (a, b), overlap in overlaps.items() if 5 * overlap >= 4 * (sizes[a] + sizes[b] - overlap))
+    return corpus.smallest_linked(len(texts), links)
 
 
 def classes(deduplicator: TextDeduplicator, docs) -> list[int]:

@@ -21,7 +21,8 @@ FRAGMENTS = st.sampled_from([*"aZ.,' \n ̸́İΣé7<=", "'s", "'LL", "<|endofte
 
 def plain_ids(texts: list[str | None], name: str = WORD_TOKENIZER, end_id: int = 2) -> list[list[int]]:
     library = Tokenizer.from_file(str(tokenizer_file(name)))
-    return [[*one.ids, end_id] for one in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    encodings = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [[*encoding.ids, end_id] for encoding in encodings]
 
 
 @pytest.fixture(scope="module")
@@ -77,4 +78,5 @@ def test_odd_rows(spark, tmp_path, name, end_id):
 
 
 def test_no_rows(spark, tmp_path):
-    assert rows_of(TokenStore.write(documents(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2).read()) == []
+    store = TokenStore.write(documents(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2)
+    assert rows_of(store.read()) == []

@@ -108,7 +108,8 @@ def signatures(bags: Bags, slots: int, seed: int = 0) -> np.ndarray:
     while len(processes.bag):
         counted = processes.low + processes.width <= processes.count
         record(processes.bag[counted], processes.state[counted], processes.time[counted])
-        matters = (_time_bits(processes.time) <= earliest.max(axis=1)[processes.bag]) & (processes.low < processes.count)
+        is_early = _time_bits(processes.time) <= earliest.max(axis=1)[processes.bag]
+        matters = is_early & (processes.low < processes.count)
 
         units = processes.where(matters & (processes.width == 1))
         states, times = units.next_points(min(_POINTS_PER_STEP // (len(units.bag) + 1) + 1, _MAX_POINTS_PER_PROCESS))

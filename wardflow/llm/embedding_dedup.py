@@ -63,7 +63,8 @@ class EmbeddingDeduplicator:
         links = materialize(self._links(distinct, self._shared_buckets(distinct, count)))
 
         among_copies = distinct.where("copies > 1").selectExpr("name", "copies - 1 AS links")
-        counted = links.select("name", "links").unionByName(among_copies).groupBy("name.digest").agg(F.sum("links").alias("links"))
+        all_links = links.select("name", "links").unionByName(among_copies)
+        counted = all_links.groupBy("name.digest").agg(F.sum("links").alias("links"))
         found = LookupTable(counted.join(class_keepers(distinct, links), "digest", "left"), ["digest"])
         n_links = F.coalesce("links", F.lit(0))
         return unpack(found.join(rows, "left"), n_links=n_links, component_id=class_id(), kept=is_kept())
@@ -91,7 +92,8 @@ class EmbeddingDeduplicator:
         cores = sides.where("settled")
         within_cores = lookup(cores, cores.groupBy("side").agg(F.sum("copies").alias("rows")), ["side"])
         tiles = lookup(plan_tiles(shared, sides.select("node", "weight", "side", "settled")), distinct, ["node"])
-        return _compare(tiles, self.threshold).unionByName(within_cores.selectExpr("name", "root", "rows - copies AS links"))
+        core_links = within_cores.selectExpr("name", "root", "rows - copies AS links")
+        return _compare(tiles, self.threshold).unionByName(core_links)
 
 
 def _is_usable(vector: Column) -> Column:
@@ -105,7 +107,7 @@ def _hash(hashes: StableHashes) -> Column:
             for start in range(0, len(batch), _VECTORS_PER_PRODUCT):
                 buckets, sketches = hashes.hash(batch[start : start + _VECTORS_PER_PRODUCT])
                 rows = np.arange(len(buckets) + 1)
-                fields = as_lists(buckets.ravel(), rows * hashes.tables), as_binaries(sketches, rows * sketches.shape[1])
+                fields = as_lists(buckets.ravel(), rows * hashes.tables), as_binaries(sketches, rows * 8 * SKETCH_WORDS)
                 yield pa.StructArray.from_arrays(fields, ["buckets", "sketch"])
 
     return F.arrow_udf(run, "buckets array<bigint>, sketch binary")("vector")
@@ -123,7 +125,7 @@ def _likely_groups(memberships: DataFrame, radius: float) -> DataFrame:
         first, nodes = components(likely), bucket["node"].to_numpy()
         groups = scramble((nodes[first] ^ bucket["bucket"].to_numpy()).view(np.uint64)).view(np.int64)
         members = np.bincount(first)[first]
-        return pa.record_batch({"bucket": groups[members > 1], "node": nodes[members > 1], "members": members[members > 1]})
+        return pa.record_batch({"bucket": groups, "node": nodes, "members": members}).filter(members > 1)
 
     return map_groups(memberships, "bucket", narrow, "bucket bigint, node bigint, members bigint")
 

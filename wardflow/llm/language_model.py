@@ -20,7 +20,16 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.arrays import as_lists, occurrences, offsets_of, owners, positions, run_offsets, segment_sums, values_of
+from wardflow.llm.arrays import (
+    as_lists,
+    occurrences,
+    offsets_of,
+    owners,
+    positions,
+    run_offsets,
+    segment_sums,
+    values_of,
+)
 from wardflow.llm.batches import portions, whole_text
 from wardflow.llm.words import hash_strings, hash_windows, split_words
 from wardflow.sources.scratch import materialize_and_free_shuffles, materialize_and_measure
@@ -50,7 +59,7 @@ class StupidBackoff:
         """For each row's ``doc_id``: ``n_words``, their summed ``log10_score``, ``perplexity`` and ``matches``.
 
         ``matches[n]`` is the number of words that were scored by an n-gram, and ``matches[0]`` that of unseen ones.
-        The counts are those of all texts in ``corpus``. Without one, each row is scored by all *other* rows of ``docs``:
+        The counts are those of all texts in ``corpus``. Without one, a row is scored by all *other* rows of ``docs``:
         a text can't vouch for itself, though its copies and repeated rows do.
 
         A null or empty text has no words, the score 0 and a null perplexity. Ids are passed through, null or not, and
@@ -94,7 +103,8 @@ class StupidBackoff:
         blocks = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text")).mapInArrow(
             to_blocks, "doc_ids array<bigint>, n_words bigint, lengths binary, words binary, hashes binary"
         )
-        stored, words = materialize_and_measure(blocks.withColumn("block", F.monotonically_increasing_id()), F.sum("n_words"))
+        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+        stored, words = materialize_and_measure(numbered, F.sum("n_words"))
         return stored, words or 0
 
     def _explode(self, blocks: DataFrame, wave: int, per_wave: int) -> DataFrame:
@@ -170,7 +180,8 @@ def _count_table(ngrams: DataFrame, min_count: int) -> DataFrame:
         totals = segment_sums(counts[order], runs)
         listed = totals >= min_count
         one_row = [0, listed.sum()]
-        columns = {"ngrams": as_lists(keys[order[runs[:-1][listed]]], one_row), "counts": as_lists(totals[listed], one_row)}
+        distinct = keys[order[runs[:-1]]]
+        columns = {"ngrams": as_lists(distinct[listed], one_row), "counts": as_lists(totals[listed], one_row)}
         return pa.table({"partition": rows["partition"][:1], **columns})
 
     return ngrams.groupBy("partition").applyInArrow(count, "partition int, ngrams array<bigint>, counts array<bigint>")
@@ -199,7 +210,7 @@ def _gather(joined: DataFrame, wave: int) -> DataFrame:
 
 
 def _ngrams(block: dict, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's n-grams by length and position, the ``order`` by words matrix of where they end, and the text offsets."""
+    """A block's n-grams by length and position; for each length, which words end one; and the texts' offsets."""
     offsets = offsets_of(_decompress(block["lengths"]))
     words, places = np.frombuffer(block["hashes"], np.uint64)[_decompress(block["words"])], positions(offsets)
     is_whole = places >= np.arange(order)[:, None]

@@ -96,7 +96,8 @@ class _SubwordBags:
     def __init__(self, texts: pa.Array):
         self.words = split_words(texts)
         vocabulary = self.words.vocabulary
-        parts = [_subwords(vocabulary[at : at + _WORDS_AT_ONCE]) for at in range(0, len(vocabulary) + 1, _WORDS_AT_ONCE)]
+        starts = range(0, len(vocabulary) + 1, _WORDS_AT_ONCE)
+        parts = [_subwords(vocabulary[start : start + _WORDS_AT_ONCE]) for start in starts]
         self._buckets, self._per_word = map(np.concatenate, zip(*parts))
         self.sizes = self.words.total(self._per_word, np.float64) + _PADDING
 

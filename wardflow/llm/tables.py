@@ -1,4 +1,10 @@
-"""The corpus tables, ``<data_dir>/<name>.parquet``, and the tokenizer files."""
+"""The tokenizer files, and the corpus tables, each at ``<data_dir>/<name>.parquet``.
+
+* ``documents``: ``doc_id``, ``text``, ``lang`` and ``source``
+* ``labels``: ``doc_id`` and the flag ``toxic``, for some of the documents
+* ``embeddings``: ``vec_id`` and the array ``embedding``
+* ``pages``: ``page_id``, ``url`` and ``html``
+"""
 
 import os
 from pathlib import Path
@@ -7,16 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.errors import MissingInput
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with the columns that its files have, which may be more than ``SCHEMAS`` lists."""
+    """Read a table with all the columns that its files have."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

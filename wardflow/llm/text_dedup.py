@@ -16,7 +16,7 @@ from wardflow.llm.arrays import as_lists, components, owners, scramble
 from wardflow.llm.bagminhash import Bags, shingle_bags, signatures
 from wardflow.llm.batches import map_groups, map_texts, whole_text
 from wardflow.llm.columns import pack, unpack
-from wardflow.llm.duplicates import NAME_TYPE, class_id, class_keepers, content_digest, distinct_contents, is_kept, own_name
+from wardflow.llm.duplicates import class_id, class_keepers, content_digest, distinct_contents, is_kept, own_name
 from wardflow.llm.tiles import assign_homes, halves, in_chunks, plan_tiles
 from wardflow.operators.joins import LookupTable, lookup
 from wardflow.sources.scratch import materialize, materialize_and_count
@@ -67,10 +67,12 @@ class TextDeduplicator:
         texts = materialize(wanted.join(rows.select(own_name().alias("name"), "text")).dropDuplicates(["name"]))
 
         at_home, unsettled = materialize_and_count(self._compare(_home_tiles(texts)), "NOT settled")
-        sides = at_home.where("NOT is_guest").select("node", "weight", "settled", F.xxhash64("home", "settled").alias("side"))
+        side = F.xxhash64("home", "settled").alias("side")
+        sides = at_home.where("NOT is_guest").select("node", "weight", "settled", side)
         if unsettled:
             sides = materialize(sides.join(self._loners(shared, sides, texts), "node", "left_anti"))
-        elsewhere = self._compare(lookup(plan_tiles(shared, sides), texts, ["node"]).withColumn("is_guest", F.lit(False)))
+        tiles = lookup(plan_tiles(shared, sides), texts, ["node"])
+        elsewhere = self._compare(tiles.withColumn("is_guest", F.lit(False)))
         return at_home.unionByName(elsewhere)
 
     def _sign(self) -> Column:
@@ -86,7 +88,7 @@ class TextDeduplicator:
         return map_texts(sign, "text", "size bigint, buckets array<bigint>")
 
     def _shared_buckets(self, distinct: DataFrame) -> DataFrame:
-        weight = F.least(F.greatest(F.col("signed.size") / self.chunk_shingles, F.lit(1 / self.chunk_texts)), F.lit(1.0))
+        weight = F.expr(f"least(greatest(signed.size / {self.chunk_shingles}, 1 / {self.chunk_texts}), 1)")
         memberships = distinct.select("node", weight.alias("weight"), F.explode("signed.buckets").alias("bucket"))
         sizes = memberships.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
         return materialize(lookup(memberships, sizes, ["bucket"]))
@@ -108,7 +110,8 @@ class TextDeduplicator:
         occurrences = crowd.select("node", map_texts(elements, "text", "array<bigint>").alias("elements")).select(
             "node", F.size("elements").alias("size"), F.explode_outer("elements").alias("element")
         )
-        holders = occurrences.groupBy("element").agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("node", "size")))
+        holder = (F.min(name).alias(name) for name in ("node", "size"))
+        holders = occurrences.groupBy("element").agg(F.count("*").alias("holders"), *holder)
         private = holders.where("holders = 1").groupBy("node", "size").count()
         return private.where(F.expr("(size - count) / size") < self.threshold).join(suspects, "node")
 
@@ -121,9 +124,10 @@ class TextDeduplicator:
             first = components(_overlapping(shingle_bags(tile["text"], width), *halves(tile), threshold))
             reaches_home = np.isin(first, first[tile["node"].to_numpy() == tile["home"].to_numpy()])
             settled = reaches_home | (tile["chunks"].to_numpy() == 1)
-            return tile.select(carried).append_column("root", tile["name"].take(first)).append_column("settled", pa.array(settled))
+            found = {"root": tile["name"].take(first), "settled": settled}
+            return pa.record_batch({name: tile[name] for name in carried} | found)
 
-        returns = f"node bigint, name {NAME_TYPE}, weight double, home bigint, is_guest boolean, root {NAME_TYPE}, settled boolean"
+        returns = tiles.selectExpr(*carried, "name AS root", "true AS settled").schema.toNullable()
         return map_groups(tiles.select(*carried, "tile", "half", "chunks", "text"), "tile", compare, returns)
 
 

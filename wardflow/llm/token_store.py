@@ -156,7 +156,7 @@ def _id_quantiles(docs: DataFrame, parts: int) -> tuple[int, list[int]]:
 
 
 def _sample(docs: DataFrame, row_count: int, size: int) -> pa.Array:
-    """The openings of at most ``size`` documents. Further in, a document's own ids serve it better than a dictionary."""
+    """The openings of at most ``size`` documents. Further in, a text's own ids serve it better than a dictionary."""
     drawn = docs.withColumn("draw", uniform("doc_id")).where(F.col("draw") * row_count < 2 * size)
     openings = drawn.select("draw", F.substring(whole_text("text"), 1, _SAMPLE_CHARS).alias("opening"))
     return pa.array([row.opening for row in openings.orderBy("draw", "opening").take(size)], pa.string())

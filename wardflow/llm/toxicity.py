@@ -38,7 +38,7 @@ def train_toxicity_model(
     example the model flags nothing.
     """
     flags = labels.where(F.col("toxic").cast("int").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
-    flags = flags.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    flags = flags.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "semi")
     draw = (F.xxhash64("doc_id"), "doc_id")
     clean, toxic = (flags.where(F.col("toxic") == flag).orderBy(*draw).limit(documents_per_class) for flag in (0, 1))
     sample = (
@@ -62,5 +62,5 @@ def train_toxicity_model(
 
 
 def toxicity_score(text: Column | str, model: SubwordModel) -> Column:
-    """From 0 to 1, how likely the whole text is toxic. Null and empty texts get the score of a text without evidence."""
+    """From 0 to 1, how likely the whole text is toxic. A null or empty text scores like any without evidence."""
     return map_texts(lambda texts: pa.array(model.score(texts)), text, "double", _PORTION_BYTES)
