@@ -1,9 +1,13 @@
 """From raw documents to token ids: filter, remove copies, mix the sources, and encode.
 
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
 Each stage is ``stage(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is the
 folder of the input tables. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.llm.mixing import Mixture, cyclic_weights
@@ -13,7 +17,8 @@ from wardflow.llm.tables import read_corpus_table
 from wardflow.llm.text_dedup import TextDeduplicator
 from wardflow.llm.toxicity import TOXIC_FROM, toxicity_score
 from wardflow.operators.partitioning import spread
-from wardflow.sources.scratch import materialize
+from wardflow.session import start_session
+from wardflow.sources.scratch import scratch_folder, scratch_scope, write_and_read
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +58,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written as Parquet and read back for the next."""
     docs = spread(read_corpus_table(spark, sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = write_and_read(stage(spark, docs, sf_dir), spark, folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    folders = parser.parse_args()
+    run(start_session(), folders.data).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()
