@@ -1,5 +1,7 @@
 """Running numpy kernels on Spark's Arrow batches, in portions of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -16,6 +18,13 @@ from wardflow.llm.arrays import offsets_of, run_offsets
 PORTION_BYTES = 2**20
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Idle Python workers live on, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs whose ``sizes`` sum to less than ``limit``, not counting the last row of each."""
     edges = run_offsets(offsets_of(sizes)[:-1] // limit)
@@ -40,6 +49,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(kernel, text_portions(batches, limit))
+        release_memory()
 
     return F.arrow_udf(run, returns)(whole_text(text))
 
@@ -61,5 +71,6 @@ def map_groups(
             if groups[:-1]:
                 yield pa.concat_batches([kernel(group) for group in groups[:-1]])
         yield from map(kernel, unfinished)
+        release_memory()
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, returns)

@@ -27,7 +27,7 @@ from wardflow.llm.arrays import (
     segment_sums,
     starts_character,
 )
-from wardflow.llm.batches import PORTION_BYTES, map_texts, portions
+from wardflow.llm.batches import PORTION_BYTES, map_texts, portions, release_memory
 from wardflow.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel, read_piece_model
 
 _NO_PAIR = 2**31 - 1
@@ -59,6 +59,7 @@ class PieceTokenizer:
             for lists in batches:
                 lengths = lists.value_lengths().fill_null(0).to_numpy()
                 yield from (decode(lists[rows]) for rows in portions(lengths, PORTION_BYTES))
+            release_memory()
 
         return F.arrow_udf(run, "string")(ids)
 

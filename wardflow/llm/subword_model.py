@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from wardflow.llm.arrays import code_points_of, occurrences, offsets_of, owners, positions, scramble, segment_sums
+from wardflow.llm.batches import portions
 from wardflow.llm.words import hash_strings, hash_windows, split_words
 
 _BUCKET_BITS = 22
@@ -61,7 +62,7 @@ class Training:
     def fit(self, texts: pa.Array, labels: np.ndarray) -> SubwordModel:
         bags = _SubwordBags(texts)
         buckets = bags.renumber()
-        own_repeats = occurrences(scramble(bags.words.ids.astype(np.uint64)), owners(bags.words.offsets))
+        own_repeats = bags.own_repeats()
         embeddings = np.zeros((len(buckets), self.dimensions), np.float32)
         # Each text's averaged embedding followed by a 1, and the layer as the difference between the two classes.
         hidden = np.append(np.zeros((len(labels), self.dimensions)), np.ones((len(labels), 1)), axis=1)
@@ -91,30 +92,50 @@ class Training:
 
 
 class _SubwordBags:
-    """The sparse matrix of texts by buckets, kept as two factors: texts by words, and words by buckets."""
+    """The sparse matrix of texts by buckets, kept as two factors: texts by words, and words by buckets.
+
+    The second is cut into parts, so that no temporary array has an entry for every n-gram of a large vocabulary.
+    """
 
     def __init__(self, texts: pa.Array):
-        self.words = split_words(texts)
-        vocabulary = self.words.vocabulary
-        starts = range(0, len(vocabulary) + 1, _WORDS_AT_ONCE)
-        parts = [_subwords(vocabulary[start : start + _WORDS_AT_ONCE]) for start in starts]
-        self._buckets, self._per_word = map(np.concatenate, zip(*parts))
-        self.sizes = self.words.total(self._per_word, np.float64) + _PADDING
+        self._words = split_words(texts)
+        self._starts = range(0, len(self._words.vocabulary) + 1, _WORDS_AT_ONCE)
+        self._parts = [_subwords(self._words.vocabulary[start : start + _WORDS_AT_ONCE]) for start in self._starts]
+        self._bucket_count = 2**_BUCKET_BITS
+        self.sizes = self._words.total(np.concatenate([counts for _, counts in self._parts]), np.float64) + _PADDING
 
     def renumber(self) -> np.ndarray:
         """Number the buckets that occur from 0, and return their former numbers."""
-        occurs = np.bincount(self._buckets) > 0
-        self._buckets = (np.cumsum(occurs, dtype=np.int32) - 1)[self._buckets]
+        occurs = np.zeros(self._bucket_count, bool)
+        for buckets, _ in self._parts:
+            occurs[buckets] = True
+        numbers, self._bucket_count = np.cumsum(occurs, dtype=np.int32) - 1, occurs.sum()
+        for buckets, _ in self._parts:
+            buckets[:] = numbers[buckets]
         return np.flatnonzero(occurs)
 
+    def own_repeats(self) -> np.ndarray:
+        """For each word of each text, how often that text has it."""
+        repeats = np.empty_like(self._words.ids)
+        for texts in portions(self._words.lengths, _WORDS_AT_ONCE):
+            offsets = self._words.offsets[texts.start : texts.stop + 1]
+            span = slice(offsets[0], offsets[-1])
+            repeats[span] = occurrences(scramble(self._words.ids[span].astype(np.uint64)), owners(offsets))
+        return repeats
+
     def means(self, per_bucket: np.ndarray) -> np.ndarray:
-        per_word = segment_sums(per_bucket[self._buckets], offsets_of(self._per_word), np.float64)
-        return self.words.total(per_word, np.float64) / self.sizes
+        sums = [segment_sums(per_bucket[buckets], offsets_of(counts), np.float64) for buckets, counts in self._parts]
+        return self._words.total(np.concatenate(sums), np.float64) / self.sizes
 
     def spread(self, per_text: np.ndarray, factors: np.ndarray | int = 1) -> np.ndarray:
         """For each bucket, the sum over its occurrences of the text's value, times the word's factor."""
-        per_word = np.bincount(self.words.ids, np.repeat(per_text, self.words.lengths) * factors)
-        return np.bincount(self._buckets, np.repeat(per_word, self._per_word))
+        values = np.repeat(per_text, self._words.lengths)
+        values *= factors
+        per_word = np.bincount(self._words.ids, values)
+        return sum(
+            np.bincount(buckets, np.repeat(per_word[start : start + _WORDS_AT_ONCE], counts), self._bucket_count)
+            for start, (buckets, counts) in zip(self._starts, self._parts)
+        )
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

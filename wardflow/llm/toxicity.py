@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import PORTION_BYTES, map_texts, whole_text
+from wardflow.llm.batches import PORTION_BYTES, map_texts, release_memory, whole_text
 from wardflow.llm.subword_model import SubwordModel, Training
 
 TOXIC_FROM = 0.5
@@ -51,8 +51,9 @@ def train_toxicity_model(
     )
 
     def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("doc_id")
-        model = training.fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+        order = rows["doc_id"].to_numpy().argsort()
+        model = training.fit(rows["text"].take(order).combine_chunks(), rows["toxic"].to_numpy()[order])
+        release_memory()
         return pa.table({"arrays": [pickle.dumps(vars(model))]})
 
     fitted = sample.groupBy().applyInArrow(fit, "arrays binary").collect()
