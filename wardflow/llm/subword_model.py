@@ -25,6 +25,7 @@ _WORDS_AT_ONCE = 50_000
 _INITIAL_BIAS = -2.0
 # How firmly rare embeddings, the layer's weights and its bias are held where they start.
 _RIDGE, _LAYER_PULL, _BIAS_PULL = 0.5, 30.0, 0.01
+_NEGLIGIBLE_GAIN = 0.02
 
 
 @dataclass(frozen=True)
@@ -165,9 +166,10 @@ def _improve_layer(hidden: np.ndarray, labels: np.ndarray, layer: np.ndarray) ->
 
 
 def _best_distance(margins: np.ndarray, effect: np.ndarray, labels: np.ndarray) -> float:
+    """The shortest move that is as good as any. Where it parts the classes, a longer one would only overstate it."""
     distances = 2 ** np.arange(-14, 4, 0.5)
     losses = np.logaddexp(0, (1 - 2 * labels) * (margins + distances[:, None] * effect)).sum(axis=1)
-    return distances[losses.argmin()]
+    return distances[np.argmax(losses <= losses.min() + _NEGLIGIBLE_GAIN * (losses[0] - losses.min()))]
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
