@@ -39,22 +39,25 @@ def plan_tiles(shared: DataFrame, sides: DataFrame) -> DataFrame:
     """The ``tile`` and ``half`` of each copy of a ``node``, from ``sides``: rows ``(node, weight, side, settled)``.
 
     Two nodes that share a bucket and aren't in one settled side face each other in exactly one tile. A node is only
-    sent to the sides with which it shares a bucket.
+    sent to the sides with which it shares a bucket, and if they have few nodes there, only to those nodes' chunks.
     """
     members = lookup(shared.select("bucket", "node"), in_chunks(sides, "side"), ["node"])
-    present = members.groupBy("bucket", F.col("side").alias("other"), F.col("chunks").alias("other_chunks")).count()
+    present = members.groupBy("bucket", F.col("side").alias("other"), F.col("chunks").alias("other_chunks")).agg(
+        F.expr("count(*) AS count"), F.expr("if(count(*) < max(chunks), collect_set(chunk), NULL) AS only_chunks")
+    )
     own, facing = F.xxhash64("side", "chunk"), F.xxhash64("other", "other_chunk")
     return (
         lookup(members, present, ["bucket"])
         .where("side != other OR (NOT settled AND count > 1)")
-        .select("node", "side", "chunk", "other", "other_chunks")
+        .select("node", "side", "chunk", "other", "other_chunks", "only_chunks")
         .distinct()
-        .withColumn("other_chunk", F.explode(F.expr("sequence(0L, other_chunks - 1)")))
+        .withColumn("other_chunk", F.explode(F.expr("coalesce(only_chunks, sequence(0L, other_chunks - 1))")))
         .select(
             "node",
             F.xxhash64(F.least(own, facing), F.greatest(own, facing)).alias("tile"),
             F.when(own < facing, -1).when(own > facing, 1).otherwise(0).alias("half"),
         )
+        .distinct()
     )
 
 
