@@ -40,8 +40,8 @@ def test_tight_and_loose_clusters_chains_and_copies_when_buckets_exceed_a_chunk(
     chain = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
     vectors = np.vstack([draw((300, 32)), *clusters, chain, 5 * chain[:1]])
     vectors = np.vstack([vectors, vectors[::7]])
-    marked = EmbeddingDeduplicator(recall=0.999999, bucket_size=8, chunk_vectors=40).mark(embeddings(spark, vectors))
-    assert result(marked) == plain_result(vectors)
+    deduplicator = EmbeddingDeduplicator(recall=0.999999, bucket_size=8, crowded_bucket=100, chunk_vectors=40)
+    assert result(deduplicator.mark(embeddings(spark, vectors))) == plain_result(vectors)
 
 
 def test_pairs_right_at_the_threshold_share_a_bucket_as_often_as_promised():

@@ -19,7 +19,7 @@ from wardflow.llm.arrays import as_binaries, as_lists, bytes_of, components, scr
 from wardflow.llm.batches import map_groups
 from wardflow.llm.columns import pack, unpack
 from wardflow.llm.duplicates import NAME_TYPE, class_id, class_keepers, content_digest, distinct_contents, is_kept
-from wardflow.llm.stable_hashing import SKETCH_WORDS, StableHashes, as_matrix
+from wardflow.llm.stable_hashing import SKETCH_WORDS, StableHashes, as_matrix, sketch_components
 from wardflow.llm.tiles import assign_homes, halves, plan_tiles
 from wardflow.operators.joins import LookupTable, lookup
 from wardflow.operators.partitioning import spread
@@ -36,7 +36,8 @@ class EmbeddingDeduplicator:
 
     No link is false. A pair right at the threshold is found with chance ``recall``, and closer ones more surely. The
     tables are sized for about ``bucket_size`` chance neighbours, given the ``unrelated_cosine`` that is usual between
-    unrelated vectors. A bucket of over ``chunk_vectors`` is not capped, but compared in tiles of such chunks.
+    unrelated vectors. A bucket of over ``crowded_bucket`` vectors is not capped: it skips the sketches, which one task
+    compares, and all of it goes to the tiles, whose chunks have about ``chunk_vectors``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Neither do vectors
     of different lengths. Equal vectors, repeated rows included, link with each other. A null ``vec_id`` comes last, so
@@ -47,6 +48,7 @@ class EmbeddingDeduplicator:
     recall: float = 0.999
     unrelated_cosine: float = 0.0
     bucket_size: int = 256
+    crowded_bucket: int = 50_000
     chunk_vectors: int = 2048
     seed: int = 0
 
@@ -74,7 +76,7 @@ class EmbeddingDeduplicator:
         hashed = spread(distinct.select("node", "vector")).select("node", _hash(hashes).alias("hashed"))
         memberships = hashed.select("node", "hashed.sketch", F.explode_outer("hashed.buckets").alias("bucket"))
         sizes = memberships.groupBy("bucket").agg(F.count("*").alias("members"))
-        crowded = LookupTable(sizes.where(F.col("members") > self.chunk_vectors), ["bucket"])
+        crowded = LookupTable(sizes.where(F.col("members") > self.crowded_bucket), ["bucket"])
         shared = _likely_groups(crowded.join(memberships, "left_anti"), hashes.sketch_radius)
         if not crowded.is_empty:
             shared = shared.unionByName(crowded.join(memberships).drop("sketch"))
@@ -113,16 +115,11 @@ def _hash(hashes: StableHashes) -> Column:
     return F.arrow_udf(run, "buckets array<bigint>, sketch binary")("vector")
 
 
-def _likely_groups(memberships: DataFrame, radius: float) -> DataFrame:
+def _likely_groups(memberships: DataFrame, radius: int) -> DataFrame:
     """Replace each bucket by the groups in it that sketches within ``radius`` bits of each other connect."""
 
     def narrow(bucket: pa.RecordBatch) -> pa.RecordBatch:
-        distances = np.zeros((len(bucket), len(bucket)), np.uint16)
-        for word in bytes_of(bucket["sketch"])[0].view(np.uint64).reshape(-1, SKETCH_WORDS).T.copy():
-            distances += np.bitwise_count(word[:, None] ^ word)
-        likely = distances <= int(radius)
-        np.fill_diagonal(likely, False)
-        first, nodes = components(likely), bucket["node"].to_numpy()
+        first, nodes = sketch_components(bytes_of(bucket["sketch"])[0], radius), bucket["node"].to_numpy()
         groups = scramble((nodes[first] ^ bucket["bucket"].to_numpy()).view(np.uint64)).view(np.int64)
         members = np.bincount(first)[first]
         return pa.record_batch({"bucket": groups, "node": nodes, "members": members}).filter(members > 1)

@@ -13,6 +13,7 @@ _SKETCH_BITS = 64 * SKETCH_WORDS
 _STEP = 4.0
 # A near pair's sketches are further apart than this many standard deviations about once in a million times.
 _SKETCH_SIGMAS = 5
+_PAIRS_AT_ONCE = 2**16
 
 
 class StableHashes:
@@ -28,7 +29,8 @@ class StableHashes:
         self.projections = max(math.ceil(math.log(bucket_size / max(count, 1)) / math.log(far)), 1)
         self.tables = math.ceil(math.log(1 - recall) / math.log(1 - near**self.projections))
         flip = math.acos(threshold) / math.pi
-        self.sketch_radius = _SKETCH_BITS * flip + _SKETCH_SIGMAS * math.sqrt(_SKETCH_BITS * flip * (1 - flip)) + 1
+        flips = _SKETCH_BITS * flip
+        self.sketch_radius = math.ceil(flips + _SKETCH_SIGMAS * math.sqrt(flips * (1 - flip)))
 
     def hash(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's bucket in every table, and its sketch: the signs of further projections, as bits."""
@@ -45,6 +47,36 @@ class StableHashes:
         return buckets.view(np.int64), np.packbits(projected[:, quantised:] > 0, axis=1)
 
 
+def sketch_components(sketches: np.ndarray, radius: int) -> np.ndarray:
+    """For each sketch, the first of those that steps of at most ``radius`` bits connect it to.
+
+    A sketch that has been reached is not looked for again, so a tight cluster takes linear time.
+    """
+    words = sketches.view(np.uint64).reshape(-1, SKETCH_WORDS).T.copy()
+    first = np.arange(words.shape[1])
+    step = _PAIRS_AT_ONCE // len(first) + 1
+
+    def near(rows: np.ndarray, columns: np.ndarray | slice) -> np.ndarray:
+        return sum(np.bitwise_count(word[rows, None] ^ word[columns]).astype(np.uint16) for word in words) <= radius
+
+    paired = np.zeros(len(first), bool)
+    for start in range(0, len(first), step):
+        rows = start + np.flatnonzero(~paired[start : start + step])
+        likely = near(rows, slice(None))
+        likely[np.arange(len(rows)), rows] = False
+        paired[rows] = likely.any(axis=1)
+        paired |= likely.any(axis=0)
+
+    waiting = np.flatnonzero(paired)
+    while len(waiting):
+        root, frontier, waiting = waiting[0], waiting[:1], waiting[1:]
+        while len(frontier) and len(waiting):
+            reached = near(frontier[:step], waiting).any(axis=0)
+            first[waiting[reached]] = root
+            frontier, waiting = np.append(frontier[step:], waiting[reached]), waiting[~reached]
+    return first
+
+
 def as_matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The vectors as rows of doubles, and their norms. Each is scaled by a power of two, so no square overflows."""
     values, offsets = values_of(vectors)
