@@ -23,6 +23,14 @@ PAGES = {
         f"<div><p>{FIRST}</p><p>The end.</p></div><div><p>Follow us</p>{MENU}</div>",
         [FIRST, "The end."],
     ),
+    "unmarked notices and footers lie outside the text's container": (
+        f"<div>{SECOND[:80]}</div><div><p>Beds<p>{FIRST}<ul><li>One<li>Two</ul></div><div>All rights reserved</div>",
+        ["Beds", FIRST, "One", "Two"],
+    ),
+    "a class names the article": (
+        f"<div>{SECOND}</div><h1 class=post-title>Beds</h1><div class=post-body><p>{FIRST}<p>{KEYWORDS}</div>",
+        ["Beds", FIRST, KEYWORDS],
+    ),
     "furniture goes even if it reads like prose": (
         f"""<header><h1>Site</h1></header><div class="cookieNotice">{SECOND}</div><div role=complementary>{SECOND}</div>
         <p>{FIRST}</p><form><p>{SECOND}</p></form><section id="user_comments"><p>{SECOND * 5}</section><footer>x""",
@@ -33,6 +41,7 @@ PAGES = {
         <article>{SECOND}</article></article>""",
         ["Beds", KEYWORDS, "Yes."],
     ),
+    "a named title is not the whole article": (f"<h1 class=post-title>Beds</h1><p>{FIRST}", ["Beds", FIRST]),
     "a teaser is not taken for the article": (f"<article><a>Next</a></article><div>{FIRST}</div>", [FIRST]),
     "a wrapper is not furniture": (f"<form class=with-sidebar><h1>Beds</h1><p>{FIRST}</p></form>", ["Beds", FIRST]),
     "an unlisted language needs no stop words": (f"{MENU}<p>{'kórház ágy ' * 30}.", ["kórház ágy " * 30 + "."]),

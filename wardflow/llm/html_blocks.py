@@ -20,7 +20,7 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose end tag may be left out before a sibling of the same kind.
 _SELF_ENDING = frozenset("a dd dt li td th tr".split())
 
-# The ARIA roles, and the words in classes and ids, by which sites mark what surrounds an article.
+# The ARIA roles, and the words in classes and ids, by which sites mark what surrounds an article, and the article.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments
@@ -28,20 +28,27 @@ _FURNITURE_WORDS = frozenset(
     pager pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class Element:
-    """``prose`` counts its characters outside links. A content mark is the page's title or its main element."""
+    """``prose`` counts its characters outside links. A content mark is the page's title or its main element.
+
+    ``block_depth`` is the ``depth`` of the innermost block element that it lies in, or is.
+    """
 
     tag: str
     parent: "Element | None"
+    depth: int = 1
+    block_depth: int = 1
     is_furniture: bool = False
     is_unread: bool = False
     in_article: bool = False
     in_main: bool = False
+    in_named_content: bool = False
     in_heading: bool = False
     holds_content_mark: bool = False
     prose: int = 0
@@ -86,11 +93,12 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: Element) -> E
     role = attributes.get("role")
     is_article = tag == "article" or role == "article"
     is_main = tag == "main" or role == "main"
-    words = {word.lower() for name in ("class", "id") for word in _NAME_WORDS.findall(attributes.get(name) or "")}
+    names = () if tag in ("html", "body") else ("class", "id")
+    words = {word.lower() for name in names for word in _NAME_WORDS.findall(attributes.get(name) or "")}
     is_furniture = (
         tag in _FURNITURE_TAGS
         or role in _FURNITURE_ROLES
-        or (tag not in ("html", "body") and not words.isdisjoint(_FURNITURE_WORDS))
+        or not words.isdisjoint(_FURNITURE_WORDS)
         # An article's own header has its title, and an article within an article is a comment on it.
         or (is_article if parent.in_article else tag == "header" or "header" in words)
     )
@@ -98,10 +106,13 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: Element) -> E
     return Element(
         tag,
         parent,
+        depth=parent.depth + 1,
+        block_depth=parent.depth + 1 if tag in _BLOCK_TAGS else parent.block_depth,
         is_furniture=is_furniture,
         is_unread=parent.is_unread or tag in _UNREAD_TAGS or is_hidden,
         in_article=parent.in_article or is_article or attributes.get("itemprop") == "articleBody",
         in_main=parent.in_main or is_main,
+        in_named_content=parent.in_named_content or not words.isdisjoint(_CONTENT_WORDS),
         in_heading=parent.in_heading or tag in _HEADINGS,
         holds_content_mark=is_main or tag == "h1",
     )

@@ -10,6 +10,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -35,6 +36,14 @@ class Label(Enum):
     SHORT = auto()
 
 
+class _Neighbour(NamedTuple):
+    """A decided block as another sees it: the depth of the element that holds both, and that of its own container."""
+
+    label: Label
+    shared_depth: int
+    container_depth: int
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The thresholds of the first pass. Lengths are in characters, and densities are shares from 0 to 1."""
@@ -62,8 +71,10 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 
 def extract(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks, in_article = _candidates(split_blocks(html))
-    labels = inherit_labels(blocks, label_blocks(blocks, rules, in_article), Label.GOOD if in_article else Label.BAD)
+    page = split_blocks(html)
+    blocks, in_article = _candidates(page)
+    edge = _Neighbour(Label.GOOD if in_article else Label.BAD, min((b.shared_depth for b in page[1:]), default=0), 0)
+    labels = _inherit_labels(blocks, _label_blocks(blocks, rules, in_article), edge)
     return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
 
@@ -71,20 +82,22 @@ def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
     """The blocks that the markup doesn't rule out, and whether it declares them to be the article.
 
     Sites also declare teasers as articles, so a declaration needs the title or a quarter of the text to be believed.
+    One that rests on a class name alone needs half the text.
     """
     blocks = [block for block in blocks if not block.element.is_furniture]
     for declared in ([b for b in blocks if b.element.in_article], [b for b in blocks if b.element.in_main]):
         has_title = any(block.element.tag == "h1" for block in declared)
         if declared and (has_title or 4 * _prose(declared) >= _prose(blocks)):
             return declared, True
-    return blocks, False
+    named = [block for block in blocks if block.element.in_named_content]
+    return (named, True) if 2 * _prose(named) > _prose(blocks) else (blocks, False)
 
 
 def _prose(blocks: list[Block]) -> int:
     return sum(len(block.text) - block.link_chars for block in blocks)
 
 
-def label_blocks(blocks: Sequence[Block], rules: BlockRules, in_article: bool) -> list[Label]:
+def _label_blocks(blocks: Sequence[Block], rules: BlockRules, in_article: bool) -> list[Label]:
     """The first pass. In a declared article, text that doesn't read like prose is left undecided, not condemned."""
     densities = [_stop_density(block.text, rules.stop_words) for block in blocks]
     # A page without any prose by this measure is in a language that the stop words don't cover.
@@ -95,7 +108,7 @@ def label_blocks(blocks: Sequence[Block], rules: BlockRules, in_article: bool) -
         if block.link_density > rules.max_link_density:
             return Label.BAD
         if len(block.text) < rules.short_length:
-            return Label.SHORT
+            return Label.BAD if "©" in block.text and not in_article else Label.SHORT
         if stop_density < rules.low_stop_density:
             return Label.NEAR_GOOD if in_article else Label.BAD
         is_sure = stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length
@@ -109,35 +122,41 @@ def _stop_density(text: str, stop_words: frozenset[str]) -> float:
     return sum(word.strip(string.punctuation) in stop_words for word in words) / len(words)
 
 
-def inherit_labels(blocks: Sequence[Block], labels: list[Label], edge: Label) -> list[Label]:
-    """The second pass: first the near-good blocks are decided, then the short ones. ``edge`` lies beyond both ends.
-
-    One good neighbour is enough for a near-good block, for a heading that it follows, and within an article. Any other
-    short block between a good and a bad neighbour joins the good one, unless the bad one is nearer in the page's tree.
-    """
-    gaps = [*(block.shared_depth for block in blocks), 0]
-    if Label.GOOD not in labels:
-        labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
+def _inherit_labels(blocks: list[Block], labels: list[Label], edge: _Neighbour) -> list[Label]:
+    """The second pass: first the near-good blocks are decided, then the short ones. ``edge`` lies beyond both ends."""
+    gaps = [edge.shared_depth, *(block.shared_depth for block in blocks[1:]), edge.shared_depth]
+    near_good = [at for at, label in enumerate(labels) if label is Label.NEAR_GOOD]
+    labels = labels.copy()
+    if near_good and Label.GOOD not in labels:
+        labels[max(near_good, key=lambda at: len(blocks[at].text))] = Label.GOOD
     for undecided in (Label.NEAR_GOOD, Label.SHORT):
-        before = _nearest_decided(labels, gaps, edge)
-        after = _nearest_decided(labels[::-1], gaps[::-1], edge)[::-1]
-        labels = labels.copy()
-        for at, (block, *neighbours) in enumerate(zip(blocks, before, after)):
+        before = _nearest_decided(blocks, labels, gaps, edge)
+        after = _nearest_decided(blocks[::-1], labels[::-1], gaps[::-1], edge)[::-1]
+        for at, block in enumerate(blocks):
             if labels[at] is undecided:
-                nearest = max(depth for _, depth in neighbours)
-                one_is_enough = undecided is Label.NEAR_GOOD or edge is Label.GOOD
-                joins = any(label is Label.GOOD and (one_is_enough or depth == nearest) for label, depth in neighbours)
-                heads = block.element.in_heading and neighbours[1][0] is Label.GOOD
-                labels[at] = Label.GOOD if joins or heads else Label.BAD
+                labels[at] = _inherit(block, before[at], after[at], in_article=edge.label is Label.GOOD)
     return labels
 
 
-def _nearest_decided(labels: list[Label], gaps: list[int], edge: Label) -> list[tuple[Label, int]]:
-    """For each block, the last decided label before it and the depth of the element that holds both blocks."""
-    found, last, depth = [], edge, 0
-    for at, label in enumerate(labels):
-        depth = min(depth, gaps[at])
-        found.append((last, depth))
+def _inherit(block: Block, before: _Neighbour, after: _Neighbour, in_article: bool) -> Label:
+    """The label that both neighbours have. Of two unlike ones, a block follows the one nearer in the page's tree.
+
+    It also follows the good one if it lies in that one's container or in an article, or is its heading.
+    """
+    if before.label is after.label:
+        return before.label
+    good, bad = (before, after) if before.label is Label.GOOD else (after, before)
+    belongs = good.shared_depth > bad.shared_depth or good.shared_depth >= good.container_depth
+    return Label.GOOD if belongs or in_article or (block.element.in_heading and good is after) else Label.BAD
+
+
+def _nearest_decided(blocks: list[Block], labels: list[Label], gaps: list[int], edge: _Neighbour) -> list[_Neighbour]:
+    """For each block, the last decided one before it. ``gaps`` has the depth that each shares with the one before."""
+    found, last = [], edge
+    for at, (block, label) in enumerate(zip(blocks, labels)):
+        if gaps[at] < last.shared_depth:
+            last = last._replace(shared_depth=gaps[at])
+        found.append(last)
         if label in (Label.GOOD, Label.BAD):
-            last, depth = label, gaps[at + 1]
+            last = _Neighbour(label, gaps[at + 1], block.element.block_depth - 1)
     return found
