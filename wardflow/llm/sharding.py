@@ -3,7 +3,7 @@
 Records are ordered by a key. A size-weighted sample of keys cuts that order into ranges, whose sizes are then
 counted exactly. Overfull ranges are sampled and cut again until none is left, and each shard takes the run of
 ranges between two quantiles of the total size. The samples, and so all that is collected or sent to tasks,
-number a few hundred per shard, however many records there are.
+number about ``6 / tolerance`` per shard, however many records there are. For many thousands of shards, widen it.
 """
 
 from dataclasses import dataclass

@@ -19,11 +19,12 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -244,4 +245,4 @@ def _read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return (LocalFileSystem(), uri.removeprefix("file:")) if uri.startswith("file:") else FileSystem.from_uri(uri)
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe=":/@"))
