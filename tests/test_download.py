@@ -11,6 +11,7 @@ import pytest
 from tests.support import a_capture, a_feed, a_file, a_return, add_rows, instant, month, monthly_csv, rows_of, year_link
 from wardflow.plans.acquire.coverage import COVERAGE, UNREADABLE_FILES
 from wardflow.plans.acquire.download import DOWNLOAD_COUNTS, IDLE_FEEDS, download, download_new_files
+from wardflow.plans.acquire.file_index import FILE_INDEX
 from wardflow.plans.ingest.load import report_file_loads
 from wardflow.plans.model.refresh import update_warehouse_from_sites
 from wardflow.plans.model.staging import STAGED
@@ -81,6 +82,9 @@ def test_arguments_override_the_feeds_and_names_stay_inside_the_root(spark, tmp_
     assert rows_of(outcomes, "feed_id", "outcome") == [(1, "downloaded")]
     assert list(_contents(landing)) == ["%2E.%2Foutside/april.csv"]
 
+    download_new_files(spark, data_dir, warehouse, folder="feed_2", landing_root=str(landing))
+    assert rows_of(warehouse.read(FILE_INDEX), "feed_id", "period_date") == [(1, month(0)), (2, month(0))]
+
 
 def test_files_with_awkward_names_land_once_and_load(spark, tmp_path, warehouse):
     names = ["_a.csv", ".a.csv", "a:b.csv", "x" * 300 + ".csv"]

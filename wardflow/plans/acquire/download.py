@@ -114,7 +114,7 @@ def download(
         spark,
         lambda: report(warehouse, IDLE_FEEDS, idle, no_years),
         lambda: report(warehouse, DOWNLOAD_COUNTS, download_counts(years, downloads), summary, logging.INFO),
-        lambda: audit(years, file_months(landed), warehouse),
+        lambda: audit(years, file_months(lookup(landed, directories, ["feed_id"], "left_semi")), warehouse),
         lambda: warehouse.replace(FILE_INDEX, landed),
     )
     return downloads.drop("period_date", "landed_at", "fetched_at")

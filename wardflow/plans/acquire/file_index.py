@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import LookupTable, lookup
+from wardflow.operators.partitioning import spread
 from wardflow.plans.acquire.coverage import with_file_month
 from wardflow.plans.ingest.records import is_csv_file
 from wardflow.sources.landing import list_landed, read_listed
@@ -21,21 +22,21 @@ INDEX_COLUMNS = [*_VERSION, "period_date", "fetched_at"]
 
 
 def index_files(directories: DataFrame, landing_root: str, listed: DataFrame | None, warehouse: Warehouse) -> DataFrame:
-    """The index of the feeds' CSV files as they are now, in their landing folders or among the ``listed`` files."""
-    on_disk, parts = list_landed(directories, landing_root), []
-    if listed is not None:
-        listed = lookup(listed.where(is_csv_file()), directories, ["feed_id"], "left_semi")
+    """The stored index, brought up to date with the feeds' landing ``directories`` and with the ``listed`` files."""
+    on_disk, parts = list_landed(spread(directories), landing_root), []
     if warehouse.exists(FILE_INDEX):
         known, on_disk = warehouse.read(FILE_INDEX), materialize(on_disk)
-        present = on_disk.select(_VERSION)
+        gone = lookup(known, directories, ["feed_id"], "left_semi").join(on_disk, _VERSION, "left_anti")
         if listed is not None:
-            present = present.union(listed.select(_VERSION))
-            unknown = LookupTable(listed.select(_VERSION).join(known, _VERSION, "left_anti"))
+            versions = listed.where(is_csv_file()).select(_VERSION)
+            gone = gone.join(versions, _VERSION, "left_anti")
+            unknown = LookupTable(versions.join(known, _VERSION, "left_anti"))
             listed = None if unknown.is_empty else unknown.join(listed, "left_semi")
-        parts.append(known.join(present, _VERSION, "left_semi"))
+        parts.append(known.join(gone, _VERSION, "left_anti"))
         on_disk = on_disk.join(known, _VERSION, "left_anti")
-    unread = [files for files in (read_listed(on_disk, landing_root)[0], listed) if files is not None]
-    parts += [with_file_month(files).selectExpr(*INDEX_COLUMNS[:-1], "timestamp(NULL) fetched_at") for files in unread]
+    for unread in (read_listed(on_disk, landing_root)[0], listed):
+        if unread is not None:
+            parts.append(with_file_month(unread).selectExpr(*_VERSION, "period_date", "timestamp(NULL) AS fetched_at"))
     return materialize(reduce(DataFrame.unionByName, parts))
 
 

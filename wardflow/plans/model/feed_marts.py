@@ -96,10 +96,11 @@ def _publish(staged: DataFrame, providers: DataFrame, feeds: DataFrame, warehous
     )
     builds = written.select("feed_id", F.lit(slot).alias("slot"), "latest_month")
     if earlier_slots:
+        # The views must cover the new slot before any feed points to it.
         _define_marts(warehouse, earlier_slots | {slot})
         builds = upsert(warehouse.read(FEED_BUILDS), builds, _FEED)
     warehouse.replace(FEED_BUILDS, builds)
-    _define_marts(warehouse, {slot} | (earlier_slots and used_slots(warehouse, FEED_BUILDS)))
+    _define_marts(warehouse, ({slot} | used_slots(warehouse, FEED_BUILDS)) if earlier_slots else {slot})
     return written.drop("latest_month")
 
 
