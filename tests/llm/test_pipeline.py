@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, rows_of
+from tests.support import WITHOUT_BROADCASTS
 
 CLEAN = [prose(n, 100) for n in range(90)]
 TOXIC = [f"{prose(100 + n, 100)} nincompoop" for n in range(30)]
@@ -25,8 +26,15 @@ def data_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_only_clean_documents_are_encoded_in_their_sources_shares(spark, data_dir):
-    rows = rows_of(corpus_pipeline.run(spark, data_dir))
+@pytest.mark.parametrize("settings", [{}, WITHOUT_BROADCASTS], ids=["small tables", "as if no table were small"])
+def test_only_clean_documents_are_encoded_in_their_sources_shares(spark, data_dir, request, ahead, settings):
+    def run(settings: dict[str, str]) -> list[dict]:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return rows_of(corpus_pipeline.run(session, data_dir))
+
+    rows = ahead(request, run)
     assert Counter(row["doc_id"] // 30 for row in rows) == {0: 15, 1: 30, 2: 45}
     assert {row["doc_id"] for row in rows} >= set(range(30, 90))
     assert all(row["decoded_sha256"] == sha256(CLEAN[row["doc_id"]].encode()).hexdigest() for row in rows)
