@@ -46,7 +46,7 @@ def build_feeds(raw: DataFrame, warehouse: Warehouse, select: str = "both") -> D
     results, providers = run_together(
         warehouse.spark,
         lambda: warehouse.store(per_feed(TEST_RESULTS), staging_test_results(staged, _FEED)),
-        lambda: materialize(summarize_providers(staged, _FEED, rows=F.count("*"))),
+        lambda: materialize(summarize_providers(staged, _FEED, returns=F.count("*"))),
     )
     failed, blocked = results.where("NOT passed"), "Feed {feed_id} is blocked: {test_name} fails {failures} times."
     feeds, _ = run_together(
@@ -65,7 +65,7 @@ def build_feeds(raw: DataFrame, warehouse: Warehouse, select: str = "both") -> D
 def _tested_feeds(raw: DataFrame, providers: DataFrame, failed: DataFrame) -> DataFrame:
     parts = (
         raw.selectExpr("feed_id", "1L AS raw_rows", "0L AS staged_rows", "0L AS failed_tests"),
-        providers.selectExpr("feed_id", "0L", "rows", "0L"),
+        providers.selectExpr("feed_id", "0L", "returns", "0L"),
         failed.selectExpr("feed_id", "0L", "0L", "1L"),
     )
     totals = ("sum(raw_rows) AS raw_rows", "sum(staged_rows) AS staged_rows", "int(sum(failed_tests)) AS failed_tests")
@@ -76,7 +76,7 @@ def _publish(staged: DataFrame, providers: DataFrame, feeds: DataFrame, warehous
     """Write the marts of ``feeds`` and switch them over; return the rows written for each."""
     earlier_slots = used_slots(warehouse, FEED_BUILDS)
     slot = first_free(earlier_slots)
-    dimension = dim_org(providers, "period_date", F.expr("if(attendances > 0, rows, 0) AS fact_rows"), scope=_FEED)
+    dimension = dim_org(providers, "period_date", F.expr("if(attendances > 0, returns, 0) AS fact_rows"), scope=_FEED)
     active = cluster_by_month(staged.where("has_ae_attendance_data"))
     counts = lookup(feeds.select(_FEED), dimension, _FEED, "left").groupBy(_FEED).agg(
         F.expr("count(org_code) AS dim_rows"),
