@@ -59,6 +59,13 @@ def test_odd_rows(spark):
     assert [round(score) for score, in scored] == [0] * len(ODD_TEXTS) + [1]
 
 
+def test_huge_examples_do_not_crowd_out_their_class(spark):
+    huge = [prose(n, 80) * 400 for n in range(200)]
+    docs, given = documents(spark, TEXTS + huge), labels(spark, range(400), LABELS + [1] * 200)
+    model = train_toxicity_model(docs, given, bytes_per_class=150_000, bytes_per_document=10_000)
+    assert (model.score(pa.array(TEXTS)) >= 0.5).tolist() == LABELS
+
+
 def test_without_toxic_examples_nothing_is_flagged(spark):
     docs, given = documents(spark, TEXTS), labels(spark, range(200), LABELS)
     for model in (

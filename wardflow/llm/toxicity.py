@@ -26,12 +26,14 @@ def train_toxicity_model(
     *,
     documents_per_class: int = 4000,
     bytes_per_class: int = 12 * 2**20,
+    bytes_per_document: int = 2**20,
     training: Training = Training(),
 ) -> SubwordModel:
     """Learn the flag ``toxic`` of ``labels`` from the ``text`` that ``docs`` has for the same ``doc_id``.
 
     The sample has, for each class, at most ``documents_per_class`` whole texts of together at most ``bytes_per_class``.
-    It is drawn by a hash of the id, and one task fits it. With plenty of labels the classes so weigh the same.
+    It is drawn by a hash of the id, and one task fits it. With plenty of labels the classes so weigh the same. A text
+    of over ``bytes_per_document`` is no example, as it would crowd out the rest of its class; it is still scored whole.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored. A document that is labelled twice is
     toxic if either label says so, and of several texts with one id the first in sort order counts. Without any toxic
@@ -44,6 +46,7 @@ def train_toxicity_model(
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .where(F.coalesce(F.octet_length("text"), F.lit(0)) <= bytes_per_document)
         .groupBy("doc_id", "toxic")
         .agg(F.min(whole_text("text")).alias("text"))
         .withColumn("bytes", F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*draw)))
