@@ -77,6 +77,13 @@ def test_odd_rows(spark, tmp_path, name, end_id):
     assert [row["ids"] for row in rows_of(store.read().orderBy("start"))] == plain_ids(texts, name, end_id)
 
 
+def test_long_documents_are_stored_whole_and_stay_out_of_the_dictionary(spark, tmp_path):
+    texts = [prose(n, 5000) for n in range(3)]
+    store = TokenStore.write(documents(spark, texts), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2)
+    assert (tmp_path / "dictionary.zstd").read_bytes() == b""
+    assert [row["ids"] for row in rows_of(store.read().orderBy("start"))] == plain_ids(texts)
+
+
 def test_no_rows(spark, tmp_path):
     store = TokenStore.write(documents(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2)
     assert rows_of(store.read()) == []

@@ -40,8 +40,8 @@ _MAGIC = b"WFIDS\x00\x00\x01"
 _INDEX = "doc_id bigint, part int, file string, offset bigint, length bigint, tokens_before bigint, tokens bigint"
 
 _PORTION_BYTES = 4 * PORTION_BYTES
-# The trainer is given at most this much of a sampled document, and needs this many documents to learn from.
-_SAMPLE_CHARS, _MIN_SAMPLES = 4096, 16
+# The trainer needs this many documents to learn from.
+_MIN_SAMPLES = 16
 
 
 class TokenStore:
@@ -66,12 +66,14 @@ class TokenStore:
         *,
         parts: int | None = None,
         sample_documents: int = 1000,
+        short_document_bytes: int = 2**14,
         dictionary_bytes: int = 2**16,
         level: int = 3,
     ) -> "TokenStore":
         """Encode the whole ``text`` of each ``doc_id``, append ``end_id``, and store the ids in an empty ``folder``.
 
-        The dictionary learns from at most ``sample_documents``, drawn evenly. Only compressed frames are shuffled,
+        The dictionary learns from at most ``sample_documents`` whole texts, drawn evenly from those that gain by it:
+        the ones of up to ``short_document_bytes``. Without any it is empty. Only compressed frames are shuffled,
         into ``parts`` ranges of ids (by default the session's shuffle partitions).
 
         A null or empty text has just the end id. Every row is stored, repeated ones too; null ids come first, and rows
@@ -87,7 +89,8 @@ class TokenStore:
         serialize = _serializer(definition, end_id, id_type)
 
         row_count, splitters = _id_quantiles(docs, parts or int(spark.conf.get("spark.sql.shuffle.partitions")))
-        dictionary = _train_dictionary(serialize([_sample(docs, row_count, sample_documents)]), dictionary_bytes, level)
+        sample = _sample(docs, row_count, sample_documents, short_document_bytes)
+        dictionary = _train_dictionary(serialize([sample]), dictionary_bytes, level)
         files, root = _open_folder(location.uri)
         files.create_dir(root)
         with files.open_output_stream(f"{root}/dictionary.zstd", compression=None) as stream:
@@ -156,11 +159,11 @@ def _id_quantiles(docs: DataFrame, parts: int) -> tuple[int, list[int]]:
     return row_count, sorted(set(quantiles or []))[1:]
 
 
-def _sample(docs: DataFrame, row_count: int, size: int) -> pa.Array:
-    """The openings of at most ``size`` documents. Further in, a text's own ids serve it better than a dictionary."""
+def _sample(docs: DataFrame, row_count: int, size: int, max_bytes: int) -> pa.Array:
+    """At most ``size`` texts of up to ``max_bytes``. A longer text's own ids serve it better than a dictionary."""
     drawn = docs.withColumn("draw", uniform("doc_id")).where(F.col("draw") * row_count < 2 * size)
-    openings = drawn.select("draw", F.substring(whole_text("text"), 1, _SAMPLE_CHARS).alias("opening"))
-    return pa.array([row.opening for row in openings.orderBy("draw", "opening").take(size)], pa.string())
+    short = drawn.where(F.octet_length("text") <= max_bytes).select("draw", whole_text("text").alias("text"))
+    return pa.array([row.text for row in short.orderBy("draw", "text").take(size)], pa.string())
 
 
 def _train_dictionary(serialized: Iterator[pa.Array], size: int, level: int) -> bytes:
