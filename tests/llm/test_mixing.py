@@ -65,5 +65,13 @@ def test_odd_rows(spark):
     corpus.assert_clashing_columns_kept(rows)
 
 
+def test_repeated_rows_are_each_reported_within_their_own_limit(spark, tmp_path):
+    texts = ["twice over", "twice over", "no id", prose(0, 100)]
+    docs = documents(spark, texts, doc_id=[1, 1, None, 2], source=["small", "small", "small", None])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = rows_of(mix_document_sources(spark, str(tmp_path)))
+    assert Counter((row["doc_id"], row["taken"]) for row in rows) == {(1, 6): 2, (None, 6): 1, (2, 100): 1}
+
+
 def test_no_rows(spark):
     assert rows_of(Mixture(documents(spark, []), cyclic_weights([1])).draw()) == []

@@ -22,6 +22,7 @@ from wardflow.llm.tables import read_corpus_table, tokenizer_file
 from wardflow.llm.text_dedup import TextDeduplicator
 from wardflow.llm.token_store import TokenStore
 from wardflow.llm.toxicity import TOXIC_FROM, is_held_out, toxicity_score, train_toxicity_model
+from wardflow.operators.joins import lookup
 from wardflow.operators.partitioning import spread
 from wardflow.sources.scratch import materialize, scratch_folder
 
@@ -123,15 +124,16 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordModel:
 
 
 def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of the sources, weighted 1, 2, 3 in turn, takes from each document."""
+    """The words that a mix of the sources, weighted 1, 2, 3 in turn, takes from each row, repeated ones included."""
     docs = read_corpus_table(spark, data_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     mixture = Mixture(sized, cyclic_weights(SOURCE_WEIGHTS), size=F.col("size"), identity=["doc_id"], shards=SHARDS)
-    takings = mixture.draw().select(*sized.columns, F.col("size").alias("taken"), "shard")
-    per_document = (
-        sized.unionByName(takings, allowMissingColumns=True)
-        .groupBy(*sized.columns)
-        .agg(F.coalesce(F.sum("taken"), F.lit(0)).alias("taken"), F.min("shard").alias("first_shard"))
+    # Rows with one id and source are taken together, in each epoch up to their last.
+    takings = (
+        mixture.draw()
+        .groupBy("doc_id", "source")
+        .agg((F.max("epoch") + 1).alias("times"), F.min("shard").alias("first_shard"))
+    )
+    return mixture.sources.join(lookup(sized, takings, ["doc_id", "source"], "left")).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * coalesce(times, 0) AS taken", "source", "first_shard"
     )
-    columns = ("doc_id", "size", "source_size", "target", "taken", "source", "first_shard")
-    return mixture.sources.join(per_document).select(*columns)
