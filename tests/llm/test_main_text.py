@@ -41,6 +41,18 @@ PAGES = {
         <article>{SECOND}</article></article>""",
         ["Beds", KEYWORDS, "Yes."],
     ),
+    "comments that only a heading announces go": (
+        f"<div><p>{FIRST}</div><div><h3>2 Comments</h3><div><h4>Sam</h4><p>{SECOND}</div><div><p>{SECOND}</div></div>",
+        [FIRST],
+    ),
+    "the text goes on after such comments": (
+        f"<p>{FIRST}<h2>Comments (1)</h2><p>{FIRST}<h2>Beds</h2><div><h2>Kommentare</h2>{FIRST}</div><p>{SECOND}",
+        [FIRST, "Beds", SECOND],
+    ),
+    "a declared article may have a section on comments": (
+        f"<article><p>{FIRST}<h2>Comments</h2><p>{SECOND}</article>",
+        [FIRST, "Comments", SECOND],
+    ),
     "a named title is not the whole article": (f"<h1 class=post-title>Beds</h1><p>{FIRST}", ["Beds", FIRST]),
     "a teaser is not taken for the article": (f"<article><a>Next</a></article><div>{FIRST}</div>", [FIRST]),
     "a wrapper is not furniture": (f"<form class=with-sidebar><h1>Beds</h1><p>{FIRST}</p></form>", ["Beds", FIRST]),

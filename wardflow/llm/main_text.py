@@ -6,6 +6,7 @@ nearest decided neighbours. Markup helps both passes where a site provides it: d
 and the edges of a declared article count as decided neighbours.
 """
 
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -28,6 +29,13 @@ STOP_WORDS = frozenset(
     al como con del el lo las los más no o para pero por su sus una y""".split()
 )
 
+# How sites in those languages head the comments of their readers.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? |user )?(comments?|replies|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?"
+    r"|\d+ responses?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 class Label(Enum):
     GOOD = auto()
@@ -90,7 +98,24 @@ def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
         if declared and (has_title or 4 * _prose(declared) >= _prose(blocks)):
             return declared, True
     named = [block for block in blocks if block.element.in_named_content]
-    return (named, True) if 2 * _prose(named) > _prose(blocks) else (blocks, False)
+    is_named = 2 * _prose(named) > _prose(blocks)
+    return _without_comments(named if is_named else blocks), is_named
+
+
+def _without_comments(blocks: list[Block]) -> list[Block]:
+    """Drop the readers' comments that only a heading announces, as they read like prose.
+
+    They follow the text, and reach to the next heading of that rank or to the end of the element that they lie in.
+    """
+    kept, heading = [], None
+    for block in blocks:
+        if heading and (block.shared_depth < heading.depth - 1 or "h1" <= block.element.tag <= heading.tag):
+            heading = None
+        if kept and not heading and "h2" <= block.element.tag <= "h6" and _COMMENTS_HEADING.fullmatch(block.text):
+            heading = block.element
+        if not heading:
+            kept.append(block)
+    return kept
 
 
 def _prose(blocks: list[Block]) -> int:
