@@ -39,6 +39,14 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
     assert by_word.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
 
 
+def test_every_latin_character_is_encoded_as_the_library_does_also_after_forgetting(encoders, monkeypatch):
+    by_word, library = encoders
+    monkeypatch.setattr("wardflow.llm.word_encoder._MAX_REMEMBERED_WORDS", 100)
+    texts = [f"{char} a{char} {char}Z {char * 3} </w>" for char in map(chr, range(0x250))]
+    for some in (texts, texts[::-1], texts[:1]):
+        assert by_word.encode(pa.array(some)).to_pylist() == [library.encode(text).ids for text in some]
+
+
 def test_the_sample_documents_are_read_back_in_order(spark, small_data):
     docs = sorted(corpus.table_rows(small_data, "documents"), key=lambda row: row["doc_id"])
     ids = plain_ids([row["text"] for row in docs])

@@ -1,10 +1,13 @@
 """Encoding with the tokenizers library, which is asked about each distinct word only once."""
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from wardflow.llm.arrays import as_binaries, as_lists, bytes_of, concatenate_lists
 from wardflow.llm.words import split_words
@@ -21,10 +24,15 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+_WORD_END = "</w>"
 
-# About 100 MB of memory.
-_MAX_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 4096
+# Letters of Latin-1 only. Such a word is in normal form already, and is not split any further.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
+# About 50 MB of memory.
+_MAX_REMEMBERED_WORDS = 1_000_000
+_TEXTS_PER_CALL, _WORDS_PER_LINE = 4096, 64
 
 
 class WordEncoder:
@@ -39,45 +47,79 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._plain = _PlainWordEncoder(self._tokenizer) if by_word else None
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
-            return self._ask_library(texts.to_pylist())
+            return _ask_library(self._tokenizer, texts)
         words = split_words(_detach_punctuation(texts))
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
-        new = np.flatnonzero(np.equal(encoded, None))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            chosen = new[start : start + _WORDS_PER_CALL]
-            ids = self._ask_library(vocabulary[chosen].tolist())
-            packed = as_binaries(ids.values.to_numpy().view(np.uint8), 4 * ids.offsets.to_numpy())
-            encoded[chosen] = packed.to_numpy(zero_copy_only=False)
-        self._known.update(zip(vocabulary[new], encoded[new]))
-        data, offsets = bytes_of(pa.array(encoded, pa.large_binary()))
-        return concatenate_lists(as_lists(data.view(np.int32), offsets // 4), words.ids, words.offsets)
-
-    def _ask_library(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        if len(self._known_words) > _MAX_REMEMBERED_WORDS:
+            self._forget()
+        places = self._learn(words.vocabulary)
+        return concatenate_lists(self._known_ids.take(places), words.ids, words.offsets)
+
+    def _forget(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def _learn(self, vocabulary: pa.Array) -> np.ndarray:
+        """Add the new ones of these distinct words to the known words, and give each word's place among those."""
+        in_vocabulary = pc.index_in(self._known_words, vocabulary)
+        places = np.full(len(vocabulary), -1)
+        places[in_vocabulary.drop_null().to_numpy()] = np.flatnonzero(in_vocabulary.is_valid())
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(vocabulary.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._known_words) + np.arange(len(new))
+        plain, others = vocabulary.take(new[is_plain]), vocabulary.take(new[~is_plain])
+        new_ids = self._plain.encode(plain), _ask_library(self._tokenizer, others)
+        self._known_words = pa.concat_arrays([self._known_words, plain, others])
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        return places
+
+
+class _PlainWordEncoder:
+    """Gives plain words to the library's model by the line, without the steps that would leave them as they are.
+
+    The ids of a line are parted again after each token that ends a word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self._last_tokens = np.array([id_ for token, id_ in tokenizer.get_vocab().items() if token.endswith(_WORD_END)])
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        line_offsets = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        lines = pc.binary_join(as_lists(pc.utf8_lower(words).cast(pa.string()), line_offsets), " ")
+        ids = _ask_library(self._bare, lines).flatten().to_numpy()
+        return as_lists(ids, np.append(0, np.flatnonzero(np.isin(ids, self._last_tokens)) + 1))
+
+
+def _ask_library(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    calls = (texts[start : start + _TEXTS_PER_CALL].to_pylist() for start in range(0, len(texts), _TEXTS_PER_CALL))
+    ids = [encoding.ids for call in calls for encoding in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+    return pa.array(ids, pa.list_(pa.int32()))
 
 
 def splits_into_words(definition: str) -> bool:
-    """Whether the tokenizer is sure to encode each word, and a stop or comma after it, regardless of what is around."""
+    """Whether the tokenizer is sure to encode each word, and a stop or comma after it, regardless of what is around.
+
+    It must also ignore case, and have a token for every byte both within a word and at its end.
+    """
     settings = json.loads(definition)
 
     def steps(stage: str, members: str) -> list[dict]:
         return settings[stage].get(members, [settings[stage]]) if settings.get(stage) else []
 
-    splitters = steps("pre_tokenizer", "pretokenizers")
+    normalizers, model = steps("normalizer", "normalizers"), settings["model"]
     return (
-        all(step in _WORD_LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and splitters[:1] == [_WORD_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        all(step in _WORD_LOCAL_NORMALIZERS for step in normalizers)
+        and {"type": "Lowercase"} in normalizers
+        and steps("pre_tokenizer", "pretokenizers") == [_WORD_SPLIT, _BYTES]
+        and (model.get("end_of_word_suffix"), model.get("continuing_subword_prefix") or "") == (_WORD_END, "")
+        and all(byte + end in model["vocab"] for byte in ByteLevel.alphabet() for end in ("", _WORD_END))
         and not any(
-            token["single_word"] or any(char.isspace() or char in ".," for char in token["content"])
+            token["single_word"] or token["normalized"] or not re.fullmatch(r"<[^\s.,]+>", token["content"])
             for token in settings["added_tokens"]
         )
     )
