@@ -63,6 +63,17 @@ class PieceTokenizer:
 
         return F.arrow_udf(run, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's ``ids`` and their ``decoded`` text. It needs one Python worker per task, not two."""
+        encode, decode = self._encoder.encode, self._decoder.decode
+
+        def run(texts: pa.Array) -> pa.StructArray:
+            ids = encode(texts)
+            decoded = [decode(ids[rows]) for rows in portions(ids.value_lengths().to_numpy(), PORTION_BYTES)]
+            return pa.StructArray.from_arrays([ids, pa.concat_arrays(decoded)], ["ids", "decoded"])
+
+        return map_texts(run, text, "ids array<int>, decoded string", _PORTION_BYTES)
+
 
 class PieceEncoder:
     """Encodes Arrow arrays of texts."""

@@ -77,11 +77,12 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ``ids`` of each row, with digests by which a reader can verify them and their decoding."""
     tokenizer = PieceTokenizer(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    encoded = docs.select("doc_id", tokenizer.round_trip("text").alias("both")).select("doc_id", "both.*")
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
