@@ -1,10 +1,16 @@
 """Deciding which task gets which rows."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The session setting for the rows that one task should hold in memory. Adaptive execution sizes tasks by
+# compressed shuffle bytes, which say little about that where rows are wide or multiply after the shuffle.
+TASK_ROW_LIMIT = "spark.wardflow.maxRowsPerTask"
+_DEFAULT_TASK_ROW_LIMIT = 1_000_000
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a small scan out to all cores before costly parsing. A large scan isn't shuffled."""
@@ -12,6 +18,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def cluster_by_key(rows: DataFrame, key: str, count: int, fan_out: int = 1) -> DataFrame:
+    """Deal ``count`` rows out by ``key``, to enough tasks that each may hold its rows ``fan_out`` times over."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(count * fan_out / _task_row_limit(rows))), key)
+
+
 def cluster_by_month(rows: DataFrame) -> DataFrame:
     """Prepare a write by month: large months are split and small ones merged, so files come out evenly sized."""
     return rows.hint("rebalance", "period_date")
@@ -26,3 +38,7 @@ def in_months(months: list[date | None]) -> Column:
     """A filter on ``period_date`` that prunes the other months' folders; ``None`` stands for undated rows."""
     dated = ", ".join(f"DATE '{month}'" for month in months if month)
     return F.expr(f"coalesce(period_date IN ({dated or 'NULL'}), period_date IS NULL AND {None in months})")
+
+
+def _task_row_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_ROW_LIMIT, str(_DEFAULT_TASK_ROW_LIMIT)))

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.periods import month_number, month_start
 from wardflow.operators.joins import lookup
+from wardflow.operators.partitioning import cluster_by_key
 from wardflow.plans.model.monthly import provider_months_input
 from wardflow.reporting import report
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import materialize, materialize_and_count
 from wardflow.sources.warehouse import Warehouse
 
 FORECASTS = "admission_forecasts"
@@ -30,12 +31,14 @@ _LEVEL_MONTHS = 6
 _MIN_CALIBRATION_MONTHS = 13
 # The interval, in units of a provider's own noise, when no earlier forecast can be scored.
 _UNCALIBRATED_WIDTH = 2.0
+# A fit sees a month from three origins, and the sorts for its three medians each hold all of those rows.
+_HELD_PER_MONTH = 3 * 3
 
 
 def admission_forecasts(months: DataFrame) -> DataFrame:
     """Forecasts with intervals from the latest month and, as a backtest, from one horizon before it."""
-    series = materialize(months.select("org_code", month_number().alias("month"), "admissions"))
-    points = materialize(_project(_fit(_seen_from_origins(series))))
+    series, count = materialize_and_count(months.select("org_code", month_number().alias("month"), "admissions"))
+    points = materialize(_project(_fit(_seen_from_origins(series, count))))
     tails = [(1 - COVERAGE) / 2, (1 + COVERAGE) / 2]
     widths = (
         points.where("actual IS NOT NULL")
@@ -56,14 +59,15 @@ def admission_forecasts(months: DataFrame) -> DataFrame:
     )
 
 
-def _seen_from_origins(series: DataFrame) -> DataFrame:
+def _seen_from_origins(series: DataFrame, count: int) -> DataFrame:
     """Each provider's months by their ``age`` at three origins; the earliest only sizes the intervals of the next.
 
     Months after an origin stay as its actuals, but lose the columns that a fit may use.
     """
     in_time = Window.partitionBy("org_code").orderBy("month")
     return (
-        series.withColumns({"latest": series.agg(F.max("month")).scalar(), "logged": F.log("admissions")})
+        cluster_by_key(series, "org_code", count, _HELD_PER_MONTH)
+        .withColumns({"latest": series.agg(F.max("month")).scalar(), "logged": F.log("admissions")})
         .withColumns(
             {
                 "history": F.count("logged").over(in_time),
