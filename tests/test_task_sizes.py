@@ -1,11 +1,19 @@
 """More input must give more tasks, not larger ones, and the same results."""
 
-from tests.support import assert_same_rows, settings
+from collections import Counter
+
+from tests.support import a_return, add_rows, assert_marts_match, assert_same_rows, rows_of, settings
 from wardflow.operators.partitioning import TASK_ROW_LIMIT
 from wardflow.plans.learning import forecast
+from wardflow.plans.model.incremental import refresh_marts_incrementally
+from wardflow.plans.model.marts import FACT_ATTENDANCES
 from wardflow.sources.scratch import materialize
 
 
+def _most_rows_in_a_file(table) -> int:
+    return max(Counter(rows_of(table.selectExpr("input_file_name()"))).values())
+
+
 def test_forecasts_are_fitted_for_few_providers_at_a_time(spark, monkeypatch):
     months = spark.range(200 * 48).selectExpr(
         "string(id div 48) AS org_code",
@@ -23,3 +31,13 @@ def test_forecasts_are_fitted_for_few_providers_at_a_time(spark, monkeypatch):
         assert_same_rows(forecast.admission_forecasts(months), wanted)
     fitted = steps[-1].selectExpr("input_file_name() AS task", "org_code").toPandas()
     assert fitted.groupby("task").org_code.nunique().max() < 20
+
+
+def test_a_large_month_is_split_in_the_first_build_and_in_an_increment(spark, tmp_path, warehouse):
+    earlier = [a_return(f"P{number}", period) for number in range(300) for period in (0, None)]
+    later = [a_return(f"P{number}", 1, landed="2026-02-01") for number in range(300)]
+    data_dir = add_rows(tmp_path / "data", ae_returns=earlier + later)
+    with settings(spark, {TASK_ROW_LIMIT: "500"}):
+        refresh_marts_incrementally(spark, data_dir, warehouse)
+    assert_marts_match(warehouse, data_dir)
+    assert _most_rows_in_a_file(warehouse.read(FACT_ATTENDANCES)) < 700

@@ -1,7 +1,7 @@
 """Deciding which task gets which rows."""
 
 from datetime import date
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 TASK_ROW_LIMIT = "spark.wardflow.maxRowsPerTask"
 _DEFAULT_TASK_ROW_LIMIT = 1_000_000
 
+# A month as a number that is never null: undated rows come before every date.
+_MONTH = "coalesce(unix_date(period_date), -999999999)"
+_TASK = "_task"
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a small scan out to all cores before costly parsing. A large scan isn't shuffled."""
@@ -24,9 +28,17 @@ def cluster_by_key(rows: DataFrame, key: str, count: int, fan_out: int = 1) -> D
     return rows.repartition(max(cores, ceil(count * fan_out / _task_row_limit(rows))), key)
 
 
-def cluster_by_month(rows: DataFrame) -> DataFrame:
-    """Prepare a write by month: large months are split and small ones merged, so files come out evenly sized."""
-    return rows.hint("rebalance", "period_date")
+def cluster_by_month(rows: DataFrame, fan_out: int | None = None) -> DataFrame:
+    """Prepare a write by month: large months are split and small ones merged, so files come out evenly sized.
+
+    The write sorts all that a task holds. Given the ``fan_out``, the number of rows written for each of ``rows``,
+    the months are counted first and tasks are sized by rows instead of by shuffled bytes.
+    """
+    if fan_out is None:
+        return rows.hint("rebalance", "period_date")
+    sizes = {month: count * fan_out for month, count in rows.groupBy(F.expr(_MONTH)).count().collect()}
+    # The split that a row was read from parts even exact copies, and is the same when a task is run again.
+    return _deal_months(rows, sizes, F.xxhash64("org_code", F.spark_partition_id())).drop(_TASK)
 
 
 def months_of(rows: DataFrame) -> list[date | None]:
@@ -40,5 +52,20 @@ def in_months(months: list[date | None]) -> Column:
     return F.expr(f"coalesce(period_date IN ({dated or 'NULL'}), period_date IS NULL AND {None in months})")
 
 
+def _deal_months(rows: DataFrame, sizes: dict[int, int], row_hash: Column) -> DataFrame:
+    """Send each row to its ``_TASK``. Small months share one; a large month is split by ``row_hash``."""
+    limit = _task_row_limit(rows)
+    full = min(limit, sum(sizes.values()) / rows.sparkSession.sparkContext.defaultParallelism)
+    firsts, widths, tasks, held = [], [], 0, inf
+    for month, size in sorted(sizes.items()) or [(0, 1)]:
+        if held + size > full:
+            first, tasks, held = tasks, tasks + ceil(size / limit), 0
+        held += size
+        firsts.append(f"{month}, {first}")
+        widths.append(f"{month}, {tasks - first}")
+    start, width = (F.expr(f"map({', '.join(entries)})[{_MONTH}]") for entries in (firsts, widths))
+    return rows.withColumn(_TASK, (start + F.pmod(row_hash, width)).cast("int")).repartitionById(tasks, F.col(_TASK))
+
+
 def _task_row_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_ROW_LIMIT, str(_DEFAULT_TASK_ROW_LIMIT)))

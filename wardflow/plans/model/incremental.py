@@ -101,7 +101,7 @@ def finish_increment(cleaned: DataFrame, warehouse: Warehouse) -> None:
 
     def update_fact(fact: str) -> None:
         kept = flipped.join(warehouse.read(fact).where(in_months(shrunk_months)), "left_anti")
-        rows = cluster_by_month(kept.unionByName(FACTS[fact](added)))
+        rows = cluster_by_month(kept.unionByName(FACTS[fact](added)), fan_out=1)
         warehouse.replace_months(fact, rows, shrunk_months, batch=batch)
 
     updates = [partial(update_fact, fact) for fact in FACTS]

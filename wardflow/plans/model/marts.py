@@ -103,7 +103,8 @@ def write_marts(
         writes.append(partial(warehouse.replace, DIM_ORG, dim_org(providers), batch=batch))
     if facts := [mart for mart in marts if mart in FACTS]:
         # Rows are shuffled before the attendances fact multiplies them by six.
-        active = cluster_by_month(of_active_providers(cleaned, providers))
+        fan_out = len(ATTENDANCE_KINDS) if FACT_ATTENDANCES in facts else 1
+        active = cluster_by_month(of_active_providers(cleaned, providers), fan_out)
         writes += [partial(warehouse.replace, fact, FACTS[fact](active), by_month=True, batch=batch) for fact in facts]
     run_together(warehouse.spark, *writes)
     if FACT_ATTENDANCES in marts:
