@@ -2,11 +2,23 @@
 
 from collections import Counter
 
-from tests.support import a_return, add_rows, assert_marts_match, assert_same_rows, rows_of, settings
+from tests.support import (
+    a_file,
+    a_return,
+    add_rows,
+    assert_marts_match,
+    assert_same_rows,
+    expected,
+    monthly_csv,
+    rows_of,
+    settings,
+)
 from wardflow.operators.partitioning import TASK_ROW_LIMIT
 from wardflow.plans.learning import forecast
+from wardflow.plans.model.feed_marts import build_tested_marts, per_feed
 from wardflow.plans.model.incremental import refresh_marts_incrementally
 from wardflow.plans.model.marts import FACT_ATTENDANCES
+from wardflow.plans.model.refresh import refresh_warehouse_from_files
 from wardflow.sources.scratch import materialize
 
 
@@ -41,3 +53,21 @@ def test_a_large_month_is_split_in_the_first_build_and_in_an_increment(spark, tm
         refresh_marts_incrementally(spark, data_dir, warehouse)
     assert_marts_match(warehouse, data_dir)
     assert _most_rows_in_a_file(warehouse.read(FACT_ATTENDANCES)) < 700
+
+
+def test_a_large_month_is_split_in_a_refresh_from_files(spark, tmp_path, warehouse):
+    returns = [a_return(f"P{number}", 0) for number in range(300)]
+    data_dir = add_rows(tmp_path / "data", landed_files=[a_file(monthly_csv(*returns))])
+    with settings(spark, {TASK_ROW_LIMIT: "500"}):
+        totals = refresh_warehouse_from_files(spark, data_dir, warehouse)
+    assert_same_rows(totals, expected(data_dir, "warehouse_control_totals"))
+    assert _most_rows_in_a_file(warehouse.read(FACT_ATTENDANCES)) < 700
+
+
+def test_a_large_month_is_split_in_a_tested_build(spark, tmp_path, warehouse):
+    data_dir = add_rows(tmp_path / "data", ae_returns=[a_return(f"P{number}", 0) for number in range(300)])
+    with settings(spark, {TASK_ROW_LIMIT: "500"}):
+        build_tested_marts(spark, data_dir, warehouse)
+    fact = warehouse.read(per_feed(FACT_ATTENDANCES) + "_0")
+    assert fact.count() == 1800
+    assert _most_rows_in_a_file(fact) < 700

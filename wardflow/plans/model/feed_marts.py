@@ -18,7 +18,7 @@ from wardflow.plans.model.marts import DIM_ORG, FACTS, MARTS, dim_org, summarize
 from wardflow.plans.model.staging import STAGED, publish_staging, raw_input
 from wardflow.plans.quality.data_tests import TEST_RESULTS, staging_test_results
 from wardflow.reporting import report
-from wardflow.schema import ATTENDANCE_KINDS, UNASSIGNED
+from wardflow.schema import ATTENDANCE_KINDS, ATTENDANCE_KINDS, UNASSIGNED
 from wardflow.session import run_together
 from wardflow.sources.scratch import materialize
 from wardflow.sources.slots import first_free, used_slots
@@ -77,7 +77,7 @@ def _publish(staged: DataFrame, providers: DataFrame, feeds: DataFrame, warehous
     earlier_slots = used_slots(warehouse, FEED_BUILDS)
     slot = first_free(earlier_slots)
     dimension = dim_org(providers, "period_date", F.expr("if(attendances > 0, returns, 0) AS fact_rows"), scope=_FEED)
-    active = cluster_by_month(staged.where("has_ae_attendance_data"))
+    active = cluster_by_month(staged.where("has_ae_attendance_data"), len(ATTENDANCE_KINDS))
     counts = lookup(feeds.select(_FEED), dimension, _FEED, "left").groupBy(_FEED).agg(
         F.expr("count(org_code) AS dim_rows"),
         F.expr("coalesce(sum(fact_rows), 0) AS admissions_rows"),
