@@ -2,26 +2,47 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.support import (
     a_file,
     a_return,
     add_rows,
     assert_marts_match,
     assert_same_rows,
+    executed_plan,
     expected,
     monthly_csv,
     rows_of,
     settings,
 )
-from wardflow.operators.partitioning import TASK_ROW_LIMIT
+from wardflow import Warehouse
+from wardflow.operators.partitioning import TASK_ROW_LIMIT, reduce_by_month
+from wardflow.operators.versions import newest
 from wardflow.plans.learning import forecast
 from wardflow.plans.model.feed_marts import build_tested_marts, per_feed
 from wardflow.plans.model.incremental import refresh_marts_incrementally
 from wardflow.plans.model.marts import FACT_ATTENDANCES
 from wardflow.plans.model.refresh import refresh_warehouse_from_files
+from wardflow.plans.model.revisions import upsert_landed_files
+from wardflow.schema import RETURN_KEY
 from wardflow.sources.scratch import materialize
 
 
+@pytest.fixture
+def shuffles(monkeypatch) -> list[int]:
+    """The number of shuffles behind each write by month."""
+    counts, write = [], Warehouse._write
+
+    def counted(warehouse, table, rows, by_month, *others, **named):
+        if by_month:
+            counts.append(executed_plan(rows.select("*")).count(" Exchange "))
+        write(warehouse, table, rows, by_month, *others, **named)
+
+    monkeypatch.setattr(Warehouse, "_write", counted)
+    return counts
+
+
 def _most_rows_in_a_file(table) -> int:
     return max(Counter(rows_of(table.selectExpr("input_file_name()"))).values())
 
@@ -71,3 +92,31 @@ def test_a_large_month_is_split_in_a_tested_build(spark, tmp_path, warehouse):
     fact = warehouse.read(per_feed(FACT_ATTENDANCES) + "_0")
     assert fact.count() == 1800
     assert _most_rows_in_a_file(fact) < 700
+
+
+@pytest.mark.parametrize("limit", ["20", "1000"], ids=["months split", "months whole"])
+def test_a_merge_shuffles_its_returns_once_for_each_write(spark, tmp_path, warehouse, shuffles, limit):
+    stored = [a_return(f"P{number}", number % 2) for number in range(60)]
+    files = [
+        a_file(monthly_csv(*(a_return(f"P{number}", 0, admissions=first) for number in range(first, 80))), landed=day)
+        for first, day in [(20, "2025-01-01"), (40, "2026-01-01"), (50, "2026-01-01")]
+    ]
+    data_dir = add_rows(tmp_path / "data", ae_returns=stored * 2, landed_files=files)
+    with settings(spark, {TASK_ROW_LIMIT: limit}):
+        assert_same_rows(upsert_landed_files(spark, data_dir, warehouse), expected(data_dir, "merged_returns"))
+    assert shuffles == [1, 1]
+
+
+def test_a_hot_key_is_reduced_before_its_month_is_gathered(spark):
+    rows = spark.range(0, 4000, numPartitions=4).selectExpr(
+        "if(id % 2 = 0, 0, id) AS org_code", "if(id % 5 = 0, NULL, DATE '2020-04-01') AS period_date", "id"
+    )
+    inputs = []
+
+    def reduce(versions, key):
+        inputs.append(versions)
+        return newest(versions, key, ["id"])
+
+    with settings(spark, {TASK_ROW_LIMIT: "300"}):
+        assert_same_rows(reduce_by_month(rows, RETURN_KEY, reduce), newest(rows, RETURN_KEY, ["id"]))
+    assert max(Counter(rows_of(inputs[-1].selectExpr("spark_partition_id()"))).values()) <= 300

@@ -1,5 +1,6 @@
 """Deciding which task gets which rows."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from math import ceil, inf
 
@@ -14,6 +15,10 @@ _DEFAULT_TASK_ROW_LIMIT = 1_000_000
 # A month as a number that is never null: undated rows come before every date.
 _MONTH = "coalesce(unix_date(period_date), -999999999)"
 _TASK = "_task"
+# Hot keys are found by counting each month in this many buckets, which is far cheaper than counting each key.
+_BUCKETS = 256
+# A task holds a row for the aggregate that reduces it, and again for the write.
+_HELD_PER_REDUCED_ROW = 2
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -41,6 +46,31 @@ def cluster_by_month(rows: DataFrame, fan_out: int | None = None) -> DataFrame:
     return _deal_months(rows, sizes, F.xxhash64("org_code", F.spark_partition_id())).drop(_TASK)
 
 
+def reduce_by_month(
+    rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """``reduce(rows, key)``, clustered by month in the same shuffle, for wide rows that mostly have their key alone.
+
+    ``reduce`` groups by at least the columns it is given, keeps the schema, and changes nothing when applied again.
+    Keys with more rows than a task should hold are reduced beforehand, in the tasks that read them.
+    """
+    # With the month first, a sort for the aggregate also serves the write.
+    key = list(dict.fromkeys(["period_date", *key]))
+    key_hash = F.xxhash64(*key)
+    bucket = F.expr(_MONTH).cast("bigint") * _BUCKETS + F.pmod(key_hash, F.lit(_BUCKETS))
+    months = (
+        rows.groupBy(F.expr(_MONTH).alias("month"), bucket.alias("bucket"))
+        .count()
+        .groupBy("month")
+        .agg(F.sum("count"), F.collect_list(F.when(F.col("count") > _task_row_limit(rows), F.col("bucket"))))
+        .collect()
+    )
+    if hot := [number for _, _, buckets in months for number in buckets]:
+        rows = rows.where(~bucket.isin(hot)).unionByName(reduce(rows.where(bucket.isin(hot)), key))
+    dealt = _deal_months(rows, {month: count * _HELD_PER_REDUCED_ROW for month, count, _ in months}, key_hash)
+    return reduce(dealt, [*key, _TASK]).drop(_TASK)
+
+
 def months_of(rows: DataFrame) -> list[date | None]:
     """The months that ``rows`` touch. The calendar bounds this list, however many rows there are."""
     return [row.period_date for row in rows.select("period_date").distinct().collect()]

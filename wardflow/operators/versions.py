@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.partitioning import reduce_by_month
+
 
 def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **over_all: Column) -> DataFrame:
     """Per ``key``, the row that is greatest in ``order`` (nulls lowest), and any aggregates ``over_all`` its rows.
@@ -19,6 +21,11 @@ def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **over_all
     return grouped.selectExpr(*(f"_newest.{name}" if name in carried else name for name in names))
 
 
+def newest_by_month(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``newest`` for a ``key`` that includes the month, ready for a write by month without another shuffle."""
+    return reduce_by_month(rows, key, lambda versions, group: newest(versions, group, order))
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored`` with ``changes`` updated or inserted. Both are unique on ``key``, which is never null."""
     return stored.join(changes, list(key), "left_anti").select(*changes.columns).unionByName(changes)

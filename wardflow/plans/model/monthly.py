@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.measures import total
 from wardflow.functions.periods import fiscal_year
-from wardflow.operators.versions import newest
+from wardflow.operators.versions import newest, newest_by_month
 from wardflow.plans.model.marts import current_region, latest_month
 from wardflow.plans.model.staging import cleaned_input, dated, flag_activity, provider_activity
 from wardflow.schema import ADMISSIONS, ATTENDANCES, BOOKED_ATTENDANCES, OVER_4HRS, RETURN_KEY, VERSION_ORDER
@@ -37,10 +37,10 @@ def figure(name: str) -> Column:
     return total(FIGURES[name]).alias(name)
 
 
-def newest_returns(cleaned: DataFrame, *columns: str | Column) -> DataFrame:
-    """Provider, month and ``columns`` of the newest version of each dated return."""
+def newest_returns(cleaned: DataFrame, *columns: str | Column, by_month: bool = False) -> DataFrame:
+    """Provider, month and ``columns`` of the newest version of each dated return; if asked, clustered ``by_month``."""
     versions = dated(cleaned).select(*RETURN_KEY, *VERSION_ORDER, *columns)
-    return newest(versions, RETURN_KEY, VERSION_ORDER)
+    return (newest_by_month if by_month else newest)(versions, RETURN_KEY, VERSION_ORDER)
 
 
 def newest_active_returns(cleaned: DataFrame, *columns: str | Column) -> DataFrame:

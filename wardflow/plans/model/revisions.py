@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.measures import sums
 from wardflow.operators.joins import LookupTable
-from wardflow.operators.partitioning import cluster_by_month, in_months, months_of
+from wardflow.operators.partitioning import cluster_by_month, in_months, months_of, reduce_by_month
 from wardflow.operators.versions import newest
 from wardflow.plans.ingest.load import landed_input
 from wardflow.plans.model.file_rows import clean_records, publish_sides
@@ -31,9 +31,9 @@ _MONTHLY_FILE = ["feed_id", "period_date"]
 
 
 def seed_returns(cleaned: DataFrame) -> DataFrame:
-    """The merged table before any merge: the newest version of each return, from no file."""
+    """The merged table before any merge: the newest version of each return, from no file, clustered by month."""
     no_file = ["bigint(NULL) AS file_id", "bigint(NULL) AS line_no"]
-    returns = newest_returns(cleaned, *_CONTENT)
+    returns = newest_returns(cleaned, *_CONTENT, by_month=True)
     return returns.selectExpr(*RETURN_KEY, "'untouched' AS action", "0 AS merge_no", "landed_at", *_CONTENT, *no_file)
 
 
@@ -41,22 +41,26 @@ def merge_returns(stored: DataFrame, incoming: DataFrame, merge_no: int) -> Data
     """Let each key's newest incoming row replace the stored one, but only if it landed strictly later.
 
     ``merge_no`` is the last merge that offered a row for the key, and ``action`` what it did. Running a merge
-    again under its number changes nothing, not even that.
+    again under its number changes nothing, not even that. The result is clustered by month.
     """
     order = ["landed_at", "file_id", "line_no"]
     payload = ["landed_at", *_CONTENT, "file_id", "line_no"]
-    candidates = newest(incoming.select(*RETURN_KEY, *payload), RETURN_KEY, order)
-    old = stored.select(*RETURN_KEY, "action", "merge_no", F.struct(*payload).alias("old"))
-    new = candidates.select(*RETURN_KEY, F.struct(*payload).alias("new"))
+    version = F.struct(*order, *_CONTENT)
+    old = stored.select(*RETURN_KEY, "action", "merge_no", version.alias("old"))
+    new = incoming.select(*RETURN_KEY, version.alias("new"))
+    # The sides are stacked, not joined, so one shuffle picks the candidate, pairs it and prepares the write.
+    of_stored_row = {name: F.max(name) for name in ("action", "merge_no", "old")}
+    stacked = old.unionByName(new, allowMissingColumns=True)
+    merged = reduce_by_month(stacked, RETURN_KEY, lambda rows, key: newest(rows, key, ["new"], **of_stored_row))
     action = f"""
         CASE WHEN old IS NULL THEN 'inserted'
              WHEN new.landed_at > old.landed_at THEN 'updated'
              WHEN new IS NULL OR merge_no = {merge_no} THEN action
              ELSE 'stale' END AS action"""
-    survivor = "if(old IS NULL OR new.landed_at > old.landed_at, new, old)"
+    survivor = "if(old IS NULL OR new.landed_at > old.landed_at, new, old) AS survivor"
     offered = f"if(new IS NULL, merge_no, {merge_no}) AS merge_no"
-    merged = old.join(new, list(RETURN_KEY), "full")
-    return merged.selectExpr(*RETURN_KEY, action, offered, f"inline(array({survivor}))")
+    decided = merged.selectExpr(*RETURN_KEY, action, offered, survivor)
+    return decided.select(*RETURN_KEY, "action", "merge_no", *(f"survivor.{name}" for name in payload))
 
 
 def _number_merge(incoming: DataFrame, warehouse: Warehouse) -> int:
@@ -84,7 +88,7 @@ def upsert_landed_files(
     def seed() -> None:
         if not warehouse.exists(MERGED_RETURNS):
             returns = seed_returns(cleaned_input(spark, data_dir, warehouse))
-            warehouse.replace(MERGED_RETURNS, cluster_by_month(returns), by_month=True)
+            warehouse.replace(MERGED_RETURNS, returns, by_month=True)
 
     def take_in() -> tuple[DataFrame, list, int]:
         warehouse.replace(MERGE_RECORDS, clean_records(landed_input(spark, data_dir, csv_folder), require_period=True))
@@ -94,7 +98,7 @@ def upsert_landed_files(
 
     _, (incoming, months, merge_no) = run_together(spark, seed, take_in)
     merged = merge_returns(warehouse.read(MERGED_RETURNS).where(in_months(months)), incoming, merge_no)
-    warehouse.replace_months(MERGED_RETURNS, cluster_by_month(merged), months)
+    warehouse.replace_months(MERGED_RETURNS, merged, months)
     action = F.expr(f"if(merge_no = {merge_no}, action, 'untouched')")
     return warehouse.read(MERGED_RETURNS).withColumn("action", action).drop("merge_no", "file_id", "line_no")
 
