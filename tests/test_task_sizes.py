@@ -24,7 +24,7 @@ from wardflow.plans.model.feed_marts import build_tested_marts, per_feed
 from wardflow.plans.model.incremental import refresh_marts_incrementally
 from wardflow.plans.model.marts import FACT_ATTENDANCES
 from wardflow.plans.model.refresh import refresh_warehouse_from_files
-from wardflow.plans.model.revisions import upsert_landed_files
+from wardflow.plans.model.revisions import replace_revised_months, upsert_landed_files
 from wardflow.schema import RETURN_KEY
 from wardflow.sources.scratch import materialize
 
@@ -120,3 +120,13 @@ def test_a_hot_key_is_reduced_before_its_month_is_gathered(spark):
     with settings(spark, {TASK_ROW_LIMIT: "300"}):
         assert_same_rows(reduce_by_month(rows, RETURN_KEY, reduce), newest(rows, RETURN_KEY, ["id"]))
     assert max(Counter(rows_of(inputs[-1].selectExpr("spark_partition_id()"))).values()) <= 300
+
+
+@pytest.mark.parametrize("limit", ["20", "1000"], ids=["months split", "months whole"])
+def test_winning_releases_lose_their_copies_and_are_written_in_one_shuffle(spark, tmp_path, warehouse, shuffles, limit):
+    first = [a_return(f"P{number}", number % 2) for number in range(80)]
+    revised = [a_return(f"P{number}", 0, landed="2026-01-01", release_id=2) for number in range(50)]
+    data_dir = add_rows(tmp_path / "data", ae_returns=first + revised * 2)
+    with settings(spark, {TASK_ROW_LIMIT: limit}):
+        assert_same_rows(replace_revised_months(spark, data_dir, warehouse), expected(data_dir, "winning_releases"))
+    assert shuffles == [1]

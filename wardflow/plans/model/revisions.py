@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.measures import sums
 from wardflow.operators.joins import LookupTable
-from wardflow.operators.partitioning import cluster_by_month, in_months, months_of, reduce_by_month
+from wardflow.operators.partitioning import in_months, months_of, reduce_by_month
 from wardflow.operators.versions import newest
 from wardflow.plans.ingest.load import landed_input
 from wardflow.plans.model.file_rows import clean_records, publish_sides
@@ -17,6 +17,7 @@ from wardflow.plans.model.staging import cleaned_input, dated
 from wardflow.schema import MEASURES, RETURN_KEY
 from wardflow.session import run_together
 from wardflow.sources.manifest import Batch
+from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
 
 MERGED_RETURNS = "merged_returns"
@@ -141,12 +142,14 @@ def apply_releases(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
         months = months_of(rows)
         touched = in_months(months)
         rows = rows.unionByName(warehouse.read(CURRENT_RELEASES).where(touched))
-    winners = LookupTable(winning_releases(rows), _MONTHLY_FILE)
-    competing = winners.join(rows)
-    kept = competing.where("release_id = winner").select(*rows.columns).distinct()
-    warehouse.replace_months(CURRENT_RELEASES, cluster_by_month(kept), months)
+    winners = materialize(winning_releases(rows))
+    # A lone release wins by itself. The revised months are fewer, and so fit a broadcast long after all months don't.
+    competing = LookupTable(winners.where("releases > 1"), _MONTHLY_FILE).join(rows, "left")
+    winning = competing.where("release_id = if(releases IS NULL, release_id, winner)").select(*rows.columns)
+    kept = reduce_by_month(winning, ["row_id"], lambda copies, _: copies.distinct())
+    warehouse.replace_months(CURRENT_RELEASES, kept, months)
     stored = warehouse.read(CURRENT_RELEASES).where(touched)
-    return replacement_summary(winners.table, stored, competing.where("release_id != winner"))
+    return replacement_summary(winners, stored, competing.where("release_id != winner"))
 
 
 def replace_revised_months(spark: SparkSession, data_dir: str | None, warehouse: Warehouse | None = None) -> DataFrame:
