@@ -51,6 +51,14 @@ def test_a_full_build_between_increments_adds_nothing_twice(spark, tmp_path, war
     assert_marts_match(warehouse, data_dir)
 
 
+def test_a_full_build_after_an_increment_leaves_nothing_to_add(spark, tmp_path, warehouse):
+    data_dir = add_rows(tmp_path / "data", ae_returns=[a_return("A", 0), a_return("A", 1, landed="2026-02-01")])
+    changes = refresh_marts_incrementally(spark, data_dir, warehouse)
+    build_fact_admissions(spark, data_dir, warehouse)
+    assert_same_rows(refresh_marts_incrementally(spark, data_dir, warehouse), changes)
+    assert_marts_match(warehouse, data_dir)
+
+
 def test_a_backdated_row_that_a_full_build_took_in_survives_the_next_increment(spark, tmp_path, warehouse):
     data_dir = add_rows(tmp_path / "data", ae_returns=[a_return("A", 0)])
     refresh_marts_incrementally(spark, data_dir, warehouse)
@@ -75,6 +83,26 @@ def test_no_row_is_lost_however_late_it_arrives_and_none_outlives_its_input(spar
     assert_marts_match(warehouse, swapped)
 
 
+def test_an_increment_keeps_copies_and_rows_with_nulls_whichever_way_a_provider_turns(spark, tmp_path, warehouse):
+    earlier = [a_return("WAKES", None, attendances=0, release_id=None), a_return("CANCELS", 0), a_return("STAYS", 0)]
+    later = [
+        a_return("WAKES", 0, landed="2026-01-01", org_name=None),
+        a_return("CANCELS", 1, attendances=-100, landed="2026-02-01"),
+        a_return("STAYS", 1, admissions=None, landed_at=None),
+        a_return("", 1, landed="2026-02-01", row_id=None),
+        a_return(None, 1, landed="2026-02-01"),
+    ]
+    data_dir = add_rows(tmp_path / "data", ae_returns=(earlier + later) * 2)
+    assert rows_of(refresh_marts_incrementally(spark, data_dir, warehouse)) == [
+        ("", month(1), 0, 2, 20, "new_rows"),
+        ("CANCELS", month(0), 2, 0, None, "activity_changed"),
+        ("STAYS", month(1), 0, 2, None, "new_rows"),
+        ("WAKES", None, 0, 2, 20, "activity_changed"),
+        ("WAKES", month(0), 0, 2, 20, "activity_changed"),
+    ]
+    assert_marts_match(warehouse, data_dir)
+
+
 def test_a_blocked_feed_keeps_its_earlier_marts(spark, tmp_path, warehouse):
     data_dir = add_rows(tmp_path / "data", ae_returns=[a_return("A", 0), a_return("B", 0, feed_id=2)])
     build_tested_marts(spark, data_dir, warehouse, select="staging")

refresh_marts_incrementally: reuse what a run has found

Symptom: A first run scanned the returns nine times and the whole ledger three times, to add an increment of 7% of the rows.
Evidence: In the event log, finding, fetching and backfilling the increment read 17.5 of 34.3 million rows, as each step went back to the input or the ledger; the activity change and the month counts were each computed twice.
Fix: Fetch the candidate rows once (after a build, only those it left out) and derive the ledger entries, new rows, flips and month counts from stored steps. Only a resumed increment still checks a history against the ledger.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2231 -> 1629 s, shuffle 5.58 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.97 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 612 -> 570 MB; at 6 GB of input CPU 9242 -> 6595 s, shuffle 51.26 -> 27.14 GB, spill 0.00 -> 0.00 GB, read 33.29 -> 18.13 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 881 -> 881 MB; with hot keys, at 1 GB of input CPU 1485 -> 1729 s, shuffle 5.53 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 2.97 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 612 -> 570 MB.

@@ -28,7 +28,7 @@ from wardflow.plans.model.marts import (
 )
 from wardflow.plans.model.staging import cleaned_input
 from wardflow.reporting import log
-from wardflow.schema import RETURN_KEY
+from wardflow.schema import ATTENDANCE_KINDS, RETURN_KEY
 from wardflow.session import run_together
 from wardflow.sources.manifest import Batch
 from wardflow.sources.scratch import materialize, materialize_and_measure
@@ -59,49 +59,59 @@ def start_from(cleaned: DataFrame, warehouse: Warehouse) -> None:
     warehouse.note(PROVIDERS, batch)
 
 
-def unapplied(cleaned: DataFrame, ledger: DataFrame) -> DataFrame:
-    """How many more ``copies`` of a row the input has than the ledger, where that is not 0.
-
-    Rows are compared only in the releases whose count or checksum has changed.
-    """
-    signed = cleaned.selectExpr(*_ROW, "1L AS copies").unionByName(ledger.selectExpr(*_ROW, "-copies AS copies"))
+def of_changed_releases(cleaned: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The input and the ledger, each cut down to the releases whose count or checksum differs between them."""
     differs = F.expr("sum(copies) != 0 OR sum(copies * decimal(hash(row_id))) != 0 AS differs")
-    changed = LookupTable(signed.groupBy(*_RELEASE).agg(differs).where("differs").drop("differs"))
-    return changed.join(signed, "left_semi").groupBy(*_ROW).agg(F.sum("copies").alias("copies")).where("copies != 0")
+    changed = LookupTable(_signed(cleaned, ledger).groupBy(*_RELEASE).agg(differs).where("differs").drop("differs"))
+    return changed.join(cleaned, "left_semi"), changed.join(ledger, "left_semi")
+
+
+def unapplied(cleaned: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How many more ``copies`` of a row the input has than the ledger, where that is not 0."""
+    return _signed(cleaned, ledger).groupBy(*_ROW).agg(F.sum("copies").alias("copies")).where("copies != 0")
 
 
-def finish_increment(cleaned: DataFrame, warehouse: Warehouse) -> None:
+def finish_increment(cleaned: DataFrame, warehouse: Warehouse, candidates: DataFrame | None = None) -> None:
     """Bring the marts to what a full build from the rows in the ledger would give.
 
     A table is written only after those that are derived from its old state, and none takes a batch
     twice. So a run may stop anywhere, and running it again finishes it.
+
+    The run that entered the increment passes the ``candidates`` among which it found it, and its input is exactly
+    what the ledger lists. A run that resumes it has none, and must pick the ledger's rows out of a newer input.
     """
     batch, ledger = Batch(_SOURCE, warehouse.last_batch(LEDGER, _SOURCE)), warehouse.read(LEDGER)
     if warehouse.last_batch(PROVIDERS, _SOURCE) == batch.number:
         return
-    entries = ledger.where(F.col("increment") == batch.number)
-    of_new_releases = LookupTable(entries.select(_RELEASE).distinct()).join(cleaned, "left_semi")
-    new_rows = materialize(_entered(of_new_releases, entries))
+    entries, resumed = ledger.where(F.col("increment") == batch.number), candidates is None
+    if resumed:
+        candidates = LookupTable(entries.select(_RELEASE).distinct()).join(cleaned, "left_semi")
+    new_rows = materialize(_entered(candidates, entries))
     before, arrived = warehouse.read(PROVIDERS), materialize(summarize_providers(new_rows))
-    after, activity, flipped, new_months = run_together(
+    after, activity, new_months = run_together(
         warehouse.spark,
         lambda: materialize(merge_providers(before.unionByName(arrived))),
         lambda: LookupTable(_activity_change(before, arrived), ["org_code"]),
-        lambda: LookupTable(_activity_change(before, arrived).where(_FLIPPED), ["org_code"]),
         lambda: months_of(new_rows),
     )
+    flipped = LookupTable(activity.table.where(_FLIPPED), ["org_code"])
 
     affected, shrunk_months = activity.join(new_rows), []
     if not flipped.is_empty:
-        history = materialize(_entered(flipped.join(cleaned), ledger.where(F.col("increment") < batch.number)))
-        affected, shrunk_months = affected.unionByName(history), months_of(history.where("NOT is_active"))
+        history = materialize(_entered(flipped.join(cleaned), ledger) if resumed else flipped.join(cleaned))
+        # A flipped provider's history includes its new rows.
+        affected = affected.where(f"({_FLIPPED}) IS NOT TRUE").unionByName(history)
+        shrunk_months = months_of(history.where("NOT is_active"))
     added = affected.where("is_active")
     touched = activity.join(warehouse.read(FACT_ADMISSIONS).where(in_months([*new_months, *shrunk_months])))
     warehouse.replace(CHANGES, _changes(touched, fact_admissions(added, "is_active", "was_active")), batch=batch)
+    clustered = cluster_by_month(added, len(ATTENDANCE_KINDS))
 
     def update_fact(fact: str) -> None:
-        kept = flipped.join(warehouse.read(fact).where(in_months(shrunk_months)), "left_anti")
-        rows = cluster_by_month(kept.unionByName(FACTS[fact](added)), fan_out=1)
+        rows = FACTS[fact](clustered)
+        if shrunk_months:
+            kept = flipped.join(warehouse.read(fact).where(in_months(shrunk_months)), "left_anti")
+            rows = cluster_by_month(kept, fan_out=1).unionByName(rows)
         warehouse.replace_months(fact, rows, shrunk_months, batch=batch)
 
     updates = [partial(update_fact, fact) for fact in FACTS]
@@ -110,6 +120,10 @@ def finish_increment(cleaned: DataFrame, warehouse: Warehouse) -> None:
     warehouse.replace(PROVIDERS, after, batch=batch)
 
 
+def _signed(cleaned: DataFrame, ledger: DataFrame) -> DataFrame:
+    return cleaned.selectExpr(*_ROW, "1L AS copies").unionByName(ledger.selectExpr(*_ROW, "-copies AS copies"))
+
+
 def _entered(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """``rows``, each with as many copies as the ledger's ``entries`` give it. Tasks share the copies of a hot row."""
     to_go = F.expr(f"explode(sequence(copies, 1L, -{_COPIES_AT_ONCE}L)) AS to_go")
@@ -164,17 +178,24 @@ def refresh_marts_incrementally(
     warehouse = warehouse or Warehouse.scratch(spark)
     if not _can_continue(cleaned, warehouse):
         start_from(cleaned if warehouse.exists(CHANGES) else cleaned.where(F.col("landed_at") < cutoff), warehouse)
-    # An increment that was stopped is finished with the rows it began with, whatever has landed since.
-    finish_increment(cleaned, warehouse)
+        # Only the rows that this build left out can be new, and the ledger lists none of them.
+        left_out = (F.col("landed_at") >= cutoff) | F.col("landed_at").isNull()
+        candidates = cleaned.limit(0) if warehouse.exists(CHANGES) else cleaned.where(left_out)
+        listed = warehouse.read(LEDGER).limit(0)
+    else:
+        # An increment that was stopped is finished with the rows it began with, whatever has landed since.
+        finish_increment(cleaned, warehouse)
+        candidates, listed = of_changed_releases(cleaned, warehouse.read(LEDGER))
 
-    entries, fewest = materialize_and_measure(unapplied(cleaned, warehouse.read(LEDGER)), F.min("copies"))
+    candidates = materialize(candidates)
+    entries, fewest = materialize_and_measure(unapplied(candidates, listed), F.min("copies"))
     if fewest is not None and fewest < 0:
         log.warning("Rows have gone from the input, so the marts are built afresh.")
         start_from(cleaned, warehouse)
     elif fewest is not None:
         batch = Batch(_SOURCE, warehouse.last_batch(LEDGER, _SOURCE) + 1)
         warehouse.append(LEDGER, entries.withColumn("increment", F.lit(batch.number)), batch=batch)
-        finish_increment(cleaned, warehouse)
+        finish_increment(cleaned, warehouse, candidates)
     if warehouse.exists(CHANGES):
         return warehouse.read(CHANGES)
     no_rows = fact_admissions(cleaned.limit(0)).selectExpr("*", "true AS is_active", "true AS was_active")
