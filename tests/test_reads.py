@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import a_return, add_rows, assert_marts_match
+from tests.support import a_file, a_return, add_rows, assert_marts_match, monthly_csv
 from wardflow.plans.model.incremental import LEDGER, refresh_marts_incrementally
+from wardflow.plans.model.revisions import MERGE_RECORDS, MERGED_RETURNS, upsert_landed_files
 
 _RETURNS = "ae_returns.parquet"
 
@@ -47,3 +48,9 @@ def test_an_increment_is_fetched_once_and_a_history_needs_no_ledger(tmp_path, wa
     later = passes(refresh_marts_incrementally, data_dir)
     assert (later[_RETURNS], later[LEDGER]) == (3, 3)
     assert_marts_match(warehouse, data_dir)
+
+
+def test_a_merge_is_sized_from_counts_that_the_run_already_has(tmp_path, passes):
+    landed = a_file(monthly_csv(a_return("A", 0), a_return("B", 1)), landed="2026-02-01")
+    read = passes(upsert_landed_files, add_rows(tmp_path, ae_returns=[a_return("A", 0)], landed_files=[landed]))
+    assert (read[_RETURNS], read[MERGE_RECORDS], read[MERGED_RETURNS]) == (2, 2, 1)

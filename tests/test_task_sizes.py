@@ -17,7 +17,7 @@ from tests.support import (
     settings,
 )
 from wardflow import Warehouse
-from wardflow.operators.partitioning import TASK_ROW_LIMIT, reduce_by_month
+from wardflow.operators.partitioning import TASK_ROW_LIMIT, hot_buckets, measure_months, months_of, reduce_by_month
 from wardflow.operators.versions import newest
 from wardflow.plans.learning import forecast
 from wardflow.plans.model.feed_marts import build_tested_marts, per_feed
@@ -122,6 +122,17 @@ def test_a_hot_key_is_reduced_before_its_month_is_gathered(spark):
     assert max(Counter(rows_of(inputs[-1].selectExpr("spark_partition_id()"))).values()) <= 300
 
 
+def test_a_hot_key_is_still_found_when_only_large_months_are_searched(spark):
+    rows = spark.range(4000).selectExpr(
+        "if(id % 2 = 0, 0, id) AS org_code",
+        "CASE WHEN id < 100 THEN DATE '2020-05-01' WHEN id % 5 > 0 THEN DATE '2020-04-01' END AS period_date",
+    )
+    with settings(spark, {TASK_ROW_LIMIT: "300"}):
+        sizes = measure_months(rows, RETURN_KEY)
+        assert sizes.rows == months_of(rows) and len(sizes.hot) == 2
+        assert sorted(hot_buckets(rows, RETURN_KEY, sizes.rows)) == sorted(sizes.hot)
+
+
 @pytest.mark.parametrize("limit", ["20", "1000"], ids=["months split", "months whole"])
 def test_winning_releases_lose_their_copies_and_are_written_in_one_shuffle(spark, tmp_path, warehouse, shuffles, limit):
     first = [a_return(f"P{number}", number % 2) for number in range(80)]

@@ -7,6 +7,7 @@ from tests.support import (
     add_rows,
     assert_marts_match,
     assert_same_rows,
+    expected,
     instant,
     month,
     monthly_csv,
@@ -140,6 +141,17 @@ def test_merging_again_changes_nothing_and_an_older_file_never_wins(spark, tmp_p
     assert rows_of(merged, "org_code", "action") == [("A", "untouched"), ("A", "untouched"), ("B", "inserted")]
 
 
+def test_a_merge_copes_with_nulls_repeats_empty_files_and_months_on_one_side_only(spark, tmp_path, warehouse):
+    stored = [a_return("A", 0, org_name=None), a_return("A", 1), a_return("A", None), a_return(None, 1)]
+    offered = [a_return("A", 1, admissions=None), a_return("B", 2), a_return("B", None), a_return(None, 2)]
+    files = [a_file(""), a_file(monthly_csv()), a_file(monthly_csv(*offered * 2), landed="2026-02-01")]
+    data_dir = add_rows(tmp_path / "data", ae_returns=stored * 2, landed_files=files)
+    for _ in range(2):
+        merged = upsert_landed_files(spark, data_dir, warehouse).toArrow()
+        assert rows_of(merged, "org_code", "action") == [("A", "untouched"), ("A", "updated"), ("B", "inserted")]
+        assert_same_rows(merged, expected(data_dir, "merged_returns"))
+
+
 def test_releases_replace_their_own_month_in_any_order(spark, tmp_path, warehouse):
     first = [a_return("A", 0), a_return("WITHDRAWN", 0), a_return("A", 1, release_id=2)]
     revised = [a_return("A", 0, landed="2026-01-01", release_id=3)] * 2

@@ -1,8 +1,9 @@
 """Deciding which task gets which rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from math import ceil, inf
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,23 @@ TASK_ROW_LIMIT = "spark.wardflow.maxRowsPerTask"
 _DEFAULT_TASK_ROW_LIMIT = 1_000_000
 
 # A month as a number that is never null: undated rows come before every date.
-_MONTH = "coalesce(unix_date(period_date), -999999999)"
+_UNDATED = -999999999
+_MONTH = f"coalesce(unix_date(period_date), {_UNDATED})"
 _TASK = "_task"
 # Hot keys are found by counting each month in this many buckets, which is far cheaper than counting each key.
 _BUCKETS = 256
 # A task holds a row for the aggregate that reduces it, and again for the write.
 _HELD_PER_REDUCED_ROW = 2
 
+RowsPerMonth = dict[date | None, int]
+
+
+class MonthSizes(NamedTuple):
+    """The most ``rows`` that each month can have, and the ``hot`` buckets of keys, each too large for one task."""
+
+    rows: RowsPerMonth
+    hot: list[int]
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a small scan out to all cores before costly parsing. A large scan isn't shuffled."""
@@ -46,42 +57,74 @@ def cluster_by_month(rows: DataFrame, fan_out: int | None = None) -> DataFrame:
     return _deal_months(rows, sizes, F.xxhash64("org_code", F.spark_partition_id())).drop(_TASK)
 
 
+def measure_months(rows: DataFrame, key: Sequence[str]) -> MonthSizes:
+    """Count the months of ``rows`` and find the hot values of ``key``, in one pass."""
+    months = (
+        rows.groupBy("period_date", _bucket(key).alias("bucket"))
+        .count()
+        .groupBy("period_date")
+        .agg(F.sum("count"), F.collect_list(F.when(F.col("count") > _task_row_limit(rows), F.col("bucket"))))
+        .collect()
+    )
+    hot = [number for _, _, buckets in months for number in buckets]
+    return MonthSizes({month: count for month, count, _ in months}, hot)
+
+
+def hot_buckets(rows: DataFrame, key: Sequence[str], months: RowsPerMonth) -> list[int]:
+    """The hot buckets of ``rows`` whose ``months`` are counted. Only a month too large for one task can have any."""
+    limit = _task_row_limit(rows)
+    large = [month for month, count in months.items() if count > limit]
+    return measure_months(rows.where(in_months(large)), key).hot if large else []
+
+
 def reduce_by_month(
-    rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame, Sequence[str]], DataFrame]
+    rows: DataFrame,
+    key: Sequence[str],
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
+    sizes: MonthSizes | None = None,
 ) -> DataFrame:
     """``reduce(rows, key)``, clustered by month in the same shuffle, for wide rows that mostly have their key alone.
 
     ``reduce`` groups by at least the columns it is given, keeps the schema, and changes nothing when applied again.
     Keys with more rows than a task should hold are reduced beforehand, in the tasks that read them.
+    ``rows`` are measured first, unless the caller knows the ``sizes`` of all their months.
     """
-    # With the month first, a sort for the aggregate also serves the write.
-    key = list(dict.fromkeys(["period_date", *key]))
-    key_hash = F.xxhash64(*key)
-    bucket = F.expr(_MONTH).cast("bigint") * _BUCKETS + F.pmod(key_hash, F.lit(_BUCKETS))
-    months = (
-        rows.groupBy(F.expr(_MONTH).alias("month"), bucket.alias("bucket"))
-        .count()
-        .groupBy("month")
-        .agg(F.sum("count"), F.collect_list(F.when(F.col("count") > _task_row_limit(rows), F.col("bucket"))))
-        .collect()
-    )
-    if hot := [number for _, _, buckets in months for number in buckets]:
+    counts, hot = sizes or measure_months(rows, key)
+    key, bucket = _month_first(key), _bucket(key)
+    if hot:
         rows = rows.where(~bucket.isin(hot)).unionByName(reduce(rows.where(bucket.isin(hot)), key))
-    dealt = _deal_months(rows, {month: count * _HELD_PER_REDUCED_ROW for month, count, _ in months}, key_hash)
-    return reduce(dealt, [*key, _TASK]).drop(_TASK)
+    held = {_month_number(month): count * _HELD_PER_REDUCED_ROW for month, count in counts.items()}
+    return reduce(_deal_months(rows, held, F.xxhash64(*key)), [*key, _TASK]).drop(_TASK)
+
 
+def months_of(rows: DataFrame, weight: str = "1") -> RowsPerMonth:
+    """The months that ``rows`` touch, each with its number of rows; one row stands for ``weight`` of them.
 
-def months_of(rows: DataFrame) -> list[date | None]:
-    """The months that ``rows`` touch. The calendar bounds this list, however many rows there are."""
-    return [row.period_date for row in rows.select("period_date").distinct().collect()]
+    The calendar bounds the result, however many rows there are.
+    """
+    return dict(rows.groupBy("period_date").agg(F.expr(f"sum({weight})")).collect())
 
 
-def in_months(months: list[date | None]) -> Column:
+def in_months(months: Collection[date | None]) -> Column:
     """A filter on ``period_date`` that prunes the other months' folders; ``None`` stands for undated rows."""
     dated = ", ".join(f"DATE '{month}'" for month in months if month)
     return F.expr(f"coalesce(period_date IN ({dated or 'NULL'}), period_date IS NULL AND {None in months})")
 
 
+def _month_first(key: Sequence[str]) -> list[str]:
+    # With the month first, a sort for the aggregate also serves the write.
+    return list(dict.fromkeys(["period_date", *key]))
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    return F.expr(_MONTH).cast("bigint") * _BUCKETS + F.pmod(F.xxhash64(*_month_first(key)), F.lit(_BUCKETS))
+
+
+def _month_number(month: date | None) -> int:
+    """The value of ``_MONTH`` in the rows of ``month``."""
+    return (month - date(1970, 1, 1)).days if month else _UNDATED
+
+
 def _deal_months(rows: DataFrame, sizes: dict[int, int], row_hash: Column) -> DataFrame:
     """Send each row to its ``_TASK``. Small months share one; a large month is split by ``row_hash``."""
     limit = _task_row_limit(rows)

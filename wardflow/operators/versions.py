@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.partitioning import reduce_by_month
+from wardflow.operators.partitioning import MonthSizes, reduce_by_month
 
 
 def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **over_all: Column) -> DataFrame:
@@ -21,9 +21,11 @@ def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **over_all
     return grouped.selectExpr(*(f"_newest.{name}" if name in carried else name for name in names))
 
 
-def newest_by_month(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def newest_by_month(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], sizes: MonthSizes | None = None
+) -> DataFrame:
     """``newest`` for a ``key`` that includes the month, ready for a write by month without another shuffle."""
-    return reduce_by_month(rows, key, lambda versions, group: newest(versions, group, order))
+    return reduce_by_month(rows, key, lambda versions, group: newest(versions, group, order), sizes)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

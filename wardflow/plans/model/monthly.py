@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.measures import total
 from wardflow.functions.periods import fiscal_year
+from wardflow.operators.partitioning import MonthSizes
 from wardflow.operators.versions import newest, newest_by_month
 from wardflow.plans.model.marts import current_region, latest_month
 from wardflow.plans.model.staging import cleaned_input, dated, flag_activity, provider_activity
@@ -37,10 +38,17 @@ def figure(name: str) -> Column:
     return total(FIGURES[name]).alias(name)
 
 
-def newest_returns(cleaned: DataFrame, *columns: str | Column, by_month: bool = False) -> DataFrame:
-    """Provider, month and ``columns`` of the newest version of each dated return; if asked, clustered ``by_month``."""
+def newest_returns(
+    cleaned: DataFrame, *columns: str | Column, by_month: bool = False, sizes: MonthSizes | None = None
+) -> DataFrame:
+    """Provider, month and ``columns`` of the newest version of each dated return.
+
+    If asked, they are clustered ``by_month``, which takes a pass less if the ``sizes`` of the dated rows are known.
+    """
     versions = dated(cleaned).select(*RETURN_KEY, *VERSION_ORDER, *columns)
-    return (newest_by_month if by_month else newest)(versions, RETURN_KEY, VERSION_ORDER)
+    if by_month:
+        return newest_by_month(versions, RETURN_KEY, VERSION_ORDER, sizes)
+    return newest(versions, RETURN_KEY, VERSION_ORDER)
 
 
 def newest_active_returns(cleaned: DataFrame, *columns: str | Column) -> DataFrame:

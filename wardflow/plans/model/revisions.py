@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.measures import sums
 from wardflow.operators.joins import LookupTable
-from wardflow.operators.partitioning import in_months, months_of, reduce_by_month
+from wardflow.operators.partitioning import (
+    MonthSizes,
+    RowsPerMonth,
+    hot_buckets,
+    in_months,
+    measure_months,
+    months_of,
+    reduce_by_month,
+)
 from wardflow.operators.versions import newest
 from wardflow.plans.ingest.load import landed_input
 from wardflow.plans.model.file_rows import clean_records, publish_sides
@@ -31,14 +39,14 @@ _CONTENT = ("parent_org", "org_name", *MEASURES)
 _MONTHLY_FILE = ["feed_id", "period_date"]
 
 
-def seed_returns(cleaned: DataFrame) -> DataFrame:
+def seed_returns(cleaned: DataFrame, sizes: MonthSizes | None = None) -> DataFrame:
     """The merged table before any merge: the newest version of each return, from no file, clustered by month."""
     no_file = ["bigint(NULL) AS file_id", "bigint(NULL) AS line_no"]
-    returns = newest_returns(cleaned, *_CONTENT, by_month=True)
+    returns = newest_returns(cleaned, *_CONTENT, by_month=True, sizes=sizes)
     return returns.selectExpr(*RETURN_KEY, "'untouched' AS action", "0 AS merge_no", "landed_at", *_CONTENT, *no_file)
 
 
-def merge_returns(stored: DataFrame, incoming: DataFrame, merge_no: int) -> DataFrame:
+def merge_returns(stored: DataFrame, incoming: DataFrame, merge_no: int, sizes: MonthSizes | None = None) -> DataFrame:
     """Let each key's newest incoming row replace the stored one, but only if it landed strictly later.
 
     ``merge_no`` is the last merge that offered a row for the key, and ``action`` what it did. Running a merge
@@ -52,7 +60,7 @@ def merge_returns(stored: DataFrame, incoming: DataFrame, merge_no: int) -> Data
     # The sides are stacked, not joined, so one shuffle picks the candidate, pairs it and prepares the write.
     of_stored_row = {name: F.max(name) for name in ("action", "merge_no", "old")}
     stacked = old.unionByName(new, allowMissingColumns=True)
-    merged = reduce_by_month(stacked, RETURN_KEY, lambda rows, key: newest(rows, key, ["new"], **of_stored_row))
+    merged = reduce_by_month(stacked, RETURN_KEY, lambda rows, key: newest(rows, key, ["new"], **of_stored_row), sizes)
     action = f"""
         CASE WHEN old IS NULL THEN 'inserted'
              WHEN new.landed_at > old.landed_at THEN 'updated'
@@ -64,6 +72,12 @@ def merge_returns(stored: DataFrame, incoming: DataFrame, merge_no: int) -> Data
     return decided.select(*RETURN_KEY, "action", "merge_no", *(f"survivor.{name}" for name in payload))
 
 
+def _merge_sizes(stored: RowsPerMonth, offered: RowsPerMonth, incoming: DataFrame) -> MonthSizes:
+    """Both sides of a merge together. The table has each key once, so only ``incoming`` rows can make a key hot."""
+    rows = {month: count + stored.get(month, 0) for month, count in offered.items()}
+    return MonthSizes(rows, hot_buckets(incoming, RETURN_KEY, offered))
+
+
 def _number_merge(incoming: DataFrame, warehouse: Warehouse) -> int:
     """A new number, unless these are the very files of the last merge."""
     files = incoming.select(F.xxhash64("file_id", "landed_at").alias("file")).distinct()
@@ -86,19 +100,26 @@ def upsert_landed_files(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
 
-    def seed() -> None:
-        if not warehouse.exists(MERGED_RETURNS):
-            returns = seed_returns(cleaned_input(spark, data_dir, warehouse))
-            warehouse.replace(MERGED_RETURNS, returns, by_month=True)
+    def seed() -> RowsPerMonth | None:
+        """Fill a missing table. Gives the versions that each month had, which its stored rows can't exceed."""
+        if warehouse.exists(MERGED_RETURNS):
+            return None
+        cleaned = cleaned_input(spark, data_dir, warehouse)
+        sizes = measure_months(dated(cleaned), RETURN_KEY)
+        warehouse.replace(MERGED_RETURNS, seed_returns(cleaned, sizes), by_month=True)
+        return sizes.rows
 
-    def take_in() -> tuple[DataFrame, list, int]:
+    def take_in() -> tuple[DataFrame, RowsPerMonth, int]:
         warehouse.replace(MERGE_RECORDS, clean_records(landed_input(spark, data_dir, csv_folder), require_period=True))
         publish_sides(warehouse, MERGE_RECORDS, MERGE_INCOMING, MERGE_QUARANTINE)
         rows = warehouse.read(MERGE_INCOMING)
-        return rows, months_of(rows), _number_merge(rows, warehouse)
+        files = materialize(rows.groupBy("file_id", "landed_at", "period_date").agg(F.count("*").alias("lines")))
+        return rows, months_of(files, weight="lines"), _number_merge(files, warehouse)
 
-    _, (incoming, months, merge_no) = run_together(spark, seed, take_in)
-    merged = merge_returns(warehouse.read(MERGED_RETURNS).where(in_months(months)), incoming, merge_no)
+    seeded, (incoming, months, merge_no) = run_together(spark, seed, take_in)
+    stored = warehouse.read(MERGED_RETURNS).where(in_months(months))
+    sizes = _merge_sizes(months_of(stored) if seeded is None else seeded, months, incoming)
+    merged = merge_returns(stored, incoming, merge_no, sizes)
     warehouse.replace_months(MERGED_RETURNS, merged, months)
     action = F.expr(f"if(merge_no = {merge_no}, action, 'untouched')")
     return warehouse.read(MERGED_RETURNS).withColumn("action", action).drop("merge_no", "file_id", "line_no")
