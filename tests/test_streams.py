@@ -3,10 +3,13 @@
 import os
 from pathlib import Path
 
-from tests.support import a_return, add_rows, month, monthly_csv, rows_of
+from tests.support import a_return, add_rows, assert_same_rows, expected, month, monthly_csv, rows_of, settings
+from wardflow.schema import MEASURES
+from wardflow.sources.tables import read_table
 from wardflow.streaming import live_marts, runner
 from wardflow.streaming.live_marts import HELD_ADMISSIONS, PROVIDER_CHANGES, stream_dim_org, stream_fact_admissions
 from wardflow.streaming.loading import LIVE_QUARANTINE, stream_load_files
+from wardflow.streaming.monitoring import duplicate_alerts, stream_duplicate_alerts
 from wardflow.streaming.totals import stream_revised_totals
 
 
@@ -30,6 +33,40 @@ def test_a_revision_withdraws_its_figures_from_the_former_region(spark, tmp_path
     assert after(a_return("A", 0, admissions=2, landed="2030-01-01", parent_org=None)) == [(None, 2)]
 
 
+def test_versions_conflict_exactly_when_a_measure_differs(spark, tmp_path, warehouse):
+    pairs = {
+        "AGREE": [(7, None), (7, None)],
+        "BLANK": [(None,) * len(MEASURES)] * 2,
+        "DIGIT MOVED": [(1, 0x11), (0x11, 1)],
+        "EXTREMES": [(2**63 - 1,), (-(2**63),)],
+        "NULL MOVED": [(None, 5), (5, None)],
+        "NULL OR ZERO": [(None,), (0,)],
+        "SIGN": [(1,), (-1,)],
+    }
+    repeated = a_return("REPEATED", 0)
+    for batch in range(2):
+        rows = [a_return(code, 0, **dict(zip(MEASURES, pair[batch]))) for code, pair in pairs.items()]
+        rows += [repeated, a_return(None, 0), a_return("UNDATED", None)]
+        data_dir = add_rows(tmp_path / "data", ae_returns=rows * 2)
+        alerts = stream_duplicate_alerts(spark, data_dir, warehouse)
+    assert rows_of(alerts, "org_code", "conflicting") == [(code, old != new) for code, (old, new) in pairs.items()]
+    assert_same_rows(alerts, expected(data_dir, "repeated_returns"))
+
+
+def test_alerts_shuffle_fewer_bytes_than_the_measures_would_take_as_bigints(spark, tmp_path):
+    returns = [a_return(f"P{number}", 0) for number in range(100)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        alerts = duplicate_alerts(read_table(spark, add_rows(tmp_path, ae_returns=returns), "ae_returns"))
+        alerts.collect()
+    step, shuffled = alerts._jdf.queryExecution().executedPlan(), []
+    while not step.children().isEmpty():
+        if step.nodeName() == "Exchange":
+            shuffled.append(step.metrics().apply("dataSize").value())
+        step = step.children().head()
+    (least_and_greatest, versions), as_bigints = shuffled, 8 * len(MEASURES) * len(returns)
+    assert versions < as_bigints and least_and_greatest < 2 * as_bigints
+
+
 def test_a_folder_may_get_new_layouts_and_files_with_old_dates(spark, tmp_path, warehouse):
     folder = tmp_path / "landing"
     folder.mkdir()

stream_duplicate_alerts: shuffle more compact rows

Symptom: The stream shuffled 311 MB for 71 MB of input.
Evidence: The 18 measures travelled as a 160-byte array, once to drop repeated rows (133 MB) and again as least and greatest per provider and month (174 MB), in an order that compresses badly.
Fix: Carry the measures as a short lossless text and group by month first. Comparisons stay exact and hot keys still combine before the shuffle. The state's layout changes, so Spark refuses an older checkpoint: start this stream and its table afresh.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1856 -> 1817 s, shuffle 3.27 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 214 -> 113 MB; at 6 GB of input CPU 30298 -> 7991 s, shuffle 38.94 -> 17.75 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 3.93 GB, longest task 97 -> 43 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 1 GB of input CPU 2204 -> 1692 s, shuffle 3.27 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 214 -> 113 MB.

@@ -44,10 +44,13 @@ def weekly_arrivals(raw: DataFrame) -> DataFrame:
 
 def duplicate_alerts(raw: DataFrame) -> DataFrame:
     """The providers and months with more than one version, and whether the versions' figures conflict."""
-    rows = dated(clean(raw)).select("row_id", *RETURN_KEY, "landed_at", F.array(*MEASURES).alias("figures"))
+    # Counts are far shorter as text than as bigints, and two texts are equal only if all their measures are.
+    figures = F.concat_ws(",", *(F.coalesce(F.hex(measure), F.lit("")) for measure in MEASURES))
+    rows = dated(clean(raw)).select("row_id", *RETURN_KEY, "landed_at", figures.alias("figures"))
     return (
         each_row_once(rows)
-        .groupBy(*RETURN_KEY)
+        # Rows are shuffled in this order. Those of one month have similar times, and so compress better together.
+        .groupBy("period_date", "org_code")
         .agg(
             F.count("*").alias("versions"),
             F.min("landed_at").alias("first_landed_at"),
@@ -56,6 +59,7 @@ def duplicate_alerts(raw: DataFrame) -> DataFrame:
             (F.min("figures") != F.max("figures")).alias("conflicting"),
         )
         .where("versions > 1")
+        .select(*RETURN_KEY, "versions", "first_landed_at", "last_landed_at", "conflicting")
     )
 
 
